@@ -4,24 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_array(body: Column) -> Column:
-    """The elements of ``body`` as ``array<variant>``; null unless the whole text is one valid JSON array.
+def json_array(body: Column, element_type: str) -> Column:
+    """The elements of ``body``, each null if it is not of that type; null unless the text is one valid JSON array.
 
     Spark's parser stops after the first value and ignores what follows. The body is therefore parsed as the first
     of a pair, sealed with its own hash: the seal comes back in second place only if nothing trailed the array.
     """
     seal = F.xxhash64(body)
+
+    def unseal(pair: Column) -> Column:
+        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_intact, F.try_variant_get(pair, "$[0]", f"array<{element_type}>"))
+
+    # Passing the parsed pair to a lambda lets it be used twice without being parsed twice.
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(
-        F.array(sealed.try_cast("array<variant>")),
-        lambda pair: F.get(pair, 1).try_cast("bigint") == seal,
-    )
-    return F.get(F.get(intact, 0), 0).try_cast("array<variant>")
+    return F.transform(F.array(sealed), unseal)[0]
 
 
-def json_fields(element: Column) -> Column:
-    """The top-level fields of a JSON object as ``map<string, variant>``; null for any other value."""
-    return element.try_cast("map<string, variant>")
+def json_array_size(body: Column) -> Column:
+    """The number of elements; null unless the text is one valid JSON array."""
+    return F.array_size(json_array(body, "boolean"))
 
 
 def json_string(value: Column) -> Column:

@@ -25,7 +25,6 @@ from peakrisk.storage import Location, materialize, output_folder
 
 MIN_TRAINING_DAYS = 7
 RECENT_DAYS = 14
-HISTORY_DAYS = 365
 # Above this mean temperature air conditioning is taken to add load.
 COOLING_BASE_C = 22.0
 
@@ -91,7 +90,7 @@ def predict_load(examples: DataFrame, model: LinearModel) -> DataFrame:
 
 def risk_examples(scored_days: DataFrame, holidays: DataFrame, cutoff: str) -> DataFrame:
     """Features for tomorrow's risk: the calendar, and how high each risk signal stood yesterday for its area."""
-    heat, history = F.col("temperatura_media_c"), calendar_days(-HISTORY_DAYS, -1)
+    heat, history = F.col("temperatura_media_c"), calendar_days(Window.unboundedPreceding, -1)
     is_rest_day = (F.col("day_type") != "workday").cast("double")
     measures = {signal.measure: F.col(signal.measure) for signal in RISK_SIGNALS}
     features = {

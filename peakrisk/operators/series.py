@@ -47,12 +47,17 @@ def with_previous(rows: DataFrame, key: Sequence[str], instant: str) -> DataFram
 
 
 def find_runs(
-    rows: DataFrame, key: Sequence[str], instant: str, same: Sequence[str] = (), max_gap_micros: int | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    instant: str,
+    same: Sequence[str],
+    max_gap_micros: int | None = None,
+    min_length_micros: int = 0,
 ) -> DataFrame:
     """Maximal runs of neighbouring rows that agree in ``same`` (null equals null) and are close enough in time.
 
     Gives ``key``, ``same``, ``run_start``, ``run_end``, ``row_count`` and ``next_start``, at which the following run
-    of the series begins. Instants must be unique within a key.
+    of the series begins, for the runs that last at least ``min_length_micros``. Instants must be unique within a key.
     """
 
     def continues(order: WindowSpec, start: str, end: str) -> Column:
@@ -77,8 +82,10 @@ def find_runs(
     lane = Window.partitionBy(*key, "_lane").orderBy("run_start")
     carries_over = (F.lag("_day").over(lane) < F.col("_day")) & continues(lane, "run_start", "run_end")
     following = F.coalesce("next_start", F.lead("run_start").over(lane))
+    is_long_enough = micros_between("run_start", "run_end") >= min_length_micros
     return (
-        pieces.withColumn("_lane", F.when(complete, F.col("_day")))
+        pieces.where(~complete | is_long_enough)
+        .withColumn("_lane", F.when(complete, F.col("_day")))
         .withColumns({"_run": number_runs(carries_over, lane), "next_start": following})
         .groupBy(*key, "_lane", "_run", *same)
         .agg(
@@ -87,5 +94,6 @@ def find_runs(
             F.sum("row_count").alias("row_count"),
             F.max_by("next_start", "run_start").alias("next_start"),
         )
+        .where(is_long_enough)
         .drop("_lane", "_run")
     )

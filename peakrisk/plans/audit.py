@@ -1,13 +1,19 @@
-"""The balance sheet of the two Silver jobs: every file and row that went in, and where it ended up."""
+"""Audits of what has landed: what is there, how its format drifts, and where every file and row ends up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakrisk.functions.numbers import parse_decimal_comma
+from peakrisk.functions.paths import ingestion_time
+from peakrisk.functions.text import strip
 from peakrisk.jobs import job, side_by_side
 from peakrisk.lake import Lake
 from peakrisk.plans.silver_load import audit_load_files
 from peakrisk.plans.silver_weather import audit_station_files
+from peakrisk.rules import MISSING_NUMBER, MISSING_TOKENS
+from peakrisk.schemas import WEATHER_MEASURES
 from peakrisk.sources.snapshots import newest_files
+from peakrisk.sources.station_csv import read_cells, read_headers
 
 ROW_COUNTS = ("rows_read", "rows_rejected", "rows_superseded", "rows_kept")
 
@@ -33,3 +39,54 @@ def run_audit(spark: SparkSession, source: str) -> DataFrame:
         lambda: audit_station_files(newest_files(lake.station_files(), required=False), lake.station_rules()),
     )
     return totals(load, "load").unionByName(totals(weather, "weather"))
+
+
+@job
+def bronze_inventory(spark: SparkSession, source: str) -> DataFrame:
+    """Count the landed files and their bytes per feed and day of ingestion, to spot a missed or a doubled run.
+
+    Files whose path has no readable stamp are counted under a null day.
+    """
+    lake = Lake(spark, source)
+
+    def listing(files: DataFrame, feed: str, content: str) -> DataFrame:
+        ingested = ingestion_time(F.col("file_path")).alias("ingested")
+        return files.select(F.lit(feed).alias("feed"), ingested, F.octet_length(content).alias("size"))
+
+    files = listing(lake.load_files(), "load", "body").union(listing(lake.station_files(), "weather", "content"))
+    return files.groupBy("feed", F.to_date("ingested").alias("ingestion_day")).agg(
+        F.count_distinct("ingested").alias("ingestion_count"),
+        F.count("*").alias("file_count"),
+        F.count_if(F.col("size") == 0).alias("empty_files"),
+        F.sum("size").alias("size_bytes"),
+    )
+
+
+@job
+def header_vocabulary(spark: SparkSession, source: str) -> DataFrame:
+    """List the distinct headers of station files, so that one with values but no rule is noticed and given one."""
+    lake = Lake(spark, source)
+    headers = read_headers(lake.station_files(), lake.header_rules()).groupBy("folded_header", "target_column")
+    return headers.agg(
+        F.count("*").alias("column_count"),
+        F.count_if("has_values").alias("columns_with_values"),
+        F.count_if("is_used").alias("columns_used"),
+        F.min("source_file").alias("example_file"),
+    )
+
+
+@job
+def station_cell_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Tell apart, per measure, the nulls that stations declared from those that come from unreadable cells."""
+    lake = Lake(spark, source)
+    cells = read_cells(lake.station_files(), lake.header_rules()).unpivot([], list(WEATHER_MEASURES), "measure", "cell")
+    read = cells.select("measure", strip(F.col("cell")).alias("text"), parse_decimal_comma(F.col("cell")).alias("number"))
+    text, number = F.col("text"), F.col("number")
+    is_unreadable = number.isNull() & ~text.isin(*MISSING_TOKENS)
+    return read.groupBy("measure").agg(
+        F.count_if(number != MISSING_NUMBER).alias("cells_read"),
+        F.count_if(text.isin(*MISSING_TOKENS) | (number == MISSING_NUMBER)).alias("cells_declared_missing"),
+        F.count_if(is_unreadable).alias("cells_unreadable"),
+        F.count_if(text.isNull()).alias("cells_absent"),
+        F.min(F.when(is_unreadable, text)).alias("unreadable_example"),
+    )

@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.errors import DataQualityError
-from peakrisk.functions.documents import json_array
+from peakrisk.functions.documents import json_array_size
 from peakrisk.functions.paths import segment_value
 from peakrisk.functions.temporal import format_stamp
 from peakrisk.jobs import job, report
 from peakrisk.lake import LOAD_FOLDER, Lake
 from peakrisk.operators.calendar import REQUEST_FAULTS, WINDOW_KEY, faulty_requests, request_windows
 from peakrisk.operators.checks import count_labels, tally
-from peakrisk.schemas import REQUIRED_LOAD_COLUMNS
+from peakrisk.schemas import REQUIRED_LOAD_COLUMNS, REQUIRED_LOAD_FIELDS
 from peakrisk.sources.archives import unpack_archives
 from peakrisk.sources.landing import land_files
-from peakrisk.sources.load_json import LOAD_FILE_NAME, explode_records, is_record, opens_load_file, typed_fields
+from peakrisk.sources.load_json import LOAD_FILE_NAME, explode_records, is_record, opens_load_file
 from peakrisk.sources.load_service import (
     FAILED_STATUSES,
     LoadService,
@@ -40,7 +40,7 @@ def plan_windows(requests: DataFrame, strict: bool = False) -> DataFrame:
 def fetch_replies(windows: DataFrame, service: LoadService) -> DataFrame:
     """Asks for each distinct window once and stores the answers, so that no later step calls the service again."""
     replies = service(windows.select(*WINDOW_KEY).distinct())
-    counted = replies.withColumn("record_count", F.array_size(json_array(successful_body())).cast("bigint"))
+    counted = replies.withColumn("record_count", json_array_size(successful_body()).cast("bigint"))
     status = window_status(F.col("record_count"))
     return materialize(counted.select(*WINDOW_KEY, status.alias("status"), "record_count", "body"))
 
@@ -131,9 +131,9 @@ def load_service_scan(spark: SparkSession, source: str, *, service_url: str | No
     lake = Lake(spark, source)
     windows = request_windows(lake.table("load_requests")).select(*WINDOW_KEY).distinct()
     replies = _service(lake, service_url)(windows)
-    records = explode_records(replies, successful_body(), [*WINDOW_KEY, "answered", "http_status"])
-    typed = records.select(*WINDOW_KEY, "record_no", window_status(F.col("record_count")).alias("status"), *typed_fields())
-    fetched = materialize(typed.select(*WINDOW_KEY, "record_no", *REQUIRED_LOAD_COLUMNS, "status"))
+    records = explode_records(replies, successful_body(), [*WINDOW_KEY, "answered", "http_status"], REQUIRED_LOAD_FIELDS)
+    status = window_status(F.col("record_count")).alias("status")
+    fetched = materialize(records.select(*WINDOW_KEY, "record_no", *REQUIRED_LOAD_COLUMNS, status))
     outcomes = count_labels("status", (*FAILED_STATUSES, "empty"))
     report("load service", **tally(fetched.where(opens_load_file()), windows=F.count("*"), **outcomes))
     return fetched.where(is_record()).drop("status")

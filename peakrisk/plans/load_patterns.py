@@ -7,7 +7,6 @@ from peakrisk.functions.temporal import month_keys
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
 from peakrisk.operators.calendar import with_day_type
-from peakrisk.operators.dedup import top_per_key
 from peakrisk.operators.percentiles import exact_percentiles
 from peakrisk.rules import READING_MINUTES
 from peakrisk.schemas import AREA_DAY, AREA_MONTH, LOAD_KEY
@@ -45,14 +44,17 @@ def duration_curves(load: DataFrame) -> DataFrame:
 def grid_peaks(load: DataFrame) -> DataFrame:
     """Per area and UTC month: its load when the whole grid peaked, beside its own peak."""
     readings = load.select(*LOAD_KEY, LOAD)
-    month = F.trunc("referencia_utc", "month").alias("month")
+    month = F.trunc("referencia_utc", "month")
     # Rounding keeps the order of summation from choosing between instants with equal loads.
     grid = readings.groupBy("referencia_utc").agg(F.round(F.sum(LOAD), 3).alias("grid_peak_mwmed"))
-    grid = grid.select(month, F.col("referencia_utc").alias("peak_utc"), "grid_peak_mwmed")
-    peaks = top_per_key(grid, ["month"], [F.desc("grid_peak_mwmed"), "peak_utc"], 1)
+    highest_then_earliest = F.struct(-F.col("grid_peak_mwmed"), "referencia_utc")
+    peaks = grid.groupBy(month).agg(
+        F.min_by("referencia_utc", highest_then_earliest).alias("peak_utc"),
+        F.max("grid_peak_mwmed").alias("grid_peak_mwmed"),
+    )
 
-    # One row per calendar month, whatever the number of areas and readings.
-    areas = readings.select("*", month).join(F.broadcast(peaks), "month", "left")
+    # There is one peak per calendar month, whatever the number of areas and readings.
+    areas = readings.join(F.broadcast(peaks), month == F.trunc("peak_utc", "month"), "left")
     months = areas.groupBy("area_carga", "peak_utc", "grid_peak_mwmed").agg(
         F.max(F.when(F.col("referencia_utc") == F.col("peak_utc"), F.col(LOAD))).alias("load_at_peak_mwmed"),
         F.max(LOAD).alias("own_peak_mwmed"),

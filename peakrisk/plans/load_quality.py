@@ -13,9 +13,8 @@ from peakrisk.operators.dedup import keep_latest
 from peakrisk.operators.readings import is_valid_load, load_precedence, winning_load
 from peakrisk.operators.series import number_runs, streak_id, with_previous
 from peakrisk.rules import READING_MINUTES, READINGS_PER_DAY
-from peakrisk.schemas import AREA_DAY, AREA_MONTH, LOAD_KEY, OPTIONAL_LOAD_FIELDS, SILVER_LOAD
-from peakrisk.sources.load_json import load_records, parse_load_files
-from peakrisk.storage import materialize
+from peakrisk.schemas import AREA_DAY, AREA_MONTH, LOAD_KEY, REQUIRED_LOAD_FIELDS, SILVER_LOAD
+from peakrisk.sources.load_json import parse_load_files
 
 # Identities between the load components: the first column should be the sum of the other two.
 BALANCES = {
@@ -111,12 +110,8 @@ def load_revision_history(spark: SparkSession, source: str) -> DataFrame:
 def load_backfill_plan(spark: SparkSession, source: str) -> DataFrame:
     """List the requested days that the landed files do not cover in full, as windows to fetch again."""
     lake = Lake(spark, source)
-
-    def from_files() -> DataFrame:
-        records = load_records(parse_load_files(lake.load_files()))
-        return winning_load(materialize(records.drop(*OPTIONAL_LOAD_FIELDS.values())))
-
-    return backfill_windows(request_windows(lake.table("load_requests")), lake.stored_or(SILVER_LOAD, from_files))
+    load = lake.stored_or(SILVER_LOAD, lambda: winning_load(parse_load_files(lake.load_files(), REQUIRED_LOAD_FIELDS)))
+    return backfill_windows(request_windows(lake.table("load_requests")), load)
 
 
 @job

@@ -7,7 +7,7 @@ from peakrisk.functions.numbers import ceil_div
 from peakrisk.functions.stats import pearson
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
-from peakrisk.operators.scoring import high_risk_days, most_critical_first
+from peakrisk.operators.scoring import high_risk_days, most_critical_first, percentile_of_days
 from peakrisk.rules import RISK_SIGNALS
 from peakrisk.schemas import AREA_DAY, AREA_MONTH, MONTH
 from peakrisk.storage import output_folder, save
@@ -71,6 +71,13 @@ def correlation_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
+def area_thresholds(spark: SparkSession, source: str) -> DataFrame:
+    """Give each area's five exact risk thresholds, the values from which a day's flags are set."""
+    thresholds = (percentile_of_days(s.measure, s.percent).alias(s.threshold) for s in RISK_SIGNALS)
+    return Lake(spark, source).joined_days().groupBy("area_carga").agg(_day_count(), *thresholds)
+
+
 @job
 def level_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the scored days of all areas per risk level, the most frequent first."""

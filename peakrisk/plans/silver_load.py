@@ -17,7 +17,7 @@ from peakrisk.sources.load_json import (
     load_records,
     opens_load_file,
     parse_load_files,
-    raw_records,
+    raw_objects,
 )
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder, save
@@ -32,7 +32,7 @@ def set_aside(parsed: DataFrame) -> DataFrame:
     """Rejected records, and a row for each file that holds no JSON array, with the ``reason`` for each."""
     faults = F.concat_ws(",", *(F.when(F.col(column).isNull(), fault) for fault, column in NULL_FAULTS.items()))
     unusable = parsed.where((F.col("file_status") == "not_list") | (is_record() & ~is_valid_load()))
-    return unusable.withColumn("reason", F.when(is_record(), faults).otherwise("not_list")).drop("file_status", "field_names")
+    return unusable.withColumn("reason", F.when(is_record(), faults).otherwise("not_list")).drop("file_status")
 
 
 def _file_counts() -> dict[str, Column]:
@@ -56,12 +56,13 @@ def _require_files(figures: dict[str, Any]) -> None:
         raise MissingInputError(f"There is no landed load file named {LOAD_FILE_NAME}.")
 
 
-def check_fields(seen: dict[str, bool | None], enforce: bool = True) -> None:
+def check_fields(profile: DataFrame, enforce: bool = True) -> None:
     """The schema gate: warns of known fields that no record has, and fails on required ones if ``enforce`` is set."""
-    absent = [field for field in LOAD_FIELDS if not seen[field]]
+    unseen = profile.where((F.col("field_role") != "extra") & (F.col("records_present") == 0))
+    absent = tally(unseen, names=F.sort_array(F.collect_list("field_name")))["names"]
     if absent:
         log.warning("No load record has the fields %s.", ", ".join(absent))
-    missing = [field for field in absent if field in REQUIRED_LOAD_FIELDS]
+    missing = [field for field in REQUIRED_LOAD_FIELDS if field in absent]
     if enforce and missing:
         raise DataQualityError(f"No load record has the required fields {', '.join(missing)}.")
 
@@ -76,12 +77,13 @@ def check_rejects(figures: dict[str, Any]) -> None:
 def build_silver_load(files: DataFrame, root: Location, strict: bool = False) -> Table:
     """Validates the files, sets aside what is unusable and replaces the Silver table. Files are parsed only once."""
     parsed = materialize(parse_load_files(files))
-    fields_seen = F.struct(*(F.bool_or(F.array_contains("field_names", field)).alias(field) for field in LOAD_FIELDS))
-    figures = tally(parsed, **_file_counts(), **_row_counts(), fields_seen=fields_seen)
+    figures = tally(parsed, **_file_counts(), **_row_counts())
     _require_files(figures)
     if not figures["rows_read"]:
         raise MissingInputError("The landed load files hold no record.")
-    check_fields(figures.pop("fields_seen"))
+    # A field that no record has leaves its column wholly null. Only then is it worth looking at the raw records.
+    if any(figures[fault] == figures["rows_read"] for fault in NULL_FAULTS):
+        check_fields(profile_fields(files))
     if strict:
         check_rejects(figures)
 
@@ -94,8 +96,7 @@ def build_silver_load(files: DataFrame, root: Location, strict: bool = False) ->
 
 def audit_load_files(files: DataFrame) -> DataFrame:
     """Per file: its status, its nulls in required columns, and its rejected, superseded and kept records."""
-    unused = [*OPTIONAL_LOAD_FIELDS.values(), "field_names"]
-    parsed = materialize(parse_load_files(files).drop(*unused))
+    parsed = materialize(parse_load_files(files, REQUIRED_LOAD_FIELDS))
     read = parsed.groupBy("source_file", "file_status").agg(*named(_row_counts()))
     kept = winning_load(parsed).groupBy("source_file").agg(F.count("*").alias("rows_kept"))
     return (
@@ -113,7 +114,6 @@ def audit_load_files(files: DataFrame) -> DataFrame:
 
 def profile_fields(files: DataFrame) -> DataFrame:
     """Per field name, known or not: in how many records and files it occurs, is JSON null or is absent."""
-    objects = raw_records(files).select("source_file", "fields")
     mentions = F.transform(
         F.map_entries("fields"),
         lambda entry: F.struct(entry["key"].alias("field_name"), F.is_variant_null(entry["value"]).alias("is_null")),
@@ -121,7 +121,8 @@ def profile_fields(files: DataFrame) -> DataFrame:
     # Every object also mentions a field without a name, whose count is thus the number of objects.
     itself = F.struct(F.lit(None).cast("string").alias("field_name"), F.lit(False).alias("is_null"))
     per_file = (
-        objects.select("source_file", F.inline(F.array_append(mentions, itself)))
+        raw_objects(files)
+        .select("source_file", F.inline(F.array_append(mentions, itself)))
         .groupBy("field_name", "source_file")
         .agg(F.count("*").alias("records"), F.count_if("is_null").alias("nulls"))
     )
@@ -151,7 +152,7 @@ def profile_fields(files: DataFrame) -> DataFrame:
 @job
 def load_json_scan(spark: SparkSession, source: str) -> DataFrame:
     """Read every landed JSON array into typed records that carry their file, position and ingestion time."""
-    parsed = materialize(parse_load_files(Lake(spark, source).load_files()).drop("field_names"))
+    parsed = materialize(parse_load_files(Lake(spark, source).load_files()))
     figures = tally(parsed, **_file_counts())
     _require_files(figures)
     report("load scan", **figures)
@@ -162,8 +163,7 @@ def load_json_scan(spark: SparkSession, source: str) -> DataFrame:
 def load_schema_check(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
     """Catch schema drift by counting required, optional and unexpected fields; strict fails on a missing one."""
     profile = profile_fields(Lake(spark, source).load_files())
-    occurs = {field: F.bool_or((F.col("field_name") == field) & (F.col("records_present") > 0)) for field in LOAD_FIELDS}
-    check_fields(tally(profile, **occurs), enforce=strict)
+    check_fields(profile, enforce=strict)
     return profile
 
 

@@ -94,8 +94,8 @@ def implausible_values(weather: DataFrame) -> DataFrame:
 
 def stuck_runs(weather: DataFrame, min_hours: int) -> DataFrame:
     """Runs of one exact temperature, reported at least hourly, that last ``min_hours`` or longer."""
-    runs = find_runs(temperature_points(weather), STATION, "data_hora_utc", ["temperatura_ar_c"], HOUR_MICROS)
-    return runs.where(micros_between("run_start", "run_end") >= min_hours * HOUR_MICROS).select(
+    limits = {"max_gap_micros": HOUR_MICROS, "min_length_micros": min_hours * HOUR_MICROS}
+    return find_runs(temperature_points(weather), STATION, "data_hora_utc", ["temperatura_ar_c"], **limits).select(
         *STATION,
         F.col("run_start").alias("start_utc"),
         F.col("run_end").alias("end_utc"),

@@ -1,4 +1,4 @@
-"""Spark sessions and the settings that results depend on."""
+"""Spark sessions and the settings that the jobs depend on."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this encoding carries statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, which makes a wide stage such as parsing station lines far slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

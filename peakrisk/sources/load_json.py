@@ -1,11 +1,11 @@
 """Reading the load feed's JSON arrays into typed records. Parsing is one narrow stage, parallel over files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.functions.documents import json_array, json_fields, json_string
+from peakrisk.functions.documents import json_array, json_string
 from peakrisk.functions.numbers import parse_decimal
 from peakrisk.functions.paths import file_name, ingestion_time
 from peakrisk.functions.temporal import parse_date, parse_instant
@@ -13,62 +13,59 @@ from peakrisk.schemas import LOAD_FIELDS, LOAD_READINGS
 
 LOAD_FILE_NAME = "data.json"
 
+# Per column type: as what its field is taken from the document, and how that is then read.
 _READERS = {
-    "string": json_string,
-    "date": lambda value: parse_date(value.cast("string")),
-    "timestamp": lambda value: parse_instant(value.cast("string")),
-    "double": lambda value: parse_decimal(value.cast("string")),
+    "string": ("variant", json_string),
+    "date": ("string", parse_date),
+    "timestamp": ("string", parse_instant),
+    "double": ("string", parse_decimal),
 }
 
 
-def explode_records(documents: DataFrame, body: Column, keep: Sequence[str]) -> DataFrame:
-    """One row per element of each JSON array: ``keep``, ``record_count``, ``record_no`` and the raw ``fields``.
+def explode_records(documents: DataFrame, body: Column, keep: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
+    """One row per element of each JSON array: ``keep``, ``record_count``, ``record_no`` and the typed ``fields``.
 
-    A document without elements leaves one row with a null ``record_no``, so that it can be accounted for. Its
-    ``record_count`` is 0 for an empty array and null for anything that is no array.
+    Absent and unreadable values are null. A document without elements leaves one row with a null ``record_no``, so
+    that it can be accounted for; its ``record_count`` is 0 for an empty array and null for anything else.
     """
-    arrays = documents.select(*keep, json_array(body).alias("elements"))
-    counted = arrays.withColumn("record_count", F.array_size("elements"))
-    elements = counted.select(*keep, "record_count", F.posexplode_outer("elements").alias("position", "element"))
-    return elements.select(
-        *keep, "record_count", (F.col("position") + 1).alias("record_no"), json_fields(F.col("element")).alias("fields")
+    readers = {field: _READERS[LOAD_READINGS[column]] for field, column in fields.items()}
+    element_type = ", ".join(f"{field} {taken_as}" for field, (taken_as, _) in readers.items())
+    typed = (read(F.col("element")[field]).alias(fields[field]) for field, (_, read) in readers.items())
+    return (
+        documents.select(*keep, json_array(body, f"struct<{element_type}>").alias("elements"))
+        .withColumn("record_count", F.array_size("elements"))
+        .select(*keep, "record_count", F.posexplode_outer("elements").alias("position", "element"))
+        .select(*keep, "record_count", (F.col("position") + 1).alias("record_no"), *typed)
     )
 
 
-def typed_fields() -> list[Column]:
-    """The feed's ten ``fields`` under their column names. Absent and unreadable values are null."""
-    return [
-        _READERS[LOAD_READINGS[column]](F.col("fields")[field]).alias(column) for field, column in LOAD_FIELDS.items()
-    ]
+def _is_load_file(path: str) -> Column:
+    return file_name(F.col(path)) == LOAD_FILE_NAME
 
 
-def raw_records(files: DataFrame) -> DataFrame:
-    """:func:`explode_records` over landed files, with ``source_file``, ``file_status`` and ``data_ingestao_utc``."""
-    path = F.col("file_path")
-    described = files.withColumns(
-        {"source_file": path, "is_load_file": file_name(path) == LOAD_FILE_NAME, "data_ingestao_utc": ingestion_time(path)}
+def parse_load_files(files: DataFrame, fields: Mapping[str, str] = LOAD_FIELDS) -> DataFrame:
+    """Everything that the files hold, from one pass: typed records, and one row for each file that has none."""
+    described = files.select(
+        F.col("file_path").alias("source_file"),
+        _is_load_file("file_path").alias("is_load_file"),
+        ingestion_time(F.col("file_path")).alias("data_ingestao_utc"),
+        "body",
     )
-    body = F.when(F.col("is_load_file"), F.col("body"))
+    records = explode_records(described, F.when(F.col("is_load_file"), F.col("body")), described.columns[:-1], fields)
     status = (
         F.when(~F.col("is_load_file"), "ignored")
         .when(F.col("record_count").isNull(), "not_list")
         .when(F.col("record_count") == 0, "empty")
         .otherwise("processed")
     )
-    records = explode_records(described, body, ["source_file", "is_load_file", "data_ingestao_utc"])
-    return records.withColumn("file_status", status).drop("is_load_file", "record_count")
+    return records.select("source_file", status.alias("file_status"), "record_no", *fields.values(), "data_ingestao_utc")
 
 
-def parse_load_files(files: DataFrame) -> DataFrame:
-    """Everything that the files hold, from one pass: typed records, and one row for each file that has none."""
-    return raw_records(files).select(
-        "source_file",
-        "file_status",
-        "record_no",
-        *typed_fields(),
-        "data_ingestao_utc",
-        F.map_keys("fields").alias("field_names"),
-    )
+def raw_objects(files: DataFrame) -> DataFrame:
+    """``source_file`` and the untyped ``fields`` of every element; null for one that is no object."""
+    elements = json_array(F.col("body"), "map<string, variant>")
+    load_files = files.where(_is_load_file("file_path"))
+    return load_files.select(F.col("file_path").alias("source_file"), F.explode(elements).alias("fields"))
 
 
 def is_record() -> Column:

@@ -59,6 +59,11 @@ def read_headers(files: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
 
 def read_lines(files: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """The typed lines of all CSV files that have a date and an hour column, whatever their preamble says."""
+    return _typed(read_cells(files, rules))
+
+
+def read_cells(files: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
+    """The lines of :func:`read_lines` with each known column as the text in the file; null where there is no cell."""
     layouts = _with_layout(_split_lines(files), rules)
     return _explode_lines(layouts, _has_time_columns(), ["source_file"]).where(is_line())
 
@@ -76,7 +81,7 @@ def parse_station_files(files: DataFrame, rules: StationRules) -> DataFrame:
         .otherwise("readable")
     )
     keep = ["source_file", "file_status", *STATION_COLUMNS]
-    return _explode_lines(described.withColumn("file_status", status), F.col("file_status") == "readable", keep)
+    return _typed(_explode_lines(described.withColumn("file_status", status), F.col("file_status") == "readable", keep))
 
 
 def is_line() -> Column:
@@ -161,14 +166,15 @@ def _explode_lines(files: DataFrame, wanted: Column, keep: Sequence[str]) -> Dat
     def numbered(line: Column, index: Column) -> Column:
         return F.struct((index + HEADER_LINE + 1).alias("line_no"), line.alias("text"))
 
-    def cell(name: str) -> Column:
-        return F.get("cells", F.col("layout")[name])
-
     filled_lines = F.filter(F.transform("body", numbered), lambda line: ~is_blank(line["text"]))
     lines = files.select(*keep, "layout", F.inline_outer(F.when(wanted, filled_lines)))
-    return lines.withColumn("cells", F.split("text", SEPARATOR)).select(
-        *keep,
-        "line_no",
-        compose_instant(*map(cell, TIME_COLUMNS)).alias("data_hora_utc"),
-        *(F.nullif(parse_decimal_comma(cell(name)), F.lit(MISSING_NUMBER)).alias(name) for name in WEATHER_MEASURES),
+    cells = (F.get("cells", F.col("layout")[name]).alias(name) for name in TIME_COLUMNS + WEATHER_MEASURES)
+    return lines.withColumn("cells", F.split("text", SEPARATOR)).select(*keep, "line_no", *cells)
+
+
+def _typed(cells: DataFrame) -> DataFrame:
+    return cells.select(
+        *(name for name in cells.columns if name not in TIME_COLUMNS + WEATHER_MEASURES),
+        compose_instant(*map(F.col, TIME_COLUMNS)).alias("data_hora_utc"),
+        *(F.nullif(parse_decimal_comma(F.col(name)), F.lit(MISSING_NUMBER)).alias(name) for name in WEATHER_MEASURES),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakrisk.schemas import TableSpec, ddl
-from peakrisk.storage import Location, OwnFolder
+from peakrisk.storage import Location, OwnFolder, save
 
 # Characters that Spark escapes in a partition folder's name, and its name for a null or empty value.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -53,10 +53,10 @@ class Table:
         self._write(rows, "dynamic")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, each in place of the stored row with its key and partition."""
-        self.replace(rows.select(*dict.fromkeys(self.spec.partition_by + self.spec.key)), rows)
+        """Insert ``rows``, each in place of the stored row with its key and partition. They are read more than once."""
+        self.replace(rows.select(*dict.fromkeys(self.spec.partition_by + self.spec.key)), rows, may_empty=False)
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame, may_empty: bool = True) -> None:
         """Delete the stored rows that agree with a row of ``scope`` in all its columns, and insert ``rows``.
 
         ``scope`` holds the partition columns, covers ``rows`` and is read more than once. Only its partitions are
@@ -71,36 +71,31 @@ class Table:
         if not partitions:
             return
         kept = self._read_partitions(partitions).join(scope, scope.columns, "left_anti")
-        content = kept.unionByName(rows.select(*self.spec.columns)).withColumn("_is_row", F.lit(True))
-        placeholders = scope.select(*self.spec.partition_by).distinct().withColumn("_is_row", F.lit(False))
-
         change = OwnFolder(self.location / "_pending", "change")
-        content.unionByName(placeholders, allowMissingColumns=True).write.parquet(change.uri)
-        (change / "_READY").touch()
+        content = save(kept.unionByName(rows.select(*self.spec.columns)), change / "rows")
+        emptied = set(partitions) - set(self._partition_ids(content)) if may_empty else set()
+        (change / "emptied.json").write_text(json.dumps(sorted(emptied)))
+        (change / "state").write_text("pending")
         self._apply(change)
         change.remove()
 
     def recover(self) -> "Table":
         """Finish a change that a stopped run had saved but not fully applied. Call it before reading to update."""
         for change in (self.location / "_pending").children():
-            if (change / "_READY").exists() and not self._applied_marker(change).exists():
+            state = change / "state"
+            if state.exists() and state.read_text() == "pending":
                 self._apply(change)
         return self
 
     def _apply(self, change: Location) -> None:
-        saved = self.spark.read.schema(ddl({**self.spec.columns, "_is_row": "boolean"})).parquet(change.uri)
-        self.overwrite_partitions(saved.where("_is_row"))
-        # A dynamic overwrite never sees a partition that has no rows left, so these are emptied one by one.
-        partitions = saved.groupBy(self._partition_id().alias("id")).agg(F.bool_or("_is_row").alias("has_rows"))
-        nothing = saved.drop("_is_row", *self.spec.partition_by).limit(0)
-        for emptied in partitions.where("not has_rows").collect():
-            nothing.write.mode("overwrite").parquet(self._partition_folder(emptied.id).uri)
-        (self.location / "_SUCCESS").touch()
-        self._applied_marker(change).touch()
-
-    @staticmethod
-    def _applied_marker(change: Location) -> Location:
-        return change / "_APPLIED"
+        content = self.spark.read.schema(ddl(self.spec.columns)).parquet((change / "rows").uri)
+        self.overwrite_partitions(content)
+        # That leaves alone a partition for which there is no row any more, so these are overwritten one by one.
+        nothing = content.drop(*self.spec.partition_by).limit(0)
+        for partition_id in json.loads((change / "emptied.json").read_text()):
+            nothing.write.parquet(self._partition_folder(partition_id).uri, "overwrite")
+        (self.location / "_SUCCESS").write_text("")
+        (change / "state").write_text("applied")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gathers each partition's rows for few files, but splits a large partition over many tasks.

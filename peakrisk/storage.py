@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +36,14 @@ class Location:
             return []
         return [Location(self.spark, status.getPath().toString()) for status in self._fs.listStatus(self._path)]
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._fs.create(self._path).close()
+    def write_text(self, text: str) -> None:
+        """For markers and other small files."""
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
 
 class OwnFolder(Location):
@@ -73,13 +81,32 @@ def save(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
+_scratch_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_in_scope", default=None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return its contents.
 
     The table survives lost executors, is read column by column and has a known size, which Spark checks before it
-    broadcasts it. It is removed when the application ends.
+    broadcasts it. It is removed when the enclosing :func:`scratch_scope` or else the application ends.
     """
     folder = OwnFolder(shared_folder(rows.sparkSession), "scratch")
     stored = save(rows, folder)
-    folder.remove_on_exit()
+    if (scope := _scratch_in_scope.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes the tables materialized inside it when it ends, so that a long-lived application does not pile them up."""
+    folders: list[OwnFolder] = []
+    token = _scratch_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()

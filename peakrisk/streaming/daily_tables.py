@@ -4,9 +4,11 @@ A revision can lower a maximum or empty a day, which running aggregates cannot u
 and the days that it touches are recomputed from the log with the batch operators.
 """
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.functions.temporal import month_keys
@@ -15,7 +17,7 @@ from peakrisk.lake import Lake
 from peakrisk.operators.daily import demand_by_day, join_days, weather_by_day, within_days
 from peakrisk.operators.readings import current_load, current_weather, is_valid_load, is_valid_weather
 from peakrisk.operators.scoring import score_days
-from peakrisk.schemas import AREA_DAY, GOLD_DEMAND, GOLD_SCORED, GOLD_WEATHER, LOAD_KEY, LOAD_READINGS, WEATHER_READINGS
+from peakrisk.schemas import AREA_DAY, AREA_DAY_COLUMNS, GOLD_DEMAND, GOLD_SCORED, GOLD_WEATHER, INPUT_TABLES, LOAD_KEY, WEATHER_KEY, TableSpec
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder
 from peakrisk.streaming.runner import BatchLog, run_stream
@@ -38,64 +40,71 @@ LIVE_SCORES = replace(
 )
 
 
-def _distinct_days(rows: DataFrame) -> DataFrame:
-    return materialize(rows.select(*AREA_DAY).distinct().withColumns(month_keys("data_referencia")))
+@dataclass(frozen=True)
+class Feed:
+    """How an input table becomes a daily table. ``key`` is a series and an instant; ``day`` names a row's day."""
 
+    name: str
+    key: tuple[str, str]
+    day: str
+    is_valid: Callable[[], Column]
+    roll_up: Callable[[DataFrame], DataFrame]
+    target: TableSpec
 
-class DemandFeed:
-    """Maintains daily demand from batches of load readings."""
 
-    def __init__(self, root: Location, job_name: str):
-        self.table = Table(root, GOLD_DEMAND)
-        self._log = BatchLog(root, job_name, "load", LOAD_READINGS, "referencia_utc")
-
-    def absorb(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Applies a batch and returns the days that it touched."""
-        arrived = self._log.append(readings.where(is_valid_load()), batch_id).select(*LOAD_KEY)
-        # Versions of one instant may name different days, and whichever wins, all of these days are affected.
-        touched = _distinct_days(self._log.months_of(arrived).join(arrived.distinct(), list(LOAD_KEY), "left_semi"))
-        contested = materialize(within_days(self._log.read(), touched).select(*LOAD_KEY).distinct())
-        versions = self._log.months_of(contested).join(contested, list(LOAD_KEY), "left_semi")
-        self.table.replace(touched, demand_by_day(current_load(versions)).join(touched, list(AREA_DAY), "left_semi"))
-        return touched
+LOAD_FEED = Feed(
+    "load_readings", LOAD_KEY, "data_referencia", is_valid_load, lambda rows: demand_by_day(current_load(rows)), GOLD_DEMAND
+)
+WEATHER_FEED = Feed(
+    "weather_readings", WEATHER_KEY, "data_hora_utc", is_valid_weather, lambda rows: weather_by_day(current_weather(rows)), GOLD_WEATHER
+)
 
 
-class WeatherFeed:
-    """Maintains daily weather from batches of station lines."""
+class DailyTable:
+    """Maintains one daily table from batches of its feed."""
 
-    def __init__(self, root: Location, job_name: str):
-        self.table = Table(root, GOLD_WEATHER)
-        self._log = BatchLog(root, job_name, "weather", WEATHER_READINGS, "data_hora_utc")
+    def __init__(self, feed: Feed, root: Location, job_name: str):
+        self.feed = feed
+        self.table = Table(root, feed.target)
+        self._series, instant = feed.key
+        self._log = BatchLog(root, job_name, feed.name, {**INPUT_TABLES[feed.name], **AREA_DAY_COLUMNS}, instant)
 
     def absorb(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Applies a batch and returns the days that it touched."""
-        arrived = self._log.append(readings.where(is_valid_weather()), batch_id)
-        lines = self._log.months_of(arrived).withColumn("data_referencia", F.to_date("data_hora_utc"))
-        station_day = ["codigo_estacao", "data_referencia"]
-        # A line sent again may name another area, so every area that the station served on that day is affected.
-        served = materialize(lines.groupBy(*station_day, "area_carga").agg(F.max("batch_id").alias("batch_id")))
-        touched = _distinct_days(served.join(served.where(F.col("batch_id") == batch_id), station_day, "left_semi").dropna())
-        versions = lines.join(served.join(touched, list(AREA_DAY), "left_semi"), station_day, "left_semi")
-        self.table.replace(touched, weather_by_day(current_weather(versions)).join(touched, list(AREA_DAY), "left_semi"))
+        """Applies a batch and returns the areas and days that it touched."""
+        valid = readings.where(self.feed.is_valid()).withColumn("data_referencia", F.to_date(self.feed.day))
+        arrived = self._log.append(valid, batch_id)
+        if batch_id == 0 and not self.table.location.exists():
+            # The first batch is the whole backlog, and there is nothing yet that it could revise.
+            return self.table.overwrite(self.feed.roll_up(arrived)).read().select(*AREA_DAY)
+
+        # A revision may name another day or area than the row that it beats, so both rows' days are touched.
+        touched = materialize(self._with_rivals(arrived).select(*AREA_DAY).dropna().distinct())
+        days = self.feed.roll_up(self._with_rivals(within_days(self._log.read(), touched)))
+        scope = touched.withColumns(month_keys("data_referencia"))
+        self.table.replace(scope, days.join(touched, list(AREA_DAY), "left_semi"))
         return touched
 
+    def _with_rivals(self, rows: DataFrame) -> DataFrame:
+        """All logged rows of the same series and UTC days, which include every other version of these rows."""
+        return self._log.matching(materialize(rows.select(self._series, "utc_day").distinct()))
+
+
+def _maintain(feed: Feed, lake: Lake, root: Location, job_name: str, every: str | None) -> DataFrame:
+    daily = DailyTable(feed, root, job_name)
+    run_stream(lake.table(feed.name, streaming=True), daily.absorb, root, job_name, every)
+    return daily.table.read()
+
 
 @job
 def stream_daily_demand(spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep daily demand current as load records and their revisions stream in."""
-    readings, root = Lake(spark, source).table("load_readings", streaming=True), output_folder(spark, output)
-    feed = DemandFeed(root, "daily_demand")
-    run_stream(readings, feed.absorb, root, "daily_demand", every)
-    return feed.table.read()
+    return _maintain(LOAD_FEED, Lake(spark, source), output_folder(spark, output), "daily_demand", every)
 
 
 @job
 def stream_daily_weather(spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep daily weather current as station lines stream in, late and repeated."""
-    readings, root = Lake(spark, source).table("weather_readings", streaming=True), output_folder(spark, output)
-    feed = WeatherFeed(root, "daily_weather")
-    run_stream(readings, feed.absorb, root, "daily_weather", every)
-    return feed.table.read()
+    return _maintain(WEATHER_FEED, Lake(spark, source), output_folder(spark, output), "daily_weather", every)
 
 
 @job
@@ -105,22 +114,16 @@ def stream_critical_days(spark: SparkSession, source: str, *, output: str | None
     The streams advance independently but share one query, so that the scores have a single writer.
     """
     lake, root = Lake(spark, source), output_folder(spark, output)
-    demand, weather = DemandFeed(root, "critical_days"), WeatherFeed(root, "critical_days")
+    sides = [DailyTable(feed, root, "critical_days") for feed in (LOAD_FEED, WEATHER_FEED)]
     scores = Table(root, LIVE_SCORES)
 
-    def tagged(name: str) -> DataFrame:
-        return lake.table(name, streaming=True).withColumn("feed", F.lit(name))
-
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        load_days, weather_days = side_by_side(
-            spark,
-            lambda: demand.absorb(batch.where(F.col("feed") == "load_readings"), batch_id),
-            lambda: weather.absorb(batch.where(F.col("feed") == "weather_readings"), batch_id),
-        )
-        areas = load_days.union(weather_days).select("area_carga").distinct()
-        history = (feed.table.read().join(areas, "area_carga", "left_semi") for feed in (demand, weather))
-        scores.replace(areas, score_days(join_days(*history)))
-
-    both = tagged("load_readings").unionByName(tagged("weather_readings"), allowMissingColumns=True)
-    run_stream(both, rescore, root, "critical_days", every)
+        steps = (partial(side.absorb, batch.where(F.col("feed") == side.feed.name), batch_id) for side in sides)
+        load_days, weather_days = side_by_side(spark, *steps)
+        areas = materialize(load_days.union(weather_days).select("area_carga").distinct())
+        histories = (side.table.read().join(areas, "area_carga", "left_semi") for side in sides)
+        scores.replace(areas, score_days(join_days(*histories)))
+
+    load, weather = (lake.table(side.feed.name, streaming=True).withColumn("feed", F.lit(side.feed.name)) for side in sides)
+    run_stream(load.unionByName(weather, allowMissingColumns=True), rescore, root, "critical_days", every)
     return scores.read()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from peakrisk.functions.temporal import month_keys
 from peakrisk.schemas import MONTH, MONTH_COLUMNS, Columns, TableSpec
 from peakrisk.sources.tables import Table
-from peakrisk.storage import Location
+from peakrisk.storage import Location, scratch_scope
 
 # Applies one micro-batch to the tables. Spark repeats a batch that was cut short, so applying it twice must do no harm.
-BatchStep = Callable[[DataFrame, int], None]
+BatchStep = Callable[[DataFrame, int], object]
 
 
 def run_stream(stream: DataFrame, step: BatchStep, root: Location, name: str, every: str | None = None) -> None:
@@ -20,32 +20,40 @@ def run_stream(stream: DataFrame, step: BatchStep, root: Location, name: str, ev
     Returns when the files present at the start are done, unless ``every`` (such as ``"5 minutes"``) asks to keep
     watching for new ones.
     """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            step(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(step).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     writer.option("checkpointLocation", (root / f"streams/{name}/checkpoint").uri).start().awaitTermination()
 
 
 class BatchLog:
-    """Everything that a stream has received, by month and batch.
+    """Everything that a stream has received, by UTC month and batch, with the ``utc_day`` of each row.
 
     A late row may revise any earlier one, so history cannot be dropped, and it is too large for a state store. Here
     a batch only adds its own files, and an update reads back only the months that it concerns.
     """
 
     def __init__(self, root: Location, job_name: str, name: str, columns: Columns, instant: str):
-        stored = {**columns, **MONTH_COLUMNS, "batch_id": "bigint"}
-        self._table = Table(root, TableSpec(f"streams/{job_name}", name, stored, key=(), partition_by=(*MONTH, "batch_id")))
+        stored = {**columns, "utc_day": "date", **MONTH_COLUMNS, "batch_id": "bigint"}
+        self._table = Table(root, TableSpec(f"streams/{job_name}", name, stored, (), partition_by=(*MONTH, "batch_id")))
         self._instant = instant
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Logs a batch, in place of any earlier attempt at it, and returns it as stored."""
-        self._table.overwrite_partitions(rows.withColumns({**month_keys(self._instant), "batch_id": F.lit(batch_id)}))
+        keys = {"utc_day": F.to_date(self._instant), **month_keys(self._instant), "batch_id": F.lit(batch_id)}
+        self._table.overwrite_partitions(rows.withColumns(keys))
         return self.read().where(F.col("batch_id") == batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def months_of(self, rows: DataFrame) -> DataFrame:
-        """The logged rows of the months in which the instants of ``rows`` lie."""
-        months = rows.agg(F.collect_set(F.trunc(self._instant, "month"))).first()[0]
-        return self.read().where(F.make_date("ano", "mes", F.lit(1)).isin(months))
+    def matching(self, series_days: DataFrame) -> DataFrame:
+        """The logged rows that agree with a row of ``series_days``, which has ``utc_day`` and is read twice."""
+        days = series_days.agg(F.collect_set("utc_day")).first()[0]
+        months = {f"{day.year:04d}-{day.month:02d}" for day in days}
+        nearby = self.read().where(F.concat_ws("-", *MONTH).isin(months) & F.col("utc_day").isin(days))
+        return nearby.join(series_days, series_days.columns, "left_semi")

@@ -43,8 +43,10 @@ class UptimeFeed:
     def absorb(self, readings: DataFrame, batch_id: int) -> None:
         """Merges the instants that no earlier batch had into the sessions of their stations."""
         arrived = self._log.append(readings.select(*WEATHER_KEY).dropna().distinct(), batch_id)
-        earlier = self._log.months_of(arrived).where(F.col("batch_id") < batch_id)
-        spans = materialize(_spans(arrived.join(earlier, list(WEATHER_KEY), "left_anti")))
+        if batch_id > 0:
+            same_days = self._log.matching(materialize(arrived.select("codigo_estacao", "utc_day").distinct()))
+            arrived = arrived.join(same_days.where(F.col("batch_id") < batch_id), list(WEATHER_KEY), "left_anti")
+        spans = materialize(_spans(arrived))
         stored = self.table.recover().read().join(spans, "codigo_estacao", "left_semi")
         parts = materialize(_growing_sessions(stored.unionByName(spans, allowMissingColumns=True)))
 

@@ -1,0 +1,18 @@
+"""Every job whose result SQL can state gives the same rows as DuckDB does from that statement."""
+
+import pytest
+
+from peakrisk.cli import all_jobs
+from peakrisk.crosscheck import statements
+from tests.comparison import assert_same_table, duckdb_over
+
+JOBS, STATEMENTS = all_jobs(), statements()
+
+
+@pytest.mark.parametrize("tables", ["sample_source", "awkward_source"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+def test_job_matches_its_statement(spark, request, name, tables):
+    source = request.getfixturevalue(tables)
+    expected = duckdb_over(source).sql(STATEMENTS[name]).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(JOBS[name](spark, source), expected)
