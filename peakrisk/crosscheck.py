@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them on a second engine.
 
 Each package keeps its statements in ``sql/NAME.sql``, in DuckDB's dialect and written for clarity, not for scale.
-They read the input tables by name. A first line ``-- uses: a, b`` names other statements that one reads as tables.
+They read the input tables by name. A first line ``-- uses: a, b`` names other statements that one reads as tables;
+``c as a`` in that list makes ``c`` stand in for ``a`` wherever the statement depends on it.
 """
 
 from importlib.resources import files
@@ -15,11 +16,17 @@ def _texts() -> dict[str, str]:
     return {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in paths if path.name.endswith(".sql")}
 
 
-def _parts(name: str, texts: dict[str, str]) -> list[str]:
-    """The statements that ``name`` builds on, each after those that it needs itself."""
-    first_line = texts[name].partition("\n")[0]
-    direct = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
-    return list(dict.fromkeys(part for used in direct for part in (*_parts(used, texts), used)))
+def _add_parts(name: str, texts: dict[str, str], parts: dict[str, str]) -> dict[str, str]:
+    """Adds the statement to ``parts``, after those that it builds on."""
+    if name not in parts:
+        first_line = texts[name].partition("\n")[0]
+        for entry in first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else ():
+            used, _, alias = entry.strip().partition(" as ")
+            _add_parts(used, texts, parts)
+            if alias:
+                parts[alias] = f"SELECT * FROM {used}\n"
+        parts[name] = texts[name]
+    return parts
 
 
 def statements() -> dict[str, str]:
@@ -27,7 +34,7 @@ def statements() -> dict[str, str]:
     texts = _texts()
 
     def complete(name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in (*_parts(name, texts), name))
+        parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _add_parts(name, texts, {}).items())
         return f"WITH {parts}\nSELECT * FROM {name}"
 
     return {name: complete(name) for name in texts}

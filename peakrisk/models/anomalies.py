@@ -11,21 +11,17 @@ from peakrisk.schemas import AREA_DAY
 from peakrisk.storage import materialize
 
 LOAD, HEAT = "carga_media_mwmed", "temperatura_media_c"
-MEASURES = (
-    LOAD,
-    "carga_maxima_mwmed",
-    "amplitude_carga_mwmed",
-    HEAT,
-    "temperatura_max_observada_c",
-    "temperatura_min_observada_c",
-    "umidade_media_pct",
-)
+LOAD_MEASURES = (LOAD, "carga_maxima_mwmed", "amplitude_carga_mwmed")
+WEATHER_MEASURES = (HEAT, "temperatura_max_observada_c", "temperatura_min_observada_c", "umidade_media_pct")
 
 
 def _features() -> dict[str, Column]:
     """Standard scores within the area, so that one forest can judge areas of any size and climate."""
     area = Window.partitionBy("area_carga")
-    scores = {name: standard_score(F.col(name), F.col(name), area) for name in MEASURES}
+    # Load is lower every weekend, which is not unusual.
+    like_days = Window.partitionBy("area_carga", F.weekday("data_referencia") >= 5)
+    peers = dict.fromkeys(LOAD_MEASURES, like_days) | dict.fromkeys(WEATHER_MEASURES, area)
+    scores = {name: standard_score(F.col(name), F.col(name), window) for name, window in peers.items()}
     # Cuts along single features are slow to find a day whose load and heat are each usual, but not together.
     scores["load_against_temperature"] = scores[LOAD] - scores[HEAT]
     # A missing measure counts as usual. Rounding keeps the order of summation from changing the trees.
@@ -35,7 +31,8 @@ def _features() -> dict[str, Column]:
 def score_anomalies(joined_days: DataFrame, trees: int, seed: int, threshold: float) -> DataFrame:
     """Each day's anomaly score, its rank in its area, and the feature in which it departs furthest from the usual."""
     features = _features()
-    days = materialize(joined_days.select(*AREA_DAY, LOAD, HEAT, F.array(*features.values()).alias("features")))
+    by_area = joined_days.repartition("area_carga")
+    days = materialize(by_area.select(*AREA_DAY, LOAD, HEAT, F.array(*features.values()).alias("features")))
     forest = grow_forest(days, AREA_DAY, trees, seed)
 
     sizes = F.transform("features", lambda value: F.abs(value))

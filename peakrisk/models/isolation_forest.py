@@ -2,6 +2,10 @@
 
 Spark draws each tree's sample and grows the trees in parallel. The forest has a fixed size of about a megabyte, and
 travels to the tasks that score all rows in Arrow batches.
+
+On large data nearly no row is in any sample, and the original method cannot tell a row far beyond a sample's range
+from one at its edge. Here a row's path also ends at each node with the chance that the cut would have fallen between
+it and the sample, had it been among them.
 """
 
 import math
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakrisk.operators.dedup import top_per_key
-from peakrisk.tasks import ship_with_tasks
+from peakrisk.tasks import as_matrix, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -23,12 +27,22 @@ SAMPLE_SIZE = 2**DEPTH
 _INNER_NODES = SAMPLE_SIZE - 1
 
 
-class Forest(NamedTuple):
-    """One row per complete binary tree, in which node n has the children 2n + 1 and 2n + 2."""
+class Tree(NamedTuple):
+    """A complete binary tree in which node n has the children 2n + 1 and 2n + 2.
+
+    A node that is not split has an infinite cut, which leads to the leftmost leaf below it. ``low`` and ``high`` are
+    the sample's range in a node's feature, and ``cuts_left`` is what a leaf would still need to isolate a point.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
-    path_length: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    cuts_left: np.ndarray
+
+
+class Forest(NamedTuple):
+    trees: list[Tree]
     sample_size: int
 
 
@@ -42,14 +56,13 @@ def grow_forest(rows: DataFrame, key: tuple[str, ...], trees: int, seed: int) ->
     samples = top_per_key(likely, ["tree"], ["draw"], SAMPLE_SIZE).select("tree", "features")
 
     def grow(sample: pa.Table) -> pa.Table:
-        tree = sample["tree"][0].as_py()
-        arrays = _grow_tree(_matrix(sample["features"].combine_chunks()), np.random.default_rng([seed, tree]))
-        return pa.table({"tree": [tree], **{name: [array] for name, array in zip(Forest._fields, arrays)}})
+        number = sample["tree"][0].as_py()
+        tree = _grow_tree(as_matrix(sample["features"]), np.random.default_rng([seed, number]))
+        return pa.Table.from_pylist([{"tree": number, **tree._asdict()}])
 
-    schema = "tree bigint, feature array<bigint>, cut array<double>, path_length array<double>"
+    schema = "tree bigint, feature array<bigint>, " + ", ".join(f"{name} array<double>" for name in Tree._fields[1:])
     grown = sorted(samples.groupBy("tree").applyInArrow(grow, schema).collect())
-    arrays = (np.array([tree[name] for tree in grown]) for name in Forest._fields[:3])
-    return Forest(*arrays, sample_size=min(row_count, SAMPLE_SIZE))
+    return Forest([Tree(*map(np.array, arrays)) for _, *arrays in grown], min(row_count, SAMPLE_SIZE))
 
 
 def anomaly_score(forest: Forest, features: Column) -> Column:
@@ -59,41 +72,45 @@ def anomaly_score(forest: Forest, features: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:
-        points = _matrix(batch)
-        each_point, total = np.arange(len(points)), np.zeros(len(points))
-        for feature, cut, path_length in zip(forest.feature, forest.cut, forest.path_length):
-            node = np.zeros(len(points), dtype=np.int64)
-            for _ in range(DEPTH):
-                node = 2 * node + 1 + (points[each_point, feature[node]] >= cut[node])
-            total += path_length[node - _INNER_NODES]
-        return pa.array(2 ** (-total / len(forest.cut) / _expected_depth(forest.sample_size)))
+        points = as_matrix(batch)
+        mean_length = sum(_path_lengths(tree, points) for tree in forest.trees) / len(forest.trees)
+        return pa.array(2 ** (-mean_length / _expected_depth(forest.sample_size)))
 
     return score(features)
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _expected_depth(size: int) -> float:
     """How many further random cuts it takes on average to isolate one of ``size`` points."""
     return max(size - 1, 0) if size <= 2 else 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
 
 
-def _grow_tree(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A node that is not split keeps an infinite cut, which leads to the leftmost leaf below it."""
-    feature, cut = np.zeros(_INNER_NODES, dtype=np.int64), np.full(_INNER_NODES, np.inf)
-    path_length = np.zeros(SAMPLE_SIZE)
+def _grow_tree(points: np.ndarray, random: np.random.Generator) -> Tree:
+    unsplit = (np.full(_INNER_NODES, value) for value in (0, np.inf, 0.0, 1.0))
+    tree = Tree(*unsplit, cuts_left=np.zeros(SAMPLE_SIZE))
     pending = [(0, 0, points)]
     while pending:
         node, depth, members = pending.pop()
         splittable = np.flatnonzero((members != members[:1]).any(axis=0))
         if depth == DEPTH or not len(splittable):
-            path_length[((node + 1) << (DEPTH - depth)) - SAMPLE_SIZE] = depth + _expected_depth(len(members))
+            tree.cuts_left[((node + 1) << (DEPTH - depth)) - SAMPLE_SIZE] = _expected_depth(len(members))
             continue
-        feature[node] = splittable[random.integers(len(splittable))]
-        values = members[:, feature[node]]
-        cut[node] = random.uniform(values.min(), values.max())
-        goes_right = values >= cut[node]
+        tree.feature[node] = splittable[random.integers(len(splittable))]
+        values = members[:, tree.feature[node]]
+        tree.low[node], tree.high[node] = values.min(), values.max()
+        tree.cut[node] = random.uniform(tree.low[node], tree.high[node])
+        goes_right = values >= tree.cut[node]
         pending += [(2 * node + 1, depth + 1, members[~goes_right]), (2 * node + 2, depth + 1, members[goes_right])]
-    return feature, cut, path_length
+    return tree
+
+
+def _path_lengths(tree: Tree, points: np.ndarray) -> np.ndarray:
+    """The expected number of cuts that isolate each point."""
+    each_point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+    length, still_among_others = np.zeros(len(points)), np.ones(len(points))
+    for _ in range(DEPTH):
+        value, low, high = points[each_point, tree.feature[node]], tree.low[node], tree.high[node]
+        is_split = np.isfinite(tree.cut[node])
+        length += still_among_others * is_split
+        still_among_others *= np.where(is_split, (high - low) / (np.maximum(high, value) - np.minimum(low, value)), 1)
+        node = 2 * node + 1 + (value >= tree.cut[node])
+    return length + still_among_others * tree.cuts_left[node - _INNER_NODES]

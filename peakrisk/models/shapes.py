@@ -1,28 +1,16 @@
 """Clustering days by the shape of their load curve, regardless of the size of their area."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakrisk.jobs import job, report, side_by_side
+from peakrisk.jobs import job, report
 from peakrisk.lake import Lake
+from peakrisk.models.kmeans import fit_clusters, membership
 from peakrisk.operators.dedup import top_per_key
 from peakrisk.rules import READINGS_PER_DAY
 from peakrisk.schemas import AREA_DAY
 from peakrisk.storage import materialize
 
-# k-means finds only a local optimum, so it is started several times and the best result is kept.
-STARTS = 4
-MAX_ITERATIONS = 300
-
-
-def _total(numbers: Column | str) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
 
 def daily_shapes(load: DataFrame) -> DataFrame:
     """Each complete day with a positive mean load, and its ``shape``: the loads in time order over that mean."""
@@ -31,31 +19,21 @@ def daily_shapes(load: DataFrame) -> DataFrame:
     curve = F.sort_array(F.collect_list(F.struct("rank_no", "carga_global_mwmed")))["carga_global_mwmed"]
     days = readings.groupBy(*AREA_DAY).agg(curve.alias("loads")).where(F.size("loads") == READINGS_PER_DAY)
     mean = F.col("carga_media_mwmed")
-    positive = days.withColumn("carga_media_mwmed", _total("loads") / READINGS_PER_DAY).where(mean > 0)
+    total = F.aggregate("loads", F.lit(0.0), lambda so_far, value: so_far + value)
+    positive = days.withColumn("carga_media_mwmed", total / READINGS_PER_DAY).where(mean > 0)
     return positive.select(*AREA_DAY, mean, F.transform("loads", lambda value: value / mean).alias("shape"))
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int) -> DataFrame:
     """Adds ``cluster_no``, from 1 for the largest, and ``shape_distance`` to the mean shape of that cluster."""
-    days = materialize(shapes).withColumn("features", array_to_vector(F.col("shape")))
-    # Proportional curves give shapes that differ only by rounding error, and must not count as distinct.
-    distinct = days.select(F.transform("shape", lambda value: F.rint(value * 1e9))).distinct()
-    count = distinct.limit(clusters).count()
-    assigned = _best_model(days, count).transform(days) if count > 1 else days.withColumn("prediction", F.lit(0))
-
-    summary = assigned.groupBy("prediction").agg(F.count("*").alias("days"), Summarizer.mean(F.col("features")).alias("mean"))
-    by_size = sorted(summary.collect(), key=lambda cluster: (-cluster.days, cluster.mean.toArray().tolist()))
-    report("load shapes", cluster_sizes=[cluster.days for cluster in by_size])
-    number = F.array_position(F.lit([cluster.prediction for cluster in by_size]), F.col("prediction")).cast("int")
-    means = F.array(*(F.lit(cluster.mean.toArray()) for cluster in by_size)).cast("array<array<double>>")
-    distance = F.sqrt(_total(F.zip_with("shape", F.element_at(means, number), lambda value, mean: (value - mean) ** 2)))
-    return assigned.select(*shapes.columns, number.alias("cluster_no"), distance.alias("shape_distance"))
-
-
-def _best_model(days: DataFrame, clusters: int) -> KMeansModel:
-    starts = (KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-5) for seed in range(STARTS))
-    models = side_by_side(days.sparkSession, *(partial(start.fit, days) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    days = materialize(shapes)
+    if days.isEmpty():
+        found = F.lit(None).cast("struct<cluster_no int, distance double>")
+    else:
+        fitted = fit_clusters(days, AREA_DAY, "shape", clusters)
+        report("load shapes", cluster_sizes=fitted.sizes.tolist())
+        found = membership(fitted, F.col("shape"))
+    return days.withColumns({"cluster_no": found["cluster_no"], "shape_distance": found["distance"]})
 
 
 @job

@@ -11,7 +11,7 @@ from peakrisk.operators.readings import current_load, current_weather, with_load
 from peakrisk.schemas import MONTH, SILVER_LOAD, SILVER_WEATHER, WEATHER_KEY
 from peakrisk.sources.catalog import register
 from peakrisk.sources.tables import Table
-from peakrisk.storage import Location, output_folder
+from peakrisk.storage import Location, materialize, output_folder
 
 
 def stored_load(lake: Lake, root: Location) -> Table:
@@ -49,7 +49,8 @@ def silver_catalog_register(spark: SparkSession, source: str, *, output: str | N
     """Name the two Silver folders in the catalog's silver database and list their partitions."""
     lake, root = Lake(spark, source), output_folder(spark, output)
     load, weather = side_by_side(spark, lambda: stored_load(lake, root), lambda: stored_weather(lake, root))
-    return registered_partitions(load).unionByName(registered_partitions(weather))
+    # Counted now, because a later job may give these names to other folders.
+    return materialize(registered_partitions(load).unionByName(registered_partitions(weather)))
 
 
 @job

@@ -52,7 +52,7 @@ def http_service(url: str, connections: int = 8, timeout_seconds: float = 60) ->
         for batch in batches:
             for index, window in enumerate(batch.to_pylist()):
                 area, start, end = window.values()
-                status, body = _get(template.format(area=quote(area, safe=""), start=start, end=end), timeout_seconds)
+                status, body = call(template.format(area=quote(area, safe=""), start=start, end=end), timeout_seconds)
                 reply = batch.slice(index, 1).append_column("http_status", pa.array([status], pa.int32()))
                 yield reply.append_column("body", pa.array([body], pa.binary()))
 
@@ -64,7 +64,7 @@ def http_service(url: str, connections: int = 8, timeout_seconds: float = 60) ->
     return ask
 
 
-def _get(url: str, timeout_seconds: float) -> tuple[int | None, bytes | None]:
+def call(url: str, timeout_seconds: float) -> tuple[int | None, bytes | None]:
     """The status and body of one call. The status is None if the call timed out or broke off."""
     try:
         with urlopen(url, timeout=timeout_seconds) as response:

@@ -2,9 +2,20 @@
 
 import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send the module's functions along with each task, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays, one to a row."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+ship_with_tasks(__name__)

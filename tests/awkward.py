@@ -75,6 +75,8 @@ def _load_readings(chance: random.Random) -> list[dict]:
 
     days = [(area, day) for area in AREAS for day in DAYS if chance.random() < 0.9]
     slots = [(area, day, instant) for area, day in days for instant in _instants(day, 30, chance)]
+    whole_days = [(area, day) for area in AREAS for day in days_from("2023-05-01", 3)]
+    slots += [(area, day, at(str(day)) + timedelta(minutes=30 * half)) for area, day in whole_days for half in range(48)] * 2
     return [record(*slot) for slot in slots for _ in range(chance.choice([1, 1, 2, 4]))]
 
 

@@ -47,6 +47,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in plain)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def files_below(folder: Path) -> dict[str, tuple[bytes, int]]:
     """Content and modification time of every file, by relative path."""
     paths = (path for path in folder.rglob("*") if path.is_file())

@@ -36,10 +36,9 @@ def _agree(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(result: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns, order of columns, types and rows. Doubles may differ by the order of summation."""
-    actual = result.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (result, expected))
     schemas = [[(field.name, _plain_type(field.type)) for field in table.schema] for table in (actual, expected)]
     assert schemas[0] == schemas[1], f"{schemas[0]} is not {schemas[1]}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"

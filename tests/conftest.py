@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from peakrisk.schemas import INPUT_TABLES
 from peakrisk.session import local_session
 from peakrisk.storage import Location
 from tests.awkward import awkward_tables
@@ -34,6 +35,11 @@ def awkward_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_TABLES})
+
+
 @pytest.fixture
 def source(tmp_path):
     """Writes input tables from lists of rows and returns their folder. Another call adds files to the tables."""
