@@ -41,7 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder of landed files, input tables or published tables")
-        command.add_argument("--save-as", help="new folder for the result as Parquet; without it the first rows are shown")
+        command.add_argument(
+            "--save-as", help="new folder for the result as Parquet; without it the first rows are shown"
+        )
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 _add_option(command, option)

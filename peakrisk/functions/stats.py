@@ -13,7 +13,9 @@ def varies(variance: Column, mean: Column) -> Column:
     return F.sqrt(variance) > _NOISE * F.abs(mean)
 
 
-def correlation_of(covariance: Column, x_variance: Column, x_mean: Column, y_variance: Column, y_mean: Column) -> Column:
+def correlation_of(
+    covariance: Column, x_variance: Column, x_mean: Column, y_variance: Column, y_mean: Column
+) -> Column:
     """Pearson's correlation from population moments; null if either side is constant."""
     ratio = F.try_divide(covariance, F.sqrt(x_variance) * F.sqrt(y_variance))
     return F.when(varies(x_variance, x_mean) & varies(y_variance, y_mean), clamp(ratio, -1.0, 1.0))

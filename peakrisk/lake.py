@@ -118,7 +118,11 @@ class Lake:
         """Typed station lines, before any cleaning."""
         if self.has("weather_readings"):
             return self.table("weather_readings")
-        return materialize(weather_lines(parse_station_files(newest_files(self.station_files()), self.station_rules())))
+        return self.station_lines(newest_files(self.station_files()))
+
+    def station_lines(self, files: DataFrame) -> DataFrame:
+        """The typed lines of the given station files, parsed once with this folder's rules."""
+        return materialize(weather_lines(parse_station_files(files, self.station_rules())))
 
     def load(self) -> DataFrame:
         """One valid load record per area and instant."""
@@ -126,7 +130,8 @@ class Lake:
 
     def weather(self) -> DataFrame:
         """One cleaned observation per station and instant."""
-        return self.stored_or(SILVER_WEATHER, lambda: current_weather(self.weather_readings())).select(*WEATHER_READINGS)
+        silver = self.stored_or(SILVER_WEATHER, lambda: current_weather(self.weather_readings()))
+        return silver.select(*WEATHER_READINGS)
 
     def daily_demand(self) -> DataFrame:
         return self.stored_or(GOLD_DEMAND, lambda: demand_by_day(self.load()))
@@ -141,6 +146,7 @@ class Lake:
         return self.stored_or(GOLD_SCORED, lambda: score_days(self.joined_days()))
 
     def stored_or(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The published table if this folder has it, and otherwise what ``derive`` gives."""
         table = Table(self.root, spec)
         return table.read() if table.is_published() else derive()
 

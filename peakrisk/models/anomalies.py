@@ -51,6 +51,8 @@ def score_anomalies(joined_days: DataFrame, trees: int, seed: int, threshold: fl
 
 
 @job
-def anomalous_days(spark: SparkSession, source: str, *, trees: int = 100, seed: int = 0, threshold: float = 0.6) -> DataFrame:
+def anomalous_days(
+    spark: SparkSession, source: str, *, trees: int = 100, seed: int = 0, threshold: float = 0.6
+) -> DataFrame:
     """Score how unusual each day is for its area across load and weather, with an isolation forest."""
     return score_anomalies(Lake(spark, source).joined_days(), trees, seed, threshold)

@@ -17,7 +17,7 @@ from peakrisk.lake import Lake
 from peakrisk.models.linear import LinearModel
 from peakrisk.operators.calendar import with_day_type
 from peakrisk.operators.checks import named, tally
-from peakrisk.operators.daily import calendar_days, days_ago
+from peakrisk.operators.daily import calendar_days, dated_before, days_ago
 from peakrisk.operators.scoring import is_critical, with_risk, with_thresholds
 from peakrisk.rules import DEFAULT_CUTOFF, RISK_SIGNALS
 from peakrisk.schemas import AREA_DAY
@@ -37,13 +37,17 @@ def _feature_names(examples: DataFrame) -> list[str]:
 
 def _kinds_of_day() -> dict[str, Column]:
     weekend, weekday = F.col("day_type") == "weekend", F.weekday("data_referencia")
-    kinds = {"holiday": F.col("day_type") == "holiday", "saturday": weekend & (weekday == 5), "sunday": weekend & (weekday == 6)}
+    kinds = {
+        "holiday": F.col("day_type") == "holiday",
+        "saturday": weekend & (weekday == 5),
+        "sunday": weekend & (weekday == 6),
+    }
     return {name: condition.cast("double") for name, condition in kinds.items()}
 
 
 def _examples(days: DataFrame, cutoff: str, features: dict[str, Column], **others: Column) -> DataFrame:
     """The days that have a previous day, stored with their features and with whether they train or test the model."""
-    is_training = F.col("data_referencia") < F.lit(cutoff).cast("date")
+    is_training = dated_before(cutoff)
     is_known_area = F.count_if(is_training).over(Window.partitionBy("area_carga")) >= MIN_TRAINING_DAYS
     columns = {
         "is_training": is_training,
@@ -85,7 +89,9 @@ def fit_load_model(examples: DataFrame) -> LinearModel:
 
 def predict_load(examples: DataFrame, model: LinearModel) -> DataFrame:
     predicted = F.col("naive_mwmed") + F.col("scale") * clamp(model.response(), -1.0, 1.0)
-    return examples.where("is_test").select(*AREA_DAY, "actual_mwmed", "naive_mwmed", predicted.alias("predicted_mwmed"))
+    return examples.where("is_test").select(
+        *AREA_DAY, "actual_mwmed", "naive_mwmed", predicted.alias("predicted_mwmed")
+    )
 
 
 def risk_examples(scored_days: DataFrame, holidays: DataFrame, cutoff: str) -> DataFrame:
@@ -102,17 +108,19 @@ def risk_examples(scored_days: DataFrame, holidays: DataFrame, cutoff: str) -> D
     }
     # A short history makes any value look extreme, so no feature may exceed a few deviations or degrees.
     bounded = {name: clamp(F.zeroifnull(feature), -4.0, 4.0) for name, feature in features.items()}
-    return _examples(with_day_type(scored_days, holidays), cutoff, bounded, is_critical=is_critical(), label=F.col("label"))
+    days = with_day_type(_with_outcomes(scored_days, cutoff), holidays)
+    return _examples(days, cutoff, bounded, is_critical=F.col("is_critical"), label=F.col("label"))
 
 
-def with_training_labels(scored_days: DataFrame, cutoff: str) -> DataFrame:
-    """Adds ``label``: whether a day before the cutoff was critical by the thresholds of those days alone.
+def _with_outcomes(scored_days: DataFrame, cutoff: str) -> DataFrame:
+    """Adds ``is_critical`` by the published score, and the ``label`` to train on.
 
-    The published scores use later days as well, which would let the test period leak into training.
+    Published thresholds include later days, which would let the test period leak into training. The days before the
+    cutoff are therefore labelled by thresholds from those days alone.
     """
-    periods = scored_days.withColumns({"published_score": F.col("risk_score"), "is_early": F.col("data_referencia") < cutoff})
-    relabelled = with_risk(with_thresholds(periods, within=["is_early"])).withColumn("label", is_critical().cast("double"))
-    return relabelled.withColumn("risk_score", F.col("published_score"))
+    days = scored_days.withColumns({"is_critical": is_critical(), "is_training": dated_before(cutoff)})
+    rescored = with_risk(with_thresholds(days, within=["is_training"]))
+    return rescored.withColumn("label", is_critical().cast("double"))
 
 
 def fit_risk_model(examples: DataFrame) -> LinearModel:
@@ -139,7 +147,12 @@ def _model(folder: Location, fit: Callable[[], LinearModel], reuse: bool) -> Lin
 
 @job
 def load_forecast(
-    spark: SparkSession, source: str, *, output: str | None = None, cutoff: str = DEFAULT_CUTOFF, reuse_model: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Forecast each day's mean load from the cutoff on, beside the naive forecast that repeats the day before.
 
@@ -150,21 +163,29 @@ def load_forecast(
     examples = load_examples(lake.joined_days(), lake.table("holidays"), cutoff)
     model = _model(output_folder(spark, output) / "models/load_forecast", lambda: fit_load_model(examples), reuse_model)
     forecast = predict_load(examples, model)
-    errors = {f"{kind}_mean_error_mwmed": F.avg(F.abs(F.col(f"{kind}_mwmed") - F.col("actual_mwmed"))) for kind in ("predicted", "naive")}
+    errors = {
+        f"{kind}_mean_error_mwmed": F.avg(F.abs(F.col(f"{kind}_mwmed") - F.col("actual_mwmed")))
+        for kind in ("predicted", "naive")
+    }
     report("load forecast", **tally(forecast, test_days=F.count("*"), **errors))
     return forecast
 
 
 @job
 def critical_day_forecast(
-    spark: SparkSession, source: str, *, output: str | None = None, cutoff: str = DEFAULT_CUTOFF, reuse_model: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Give each day from the cutoff on the probability, as of the day before, that it is of medium or high risk.
 
     The model is stored in models/critical_day_forecast; reuse_model scores with the stored one instead of training.
     """
     lake = Lake(spark, source)
-    examples = risk_examples(with_training_labels(lake.scored_days(), cutoff), lake.table("holidays"), cutoff)
+    examples = risk_examples(lake.scored_days(), lake.table("holidays"), cutoff)
     folder = output_folder(spark, output) / "models/critical_day_forecast"
     forecast = predict_risk(examples, _model(folder, lambda: fit_risk_model(examples), reuse_model))
 

@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -32,8 +30,9 @@ class LinearModel:
     def save(self, folder: Location) -> None:
         pairs = (F.lit(part) for pair in self.weights.items() for part in pair)
         weights = F.create_map(*pairs).cast("map<string, double>")
-        save(folder.spark.range(1, numPartitions=1).select(F.lit(self.intercept).alias("intercept"), weights.alias("weights")), folder)
+        row = folder.spark.range(1, numPartitions=1)
+        save(row.select(F.lit(self.intercept).alias("intercept"), weights.alias("weights")), folder)
 
     def response(self) -> Column:
         """The weighted sum of a row's features: the prediction itself, or its log odds for a binomial model."""
-        return reduce(add, (F.col(name) * weight for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
+        return sum((F.col(name) * weight for name, weight in sorted(self.weights.items())), F.lit(self.intercept))

@@ -58,7 +58,8 @@ def fit_sensitivity(joined_days: DataFrame, holidays: DataFrame) -> DataFrame:
     intercept, rest_intercept = (kind["load"] - slope * kind["cause"] for kind in (work, rest))
     unexplained = pooled("load_variance") - slope * pooled("covariance")
     variance = pooled("load_variance") + work["days"] * rest["days"] * ((rest["load"] - work["load"]) / count) ** 2
-    return areas.withColumn("mwmed_per_degree", F.when(is_unique, pooled("covariance") / pooled("cause_variance"))).select(
+    common_slope = F.when(is_unique, pooled("covariance") / pooled("cause_variance"))
+    return areas.withColumn("mwmed_per_degree", common_slope).select(
         "area_carga",
         count,
         intercept.alias("intercept_mwmed"),

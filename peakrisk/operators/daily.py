@@ -79,7 +79,12 @@ def within_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     Their span is applied as a plain filter first, with which Parquet statistics skip most of a large table.
     """
     span = tally(days, first=F.min("data_referencia"), last=F.max("data_referencia"))
-    return rows.where(F.col("data_referencia").between(span["first"], span["last"])).join(days, list(AREA_DAY), "left_semi")
+    in_span = rows.where(F.col("data_referencia").between(span["first"], span["last"]))
+    return in_span.join(days, list(AREA_DAY), "left_semi")
+
+
+def dated_before(cutoff: str) -> Column:
+    return F.col("data_referencia") < F.lit(cutoff).cast("date")
 
 
 def calendar_days(first: int, last: int) -> WindowSpec:

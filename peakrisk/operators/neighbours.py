@@ -34,9 +34,13 @@ def nearest_neighbours(points: DataFrame, label: str, count: int, radius_m: int)
 
     probes = _search_cells(gridded, wanted, radius_m).select(*PLACE, *_CELL)
     targets = gridded.select(*_CELL, F.col(label).alias("neighbour"), F.struct(*PLACE).alias("there"))
-    candidates = probes.join(targets, list(_CELL)).withColumn("distance_m", distance_m(F.struct(*PLACE), F.col("there")))
+    candidates = probes.join(targets, list(_CELL)).withColumn(
+        "distance_m", distance_m(F.struct(*PLACE), F.col("there"))
+    )
     nearest = top_per_key(candidates.where(F.col("distance_m") <= radius_m), PLACE, ["distance_m", "neighbour"], wanted)
-    lists = nearest.groupBy(*PLACE).agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("found"))
+    lists = nearest.groupBy(*PLACE).agg(
+        F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("found")
+    )
 
     others = F.slice(F.filter("found", lambda entry: entry["neighbour"] != F.col(label)), 1, count)
     ranked = points.join(lists, list(PLACE)).select(label, F.posexplode(others).alias("position", "entry"))

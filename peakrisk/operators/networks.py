@@ -37,7 +37,9 @@ def with_network(points: DataFrame, link_m: int) -> DataFrame:
 
     located = points.withColumns(cartesian(*map(F.col, PLACE)))
     links = _linked_cubes(located.select(*PLACE, *AXES).distinct(), side, link_m)
-    tilings = [partial(_tile, bits=min(bits, _INDEX_BITS)) for bits in range(_TILE_BITS, index_bits + _TILE_BITS, _TILE_BITS)]
+    tilings = [
+        partial(_tile, bits=min(bits, _INDEX_BITS)) for bits in range(_TILE_BITS, index_bits + _TILE_BITS, _TILE_BITS)
+    ]
     components = connected_components(links, tilings)
     labelled = located.withColumn("node", _cube_number(_cube(side))).join(components, "node", "left")
     return labelled.select(*points.columns, F.coalesce("component", "node").alias("network"))

@@ -47,7 +47,8 @@ def _sorted_by_range(values: DataFrame, key: Sequence[str], percents: Sequence[i
     ranked = with_running_total(in_ranges(tallies, *key, "_value"), key, "_value", F.col("range_no"), "_copies")
     last_rank = F.col("running_total")
     first_rank = last_rank - F.col("_copies") + 1
-    picks = [F.max(F.when(nearest_rank(F.col("count"), p).between(first_rank, last_rank), F.col("_value"))) for p in percents]
+    is_wanted = (nearest_rank(F.col("count"), percent).between(first_rank, last_rank) for percent in percents)
+    picks = [F.max(F.when(holds_rank, F.col("_value"))) for holds_rank in is_wanted]
     return ranked.groupBy(*key).agg(
         F.sum("_copies").alias("row_count"),
         (F.sum(F.col("_value") * F.col("_copies")) / F.sum("_copies")).alias("mean"),

@@ -71,5 +71,5 @@ def is_critical() -> Column:
 
 
 def most_critical_first() -> list[Column]:
-    """A total order of scored days: by score, then peak load, with area and date to settle ties."""
-    return [F.desc("risk_score"), F.desc("carga_maxima_mwmed"), F.asc("area_carga"), F.asc("data_referencia")]
+    """An ascending sort key for scored days: highest score, then highest peak, with area and date to settle ties."""
+    return [-F.col("risk_score"), -F.col("carga_maxima_mwmed"), F.col("area_carga"), F.col("data_referencia")]

@@ -80,7 +80,9 @@ def station_cell_quality(spark: SparkSession, source: str) -> DataFrame:
     """Tell apart, per measure, the nulls that stations declared from those that come from unreadable cells."""
     lake = Lake(spark, source)
     cells = read_cells(lake.station_files(), lake.header_rules()).unpivot([], list(WEATHER_MEASURES), "measure", "cell")
-    read = cells.select("measure", strip(F.col("cell")).alias("text"), parse_decimal_comma(F.col("cell")).alias("number"))
+    read = cells.select(
+        "measure", strip(F.col("cell")).alias("text"), parse_decimal_comma(F.col("cell")).alias("number")
+    )
     text, number = F.col("text"), F.col("number")
     is_unreadable = number.isNull() & ~text.isin(*MISSING_TOKENS)
     return read.groupBy("measure").agg(

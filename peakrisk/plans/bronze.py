@@ -78,7 +78,9 @@ def _service(lake: Lake, service_url: str | None) -> LoadService:
     return http_service(service_url) if service_url else recorded_service(lake.table("load_responses"))
 
 
-def _single_request(spark: SparkSession, area: str | None, start: str | None, end: str | None, at: str | None) -> DataFrame:
+def _single_request(
+    spark: SparkSession, area: str | None, start: str | None, end: str | None, at: str | None
+) -> DataFrame:
     typed = {"area": area, "dat_inicio": start, "dat_fim": end}
     return spark.range(1, 2).select(
         F.col("id").alias("request_id"),
@@ -131,7 +133,9 @@ def load_service_scan(spark: SparkSession, source: str, *, service_url: str | No
     lake = Lake(spark, source)
     windows = request_windows(lake.table("load_requests")).select(*WINDOW_KEY).distinct()
     replies = _service(lake, service_url)(windows)
-    records = explode_records(replies, successful_body(), [*WINDOW_KEY, "answered", "http_status"], REQUIRED_LOAD_FIELDS)
+    records = explode_records(
+        replies, successful_body(), [*WINDOW_KEY, "answered", "http_status"], REQUIRED_LOAD_FIELDS
+    )
     status = window_status(F.col("record_count")).alias("status")
     fetched = materialize(records.select(*WINDOW_KEY, "record_no", *REQUIRED_LOAD_COLUMNS, status))
     outcomes = count_labels("status", (*FAILED_STATUSES, "empty"))

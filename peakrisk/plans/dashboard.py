@@ -51,11 +51,17 @@ def filter_choices(scored_days: DataFrame) -> DataFrame:
     cells = materialize(scored_days.select(*CELL).distinct())
 
     def listed(rows: DataFrame, dimension: str, scope: Column, choice: str, position: Column) -> DataFrame:
-        columns = {"dimension": F.lit(dimension), "scope": scope, "choice": F.col(choice), "sort_no": position.cast("int")}
+        columns = {
+            "dimension": F.lit(dimension),
+            "scope": scope,
+            "choice": F.col(choice),
+            "sort_no": position.cast("int"),
+        }
         return rows.select(*named(columns))
 
     # Months and levels are few. Areas grow with the data, so they are numbered in parallel ranges.
-    areas = with_running_total(in_ranges(cells.select("area_carga").distinct(), "area_carga"), [], "area_carga", F.col("range_no"))
+    area_ranges = in_ranges(cells.select("area_carga").distinct(), "area_carga")
+    areas = with_running_total(area_ranges, key=[], order="area_carga", band=F.col("range_no"))
     months = cells.select("area_carga", "mes").distinct()
     month_no = F.row_number().over(Window.partitionBy("area_carga").orderBy("mes"))
     present = cells.agg(F.array_intersect(F.lit(list(RISK_LEVELS)), F.collect_set("nivel_risco")).alias("levels"))

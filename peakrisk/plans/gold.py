@@ -60,7 +60,8 @@ def daily_weather(spark: SparkSession, source: str, *, output: str | None = None
 def demand_weather_daily(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish the days that have both load and weather as gold.demanda_clima_diaria."""
     lake = Lake(spark, source)
-    return publish(join_days(lake.daily_demand(), lake.daily_weather()), GOLD_JOINED, output_folder(spark, output)).read()
+    joined = join_days(lake.daily_demand(), lake.daily_weather())
+    return publish(joined, GOLD_JOINED, output_folder(spark, output)).read()
 
 
 @job

@@ -37,7 +37,6 @@ from peakrisk.schemas import (
     WEATHER_MEASURES,
 )
 from peakrisk.sources.snapshots import recent_snapshots, snapshot_files
-from peakrisk.sources.station_csv import parse_station_files, weather_lines
 from peakrisk.sources.tables import Table
 from peakrisk.storage import materialize, output_folder
 
@@ -78,7 +77,8 @@ def refresh_daily_demand(gold: Table, standing: DataFrame, changes: DataFrame) -
     unchanged = within_days(standing, touched).join(changes, list(LOAD_KEY), "left_anti")
     days = materialize(demand_by_day(unchanged.unionByName(changes.select(*unchanged.columns))))
 
-    before = gold.recover().partitions_of(touched).select(*AREA_DAY, F.col("carga_media_mwmed").alias("previous_carga_media_mwmed"))
+    stored = gold.recover().partitions_of(touched)
+    before = stored.select(*AREA_DAY, F.col("carga_media_mwmed").alias("previous_carga_media_mwmed"))
     action = _change_kind(was=F.col("previous_carga_media_mwmed"), now=F.col("qtd_medicoes"))
     outcome = materialize(
         touched.join(before, list(AREA_DAY), "left")
@@ -111,9 +111,9 @@ def merge_snapshots(table: Table, rows: DataFrame, years: list[str]) -> DataFram
         return side.select(*key, F.struct(*WEATHER_MEASURES).alias(name))
 
     old, new = F.col("old"), F.col("new")
-    differences = measures(_stored_years(table, years), "old").join(measures(rows, "new"), key, "full").where(~old.eqNullSafe(new))
+    both = measures(_stored_years(table, years), "old").join(measures(rows, "new"), key, "full")
     changes = materialize(
-        differences.select(
+        both.where(~old.eqNullSafe(new)).select(
             *key,
             _change_kind(was=old, now=new).alias("change_kind"),
             old["temperatura_ar_c"].alias("old_temperatura_ar_c"),
@@ -157,12 +157,14 @@ def refresh_weather_snapshots(spark: SparkSession, source: str, *, output: str,
     lake = Lake(spark, source)
     files = lake.station_files()
     (newest,) = recent_snapshots(files, 1, year)
-    lines = materialize(weather_lines(parse_station_files(snapshot_files(files, newest), lake.station_rules())))
+    lines = lake.station_lines(snapshot_files(files, newest))
     return merge_snapshots(Table(output_folder(spark, output), SNAPSHOT_WEATHER), snapshot_rows(lines), list(newest))
 
 
 @job
-def load_upsert(spark: SparkSession, source: str, *, output: str | None = None, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def load_upsert(
+    spark: SparkSession, source: str, *, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
     """Build Silver load as it stood at the cutoff, merge the later ingestions, and show what happened to each row."""
     readings, early = Lake(spark, source).load_readings(), ingested_before(cutoff)
     silver = Table(output_folder(spark, output), SILVER_LOAD)
@@ -200,7 +202,7 @@ def weather_snapshot_merge(
     lake = Lake(spark, source)
     files = lake.station_files()
     newest, previous = recent_snapshots(files, 2, year, required=False)
-    lines = materialize(weather_lines(parse_station_files(snapshot_files(files, newest, previous), lake.station_rules())))
+    lines = lake.station_lines(snapshot_files(files, newest, previous))
     path = F.col("source_file")
     is_newest = snapshot_stamp(path) == look_up(snapshot_year(path), newest)
 

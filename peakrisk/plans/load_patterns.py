@@ -30,7 +30,7 @@ def day_profiles(load: DataFrame, holidays: DataFrame) -> DataFrame:
 def duration_curves(load: DataFrame) -> DataFrame:
     """Per area and year, the load reached or exceeded for each whole percent of the readings."""
     # The curve runs from the highest load down, which is the ascending order of the negated load.
-    negated = load.select("area_carga", month_keys("data_referencia")["ano"].alias("ano"), (-F.col(LOAD)).alias("negated"))
+    negated = load.withColumns({**month_keys("data_referencia"), "negated": -F.col(LOAD)})
     curves = exact_percentiles(negated, ["area_carga", "ano"], "negated", range(1, 101))
     return curves.select("*", F.posexplode("percentiles").alias("position", "negated")).select(
         "area_carga",
@@ -72,8 +72,8 @@ def grid_peaks(load: DataFrame) -> DataFrame:
 def holiday_ratios(daily_demand: DataFrame, holidays: DataFrame, weeks: int) -> DataFrame:
     """Each holiday's mean load against that of the ordinary days of the same weekday up to ``weeks`` away."""
     is_holiday = F.col("day_type") == "holiday"
-    same_weekday = Window.partitionBy("area_carga", F.weekday("data_referencia")).orderBy(F.unix_date("data_referencia"))
-    around = same_weekday.rangeBetween(-7 * weeks, 7 * weeks)
+    same_weekday = Window.partitionBy("area_carga", F.weekday("data_referencia"))
+    around = same_weekday.orderBy(F.unix_date("data_referencia")).rangeBetween(-7 * weeks, 7 * weeks)
     ordinary = F.when(~is_holiday, F.col("carga_media_mwmed"))
     baselines = with_day_type(daily_demand, holidays).withColumns(
         {"baseline_days": F.count(ordinary).over(around).cast("int"), "baseline_mwmed": F.avg(ordinary).over(around)}

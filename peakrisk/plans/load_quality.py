@@ -47,9 +47,9 @@ def wanted_days(windows: DataFrame) -> DataFrame:
 
     Windows are first merged into one bit per day of the month, so repeated requests are never expanded into days.
     """
-    first, last = F.dayofmonth("window_start"), F.dayofmonth("window_end")
-    day_bits = F.call_function("shiftleft", F.lit(2).cast("bigint"), last) - F.call_function("shiftleft", F.lit(1).cast("bigint"), first)
-    months = windows.groupBy("area", F.trunc("window_start", "month").alias("month")).agg(F.bit_or(day_bits).alias("bits"))
+    day_bits = F.expr("shiftleft(2L, day(window_end)) - shiftleft(1L, day(window_start))")
+    month = F.trunc("window_start", "month").alias("month")
+    months = windows.groupBy("area", month).agg(F.bit_or(day_bits).alias("bits"))
     days = months.withColumn("day", F.explode(F.sequence("month", F.last_day("month"))))
     return days.where(F.bit_get("bits", F.dayofmonth("day")) == 1).drop("bits")
 

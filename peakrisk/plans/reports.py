@@ -91,9 +91,9 @@ def top_critical_days(spark: SparkSession, source: str, *, top: int = 20) -> Dat
     """List the most critical days of all areas, by score and then by peak load."""
     leaders = Lake(spark, source).scored_days().orderBy(*most_critical_first()).limit(top)
     # Each task hands on only its own leaders, so the list that is numbered here has at most ``top`` entries.
-    sort_key = (-F.col("risk_score"), -F.col("carga_maxima_mwmed"), *AREA_DAY)
-    podium = leaders.agg(F.sort_array(F.collect_list(F.struct(*sort_key, F.struct(*TOP_DAY_COLUMNS).alias("day")))).alias("all"))
-    ranked = podium.select(F.posexplode("all.day").alias("position", "day"))
+    entry = F.struct(*most_critical_first(), F.struct(*TOP_DAY_COLUMNS).alias("day"))
+    ranking = leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    ranked = ranking.select(F.posexplode("entries.day").alias("position", "day"))
     return ranked.select((F.col("position") + 1).alias("rank_no"), "day.*")
 
 
@@ -116,7 +116,8 @@ def area_risk_summary(spark: SparkSession, source: str) -> DataFrame:
 def risk_flag_patterns(spark: SparkSession, source: str) -> DataFrame:
     """Explain an area's scores by how often each combination of flags occurs, and when it last did."""
     pattern = ["area_carga", *(signal.flag for signal in RISK_SIGNALS), "risk_score", "nivel_risco"]
-    counts = Lake(spark, source).scored_days().groupBy(*pattern).agg(_day_count(), F.max("data_referencia").alias("last_day"))
+    days = Lake(spark, source).scored_days()
+    counts = days.groupBy(*pattern).agg(_day_count(), F.max("data_referencia").alias("last_day"))
     share = F.col("qtd_dias") / F.sum("qtd_dias").over(Window.partitionBy("area_carga"))
     return counts.select(*pattern, "qtd_dias", share.alias("day_share"), "last_day")
 
@@ -129,7 +130,9 @@ def stratified_sample(scored_days: DataFrame, one_in: int) -> DataFrame:
         {"stratum_days": F.count("*").over(stratum), "draw_no": F.row_number().over(stratum.orderBy(digest))}
     )
     kept = drawn.where(F.col("draw_no") <= ceil_div(F.col("stratum_days"), one_in))
-    return kept.select(*AREA_DAY, "risk_score", "nivel_risco", "carga_media_mwmed", "temperatura_media_c", "stratum_days")
+    return kept.select(
+        *AREA_DAY, "risk_score", "nivel_risco", "carga_media_mwmed", "temperatura_media_c", "stratum_days"
+    )
 
 
 @job

@@ -1,6 +1,6 @@
 """Summaries by state, area and period: exact where that is cheap, and by mergeable sketches where it is not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.functions.temporal import month_keys
@@ -21,13 +21,17 @@ TEMPERATURE_PERCENTS = (10, 50, 90, 95)
 SKETCH_BITS = 14
 
 
+def _utc_month() -> Column:
+    return F.trunc("data_hora_utc", "month").alias("month")
+
+
 @job
 def state_weather_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Report monthly weather per state, per main grid area and for the whole country."""
     lake = Lake(spark, source)
     measured = lake.weather().where(F.col("temperatura_ar_c").isNotNull())
     # Rows are multiplied by the three grains, so they are first reduced to one per station and month.
-    stations = measured.groupBy("uf", F.trunc("data_hora_utc", "month").alias("month"), "codigo_estacao").agg(
+    stations = measured.groupBy("uf", _utc_month(), "codigo_estacao").agg(
         F.count("*").alias("rows"),
         F.sum("temperatura_ar_c").alias("degrees"),
         F.max("temperatura_ar_c").alias("hottest"),
@@ -35,8 +39,9 @@ def state_weather_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
     located = stations.withColumn("main_area", look_up(F.col("uf"), lake.state_areas())).dropna(subset="main_area")
     grains = [("month", "main_area", "uf"), ("month", "main_area"), ("month",)]
+    grain = F.when(F.grouping("main_area") == 1, "all").when(F.grouping("uf") == 1, "area").otherwise("state")
     summaries = located.groupingSets(grains, *grains[0]).agg(
-        F.when(F.grouping("main_area") == 1, "all").when(F.grouping("uf") == 1, "area").otherwise("state").alias("grain"),
+        grain.alias("grain"),
         F.sum("rows").alias("qtd_observacoes"),
         F.count_distinct("codigo_estacao").alias("qtd_estacoes"),
         (F.sum("degrees") / F.sum("rows")).alias("temperatura_media_c"),
@@ -59,9 +64,10 @@ def area_thresholds_approx(spark: SparkSession, source: str, *, accuracy: int =
 def temperature_quantiles_approx(spark: SparkSession, source: str, *, accuracy: int = RANK_ACCURACY) -> DataFrame:
     """Estimate the spread of station temperatures per area and month, off by at most one part in accuracy in rank."""
     shares = [percent / 100 for percent in TEMPERATURE_PERCENTS]
-    months = area_temperatures(Lake(spark, source).weather()).groupBy("area_carga", F.trunc("data_hora_utc", "month").alias("month"))
-    sketched = months.agg(
-        F.count("*").alias("qtd_observacoes"), F.approx_percentile("temperatura_ar_c", shares, accuracy).alias("estimates")
+    measured = area_temperatures(Lake(spark, source).weather())
+    sketched = measured.groupBy("area_carga", _utc_month()).agg(
+        F.count("*").alias("qtd_observacoes"),
+        F.approx_percentile("temperatura_ar_c", shares, accuracy).alias("estimates"),
     )
     estimates = (F.col("estimates")[index].alias(f"p{percent}_c") for index, percent in enumerate(TEMPERATURE_PERCENTS))
     return sketched.withColumns(month_keys("month")).select(*AREA_MONTH, "qtd_observacoes", *estimates)
@@ -75,7 +81,7 @@ def station_coverage_approx(spark: SparkSession, source: str) -> DataFrame:
     """
     readings = Lake(spark, source).weather_readings().where(is_valid_weather())
     # Values are hashed first because a sketch would ignore the empty station code.
-    months = readings.groupBy("uf", F.trunc("data_hora_utc", "month").alias("month")).agg(
+    months = readings.groupBy("uf", _utc_month()).agg(
         F.count("*").alias("rows"),
         F.theta_sketch_agg(F.xxhash64("codigo_estacao"), SKETCH_BITS).alias("stations"),
         F.theta_sketch_agg(F.xxhash64(*WEATHER_KEY), SKETCH_BITS).alias("observations"),

@@ -66,7 +66,9 @@ def audit_station_files(files: DataFrame, rules: StationRules) -> DataFrame:
     kept = winning_weather(parsed).groupBy(F.col("source_file").alias("file_path")).agg(F.count("*").alias("rows_kept"))
     audit = _file_outcomes(parsed).join(kept, "file_path", "left").fillna({"rows_kept": 0})
     superseded = F.col("rows_read") - F.col("rows_rejected") - F.col("rows_kept")
-    return audit.select("file_path", "status", "rows_read", "rows_rejected", superseded.alias("rows_superseded"), "rows_kept")
+    return audit.select(
+        "file_path", "status", "rows_read", "rows_rejected", superseded.alias("rows_superseded"), "rows_kept"
+    )
 
 
 @job
@@ -116,7 +118,9 @@ def weather_current(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def weather_silver(spark: SparkSession, source: str, *, output: str | None = None, year: str | None = None) -> DataFrame:
+def weather_silver(
+    spark: SparkSession, source: str, *, output: str | None = None, year: str | None = None
+) -> DataFrame:
     """Rebuild the Silver weather table from each year's newest snapshot, or from that of one year alone."""
     lake = Lake(spark, source)
     files = newest_files(lake.station_files(), year)

@@ -62,7 +62,9 @@ def nearest_stations(
 
 
 @job
-def station_neighbour_check(spark: SparkSession, source: str, *, min_hours: int = 12, limit_c: float = 4.0) -> DataFrame:
+def station_neighbour_check(
+    spark: SparkSession, source: str, *, min_hours: int = 12, limit_c: float = 4.0
+) -> DataFrame:
     """Flag the days on which a station's temperature departs from its neighbours', the mark of a biased sensor."""
     weather = materialize(Lake(spark, source).weather().select(*WEATHER_KEY, *PLACE, "temperatura_ar_c"))
     return compare_with_neighbours(weather, neighbour_table(weather), min_hours, limit_c)

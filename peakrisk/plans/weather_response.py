@@ -45,7 +45,8 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
     load = F.col("carga_global_mwmed")
     earliest_first = (-F.unix_micros("referencia_utc")).alias("earliness")
     days = readings.groupBy(*AREA_DAY).agg(
-        F.max(F.struct(load, earliest_first, "referencia_utc", "temperatura_c")).alias("peak"), F.avg(load).alias("mean")
+        F.max(F.struct(load, earliest_first, "referencia_utc", "temperatura_c")).alias("peak"),
+        F.avg(load).alias("mean"),
     )
     return days.select(
         *AREA_DAY,
@@ -59,7 +60,7 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
 def response_curves(readings: DataFrame) -> DataFrame:
     """Per area and whole degree: mean load, its 95th percentile, and the mean relative to the area's overall."""
     # Rounding first keeps a mean of 24.999999999 in the degree that it stands for.
-    degrees = readings.where(F.col("temperatura_c").isNotNull()).withColumn("degree_c", F.floor(F.round("temperatura_c", 6)))
+    degrees = readings.withColumn("degree_c", F.floor(F.round("temperatura_c", 6))).dropna(subset="temperatura_c")
     bands = exact_percentiles(degrees, ["area_carga", "degree_c"], "carga_global_mwmed", [95])
     area = Window.partitionBy("area_carga")
     area_mean = F.sum(F.col("mean") * F.col("row_count")).over(area) / F.sum("row_count").over(area)

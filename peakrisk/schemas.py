@@ -223,5 +223,4 @@ GOLD_SCORED = _gold(
     },
 )
 
-SILVER_TABLES = (SILVER_LOAD, SILVER_WEATHER)
 GOLD_TABLES = (GOLD_DEMAND, GOLD_WEATHER, GOLD_JOINED, GOLD_SCORED)

@@ -58,7 +58,9 @@ def parse_load_files(files: DataFrame, fields: Mapping[str, str] = LOAD_FIELDS)
         .when(F.col("record_count") == 0, "empty")
         .otherwise("processed")
     )
-    return records.select("source_file", status.alias("file_status"), "record_no", *fields.values(), "data_ingestao_utc")
+    return records.select(
+        "source_file", status.alias("file_status"), "record_no", *fields.values(), "data_ingestao_utc"
+    )
 
 
 def raw_objects(files: DataFrame) -> DataFrame:

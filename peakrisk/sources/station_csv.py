@@ -96,7 +96,9 @@ def weather_lines(parsed: DataFrame) -> DataFrame:
 def _split_lines(files: DataFrame) -> DataFrame:
     """The carriage return of a CRLF stays on its line; it goes when the last cell is trimmed."""
     lines = F.split(F.decode("content", "ISO-8859-1"), "\n")
-    split = files.where(is_csv(F.col("file_path"))).select(F.col("file_path").alias("source_file"), lines.alias("lines"))
+    split = files.where(is_csv(F.col("file_path"))).select(
+        F.col("file_path").alias("source_file"), lines.alias("lines")
+    )
     return split.withColumn("line_count", F.size("lines") - (F.element_at("lines", -1) == "").cast("int"))
 
 
@@ -143,7 +145,9 @@ def _matches(header: Column, rule: HeaderRule) -> Column:
 def _with_layout(files: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """Adds ``layout``: for each known column the index of the leftmost cell that has values for it, or -1."""
     candidates = F.transform("targets", lambda target, index: F.when(target.isNotNull() & _has_values(index), target))
-    indexes = ((F.array_position("candidates", name) - 1).cast("int").alias(name) for name in TIME_COLUMNS + WEATHER_MEASURES)
+    indexes = (
+        (F.array_position("candidates", name) - 1).cast("int").alias(name) for name in TIME_COLUMNS + WEATHER_MEASURES
+    )
     return _with_targets(files, rules).withColumn("candidates", candidates).withColumn("layout", F.struct(*indexes))
 
 

@@ -32,7 +32,8 @@ class Table:
         """The stored rows under the declared schema, so that ``mes=01`` stays text; none if nothing is stored."""
         spec = self.spec
         if not self.location.exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in spec.columns.items()))
+            columns = (F.lit(None).cast(kind).alias(name) for name, kind in spec.columns.items())
+            return self.spark.range(0).select(*columns)
         stored = self.spark.read.schema(ddl(spec.columns)).parquet(self.location.uri)
         # A folder name cannot tell empty text from null. In a column that is never null it can only be the former.
         never_null = [name for name in spec.partition_by if name in spec.key + spec.required]
@@ -108,11 +109,14 @@ class Table:
         balanced.write.options(**options).parquet(self.location.uri, "overwrite", list(self.spec.partition_by))
 
     def _partition_id(self) -> Column:
-        return F.to_json(F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by)))
+        """A row's partition values as one text. Null and empty text are the same, as they are in folder names."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by)
+        return F.to_json(F.array(*values))
 
     def _partition_ids(self, rows: DataFrame) -> list[str]:
         """One entry per folder, like the listing that Spark itself holds in order to read or write them."""
-        return [row[0] for row in rows.select(*self.spec.partition_by).distinct().select(self._partition_id()).collect()]
+        partitions = rows.select(*self.spec.partition_by).distinct()
+        return [partition_id for (partition_id,) in partitions.select(self._partition_id()).collect()]
 
     def _read_partitions(self, ids: Sequence[str]) -> DataFrame:
         return self.read().where(self._partition_id().isin(list(ids)))

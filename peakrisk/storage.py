@@ -101,7 +101,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Removes the tables materialized inside it when it ends, so that a long-lived application does not pile them up."""
+    """Removes the tables materialized inside it when it ends, so that a long-lived application piles none up."""
     folders: list[OwnFolder] = []
     token = _scratch_in_scope.set(folders)
     try:

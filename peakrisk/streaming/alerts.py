@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from peakrisk.functions.temporal import month_keys
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
+from peakrisk.operators.daily import dated_before
 from peakrisk.operators.readings import is_valid_load
 from peakrisk.operators.scoring import percentile_of_days
 from peakrisk.rules import DEFAULT_CUTOFF
@@ -75,7 +76,7 @@ def stream_peak_alerts(
     The thresholds are fixed on the first run and kept for every later one in the same output folder.
     """
     lake, root = Lake(spark, source), output_folder(spark, output)
-    is_history = F.col("data_referencia") < F.lit(cutoff).cast("date")
+    is_history = dated_before(cutoff)
     thresholds, alerts = Table(root, PEAK_THRESHOLDS), Table(root, PEAK_ALERTS)
     if not thresholds.is_published():
         areas = lake.daily_demand().where(is_history).groupBy("area_carga")

@@ -17,7 +17,17 @@ from peakrisk.lake import Lake
 from peakrisk.operators.daily import demand_by_day, join_days, weather_by_day, within_days
 from peakrisk.operators.readings import current_load, current_weather, is_valid_load, is_valid_weather
 from peakrisk.operators.scoring import score_days
-from peakrisk.schemas import AREA_DAY, AREA_DAY_COLUMNS, GOLD_DEMAND, GOLD_SCORED, GOLD_WEATHER, INPUT_TABLES, LOAD_KEY, WEATHER_KEY, TableSpec
+from peakrisk.schemas import (
+    AREA_DAY,
+    AREA_DAY_COLUMNS,
+    GOLD_DEMAND,
+    GOLD_SCORED,
+    GOLD_WEATHER,
+    INPUT_TABLES,
+    LOAD_KEY,
+    WEATHER_KEY,
+    TableSpec,
+)
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder
 from peakrisk.streaming.runner import BatchLog, run_stream
@@ -48,15 +58,31 @@ class Feed:
     key: tuple[str, str]
     day: str
     is_valid: Callable[[], Column]
-    roll_up: Callable[[DataFrame], DataFrame]
+    current: Callable[[DataFrame], DataFrame]
+    by_day: Callable[[DataFrame], DataFrame]
     target: TableSpec
 
+    def roll_up(self, readings: DataFrame) -> DataFrame:
+        return self.by_day(self.current(readings))
+
 
 LOAD_FEED = Feed(
-    "load_readings", LOAD_KEY, "data_referencia", is_valid_load, lambda rows: demand_by_day(current_load(rows)), GOLD_DEMAND
+    name="load_readings",
+    key=LOAD_KEY,
+    day="data_referencia",
+    is_valid=is_valid_load,
+    current=current_load,
+    by_day=demand_by_day,
+    target=GOLD_DEMAND,
 )
 WEATHER_FEED = Feed(
-    "weather_readings", WEATHER_KEY, "data_hora_utc", is_valid_weather, lambda rows: weather_by_day(current_weather(rows)), GOLD_WEATHER
+    name="weather_readings",
+    key=WEATHER_KEY,
+    day="data_hora_utc",
+    is_valid=is_valid_weather,
+    current=current_weather,
+    by_day=weather_by_day,
+    target=GOLD_WEATHER,
 )
 
 
@@ -96,19 +122,25 @@ def _maintain(feed: Feed, lake: Lake, root: Location, job_name: str, every: str
 
 
 @job
-def stream_daily_demand(spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_daily_demand(
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep daily demand current as load records and their revisions stream in."""
     return _maintain(LOAD_FEED, Lake(spark, source), output_folder(spark, output), "daily_demand", every)
 
 
 @job
-def stream_daily_weather(spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_daily_weather(
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep daily weather current as station lines stream in, late and repeated."""
     return _maintain(WEATHER_FEED, Lake(spark, source), output_folder(spark, output), "daily_weather", every)
 
 
 @job
-def stream_critical_days(spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_critical_days(
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep both daily tables and the risk scores current from the load and weather streams.
 
     The streams advance independently but share one query, so that the scores have a single writer.
@@ -124,6 +156,8 @@ def stream_critical_days(spark: SparkSession, source: str, *, output: str | None
         histories = (side.table.read().join(areas, "area_carga", "left_semi") for side in sides)
         scores.replace(areas, score_days(join_days(*histories)))
 
-    load, weather = (lake.table(side.feed.name, streaming=True).withColumn("feed", F.lit(side.feed.name)) for side in sides)
+    load, weather = (
+        lake.table(side.feed.name, streaming=True).withColumn("feed", F.lit(side.feed.name)) for side in sides
+    )
     run_stream(load.unionByName(weather, allowMissingColumns=True), rescore, root, "critical_days", every)
     return scores.read()

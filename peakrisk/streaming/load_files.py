@@ -17,7 +17,9 @@ QUARANTINE_FOLDER = f"quarantine/{SILVER_LOAD.name}_stream"
 
 
 @job
-def stream_load_silver(spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_load_silver(
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Merge load files into Silver as they land, setting aside what is unusable instead of stopping.
 
     Ingestion time decides between versions, so a file that arrives late replaces nothing newer.

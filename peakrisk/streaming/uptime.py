@@ -88,7 +88,9 @@ def _growing_sessions(parts: DataFrame) -> DataFrame:
 
 
 @job
-def stream_station_uptime(spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_station_uptime(
+    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each station's unbroken reporting periods, and with them its outages. A late line can join two periods."""
     readings, root = Lake(spark, source).table("weather_readings", streaming=True), output_folder(spark, output)
     feed = UptimeFeed(root)

@@ -14,9 +14,24 @@ from peakrisk.schemas import OPTIONAL_LOAD_FIELDS, WEATHER_MEASURES
 from tests.builders import at, days_from, load_file, load_record, station_file, station_text, zip_bytes
 
 AREAS = ["SECO", "seco", "", "a/b %41=ç", "007", "FLAT", "ZERO"]
-DAYS = [*days_from("1969-12-31", 2), *days_from("2024-02-27", 4), *days_from("2024-12-20", 20), *days_from("2025-02-27", 3)]
+DAYS = [
+    *days_from("1969-12-31", 2),
+    *days_from("2024-02-27", 4),
+    *days_from("2024-12-20", 20),
+    *days_from("2025-02-27", 3),
+]
 INGESTIONS = [at("2024-12-01"), at("2024-12-31T23:59:59.999999"), at("2025-01-01"), at("2025-04-01"), None]
-PLACES = [(-20.0, -45.0), (-20.0, -45.0), (-20.1, -45.0), (-20.3, -45.1), (0.0, 179.95), (0.0, -180.0), (89.99, 10.0), (90.0, -170.0), (91.0, 0.0)]
+PLACES = [
+    (-20.0, -45.0),
+    (-20.0, -45.0),
+    (-20.1, -45.0),
+    (-20.3, -45.1),
+    (0.0, 179.95),
+    (0.0, -180.0),
+    (89.99, 10.0),
+    (90.0, -170.0),
+    (91.0, 0.0),
+]
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf, -9999.0]
 
 
@@ -59,14 +74,19 @@ def _eighths(chance: random.Random, low: int, high: int) -> float | None:
 def _instants(day: date, step_minutes: int, chance: random.Random) -> list[datetime]:
     first = at(str(day)) + timedelta(hours=chance.choice([0, 10, 19]))
     jitter = [timedelta(0)] * 8 + [timedelta(microseconds=1), timedelta(minutes=-7)]
-    return [first + timedelta(minutes=step_minutes * step) + chance.choice(jitter) for step in range(14) if chance.random() < 0.9]
+    return [
+        first + timedelta(minutes=step_minutes * step) + chance.choice(jitter)
+        for step in range(14)
+        if chance.random() < 0.9
+    ]
 
 
 def _load_readings(chance: random.Random) -> list[dict]:
     def record(area: str, day: date, instant: datetime) -> dict:
+        other_day = chance.choice(DAYS) + timedelta(chance.choice([0, 90]))
         return {
             "area_carga": area,
-            "data_referencia": chance.choice(DAYS) + timedelta(chance.choice([0, 90])) if chance.random() < 0.03 else day,
+            "data_referencia": other_day if chance.random() < 0.03 else day,
             "referencia_utc": instant,
             "carga_global_mwmed": {"FLAT": 8.0, "ZERO": 0.0}.get(area, _eighths(chance, -1, 3)),
             **{name: _eighths(chance, 0, 1) for name in OPTIONAL_LOAD_FIELDS.values()},
@@ -76,7 +96,8 @@ def _load_readings(chance: random.Random) -> list[dict]:
     days = [(area, day) for area in AREAS for day in DAYS if chance.random() < 0.9]
     slots = [(area, day, instant) for area, day in days for instant in _instants(day, 30, chance)]
     whole_days = [(area, day) for area in AREAS for day in days_from("2023-05-01", 3)]
-    slots += [(area, day, at(str(day)) + timedelta(minutes=30 * half)) for area, day in whole_days for half in range(48)] * 2
+    half_hours = [timedelta(minutes=30 * half) for half in range(48)]
+    slots += [(area, day, at(str(day)) + offset) for area, day in whole_days for offset in half_hours * 2]
     return [record(*slot) for slot in slots for _ in range(chance.choice([1, 1, 2, 4]))]
 
 
@@ -104,7 +125,16 @@ def _weather_readings(chance: random.Random) -> list[dict]:
 
 def _load_files() -> list[dict]:
     whole_day = [load_record(f"2025-01-30T{half // 2:02d}:{half % 2 * 30:02d}:00Z", half) for half in range(48)]
-    junk = [None, 7, "text", [load_record()], {}, load_record(load="1,5"), load_record(area=5), load_record("2025-02-30T00:00:00")]
+    junk = [
+        None,
+        7,
+        "text",
+        [load_record()],
+        {},
+        load_record(load="1,5"),
+        load_record(area=5),
+        load_record("2025-02-30T00:00:00"),
+    ]
     return [
         load_file([*whole_day, load_record(), load_record(load=" 1e2 ", extra={"a": None}), *junk]),
         load_file([load_record(area=area, val_cargammgd=None) for area in AREAS], "2025-02-02T00-00-00Z"),
@@ -115,7 +145,13 @@ def _load_files() -> list[dict]:
 
 
 def _station_files() -> list[dict]:
-    lines = ["2025/01/31;0000 UTC;,5;20,5;80;", "", "2025-01-30;0130;;23,5;NULL;;x", "2025/01/31;2400;1;2;3", "2025/01/31;0200;erro"]
+    lines = [
+        "2025/01/31;0000 UTC;,5;20,5;80;",
+        "",
+        "2025-01-30;0130;;23,5;NULL;;x",
+        "2025/01/31;2400;1;2;3",
+        "2025/01/31;0200;erro",
+    ]
     return [
         station_file(station_text(*lines)),
         station_file(station_text(lines[0].replace("20,5", "-9999,0"), newline="\r\n"), "sub folder/b.csv"),
@@ -132,7 +168,12 @@ def _station_files() -> list[dict]:
 
 
 def _service_tables() -> dict[str, list[dict]]:
-    ranges = [("2025-01-29", "2025-02-02"), ("2025-01-29", "2025-01-31"), ("2024-01-31", "2024-04-01"), ("2025-02-02", "2025-02-01")]
+    ranges = [
+        ("2025-01-29", "2025-02-02"),
+        ("2025-01-29", "2025-01-31"),
+        ("2024-01-31", "2024-04-01"),
+        ("2025-02-02", "2025-02-01"),
+    ]
     ranges += [("2025-1-1", "2025-01-02"), ("2025-01-01", "2025-02-29"), (None, None), ("0999-12-31", "1000-01-01")]
     orders = [(area, *bounds) for area in ("s", "S", " s", None) for bounds in ranges]
     replies = [
@@ -146,11 +187,24 @@ def _service_tables() -> dict[str, list[dict]]:
     ]
     return {
         "load_requests": [
-            {"request_id": number, "area": area, "dat_inicio": first, "dat_fim": last, "requested_at": at("2025-03-01T01:02:03.9")}
+            {
+                "request_id": number,
+                "area": area,
+                "dat_inicio": first,
+                "dat_fim": last,
+                "requested_at": at("2025-03-01T01:02:03.9"),
+            }
             for number, (area, first, last) in enumerate(orders)
         ],
         "load_responses": [
-            {"response_id": number, "cod_areacarga": "S", "dat_inicio": first, "dat_fim": last, "http_status": status, "body": body}
+            {
+                "response_id": number,
+                "cod_areacarga": "S",
+                "dat_inicio": first,
+                "dat_fim": last,
+                "http_status": status,
+                "body": body,
+            }
             for number, (first, last, status, body) in enumerate(replies)
         ],
     }
@@ -160,6 +214,11 @@ def _slices(chance: random.Random) -> list[dict]:
     months = [None, [], ["01", "12", "01", None], ["1"], ["02", "03"], [f"{month:02d}" for month in range(1, 13)]]
     levels = [None, [], ["ALTO", "alto", None], ["BAIXO", "BAIXO"], ["BAIXO", "MEDIO", "ALTO"]]
     return [
-        {"slice_id": number, "area_carga": chance.choice([*AREAS, None]), "meses": chance.choice(months), "niveis": chance.choice(levels)}
+        {
+            "slice_id": number,
+            "area_carga": chance.choice([*AREAS, None]),
+            "meses": chance.choice(months),
+            "niveis": chance.choice(levels),
+        }
         for number in range(200)
     ]

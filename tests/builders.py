@@ -43,7 +43,9 @@ def at(text: str) -> datetime:
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order of the result, with instants in UTC whatever the machine's zone."""
     table = (result.select(*columns) if columns else result).toArrow()
-    plain = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    plain = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return list(zip(*(column.to_pylist() for column in plain)))
 
 
@@ -58,7 +60,9 @@ def files_below(folder: Path) -> dict[str, tuple[bytes, int]]:
     return {path.relative_to(folder).as_posix(): (path.read_bytes(), path.stat().st_mtime_ns) for path in paths}
 
 
-def load_reading(instant: str, load: float | None, area: str = "S", ingested: str | None = "2024-06-01", **others) -> dict:
+def load_reading(
+    instant: str, load: float | None, area: str = "S", ingested: str | None = "2024-06-01", **others
+) -> dict:
     return {
         "area_carga": area,
         "data_referencia": at(instant).date(),
@@ -98,7 +102,12 @@ def days_from(first: str, count: int) -> list[date]:
 
 
 def load_record(instant: str = "2025-01-31T15:00:00.000Z", load: object = 100.0, area: object = "S", **others) -> dict:
-    fields = {"cod_areacarga": area, "dat_referencia": instant[:10], "din_referenciautc": instant, "val_cargaglobal": load}
+    fields = {
+        "cod_areacarga": area,
+        "dat_referencia": instant[:10],
+        "din_referenciautc": instant,
+        "val_cargaglobal": load,
+    }
     return fields | others
 
 
@@ -107,7 +116,9 @@ def load_file(records: list | str, stamp: str = "2025-02-01T10-11-12Z", name: st
     return {"file_path": f"bronze/carga/area=S/ingestion_timestamp={stamp}/{name}", "body": body}
 
 
-def station_text(*lines: str, code: str = "X001", state: str = "PR", header: str = HEADER, newline: str = "\n") -> bytes:
+def station_text(
+    *lines: str, code: str = "X001", state: str = "PR", header: str = HEADER, newline: str = "\n"
+) -> bytes:
     preamble = ["REGIÃO:;S", f"UF:;{state}", "ESTAÇÃO:;SÃO EXEMPLO", f"CODIGO (WMO):;{code}"]
     preamble += ["LATITUDE:;-25,5", "LONGITUDE:;-49,25", "ALTITUDE:;920", "NOTA:;ignored"]
     return newline.join([*preamble, header, *lines, ""]).encode("latin-1")

@@ -17,11 +17,24 @@ JANUARY = "area=S/dat_inicio=2025-01-30/dat_fim=2025-01-31/ingestion_timestamp=2
 
 
 def request(number: int, first: str = "2025-01-30", last: str = "2025-03-01", area: str = "s") -> dict:
-    return {"request_id": number, "area": area, "dat_inicio": first, "dat_fim": last, "requested_at": at("2025-04-02T06:40:00.7")}
+    return {
+        "request_id": number,
+        "area": area,
+        "dat_inicio": first,
+        "dat_fim": last,
+        "requested_at": at("2025-04-02T06:40:00.7"),
+    }
 
 
 def reply(number: int, first: str, last: str, body: str, status: int = 200, area: str = "S") -> dict:
-    return {"response_id": number, "cod_areacarga": area, "dat_inicio": first, "dat_fim": last, "http_status": status, "body": body}
+    return {
+        "response_id": number,
+        "cod_areacarga": area,
+        "dat_inicio": first,
+        "dat_fim": last,
+        "http_status": status,
+        "body": body,
+    }
 
 
 @pytest.fixture
@@ -38,7 +51,9 @@ def recorded(source):
 
 
 def test_ranges_are_cut_at_month_ends_and_invalid_ones_reported(spark, source, reported):
-    windows = month_windows(spark, source(load_requests=[request(1, "2024-01-31", "2024-03-10"), request(2, "31/01/2024")]))
+    windows = month_windows(
+        spark, source(load_requests=[request(1, "2024-01-31", "2024-03-10"), request(2, "31/01/2024")])
+    )
     assert sorted(rows_of(windows)) == [
         (1, "S", date(2024, 1, 31), date(2024, 1, 31)),
         (1, "S", date(2024, 2, 1), date(2024, 2, 29)),
@@ -78,14 +93,17 @@ def test_a_strict_run_fails_after_landing_the_good_windows(spark, recorded, outp
 
 def test_a_single_range_needs_no_request_table(spark, recorded, output):
     options = {"output": str(output), "area": "s", "requested_at": "2025-04-02T06:40:00Z"}
-    assert rows_of(load_bronze_ingest(spark, recorded, start="2025-01-30", end="2025-01-31", **options), "folder") == [(JANUARY,)]
+    rows = rows_of(load_bronze_ingest(spark, recorded, start="2025-01-30", end="2025-01-31", **options), "folder")
+    assert rows == [(JANUARY,)]
     with pytest.raises(DataQualityError, match="start_after_end"):
         load_bronze_ingest(spark, recorded, start="2025-01-31", end="2025-01-30", **options)
 
 
 def test_an_area_cannot_lead_out_of_the_bronze_folder(spark, source, output):
     area = "X/../../.."
-    folder = source(load_requests=[request(1, area=area)], load_responses=[reply(1, "2025-01-30", "2025-01-31", BODY, area=area)])
+    folder = source(
+        load_requests=[request(1, area=area)], load_responses=[reply(1, "2025-01-30", "2025-01-31", BODY, area=area)]
+    )
     load_bronze_ingest(spark, folder, output=str(output))
     assert [path.name for path in (output / LOAD_FOLDER).iterdir()] == ["area=X%2F..%2F..%2F.."]
 
@@ -98,7 +116,9 @@ def test_replies_can_come_from_an_address(spark, recorded, tmp_path, reported):
     assert reported("load service") == {"windows": 3, "no_reply": 0, "http_error": 1, "not_list": 1, "empty": 0}
 
 
-@pytest.mark.parametrize(("failure", "status"), [(HTTPError("address", 503, "busy", None, None), 503), (TimeoutError(), None)])
+@pytest.mark.parametrize(
+    ("failure", "status"), [(HTTPError("address", 503, "busy", None, None), 503), (TimeoutError(), None)]
+)
 def test_a_failed_call_is_an_outcome_and_no_error(monkeypatch, failure, status):
     def refuse(*_args, **_options):
         raise failure
@@ -132,7 +152,10 @@ def test_archives_unpack_byte_for_byte_inside_their_folder(spark, source, output
         for name, data in expected.items()
     }
     stored = {path: data for path, (data, _) in files_below(output).items()}
-    assert stored == {f"{INGESTION}/year.zip": content, **{f"{INGESTION}/extracted/{name}": data for name, data in expected.items()}}
+    assert stored == {
+        f"{INGESTION}/year.zip": content,
+        **{f"{INGESTION}/extracted/{name}": data for name, data in expected.items()},
+    }
 
 
 def test_names_without_the_utf_8_mark_are_code_page_437(spark, source, output):
@@ -144,12 +167,20 @@ def test_names_without_the_utf_8_mark_are_code_page_437(spark, source, output):
 def test_a_damaged_archive_is_kept_but_none_of_it_is_unpacked(spark, source, output, reported):
     # These archives are damaged on purpose for the test.
     whole = zip_bytes(("good.csv", b"good"), ("bad.csv", b"payload"))
-    damaged = [whole[:-10], b"<html>", b"", whole.replace(b"payload", b"paylaod"), whole[:-6] + struct.pack("<IH", 10**6, 0)]
+    damaged = [
+        whole[:-10],
+        b"<html>",
+        b"",
+        whole.replace(b"payload", b"paylaod"),
+        whole[:-6] + struct.pack("<IH", 10**6, 0),
+    ]
     contents = [*damaged, zip_bytes(), zip_bytes(("folder/", b""))]
     archives = [archive(content, f"ano=2025/ingestion_timestamp={number}") for number, content in enumerate(contents)]
     manifest = weather_bronze_ingest(spark, source(weather_archives=archives), output=str(output))
     statuses = ["unreadable"] * len(damaged) + ["empty"] * 2
-    assert sorted(rows_of(manifest)) == [(row["file_path"], "", status, None, None, None) for row, status in zip(archives, statuses)]
+    assert sorted(rows_of(manifest)) == [
+        (row["file_path"], "", status, None, None, None) for row, status in zip(archives, statuses)
+    ]
     assert set(files_below(output)) == {row["file_path"] for row in archives}
     assert reported("weather ingestion") == {"extracted": 0, "unreadable": len(damaged), "empty": 2}
 
@@ -162,4 +193,6 @@ def test_a_restart_completes_a_half_unpacked_archive_of_the_chosen_year(spark, s
     before = files_below(output)
     weather_bronze_ingest(spark, folder, output=str(output), year="2025")
     assert before.items() < files_below(output).items()
-    assert set(files_below(output)) == {f"{INGESTION}/{name}" for name in ("year.zip", "extracted/a.csv", "extracted/b.csv")}
+    assert set(files_below(output)) == {
+        f"{INGESTION}/{name}" for name in ("year.zip", "extracted/a.csv", "extracted/b.csv")
+    }

@@ -15,13 +15,23 @@ def test_from_downloads_to_a_report(spark, tmp_path, capsys):
     (tmp_path / "my lake/downloads/2025.zip").write_bytes(archive)
     (tmp_path / "S_2025-01-31").write_text(json.dumps([load_record(load=14000.5)]))
 
-    fetch = ["--area", "s", "--start", "2025-01-31", "--end", "2025-01-31", "--service-url", tmp_path.as_uri() + "/{area}_{end}"]
+    fetch = [
+        "--area",
+        "s",
+        "--start",
+        "2025-01-31",
+        "--end",
+        "2025-01-31",
+        "--service-url",
+        tmp_path.as_uri() + "/{area}_{end}",
+    ]
     assert main(["load_bronze_ingest", lake, "--output", lake, *fetch, "--strict"]) == 0
     assert main(["weather_bronze_ingest", lake, "--output", lake, "--year", "2025"]) == 0
     assert main(["raw_to_risk", lake, "--output", lake]) == 0
     assert main(["top_critical_days", lake, "--top", "1", "--save-as", str(tmp_path / "top")]) == 0
     top = spark.read.parquet(str(tmp_path / "top"))
-    assert rows_of(top, "area_carga", "carga_maxima_mwmed", "temperatura_media_c", "nivel_risco") == [("S", 14000.5, 30.5, "ALTO")]
+    rows = rows_of(top, "area_carga", "carga_maxima_mwmed", "temperatura_media_c", "nivel_risco")
+    assert rows == [("S", 14000.5, 30.5, "ALTO")]
 
     capsys.readouterr()
     assert main(["gold_sql", lake, "--text", "SELECT carga_media_mwmed * 2 FROM demanda_diaria_area"]) == 0

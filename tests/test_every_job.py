@@ -72,5 +72,7 @@ def test_job(request, tables, outcomes, name):
     if name in STATEMENTS:
         assert_same_table(rows, duckdb_over(request.getfixturevalue(tables)).sql(STATEMENTS[name]).to_arrow_table())
     if name in ORDERS:
-        assert rows.equals(rows.sort_by([key if isinstance(key, tuple) else (key, "ascending") for key in ORDERS[name]]))
+        assert rows.equals(
+            rows.sort_by([key if isinstance(key, tuple) else (key, "ascending") for key in ORDERS[name]])
+        )
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

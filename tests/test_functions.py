@@ -43,7 +43,24 @@ def test_folding_agrees_with_unicode_normalisation_on_all_printable_latin_1(chec
 
 
 def test_only_finite_decimal_numbers_are_read(check):
-    junk = ["", " ", "1,5", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "1e", ".", "1e999", "-1e999", "1 2", "٣", None]
+    junk = [
+        "",
+        " ",
+        "1,5",
+        "NaN",
+        "inf",
+        "Infinity",
+        "1d",
+        "1f",
+        "0x1p3",
+        "1e",
+        ".",
+        "1e999",
+        "-1e999",
+        "1 2",
+        "٣",
+        None,
+    ]
     check(parse_decimal, {"1": 1.0, " -1.5e2\t": -150.0, "+.5": 0.5, "5.": 5.0, "\xa07\r": 7.0, **dict.fromkeys(junk)})
 
 
@@ -57,7 +74,9 @@ def test_finite_nulls_non_numbers_and_the_sentinel(check):
 
 
 def test_a_mean_half_way_rounds_up_whatever_its_last_bit(check):
-    check(round_mean, {math.nextafter(26.0140625, 0): 26.014063, 26.0140625: 26.014063, 26.0140624: 26.014062}, "double")
+    check(
+        round_mean, {math.nextafter(26.0140625, 0): 26.014063, 26.0140625: 26.014063, 26.0140624: 26.014062}, "double"
+    )
 
 
 def test_dates_must_be_real_and_written_in_full(check):
@@ -112,7 +131,22 @@ def test_a_snapshot_needs_year_stamp_and_extracted_in_a_row(check):
 
 
 def test_a_body_must_be_exactly_one_json_array(check):
-    junk = ["", "{}", "null", '"[1]"', "[1", "[1,]", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[NaN]", "['a']", "[01]", None]
+    junk = [
+        "",
+        "{}",
+        "null",
+        '"[1]"',
+        "[1",
+        "[1,]",
+        "[1] x",
+        "[1][2]",
+        "[1],[2]",
+        "[1]]",
+        "[NaN]",
+        "['a']",
+        "[01]",
+        None,
+    ]
     check(json_array_size, {" [ ]\n": 0, '[null, 1, "a", [], {"a": 1, "a": 2}]': 5, **dict.fromkeys(junk)})
 
 
@@ -134,4 +168,5 @@ def test_labels_outside_their_domain_become_null(check):
     ],
 )
 def test_correlation_is_null_where_it_is_undefined(spark, pairs, expected):
-    assert spark.createDataFrame(pairs, "x double, y double").agg(pearson("x", "y")).first()[0] == pytest.approx(expected)
+    rows = spark.createDataFrame(pairs, "x double, y double")
+    assert rows.agg(pearson("x", "y")).first()[0] == pytest.approx(expected)

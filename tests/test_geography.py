@@ -31,9 +31,15 @@ def places() -> np.ndarray:
         np.column_stack([np.full(9, -90), np.linspace(-180, 180, 9)]),
         cloud(40, 5, 180, 40_000),
         # A chain round a third of the globe, with one link just too long.
-        np.column_stack([np.full(700, 0.0), 20 + np.cumsum(np.where(np.arange(700) == 500, 20_000.6, 20_000.4)) * METRE]),
+        np.column_stack(
+            [np.full(700, 0.0), 20 + np.cumsum(np.where(np.arange(700) == 500, 20_000.6, 20_000.4)) * METRE]
+        ),
         # Dense clusters facing each other at just beyond and just within the length of a link.
-        *(part for gap, east in ((20_002, -100), (19_999, -90)) for part in (arc(60, 3_000, east), arc(61, 3_000 + gap, east))),
+        *(
+            part
+            for gap, east in ((20_002, -100), (19_999, -90))
+            for part in (arc(60, 3_000, east), arc(61, 3_000 + gap, east))
+        ),
     ]
     joined = np.concatenate(parts)
     joined[:, 1] = np.where(joined[:, 1] > 180, joined[:, 1] - 360, joined[:, 1])
@@ -49,15 +55,21 @@ def points(spark, places):
 @pytest.fixture(scope="module")
 def distances(places) -> np.ndarray:
     latitude, longitude = np.radians(places).T
-    unit = np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
-    return np.floor(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(np.linalg.norm(unit[:, None] - unit, axis=2) / 2, 1)) + 0.5)
+    unit = np.column_stack(
+        [np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)]
+    )
+    return np.floor(
+        2 * EARTH_RADIUS_M * np.arcsin(np.minimum(np.linalg.norm(unit[:, None] - unit, axis=2) / 2, 1)) + 0.5
+    )
 
 
 @pytest.mark.parametrize(("count", "radius_m"), [(3, 50_000), (1, 20_000)])
 def test_nearest_neighbours_are_exact(points, distances, count, radius_m):
     expected = []
     for point, row in enumerate(distances):
-        ranked = [other for other in np.argsort(row, kind="stable")[: count + 1] if other != point and row[other] <= radius_m]
+        ranked = [
+            other for other in np.argsort(row, kind="stable")[: count + 1] if other != point and row[other] <= radius_m
+        ]
         expected += [(point, rank, other, row[other]) for rank, other in enumerate(ranked[:count], 1)]
     assert sorted(rows_of(nearest_neighbours(points, "id", count, radius_m))) == expected
 

@@ -63,7 +63,8 @@ def test_thresholds_are_nearest_ranks_of_the_area_alone(spark, source):
 def test_a_point_in_time_score_knows_only_the_365_days_before(spark, source):
     days = {date(2024, 1, 1): (9.0, 9.0), date(2024, 12, 31): (1.0, 1.0), date(2025, 1, 1): (2.0, 2.0)}
     scores = point_in_time_risk(spark, source(**daily_readings({"S": days}))).orderBy("data_referencia")
-    assert rows_of(scores, "history_days", "p95_carga_media_mwmed", "risk_score") == [(0, None, 0), (1, 9.0, 10), (1, 1.0, 100)]
+    rows = rows_of(scores, "history_days", "p95_carga_media_mwmed", "risk_score")
+    assert rows == [(0, None, 0), (1, 9.0, 10), (1, 1.0, 100)]
 
 
 def test_days_need_both_sides_and_a_temperature(spark, source):
@@ -78,12 +79,17 @@ def test_days_need_both_sides_and_a_temperature(spark, source):
         ],
     )
     joined = demand_weather_daily(spark, folder).orderBy("data_referencia")
-    assert rows_of(joined, "qtd_estacoes", "precipitacao_total_mm", "carga_por_grau_mwmed") == [(1, 0.0, None), (1, 0.5, -2.0)]
+    rows = rows_of(joined, "qtd_estacoes", "precipitacao_total_mm", "carga_por_grau_mwmed")
+    assert rows == [(1, 0.0, None), (1, 0.5, -2.0)]
 
 
 def test_a_refresh_replaces_all_four_named_tables(spark, tmp_path, output):
-    gold_refresh(spark, write_tables(tmp_path / "old", **daily_readings({"N": rising(3, "2020-05-01")})), output=str(output))
-    summary = gold_refresh(spark, write_tables(tmp_path / "new", **daily_readings({"S": rising(2)})), output=str(output))
+    gold_refresh(
+        spark, write_tables(tmp_path / "old", **daily_readings({"N": rising(3, "2020-05-01")})), output=str(output)
+    )
+    summary = gold_refresh(
+        spark, write_tables(tmp_path / "new", **daily_readings({"S": rising(2)})), output=str(output)
+    )
     january = ("2025", "01", 2, 1, date(2025, 1, 1), date(2025, 1, 2))
     assert sorted(rows_of(summary)) == sorted((spec.name, *january) for spec in GOLD_TABLES)
     for spec in GOLD_TABLES:
@@ -107,7 +113,8 @@ def test_published_tables_are_read_instead_of_derived(spark, source, output):
 
 def test_sql_runs_over_gold_with_parameters(spark, source):
     lake = Lake(spark, source(**daily_readings({"S": rising(30), "N": rising(3)})))
-    text = "SELECT risk_score FROM dias_criticos_demanda_clima JOIN clima_diario_area USING (area_carga, data_referencia) WHERE area_carga = :area"
+    text = """SELECT risk_score FROM dias_criticos_demanda_clima
+        JOIN clima_diario_area USING (area_carga, data_referencia) WHERE area_carga = :area"""
     answer = query_gold(lake, text, {"area": "N"}, reuse=True)
     assert sorted(rows_of(answer)) == [(10,), (10,), (100,)]
     assert not any("readings" in path for path in answer.inputFiles())
@@ -117,12 +124,21 @@ RECORDS = [load_record(load=14000.5), load_record("2025-02-01T02:30:00.000Z", "1
 
 
 def test_landed_files_become_a_scored_day(spark, source, output, reported):
-    text = station_text("2025/01/31;0000 UTC;,5;20,5;80;", "2025/01/31;0100 UTC;;23,5;NULL;", "2025/01/31;0200 UTC;4;-9999;70;")
+    text = station_text(
+        "2025/01/31;0000 UTC;,5;20,5;80;", "2025/01/31;0100 UTC;;23,5;NULL;", "2025/01/31;0200 UTC;4;-9999;70;"
+    )
     folder = source(load_files=[load_file(RECORDS)], station_files=[station_file(text)])
     scored = raw_to_risk(spark, folder, output=str(output))
-    figures = ["carga_media_mwmed", "amplitude_carga_mwmed", "temperatura_media_c", "umidade_media_pct", "precipitacao_total_mm"]
+    figures = [
+        "carga_media_mwmed",
+        "amplitude_carga_mwmed",
+        "temperatura_media_c",
+        "umidade_media_pct",
+        "precipitacao_total_mm",
+    ]
     assert rows_of(scored, *figures, "risk_score") == [(13000.5, 2000.0, 22.0, 80.0, 0.5, 100)]
-    assert (spark.table("silver.carga_verificada").count(), spark.table("silver.observacoes_horarias").count()) == (2, 3)
+    assert spark.table("silver.carga_verificada").count() == 2
+    assert spark.table("silver.observacoes_horarias").count() == 3
     assert reported("gold") == {spec.name: 1 for spec in GOLD_TABLES}
 
 

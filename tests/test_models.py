@@ -78,7 +78,9 @@ def test_the_load_forecast_beats_the_naive_one_on_later_days(spark, source, samp
 
 def test_critical_days_are_ranked_above_calm_ones_on_later_days(spark, source, reported):
     forecast = rows_of(critical_day_forecast(spark, source(**tables(climate()))), "is_critical", "probability")
-    critical, calm = (np.array([chance for outcome, chance in forecast if outcome is wanted]) for wanted in (True, False))
+    critical, calm = (
+        np.array([chance for outcome, chance in forecast if outcome is wanted]) for wanted in (True, False)
+    )
     right_order = (critical[:, None] > calm).mean()
     assert min(len(critical), len(calm)) >= 30 and right_order > 0.85
     assert reported("critical day forecast")["area_under_roc"] == pytest.approx(right_order, abs=0.01)
@@ -88,7 +90,9 @@ def test_critical_days_are_ranked_above_calm_ones_on_later_days(spark, source, r
 def test_a_forecast_knows_nothing_of_its_day_or_later(spark, tmp_path, forecast, extra_heat):
     today, days = date(2025, 3, 5), climate()
     changed = {
-        area: {day: (3 * load, heat + extra_heat) if day >= today else (load, heat) for day, (load, heat) in series.items()}
+        area: {
+            day: (3 * load, heat + extra_heat) if day >= today else (load, heat) for day, (load, heat) in series.items()
+        }
         for area, series in days.items()
     }
 
@@ -102,7 +106,9 @@ def test_a_forecast_knows_nothing_of_its_day_or_later(spark, tmp_path, forecast,
 
 def test_forecasts_fall_back_when_there_is_nothing_to_learn(spark, source):
     known = [*days_from("2024-12-01", 14)[::2], *days_from("2025-01-10", 2)]
-    folder = source(**tables({"S": {day: (0.0, 20.0) for day in known}, "new": {day: (1.0, 20.0) for day in known[1:]}}))
+    folder = source(
+        **tables({"S": {day: (0.0, 20.0) for day in known}, "new": {day: (1.0, 20.0) for day in known[1:]}})
+    )
     assert rows_of(load_forecast(spark, folder)) == [("S", date(2025, 1, 11), 0.0, 0.0, 0.0)]
     assert rows_of(critical_day_forecast(spark, folder)) == [("S", date(2025, 1, 11), True, 0.5)]
 
@@ -133,7 +139,9 @@ def test_planted_shapes_are_found_whatever_the_size_of_the_area(spark, source):
 
 def test_there_are_no_more_clusters_than_shapes(spark, source):
     curves = [curve(6), 3.3 * curve(6), 0.7 * curve(6), curve(30)]
-    readings = [row for day, each in zip(days_from("2024-01-01", 4), curves) for row in day_of_load("S", day, each.tolist())]
+    readings = [
+        row for day, each in zip(days_from("2024-01-01", 4), curves) for row in day_of_load("S", day, each.tolist())
+    ]
     clusters = load_shape_clusters(spark, source(load_readings=readings)).orderBy("data_referencia")
     assert rows_of(clusters, "cluster_no", "shape_distance") == [(number, pytest.approx(0)) for number in (1, 1, 1, 2)]
 

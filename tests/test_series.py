@@ -38,9 +38,8 @@ def series(spark, points):
 
 
 def test_the_previous_row_is_found_across_days(series, points):
-    expected = [
-        (*row, *(before[1:] if before and before[0] == row[0] else (None, None))) for before, row in zip([None, *points], points)
-    ]
+    pairs = itertools.pairwise([(None,), *points])
+    expected = [row + (before[1:] if before[0] == row[0] else (None, None)) for before, row in pairs]
     paired = with_previous(series, ["key"], "instant").select(*series.columns, "previous.*")
     assert set(rows_of(paired.toDF(*"abcde"))) == set(expected) and paired.count() == len(points)
 
@@ -50,7 +49,9 @@ def test_runs_are_joined_across_days(series, points, max_gap_hours, min_hours):
     runs = []
     for key, instant, value in points:
         last = runs[-1] if runs and runs[-1]["key"] == key else None
-        if last and last["value"] == value and (instant - last["end"]) / timedelta(hours=1) <= (max_gap_hours or math.inf):
+        if last and last["value"] == value and (instant - last["end"]) / timedelta(hours=1) <= (
+            max_gap_hours or math.inf
+        ):
             last.update(end=instant, count=last["count"] + 1)
             continue
         if last:
@@ -58,7 +59,9 @@ def test_runs_are_joined_across_days(series, points, max_gap_hours, min_hours):
         runs.append({"key": key, "value": value, "start": instant, "end": instant, "count": 1, "next": None})
     expected = [tuple(run.values()) for run in runs if run["end"] - run["start"] >= timedelta(hours=min_hours)]
 
-    found = find_runs(series, ["key"], "instant", ["value"], max_gap_hours and max_gap_hours * HOUR_MICROS, min_hours * HOUR_MICROS)
+    found = find_runs(
+        series, ["key"], "instant", ["value"], max_gap_hours and max_gap_hours * HOUR_MICROS, min_hours * HOUR_MICROS
+    )
     assert rows_of(found.orderBy("key", "run_start")) == expected
 
 
@@ -79,8 +82,14 @@ def test_percentiles_are_exact_whether_or_not_a_group_is_split(spark, in_memory_
         "large": [chance.gauss(0, 1) for _ in range(150_000)],
     }
     pairs = list(itertools.chain.from_iterable(zip(itertools.repeat(key), values) for key, values in groups.items()))
-    result = exact_percentiles(spark.createDataFrame(pairs, "key string, value double"), ["key"], "value", percents, in_memory_limit)
+    result = exact_percentiles(
+        spark.createDataFrame(pairs, "key string, value double"), ["key"], "value", percents, in_memory_limit
+    )
     assert {key: tuple(figures) for key, *figures in rows_of(result)} == {
-        key: (len(values), pytest.approx(sum(values) / len(values)), [sorted(values)[(p * len(values) - 1) // 100] for p in percents])
+        key: (
+            len(values),
+            pytest.approx(sum(values) / len(values)),
+            [sorted(values)[(p * len(values) - 1) // 100] for p in percents],
+        )
         for key, values in groups.items()
     }

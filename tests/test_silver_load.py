@@ -21,14 +21,18 @@ EARLY, LATE = "2025-02-01T00-00-00Z", "2025-02-02T00-00-00Z"
 
 
 def test_fields_are_matched_exactly_and_the_last_repeat_counts(spark, source):
-    body = '[{"val_cargaglobal": 1, "val_cargaglobal": "2.5", "VAL_CARGAMMGD": 3, "val_consistencia": true, "cod_areacarga": 7}, 5]'
+    body = """[{"val_cargaglobal": 1, "val_cargaglobal": "2.5", "VAL_CARGAMMGD": 3,
+                "val_consistencia": true, "cod_areacarga": 7}, 5]"""
     records = load_json_scan(spark, source(load_files=[load_file(body)])).orderBy("record_no")
     columns = ["record_no", "carga_global_mwmed", "carga_mmgd_mwmed", "consistencia_mwmed", "area_carga"]
     assert rows_of(records, *columns) == [(1, 2.5, None, None, None), (2, None, None, None, None)]
 
 
 def test_the_latest_ingestion_wins_with_its_whole_record(spark, source, output, reported):
-    files = [load_file([load_record(load=1, val_cargammgd=9)], EARLY), load_file([load_record(load=2), load_record(load=3)], LATE)]
+    files = [
+        load_file([load_record(load=1, val_cargammgd=9)], EARLY),
+        load_file([load_record(load=2), load_record(load=3)], LATE),
+    ]
     silver = load_silver(spark, source(load_files=files), output=str(output))
     assert rows_of(silver, "carga_global_mwmed", "carga_mmgd_mwmed") == [(3.0, None)]
     figures = reported("silver load")
@@ -69,7 +73,11 @@ def test_a_required_field_that_no_record_has_fails_by_name(spark, source, output
 
 
 @pytest.mark.parametrize(
-    ("files", "complaint"), [([], "no landed load file"), ([load_file([load_record()], name="other.json")], "no landed"), ([load_file([])], "no record")]
+    ("files", "complaint"), [
+        ([], "no landed load file"),
+        ([load_file([load_record()], name="other.json")], "no landed"),
+        ([load_file([])], "no record"),
+    ]
 )
 def test_nothing_to_read_is_an_error(spark, source, files, complaint):
     with pytest.raises(MissingInputError, match=complaint):
@@ -85,12 +93,18 @@ def test_a_rerun_leaves_no_stale_partition(spark, tmp_path, output):
 
 
 def test_landed_files_read_like_the_table_that_packs_them(spark, source, tmp_path):
-    files = [load_file([load_record(area="São")], "a b+c%20é"), load_file(json.dumps({}), LATE), load_file([1], name="x.json")]
+    files = [
+        load_file([load_record(area="São")], "a b+c%20é"),
+        load_file(json.dumps({}), LATE),
+        load_file([1], name="x.json"),
+    ]
     for file in files:
         path = tmp_path / "the lake" / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(file["body"], "utf-8")
-    assert_same_table(load_file_audit(spark, str(tmp_path / "the lake")), load_file_audit(spark, source(load_files=files)))
+    assert_same_table(
+        load_file_audit(spark, str(tmp_path / "the lake")), load_file_audit(spark, source(load_files=files))
+    )
 
 
 def test_a_record_without_ingestion_time_beats_all_and_an_invalid_one_none(spark, source):

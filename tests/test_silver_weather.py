@@ -37,7 +37,15 @@ def test_a_station_file_becomes_typed_observations(spark, source, output, report
         (at("2025-01-31T01:00"), None, 23.5, None),
         (at("2025-01-31T02:00"), 4.0, None, 70.0),
     ]
-    station = ["area_carga", "regiao", "estacao_nome", "codigo_estacao", "latitude", "altitude_m", "vento_velocidade_ms"]
+    station = [
+        "area_carga",
+        "regiao",
+        "estacao_nome",
+        "codigo_estacao",
+        "latitude",
+        "altitude_m",
+        "vento_velocidade_ms",
+    ]
     assert set(rows_of(silver, *station)) == {("S", "S", "SÃO EXEMPLO", "X001", -25.5, 920.0, None)}
     assert (output / "silver/observacoes_horarias/area_carga=S/uf=PR/ano=2025/mes=01").is_dir()
     figures = reported("silver weather")
@@ -46,7 +54,9 @@ def test_a_station_file_becomes_typed_observations(spark, source, output, report
 
 def test_column_order_and_line_ends_make_no_difference(spark, source):
     reordered = station_text(*map(backwards, LINES), header=backwards(HEADER.lower()), newline="\r\n")
-    lines = station_csv_scan(spark, source(station_files=[station_file(station_text(*LINES)), station_file(reordered, "b.csv")]))
+    lines = station_csv_scan(
+        spark, source(station_files=[station_file(station_text(*LINES)), station_file(reordered, "b.csv")])
+    )
     assert (lines.count(), lines.drop("source_file").distinct().count()) == (8, 4)
 
 
@@ -64,8 +74,20 @@ def test_the_leftmost_column_with_values_is_the_one_read(spark, source):
 
 
 def test_a_repeated_preamble_key_keeps_its_last_value(spark, source):
-    lines = ["UF:;SP", "u:f; RS ;extra", "UF: see above", "Código WMO;A", "CODIGO (WMO):;", "LATITUDE:;1", "latitude;north", "ALTITUDE;-9999"]
-    files = [station_file("\n".join(lines).encode("latin-1")), station_file("\n".join([*lines[:7], ""]).encode(), "short.csv")]
+    lines = [
+        "UF:;SP",
+        "u:f; RS ;extra",
+        "UF: see above",
+        "Código WMO;A",
+        "CODIGO (WMO):;",
+        "LATITUDE:;1",
+        "latitude;north",
+        "ALTITUDE;-9999",
+    ]
+    files = [
+        station_file("\n".join(lines).encode("latin-1")),
+        station_file("\n".join([*lines[:7], ""]).encode(), "short.csv"),
+    ]
     stations = station_preambles(spark, source(station_files=files))
     assert rows_of(stations.drop("source_file")) == [(None, "RS", None, "", None, None, -9999.0, "S")]
 
@@ -96,7 +118,9 @@ def test_the_audit_explains_every_file(spark, source):
         "e": station_text(*LINES).replace(b"CODIGO", b"NUMERO"),
         "f": b"UF:;PR\n",
     }
-    audit = weather_file_audit(spark, source(station_files=[station_file(text, f"{name}.csv") for name, text in contents.items()]))
+    audit = weather_file_audit(
+        spark, source(station_files=[station_file(text, f"{name}.csv") for name, text in contents.items()])
+    )
     assert [row[1:] for row in sorted(rows_of(audit))] == [
         ("processed", 4, 1, 1, 2),
         ("processed", 2, 0, 1, 1),

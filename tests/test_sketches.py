@@ -28,7 +28,9 @@ def assert_within_one_percent_in_rank(estimate: float, values: list[float], perc
 def many_lines() -> list[dict]:
     chance = random.Random(0)
     instants = (at("2024-12-15") + timedelta(minutes=minute) for minute in range(90_000))
-    lines = [weather_reading(str(instant), chance.expovariate(0.1), str(chance.randrange(40_000))) for instant in instants]
+    lines = [
+        weather_reading(str(instant), chance.expovariate(0.1), str(chance.randrange(40_000))) for instant in instants
+    ]
     return [*lines, weather_reading("2025-01-01T00:00:01", 5.0, "", area="N", uf="")]
 
 
@@ -65,4 +67,5 @@ def test_coverage_is_within_five_percent_and_ignores_repeats(spark, source, many
     assert estimates == [(*row[:3], *(pytest.approx(count, rel=0.05) for count in row[3:])) for row in exact.fetchall()]
 
     source(weather_readings=many_lines[::-3])
-    assert [row[3:] for row in sorted(rows_of(station_coverage_approx(spark, folder)))] == [row[3:] for row in estimates]
+    with_repeats = sorted(rows_of(station_coverage_approx(spark, folder)))
+    assert [row[3:] for row in with_repeats] == [row[3:] for row in estimates]

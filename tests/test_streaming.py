@@ -75,11 +75,17 @@ def test_a_revision_can_lower_a_peak_and_empty_a_day(spark, source, output):
 
 
 def test_a_line_sent_again_can_leave_its_area(spark, source, output):
-    folder = source(weather_readings=[weather_reading("2025-01-01T10:00", 20.0), weather_reading("2025-02-01T10:00", 21.0)])
+    folder = source(
+        weather_readings=[weather_reading("2025-01-01T10:00", 20.0), weather_reading("2025-02-01T10:00", 21.0)]
+    )
     stream_daily_weather(spark, folder, output=str(output))
-    again = [weather_reading("2025-01-01T10:00", 25.0, area="N", line_no=11), weather_reading("2025-02-01T10:00", None, line_no=11)]
+    again = [
+        weather_reading("2025-01-01T10:00", 25.0, area="N", line_no=11),
+        weather_reading("2025-02-01T10:00", None, line_no=11),
+    ]
     source(weather_readings=again)
-    assert rows_of(stream_daily_weather(spark, folder, output=str(output)), "area_carga", "temperatura_media_c") == [("N", 25.0)]
+    rows = rows_of(stream_daily_weather(spark, folder, output=str(output)), "area_carga", "temperatura_media_c")
+    assert rows == [("N", 25.0)]
 
 
 def test_a_day_is_scored_once_its_other_side_arrives(spark, source, output):
@@ -90,7 +96,9 @@ def test_a_day_is_scored_once_its_other_side_arrives(spark, source, output):
 
 
 def test_a_late_line_joins_two_sessions(spark, source, output):
-    folder = source(weather_readings=[weather_reading("2025-01-31T21:00", None), weather_reading("2025-02-01T03:00", None)])
+    folder = source(
+        weather_readings=[weather_reading("2025-01-31T21:00", None), weather_reading("2025-02-01T03:00", None)]
+    )
     assert stream_station_uptime(spark, folder, output=str(output)).count() == 2
     source(weather_readings=[weather_reading("2025-02-01T00:00", None), weather_reading("2025-02-01T03:00", None)])
     sessions = stream_station_uptime(spark, folder, output=str(output))

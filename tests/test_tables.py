@@ -8,7 +8,9 @@ from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, scratch_scope, shared_folder
 from tests.builders import files_below, rows_of
 
-SPEC = TableSpec("trial", "items", {"area": "string", "mes": "string", "id": "int", "value": "int"}, ("area", "id"), ("area", "mes"))
+SPEC = TableSpec(
+    "trial", "items", {"area": "string", "mes": "string", "id": "int", "value": "int"}, ("area", "id"), ("area", "mes")
+)
 START = [("S", "01", 1, 10), ("S", "01", 2, 20), ("s", "01", 1, 30), ("", "02", 1, 40), ("a/b%41=:é", "02", 1, 50)]
 
 
