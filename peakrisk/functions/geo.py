@@ -1,6 +1,7 @@
 """Distances on a spherical Earth."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +37,14 @@ def cartesian(latitude: Column, longitude: Column) -> dict[str, Column]:
 def chord_m(arc_m: float) -> float:
     """The straight-line distance between two places that are ``arc_m`` apart on the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+
+
+def length(components: Iterable[Column]) -> Column:
+    """The length of a vector."""
+    return F.sqrt(sum(component**2 for component in components))
+
+
+def least_distance_m(chord: Column) -> Column:
+    """A lower bound, safe from rounding error, on the :func:`distance_m` of places at least ``chord`` apart."""
+    arc = 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+    return F.floor(arc + 0.5 - 1e-7)

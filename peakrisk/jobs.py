@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from peakrisk.storage import Location, save
+
 log = logging.getLogger("peakrisk")
 
 Job = Callable[..., DataFrame]
@@ -27,6 +29,15 @@ def report(stage: str, **figures: object) -> None:
     log.info("%s: %s", stage, text, extra={"stage": stage, "figures": figures})
 
 
+def report_faults(name: str, faults: DataFrame, root: Location) -> int:
+    """Store the rows that a job could not use in ``reports/NAME``, warn if there are any, and return their number."""
+    folder = root / f"reports/{name}"
+    count = save(faults, folder).count()
+    if count:
+        log.warning("%s: %d, listed in %s", name, count, folder)
+    return count
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's last tasks do not leave the cluster idle.
 

@@ -7,7 +7,6 @@ from peakrisk.functions.temporal import parse_date
 from peakrisk.schemas import AREA_DAY
 
 WINDOW_KEY = ("area", "window_start", "window_end")
-REQUEST_FAULTS = ("no_area", "bad_start_date", "bad_end_date", "start_after_end")
 
 
 def with_day_type(rows: DataFrame, holidays: DataFrame) -> DataFrame:

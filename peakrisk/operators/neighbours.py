@@ -1,23 +1,30 @@
 """Exact nearest neighbours on the globe, at a cost that follows the number of points and not their density.
 
-A fixed grid would compare every pair inside a dense cluster. Here each place first learns how far it has to look:
-if a cell around it already holds enough points, none of its neighbours is farther than that cell's far corner. It
-then searches only cells of about that size, so places in a cluster search metres and lonely ones kilometres.
+A fixed grid would compare every pair inside a dense cluster. Here space is cut into cubic cells of many sizes:
+
+1. Each place learns how far it has to look. If a cell around it holds enough points, none of its neighbours is
+   farther than the far corner of that cell, so places in a cluster search metres and lonely ones kilometres.
+2. It visits the cells of about that size within reach, and measures its distance to a few points of each.
+3. A cell with more points than that is revisited in smaller parts, but only while its other points could still
+   displace one of the neighbours found so far.
 """
 
 import math
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.functions.geo import AXES, PLACE, cartesian, distance_m
+from peakrisk.functions.geo import AXES, PLACE, cartesian, distance_m, least_distance_m, length
+from peakrisk.operators.checks import tally
 from peakrisk.operators.dedup import top_per_key
 from peakrisk.storage import materialize
 
+# Cells of level n have sides of 2**n metres. The finest are smaller than the precision of a coordinate.
 _CELL = ("level", "cell_x", "cell_y", "cell_z")
-
+_FINEST_LEVEL = -30
+# How many points of a cell, those with the lowest labels, are measured in one visit.
+_POINTS_PER_VISIT = 32
 # Distances are ranked in whole metres, so a point up to a metre beyond a bound can still tie with one on it.
 _TIE_MARGIN_M = 1.01
 
@@ -25,49 +32,96 @@ _TIE_MARGIN_M = 1.01
 def nearest_neighbours(points: DataFrame, label: str, count: int, radius_m: int) -> DataFrame:
     """Each point's ``count`` nearest others within the radius: ``rank_no``, ``neighbour`` and ``distance_m``.
 
-    ``points`` has a unique ``label``, a latitude and a longitude, and is read twice. Ties go to the lower label.
+    ``points`` has a unique ``label``, a latitude and a longitude, and is read several times. Ties go to the lower
+    label.
     """
     # Points on one spot share their neighbours, and only the lowest labels among them can be anybody's neighbour.
     wanted = count + 1
-    contenders = top_per_key(points, PLACE, [label], wanted).withColumns(cartesian(*map(F.col, PLACE)))
-    gridded = materialize(_in_cells(contenders, levels=math.ceil(math.log2(radius_m + _TIE_MARGIN_M))))
-
-    probes = _search_cells(gridded, wanted, radius_m).select(*PLACE, *_CELL)
-    targets = gridded.select(*_CELL, F.col(label).alias("neighbour"), F.struct(*PLACE).alias("there"))
-    candidates = probes.join(targets, list(_CELL)).withColumn(
-        "distance_m", distance_m(F.struct(*PLACE), F.col("there"))
-    )
-    nearest = top_per_key(candidates.where(F.col("distance_m") <= radius_m), PLACE, ["distance_m", "neighbour"], wanted)
-    lists = nearest.groupBy(*PLACE).agg(
-        F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("found")
-    )
+    contenders = top_per_key(points.select(F.col(label).alias("neighbour"), *PLACE), PLACE, ["neighbour"], wanted)
+    nearest = _search(contenders.withColumns(cartesian(*map(F.col, PLACE))), wanted, radius_m)
 
-    others = F.slice(F.filter("found", lambda entry: entry["neighbour"] != F.col(label)), 1, count)
-    ranked = points.join(lists, list(PLACE)).select(label, F.posexplode(others).alias("position", "entry"))
+    others = F.slice(F.filter("nearest", lambda entry: entry["neighbour"] != F.col(label)), 1, count)
+    ranked = points.join(nearest, list(PLACE)).select(label, F.posexplode(others).alias("position", "entry"))
     return ranked.select(label, (F.col("position") + 1).alias("rank_no"), "entry.neighbour", "entry.distance_m")
 
 
+def _search(contenders: DataFrame, wanted: int, radius_m: int) -> DataFrame:
+    """Per place, ``nearest``: the first ``wanted`` pairs of distance and label, its own points included."""
+    per_visit = max(_POINTS_PER_VISIT, wanted)
+    gridded = _in_cells(contenders, list(range(math.ceil(math.log2(radius_m + _TIE_MARGIN_M)) + 1)))
+    cells = _describe_cells(gridded, per_visit)
+    probes = _cells_within_reach(gridded, cells, wanted, radius_m)
+
+    visits = []
+    while True:
+        visits.append(materialize(_visit(probes.join(cells, list(_CELL)), wanted, radius_m)))
+        found = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))))
+        nearest = reduce(DataFrame.union, visits).groupBy(*PLACE).agg(F.slice(found, 1, wanted).alias("nearest"))
+
+        last_kept = F.get("nearest", wanted - 1)
+        unfinished = visits[-1].where(F.col("best_unseen.distance_m") <= radius_m).join(nearest, list(PLACE))
+        probes = _parts(unfinished.where(last_kept.isNull() | (F.col("best_unseen") < last_kept)))
+        levels = tally(probes, levels=F.collect_set("level"))["levels"]
+        if not levels:
+            return nearest
+        cells = _describe_cells(_in_cells(contenders, levels), per_visit)
+
+
 def _cell_index(coordinate: Column) -> Column:
-    """Cells of level n are cubes with sides of 2**n metres."""
     return F.floor(coordinate / F.pow(2.0, "level"))
 
 
-def _in_cells(points: DataFrame, levels: int) -> DataFrame:
-    stacked = points.withColumn("level", F.explode(F.lit(list(range(levels + 1)))))
+def _in_cells(points: DataFrame, levels: list[int]) -> DataFrame:
+    stacked = points.withColumn("level", F.explode(F.lit(levels)))
     return stacked.withColumns({f"cell_{axis}": _cell_index(F.col(axis)) for axis in AXES})
 
 
-def _search_cells(gridded: DataFrame, wanted: int, radius_m: int) -> DataFrame:
-    """For each place, the cells that together hold all its neighbours: at most three along each axis."""
-    bounds = [bound(axis).alias(f"{name}_{axis}") for axis in AXES for name, bound in (("low", F.min), ("high", F.max))]
-    crowded = gridded.groupBy(*_CELL).agg(F.count("*").alias("points"), *bounds).where(F.col("points") >= wanted)
-    spans = (F.greatest(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in AXES)
-    far_corner = F.sqrt(reduce(add, (span**2 for span in spans)))
+def _describe_cells(gridded: DataFrame, per_visit: int) -> DataFrame:
+    """Per cell: its number of ``points``, their bounding box ``low`` to ``high``, and the ``first`` few by label."""
+    boxes = gridded.groupBy(*_CELL).agg(
+        F.count("*").alias("points"),
+        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
+    )
+    lowest_labels = top_per_key(gridded, _CELL, ["neighbour"], per_visit).groupBy(*_CELL)
+    return boxes.join(lowest_labels.agg(F.collect_list(F.struct("neighbour", *PLACE)).alias("first")), list(_CELL))
 
-    places = gridded.where(F.col("rank_no") == 1).join(crowded, list(_CELL), "left").groupBy(*PLACE, *AXES)
-    probes = places.agg((F.least(F.min(far_corner), F.lit(radius_m)) + _TIE_MARGIN_M).alias("reach"))
-    probes = probes.withColumn("level", F.ceil(F.log2("reach")).cast("int"))
+
+def _covering(places: DataFrame, low: dict[str, Column], high: dict[str, Column]) -> DataFrame:
+    """One row per place and cell of its ``level`` that overlaps the given box."""
     for axis in AXES:
-        first, last = _cell_index(F.col(axis) - F.col("reach")), _cell_index(F.col(axis) + F.col("reach"))
-        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-    return probes
+        indexes = F.sequence(_cell_index(low[axis]), _cell_index(high[axis]))
+        places = places.withColumn(f"cell_{axis}", F.explode(indexes))
+    return places.select(*PLACE, *AXES, *_CELL)
+
+
+def _cells_within_reach(gridded: DataFrame, cells: DataFrame, wanted: int, radius_m: int) -> DataFrame:
+    """For each place, cells that together hold all its neighbours: at most three along each axis."""
+    far_corner = length(F.greatest(F.col(a) - F.col("low")[a], F.col("high")[a] - F.col(a)) for a in AXES)
+    bound = F.least(F.min(F.when(F.col("points") >= wanted, far_corner)), F.lit(radius_m))
+    places = gridded.where(F.col("rank_no") == 1).join(cells, list(_CELL)).groupBy(*PLACE, *AXES)
+    reach = F.col("reach")
+    sized = places.agg((bound + _TIE_MARGIN_M).alias("reach")).withColumn("level", F.ceil(F.log2(reach)).cast("int"))
+    return _covering(sized, {axis: F.col(axis) - reach for axis in AXES}, {axis: F.col(axis) + reach for axis in AXES})
+
+
+def _visit(pairs: DataFrame, wanted: int, radius_m: int) -> DataFrame:
+    """What a place has ``found`` in a cell, and a pair ``best_unseen`` that all its other points rank behind."""
+
+    def entry(distance: Column, neighbour: Column) -> Column:
+        return F.struct(distance.alias("distance_m"), neighbour.alias("neighbour"))
+
+    measured = F.transform("first", lambda point: entry(distance_m(F.struct(*PLACE), point), point["neighbour"]))
+    found = F.slice(F.sort_array(F.filter(measured, lambda pair: pair["distance_m"] <= radius_m)), 1, wanted)
+    to_box = length(F.greatest(F.col("low")[a] - F.col(a), F.col(a) - F.col("high")[a], F.lit(0.0)) for a in AXES)
+    has_unseen = (F.col("points") > F.size("first")) & (F.col("level") > _FINEST_LEVEL)
+    best_unseen = F.when(has_unseen, entry(least_distance_m(to_box), F.array_max("first.neighbour")))
+    return pairs.select(*PLACE, *AXES, "level", "low", "high", found.alias("found"), best_unseen.alias("best_unseen"))
+
+
+def _parts(visits: DataFrame) -> DataFrame:
+    """The cells that cut each visited cell's points into about four slices along their longest extent."""
+    low, high = ({axis: F.col(corner)[axis] for axis in AXES} for corner in ("low", "high"))
+    extent = F.greatest(*(high[axis] - low[axis] for axis in AXES))
+    level = F.greatest(F.ceil(F.log2(extent)) - 2, F.lit(_FINEST_LEVEL)).cast("int")
+    return _covering(visits.withColumn("level", level), low, high)

@@ -8,12 +8,11 @@ however many points there are.
 import itertools
 import math
 from functools import partial, reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.functions.geo import AXES, EARTH_RADIUS_M, PLACE, cartesian, chord_m, distance_m
+from peakrisk.functions.geo import AXES, EARTH_RADIUS_M, PLACE, cartesian, chord_m, distance_m, least_distance_m, length
 from peakrisk.operators.components import connected_components
 from peakrisk.storage import materialize
 
@@ -50,7 +49,7 @@ def _cube(side: float) -> Column:
 
 
 def _cube_number(cube: Column) -> Column:
-    return reduce(add, (F.shiftleft(cube[axis], _INDEX_BITS * place) for place, axis in enumerate(AXES)))
+    return sum(F.shiftleft(cube[axis], _INDEX_BITS * place) for place, axis in enumerate(AXES))
 
 
 def _tile(number: Column, bits: int) -> Column:
@@ -85,7 +84,7 @@ def _box_distance() -> Column:
         a, b = F.col("outline_a")[axis], F.col("outline_b")[axis]
         return F.greatest(F.array_min(a) - F.array_max(b), F.array_min(b) - F.array_max(a), F.lit(0.0))
 
-    return F.sqrt(reduce(add, (gap(axis) ** 2 for axis in AXES)))
+    return least_distance_m(length(map(gap, AXES)))
 
 
 def _linked_cubes(places: DataFrame, side: float, link_m: int) -> DataFrame:
@@ -101,8 +100,7 @@ def _linked_cubes(places: DataFrame, side: float, link_m: int) -> DataFrame:
     pairs = pairs.withColumns({end: _cube_number(F.col(f"cube_{end}")) for end in "ab"})
 
     is_linked = F.exists("outline_a", lambda a: F.exists("outline_b", lambda b: distance_m(a, b) <= link_m))
-    # A link is measured in whole metres, so it may be up to half a metre longer than its limit.
-    is_open = ~(F.col("is_whole_a") & F.col("is_whole_b")) & (_box_distance() <= chord_m(link_m + 0.500001))
+    is_open = ~(F.col("is_whole_a") & F.col("is_whole_b")) & (_box_distance() <= link_m)
 
     links = []
     for depth in range(1, _MAX_DEPTH + 1):

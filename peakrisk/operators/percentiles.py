@@ -9,8 +9,8 @@ from peakrisk.functions.stats import nearest_rank, percentile_of_sorted
 from peakrisk.operators.ranking import in_ranges, with_running_total
 from peakrisk.storage import materialize
 
-# The most values that one task sorts in memory for one group: eight megabytes of doubles.
-IN_MEMORY_LIMIT = 1_000_000
+# The most values that one task sorts in memory for one group: nearly six years of half-hourly readings.
+IN_MEMORY_LIMIT = 100_000
 
 
 def exact_percentiles(

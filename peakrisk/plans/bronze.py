@@ -9,14 +9,14 @@ from peakrisk.errors import DataQualityError
 from peakrisk.functions.documents import json_array_size
 from peakrisk.functions.paths import segment_value
 from peakrisk.functions.temporal import format_stamp
-from peakrisk.jobs import job, report
+from peakrisk.jobs import job, report, report_faults
 from peakrisk.lake import LOAD_FOLDER, Lake
-from peakrisk.operators.calendar import REQUEST_FAULTS, WINDOW_KEY, faulty_requests, request_windows
+from peakrisk.operators.calendar import WINDOW_KEY, faulty_requests, request_windows
 from peakrisk.operators.checks import count_labels, tally
 from peakrisk.schemas import REQUIRED_LOAD_COLUMNS, REQUIRED_LOAD_FIELDS
 from peakrisk.sources.archives import unpack_archives
 from peakrisk.sources.landing import land_files
-from peakrisk.sources.load_json import LOAD_FILE_NAME, explode_records, is_record, opens_load_file
+from peakrisk.sources.load_json import LOAD_FILE_NAME, explode_records, is_record
 from peakrisk.sources.load_service import (
     FAILED_STATUSES,
     LoadService,
@@ -28,15 +28,17 @@ from peakrisk.sources.load_service import (
 from peakrisk.storage import Location, materialize, output_folder
 
 
-def plan_windows(requests: DataFrame, strict: bool = False) -> DataFrame:
-    """The month windows of the valid requests. Invalid ones are reported by reason, and fail a strict run."""
-    faults = tally(faulty_requests(requests), **count_labels("reason", REQUEST_FAULTS))
-    report("invalid load requests", **faults)
-    if strict and any(faults.values()):
-        raise DataQualityError(f"Invalid load requests: {faults}.")
+def plan_windows(requests: DataFrame, root: Location) -> DataFrame:
+    """The month windows of the valid requests. The others are reported with their reasons."""
+    report_faults("invalid_requests", faulty_requests(requests), root)
     return request_windows(requests)
 
 
+def _report_failed_windows(outcomes: DataFrame, root: Location) -> int:
+    failed = outcomes.where(F.col("status").isin(*FAILED_STATUSES))
+    return report_faults("failed_windows", failed.select(*WINDOW_KEY, "status"), root)
+
+
 def fetch_replies(windows: DataFrame, service: LoadService) -> DataFrame:
     """Asks for each distinct window once and stores the answers, so that no later step calls the service again."""
     replies = service(windows.select(*WINDOW_KEY).distinct())
@@ -51,7 +53,7 @@ def _ingestion_folder(area: Column) -> Column:
     return F.format_string(template, area, *bounds, format_stamp(F.col("requested_at")))
 
 
-def ingest_load(windows: DataFrame, service: LoadService, bronze: Location, strict: bool = False) -> DataFrame:
+def ingest_load(windows: DataFrame, service: LoadService, root: Location, strict: bool = False) -> DataFrame:
     """Lands every non-empty reply as it came, and returns the outcome of each request's windows.
 
     A failed window stops no other. A strict run fails on one only after the good ones have landed.
@@ -62,13 +64,17 @@ def ingest_load(windows: DataFrame, service: LoadService, bronze: Location, stri
     stored_folder = _ingestion_folder(F.replace("area", F.lit("/"), F.lit("%2F")))
     targets = windows.select(*WINDOW_KEY, F.concat(stored_folder, F.lit(f"/{LOAD_FILE_NAME}")).alias("file_path"))
     files = targets.distinct().join(replies.where(landed), list(WINDOW_KEY))
-    new_files = land_files(files.withColumn("content", F.col("body").cast("binary")), bronze)
-
-    totals = tally(files, files_landed=F.count("*"), records_landed=F.zeroifnull(F.sum("record_count")))
-    failures = tally(replies, **count_labels("status", FAILED_STATUSES))
-    report("load ingestion", **totals, files_new=new_files, **failures)
-    if strict and any(failures.values()):
-        raise DataQualityError(f"Windows failed: {failures}.")
+    contents = files.select("file_path", F.col("body").cast("binary").alias("content"), "record_count")
+    totals = tally(
+        land_files(contents, root / LOAD_FOLDER),
+        files_landed=F.count("*"),
+        files_new=F.count_if("is_new"),
+        records_landed=F.zeroifnull(F.sum("record_count")),
+    )
+    failures = _report_failed_windows(replies, root)
+    report("load ingestion", **totals, windows_failed=failures)
+    if strict and failures:
+        raise DataQualityError(f"The service failed for {failures} of the windows.")
     folder = F.when(landed, _ingestion_folder(F.col("area")))
     outcomes = windows.join(replies, list(WINDOW_KEY))
     return outcomes.select("request_id", *WINDOW_KEY, "status", "record_count", folder.alias("folder"))
@@ -82,17 +88,20 @@ def _single_request(
     spark: SparkSession, area: str | None, start: str | None, end: str | None, at: str | None
 ) -> DataFrame:
     typed = {"area": area, "dat_inicio": start, "dat_fim": end}
-    return spark.range(1, 2).select(
+    request = spark.range(1, 2).select(
         F.col("id").alias("request_id"),
         *(F.lit(text).cast("string").alias(name) for name, text in typed.items()),
         F.lit(at or datetime.now(UTC).isoformat()).cast("timestamp").alias("requested_at"),
     )
+    if fault := faulty_requests(request).first():
+        raise DataQualityError(f"The request is invalid: {fault.reason}.")
+    return request
 
 
 @job
-def month_windows(spark: SparkSession, source: str) -> DataFrame:
+def month_windows(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Split the requested date ranges into the calendar-month windows in which the service is asked."""
-    return plan_windows(Lake(spark, source).table("load_requests")).drop("requested_at")
+    return plan_windows(Lake(spark, source).table("load_requests"), output_folder(spark, output)).drop("requested_at")
 
 
 @job
@@ -120,15 +129,16 @@ def load_bronze_ingest(
     the present time; pass the same requested_at again to resume it. Replies come from service_url, or else from the
     recorded table load_responses.
     """
-    lake = Lake(spark, source)
+    lake, root = Lake(spark, source), output_folder(spark, output)
     is_single = any((area, start, end))
     requests = _single_request(spark, area, start, end, requested_at) if is_single else lake.table("load_requests")
-    windows = plan_windows(requests, strict=is_single)
-    return ingest_load(windows, _service(lake, service_url), output_folder(spark, output) / LOAD_FOLDER, strict)
+    return ingest_load(plan_windows(requests, root), _service(lake, service_url), root, strict)
 
 
 @job
-def load_service_scan(spark: SparkSession, source: str, *, service_url: str | None = None) -> DataFrame:
+def load_service_scan(
+    spark: SparkSession, source: str, *, output: str | None = None, service_url: str | None = None
+) -> DataFrame:
     """Read the requested load straight from the service as a table of records, without landing it."""
     lake = Lake(spark, source)
     windows = request_windows(lake.table("load_requests")).select(*WINDOW_KEY).distinct()
@@ -138,8 +148,7 @@ def load_service_scan(spark: SparkSession, source: str, *, service_url: str | No
     )
     status = window_status(F.col("record_count")).alias("status")
     fetched = materialize(records.select(*WINDOW_KEY, "record_no", *REQUIRED_LOAD_COLUMNS, status))
-    outcomes = count_labels("status", (*FAILED_STATUSES, "empty"))
-    report("load service", **tally(fetched.where(opens_load_file()), windows=F.count("*"), **outcomes))
+    _report_failed_windows(fetched, output_folder(spark, output))
     return fetched.where(is_record()).drop("status")
 
 

@@ -15,7 +15,6 @@ from peakrisk.functions.stats import correlation_of
 from peakrisk.functions.text import ordinal
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
-from peakrisk.operators.checks import named
 from peakrisk.operators.dedup import top_per_key
 from peakrisk.operators.ranking import in_ranges, with_running_total
 from peakrisk.operators.scoring import high_risk_days, most_critical_first
@@ -48,29 +47,19 @@ def query_gold(lake: Lake, text: str, args: Mapping[str, Any] | None = None, reu
 
 def filter_choices(scored_days: DataFrame) -> DataFrame:
     """The values that occur in each filter, numbered from 1 in the order in which they are shown."""
-    cells = materialize(scored_days.select(*CELL).distinct())
-
-    def listed(rows: DataFrame, dimension: str, scope: Column, choice: str, position: Column) -> DataFrame:
-        columns = {
-            "dimension": F.lit(dimension),
-            "scope": scope,
-            "choice": F.col(choice),
-            "sort_no": position.cast("int"),
-        }
-        return rows.select(*named(columns))
-
-    # Months and levels are few. Areas grow with the data, so they are numbered in parallel ranges.
-    area_ranges = in_ranges(cells.select("area_carga").distinct(), "area_carga")
-    areas = with_running_total(area_ranges, key=[], order="area_carga", band=F.col("range_no"))
-    months = cells.select("area_carga", "mes").distinct()
-    month_no = F.row_number().over(Window.partitionBy("area_carga").orderBy("mes"))
-    present = cells.agg(F.array_intersect(F.lit(list(RISK_LEVELS)), F.collect_set("nivel_risco")).alias("levels"))
-    levels = present.select(F.posexplode("levels").alias("position", "level"))
-    return (
-        listed(areas, "area", F.lit(""), "area_carga", F.col("running_total"))
-        .unionByName(listed(months, "month", F.col("area_carga"), "mes", month_no))
-        .unionByName(listed(levels, "level", F.lit(""), "level", F.col("position") + 1))
-    )
+    area, everywhere = F.col("area_carga"), F.lit("")
+    filters = {
+        "area": (everywhere, area, area),
+        "month": (area, F.col("mes"), F.col("mes")),
+        "level": (everywhere, F.col("nivel_risco"), _level_order().cast("string")),
+    }
+    values = (value for dimension, columns in filters.items() for value in (F.lit(dimension), *columns))
+    stacked = F.stack(F.lit(len(filters)), *values).alias("dimension", "scope", "choice", "sort_key")
+    choices = scored_days.select(stacked).distinct()
+    # The list of areas grows with the data, so choices are numbered in parallel ranges.
+    key = ["dimension", "scope"]
+    numbered = with_running_total(in_ranges(choices, *key, "sort_key"), key, "sort_key", band=F.col("range_no"))
+    return numbered.select(*key, "choice", F.col("running_total").cast("int").alias("sort_no"))
 
 
 def selected_cells(slices: DataFrame) -> DataFrame:

@@ -34,9 +34,13 @@ def build_gold(load: DataFrame, weather: DataFrame, root: Location) -> list[Tabl
         lambda: publish(demand_by_day(load), GOLD_DEMAND, root),
         lambda: publish(weather_by_day(weather), GOLD_WEATHER, root),
     )
-    joined = publish(join_days(demand.read(), climate.read()), GOLD_JOINED, root)
-    scored = publish(score_days(joined.read()), GOLD_SCORED, root)
-    return [demand, climate, joined, scored]
+    return [demand, climate, *build_scores(demand, climate)]
+
+
+def build_scores(demand: Table, climate: Table) -> list[Table]:
+    """Rebuilds the joined and the scored days from the two stored daily tables, beside them."""
+    joined = publish(join_days(demand.read(), climate.read()), GOLD_JOINED, demand.root)
+    return [joined, publish(score_days(joined.read()), GOLD_SCORED, demand.root)]
 
 
 def _stored_days(tables: Sequence[Table]) -> DataFrame:

@@ -25,10 +25,12 @@ from peakrisk.operators.readings import (
     with_weather_calendar,
 )
 from peakrisk.operators.scoring import score_days
+from peakrisk.plans.gold import build_scores
 from peakrisk.rules import DEFAULT_CUTOFF
 from peakrisk.schemas import (
     AREA_DAY,
     GOLD_DEMAND,
+    GOLD_WEATHER,
     LOAD_KEY,
     REQUIRED_LOAD_COLUMNS,
     SILVER_LOAD,
@@ -36,6 +38,7 @@ from peakrisk.schemas import (
     WEATHER_KEY,
     WEATHER_MEASURES,
 )
+from peakrisk.sources.catalog import register
 from peakrisk.sources.snapshots import recent_snapshots, snapshot_files
 from peakrisk.sources.tables import Table
 from peakrisk.storage import materialize, output_folder
@@ -141,13 +144,20 @@ def _change_kind(was: Column, now: Column) -> Column:
 def merge_load(spark: SparkSession, source: str, *, output: str) -> DataFrame:
     """Merge the source's load into the Silver load and daily demand tables of output, and list the touched days.
 
-    Gold is changed first. A run that stops in between still finds the same changes in Silver when it is repeated.
+    Daily demand is changed first, so a run that stops in between finds the same changes in Silver when it is
+    repeated. If output has daily weather, the scores are then rebuilt, since any new day moves its area's thresholds.
     """
     readings, root = Lake(spark, source).load_readings(), output_folder(spark, output)
-    silver = Table(root, SILVER_LOAD)
+    silver, demand, climate = (Table(root, spec) for spec in (SILVER_LOAD, GOLD_DEMAND, GOLD_WEATHER))
     changes = plan_load_merge(silver, readings)
-    outcome = refresh_daily_demand(Table(root, GOLD_DEMAND), silver.read(), changes)
+    if not demand.is_published():
+        demand.overwrite(demand_by_day(silver.read()))
+    outcome = refresh_daily_demand(demand, silver.read(), changes)
     silver.upsert(changes)
+    register(silver)
+    register(demand)
+    if climate.is_published():
+        build_scores(demand, climate)
     return outcome
 
 

@@ -1,6 +1,6 @@
 """How complete and how consistent the load series is, and what must be fetched again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.functions.numbers import ceil_div
@@ -11,10 +11,12 @@ from peakrisk.operators.calendar import request_windows
 from peakrisk.operators.daily import match_days
 from peakrisk.operators.dedup import keep_latest
 from peakrisk.operators.readings import is_valid_load, load_precedence, winning_load
-from peakrisk.operators.series import number_runs, streak_id, with_previous
+from peakrisk.operators.series import streak_id, with_previous
+from peakrisk.operators.versions import versions, versions_of_short_series
 from peakrisk.rules import READING_MINUTES, READINGS_PER_DAY
 from peakrisk.schemas import AREA_DAY, AREA_MONTH, LOAD_KEY, REQUIRED_LOAD_FIELDS, SILVER_LOAD
 from peakrisk.sources.load_json import parse_load_files
+from peakrisk.storage import materialize
 
 # Identities between the load components: the first column should be the sum of the other two.
 BALANCES = {
@@ -23,23 +25,30 @@ BALANCES = {
     "adjusted": ("carga_global_consistida_mwmed", "carga_global_mwmed", "consistencia_mwmed"),
 }
 
+# The most ingestions of one reading that are put in order within a single task.
+SHORT_HISTORY = 10_000
 
-def revision_history(readings: DataFrame) -> DataFrame:
+
+def revision_history(readings: DataFrame, short_history: int = SHORT_HISTORY) -> DataFrame:
     """One row per run of ingestions that gave an area and instant the same load, with the period in which it held.
 
-    Copies go before the shuffle, which leaves a key one row per ingestion run however often it was delivered.
+    Once copies are gone a reading has at most one row per ingestion of its area. Only the areas that were ingested
+    more than ``short_history`` times pay for having their histories split over tasks.
     """
-    dated = readings.where(is_valid_load() & F.col("data_ingestao_utc").isNotNull())
-    ingestions = keep_latest(dated, (*LOAD_KEY, "data_ingestao_utc"), load_precedence())
-    key = Window.partitionBy(*LOAD_KEY)
-    in_order, load = key.orderBy("data_ingestao_utc"), F.col("carga_global_mwmed")
-    versions = (
-        ingestions.withColumn("version_no", number_runs(load == F.lag(load).over(in_order), in_order).cast("int"))
-        .groupBy(*LOAD_KEY, "version_no", load)
-        .agg(F.min("data_ingestao_utc").alias("valid_from"), F.count("*").alias("ingestion_count"))
-    )
-    valid_to = F.lead("valid_from").over(key.orderBy("version_no")).alias("valid_to")
-    return versions.select(*LOAD_KEY, "version_no", load, "valid_from", valid_to, "ingestion_count")
+    ingested = "data_ingestao_utc"
+    dated = readings.where(is_valid_load() & F.col(ingested).isNotNull())
+    ingestions = keep_latest(dated, (*LOAD_KEY, ingested), load_precedence())
+    series = (LOAD_KEY, ingested, ["carga_global_mwmed"])
+
+    counts = readings.select("area_carga", ingested).distinct().groupBy("area_carga").count()
+    busy_areas = counts.where(F.col("count") > short_history)
+    if busy_areas.isEmpty():
+        history = versions_of_short_series(ingestions, *series)
+    else:
+        busy_areas = materialize(busy_areas)
+        short = versions_of_short_series(ingestions.join(busy_areas, "area_carga", "left_anti"), *series)
+        history = short.union(versions(ingestions.join(busy_areas, "area_carga", "left_semi"), *series))
+    return history.withColumnRenamed("row_count", "ingestion_count")
 
 
 def wanted_days(windows: DataFrame) -> DataFrame:

@@ -82,8 +82,7 @@ def area_thresholds(spark: SparkSession, source: str) -> DataFrame:
 def level_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the scored days of all areas per risk level, the most frequent first."""
     levels = Lake(spark, source).scored_days().groupBy("nivel_risco").agg(_day_count())
-    # There are three levels, so they are put in order without another shuffle.
-    return levels.coalesce(1).orderBy(F.desc("qtd_dias"), "nivel_risco")
+    return levels.orderBy(F.desc("qtd_dias"), "nivel_risco")
 
 
 @job

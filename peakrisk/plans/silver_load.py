@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.errors import DataQualityError, MissingInputError
-from peakrisk.jobs import job, log, report
+from peakrisk.jobs import job, log, report, report_faults
 from peakrisk.lake import Lake
 from peakrisk.operators.checks import named, tally
 from peakrisk.operators.readings import current_load, is_valid_load, winning_load, with_load_calendar
@@ -150,12 +150,12 @@ def profile_fields(files: DataFrame) -> DataFrame:
 
 
 @job
-def load_json_scan(spark: SparkSession, source: str) -> DataFrame:
+def load_json_scan(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Read every landed JSON array into typed records that carry their file, position and ingestion time."""
     parsed = materialize(parse_load_files(Lake(spark, source).load_files()))
-    figures = tally(parsed, **_file_counts())
-    _require_files(figures)
-    report("load scan", **figures)
+    _require_files(tally(parsed, **_file_counts()))
+    unreadable = parsed.where(F.col("file_status") == "not_list").select("source_file")
+    report_faults("files_without_json_array", unreadable, output_folder(spark, output))
     return parsed.where(is_record()).drop("file_status")
 
 

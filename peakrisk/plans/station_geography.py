@@ -35,19 +35,17 @@ def compare_with_neighbours(weather: DataFrame, neighbours: DataFrame, min_hours
         .groupBy("codigo_estacao", hour_number("data_hora_utc").alias("hour"))
         .agg(F.avg("temperatura_ar_c").alias("own"))
     )
-    nearby = (
-        neighbours.join(hourly.toDF("neighbour_code", "hour", "nearby"), "neighbour_code")
+    # Each hour asks its few neighbours. In the other direction one station could be the neighbour of very many.
+    compared = (
+        hourly.join(neighbours, "codigo_estacao")
+        .join(hourly.toDF("neighbour_code", "hour", "nearby"), ["neighbour_code", "hour"])
         .groupBy("codigo_estacao", "hour")
-        .agg(F.avg("nearby").alias("nearby"))
+        .agg(F.first("own").alias("own"), F.avg("nearby").alias("nearby"))
     )
-    days = (
-        hourly.join(nearby, ["codigo_estacao", "hour"])
-        .groupBy("codigo_estacao", F.to_date(hour_start(F.col("hour"))).alias("data_referencia"))
-        .agg(
-            F.count("*").cast("int").alias("hours_compared"),
-            F.avg("own").alias("station_mean_c"),
-            F.avg("nearby").alias("neighbour_mean_c"),
-        )
+    days = compared.groupBy("codigo_estacao", F.to_date(hour_start(F.col("hour"))).alias("data_referencia")).agg(
+        F.count("*").cast("int").alias("hours_compared"),
+        F.avg("own").alias("station_mean_c"),
+        F.avg("nearby").alias("neighbour_mean_c"),
     )
     departure = F.round(F.abs(F.col("station_mean_c") - F.col("neighbour_mean_c")), 6)
     return days.where(F.col("hours_compared") >= min_hours).withColumn("is_suspect", departure > limit_c)

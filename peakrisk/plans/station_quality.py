@@ -7,10 +7,9 @@ from peakrisk.functions.temporal import HOUR_MICROS, hour_number, hour_start, mi
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
 from peakrisk.operators.calendar import month_starts
-from peakrisk.operators.ranking import with_running_total
 from peakrisk.operators.series import find_runs, with_previous
+from peakrisk.operators.versions import versions
 from peakrisk.schemas import MONTH, STATION_PLACE, WEATHER_KEY
-from peakrisk.storage import materialize
 
 STATION = ("codigo_estacao",)
 DESCRIPTION = ("area_carga", "uf", "estacao_nome", *STATION_PLACE)
@@ -35,15 +34,7 @@ def temperature_points(weather: DataFrame) -> DataFrame:
 
 def station_versions(weather: DataFrame) -> DataFrame:
     """One numbered row per stretch in which a station's area, state, name and place stayed the same."""
-    runs = materialize(find_runs(weather.where(F.col("area_carga").isNotNull()), STATION, "data_hora_utc", DESCRIPTION))
-    return with_running_total(runs, STATION, "run_start", band=F.to_date("run_start")).select(
-        *STATION,
-        F.col("running_total").cast("int").alias("version_no"),
-        *DESCRIPTION,
-        F.col("run_start").alias("valid_from"),
-        F.col("next_start").alias("valid_to"),
-        "row_count",
-    )
+    return versions(weather.where(F.col("area_carga").isNotNull()), STATION, "data_hora_utc", DESCRIPTION)
 
 
 def monthly_completeness(weather: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peakrisk.storage import Location
 from peakrisk.tasks import ship_with_tasks
@@ -48,15 +49,18 @@ class LandingZone:
         return True
 
 
-def land_files(files: DataFrame, root: Location) -> int:
-    """Store each row's ``content`` under its ``file_path`` below ``root``, and return how many files were new."""
+def land_files(files: DataFrame, root: Location) -> DataFrame:
+    """Stores each row's ``content`` under its ``file_path`` below ``root``, when the result is computed.
+
+    The result has the other columns, and ``is_new`` for the files that were not there before.
+    """
     root_uri = root.uri
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zone = LandingZone(root_uri)
         for batch in batches:
             pairs = zip(batch["file_path"], batch["content"])
-            written = [zone.put(path.as_py(), BytesIO(content.as_py())) for path, content in pairs]
-            yield pa.record_batch({"written": pa.array(written, pa.bool_())})
+            is_new = [zone.put(path.as_py(), BytesIO(content.as_py())) for path, content in pairs]
+            yield batch.drop_columns("content").append_column("is_new", pa.array(is_new, pa.bool_()))
 
-    return files.select("file_path", "content").mapInArrow(land, "written boolean").where("written").count()
+    return files.mapInArrow(land, files.drop("content").withColumn("is_new", F.lit(True)).schema)

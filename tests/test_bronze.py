@@ -50,16 +50,16 @@ def recorded(source):
     )
 
 
-def test_ranges_are_cut_at_month_ends_and_invalid_ones_reported(spark, source, reported):
-    windows = month_windows(
-        spark, source(load_requests=[request(1, "2024-01-31", "2024-03-10"), request(2, "31/01/2024")])
-    )
+def test_ranges_are_cut_at_month_ends_and_invalid_ones_reported(spark, source, output):
+    folder = source(load_requests=[request(1, "2024-01-31", "2024-03-10"), request(2, "31/01/2024")])
+    windows = month_windows(spark, folder, output=str(output))
     assert sorted(rows_of(windows)) == [
         (1, "S", date(2024, 1, 31), date(2024, 1, 31)),
         (1, "S", date(2024, 2, 1), date(2024, 2, 29)),
         (1, "S", date(2024, 3, 1), date(2024, 3, 10)),
     ]
-    assert reported("invalid load requests")["bad_start_date"] == 1
+    invalid = spark.read.parquet(str(output / "reports/invalid_requests"))
+    assert rows_of(invalid, "request_id", "reason") == [(2, "bad_start_date")]
 
 
 def test_replies_land_unchanged_and_once(spark, recorded, output, reported):
@@ -69,26 +69,25 @@ def test_replies_land_unchanged_and_once(spark, recorded, output, reported):
         ("http_error", None, None),
         ("empty", 0, None),
     ]
-    assert {path: content for path, (content, _) in files_below(output).items()} == {
-        f"{LOAD_FOLDER}/{JANUARY}/data.json": BODY.encode()
-    }
+    landed = {path: content for path, (content, _) in files_below(output / LOAD_FOLDER).items()}
+    assert landed == {f"{JANUARY}/data.json": BODY.encode()}
     figures = reported("load ingestion")
-    assert (figures["files_landed"], figures["records_landed"], figures["http_error"]) == (1, 2, 1)
+    assert (figures["files_landed"], figures["records_landed"], figures["windows_failed"]) == (1, 2, 1)
 
 
 def test_a_restart_lands_only_what_is_missing(spark, source, recorded, output, reported):
     load_bronze_ingest(spark, recorded, output=str(output))
-    before = files_below(output)
+    before = files_below(output / LOAD_FOLDER)
     source(load_responses=[reply(5, "2025-02-01", "2025-02-28", BODY)])
     load_bronze_ingest(spark, recorded, output=str(output))
-    assert before.items() < files_below(output).items()
-    assert (len(files_below(output)), reported("load ingestion")["files_new"]) == (2, 1)
+    assert before.items() < files_below(output / LOAD_FOLDER).items()
+    assert (len(files_below(output / LOAD_FOLDER)), reported("load ingestion")["files_new"]) == (2, 1)
 
 
 def test_a_strict_run_fails_after_landing_the_good_windows(spark, recorded, output):
-    with pytest.raises(DataQualityError, match="http_error"):
+    with pytest.raises(DataQualityError, match="failed for 1 of"):
         load_bronze_ingest(spark, recorded, output=str(output), strict=True)
-    assert len(files_below(output)) == 1
+    assert len(files_below(output / LOAD_FOLDER)) == 1
 
 
 def test_a_single_range_needs_no_request_table(spark, recorded, output):
@@ -108,12 +107,14 @@ def test_an_area_cannot_lead_out_of_the_bronze_folder(spark, source, output):
     assert [path.name for path in (output / LOAD_FOLDER).iterdir()] == ["area=X%2F..%2F..%2F.."]
 
 
-def test_replies_can_come_from_an_address(spark, recorded, tmp_path, reported):
+def test_replies_can_come_from_an_address(spark, recorded, tmp_path, output):
     (tmp_path / "S_2025-01-30_2025-01-31").write_text(BODY, "utf-8")
     (tmp_path / "S_2025-02-01_2025-02-28").write_text("<html>")
-    records = load_service_scan(spark, recorded, service_url=tmp_path.as_uri() + "/{area}_{start}_{end}")
+    address = tmp_path.as_uri() + "/{area}_{start}_{end}"
+    records = load_service_scan(spark, recorded, output=str(output), service_url=address)
     assert sorted(rows_of(records, "record_no", "carga_global_mwmed")) == [(1, 100.0), (2, None)]
-    assert reported("load service") == {"windows": 3, "no_reply": 0, "http_error": 1, "not_list": 1, "empty": 0}
+    failed = spark.read.parquet(str(output / "reports/failed_windows")).orderBy("window_start")
+    assert rows_of(failed, "status") == [("not_list",), ("http_error",)]
 
 
 @pytest.mark.parametrize(

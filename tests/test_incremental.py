@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from peakrisk.lake import Lake
+from peakrisk.plans.gold import daily_weather
 from peakrisk.plans.incremental import (
     SNAPSHOT_WEATHER,
     daily_demand_incremental,
@@ -10,9 +11,10 @@ from peakrisk.plans.incremental import (
     refresh_weather_snapshots,
     weather_snapshot_merge,
 )
+from peakrisk.plans.silver_tables import silver_catalog_register
 from peakrisk.sources.tables import Table
 from tests.awkward import awkward_tables
-from tests.builders import files_below, load_reading, rows_of, station_file, station_text, write_tables
+from tests.builders import files_below, load_reading, rows_of, station_file, station_text, weather_reading, write_tables
 from tests.comparison import assert_same_table
 
 MOVED = [
@@ -35,6 +37,16 @@ def test_merging_in_any_order_equals_a_rebuild(spark, source, tmp_path, output):
     assert_up_to_date(spark, output, source(load_readings=readings))
 
 
+def test_a_merge_restates_the_scores(spark, source, tmp_path, output):
+    weather = [weather_reading(f"2024-{month}-01T12:00", 20.0) for month in ("06", "12")]
+    folder = source(load_readings=MOVED[:2], weather_readings=weather)
+    silver_catalog_register(spark, folder, output=str(output))
+    daily_weather(spark, folder, output=str(output))
+    merge_load(spark, write_tables(tmp_path / "late", load_readings=MOVED[2:]), output=str(output))
+    scored = spark.table("gold.dias_criticos_demanda_clima").orderBy("data_referencia")
+    assert rows_of(scored, "carga_media_mwmed", "risk_score") == [(2.0, 45), (3.0, 100)]
+
+
 def test_the_same_or_an_older_batch_changes_no_file(spark, source, output):
     merge_load(spark, source(load_readings=MOVED[1:]), output=str(output))
     before = files_below(output)

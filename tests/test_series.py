@@ -9,10 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakrisk.functions.temporal import HOUR_MICROS
+from peakrisk.lake import Lake
 from peakrisk.operators.percentiles import exact_percentiles
 from peakrisk.operators.ranking import in_ranges, with_running_total
 from peakrisk.operators.series import find_runs, with_previous
-from tests.builders import at, rows_of
+from peakrisk.operators.versions import versions, versions_of_short_series
+from peakrisk.plans.load_quality import revision_history
+from tests.builders import at, load_reading, rows_of
+from tests.comparison import assert_same_table
 
 START = at("2024-12-30")
 
@@ -65,6 +69,22 @@ def test_runs_are_joined_across_days(series, points, max_gap_hours, min_hours):
     assert rows_of(found.orderBy("key", "run_start")) == expected
 
 
+def test_both_ways_to_version_a_series_agree(series):
+    arguments = (series, ["key"], "instant", ["value"])
+    assert_same_table(versions(*arguments), versions_of_short_series(*arguments))
+
+
+def test_revision_histories_are_the_same_when_a_busy_area_is_split(spark, source):
+    often = [
+        load_reading("2024-01-01T12:00", hour // 30 % 2, ingested=str(START + timedelta(hours=hour)))
+        for hour in range(200)
+    ]
+    readings = Lake(spark, source(load_readings=[*often, load_reading("2024-01-01T12:00", 5.0, "N")])).load_readings()
+    split = revision_history(readings, short_history=10)
+    assert split.count() == 8
+    assert_same_table(split, revision_history(readings))
+
+
 def test_rows_are_numbered_across_ranges(spark):
     ranges = in_ranges(spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("text")), "text")
     assert ranges.select("range_no").distinct().count() > 1
