@@ -52,18 +52,14 @@ def _search(contenders: DataFrame, wanted: int, radius_m: int) -> DataFrame:
     cells = _describe_cells(gridded, per_visit)
     probes = _cells_within_reach(gridded, cells, wanted, radius_m)
 
-    visits = []
+    settled = []
     while True:
-        visits.append(materialize(_visit(probes.join(cells, list(_CELL)), wanted, radius_m)))
-        found = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))))
-        nearest = reduce(DataFrame.union, visits).groupBy(*PLACE).agg(F.slice(found, 1, wanted).alias("nearest"))
-
-        last_kept = F.get("nearest", wanted - 1)
-        unfinished = visits[-1].where(F.col("best_unseen.distance_m") <= radius_m).join(nearest, list(PLACE))
-        probes = _parts(unfinished.where(last_kept.isNull() | (F.col("best_unseen") < last_kept)))
+        places = materialize(_visit(probes.join(cells, list(_CELL)), wanted, radius_m))
+        settled.append(places.where(F.size("open_cells") == 0).select(*PLACE, "nearest"))
+        probes = _parts(places.select("*", F.inline("open_cells")))
         levels = tally(probes, levels=F.collect_set("level"))["levels"]
         if not levels:
-            return nearest
+            return reduce(DataFrame.union, settled)
         cells = _describe_cells(_in_cells(contenders, levels), per_visit)
 
 
@@ -92,7 +88,7 @@ def _covering(places: DataFrame, low: dict[str, Column], high: dict[str, Column]
     for axis in AXES:
         indexes = F.sequence(_cell_index(low[axis]), _cell_index(high[axis]))
         places = places.withColumn(f"cell_{axis}", F.explode(indexes))
-    return places.select(*PLACE, *AXES, *_CELL)
+    return places
 
 
 def _cells_within_reach(gridded: DataFrame, cells: DataFrame, wanted: int, radius_m: int) -> DataFrame:
@@ -106,22 +102,40 @@ def _cells_within_reach(gridded: DataFrame, cells: DataFrame, wanted: int, radiu
 
 
 def _visit(pairs: DataFrame, wanted: int, radius_m: int) -> DataFrame:
-    """What a place has ``found`` in a cell, and a pair ``best_unseen`` that all its other points rank behind."""
+    """Per place: the ``nearest`` points after visiting its cells, and the ``open_cells`` that could hold better."""
 
     def entry(distance: Column, neighbour: Column) -> Column:
         return F.struct(distance.alias("distance_m"), neighbour.alias("neighbour"))
 
+    def best(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries), 1, wanted)
+
+    def could_improve(cell: Column) -> Column:
+        return (cell["best_unseen"] < F.get("nearest", wanted - 1)) | (F.size("nearest") < wanted)
+
     measured = F.transform("first", lambda point: entry(distance_m(F.struct(*PLACE), point), point["neighbour"]))
-    found = F.slice(F.sort_array(F.filter(measured, lambda pair: pair["distance_m"] <= radius_m)), 1, wanted)
-    to_box = length(F.greatest(F.col("low")[a] - F.col(a), F.col(a) - F.col("high")[a], F.lit(0.0)) for a in AXES)
-    has_unseen = (F.col("points") > F.size("first")) & (F.col("level") > _FINEST_LEVEL)
-    best_unseen = F.when(has_unseen, entry(least_distance_m(to_box), F.array_max("first.neighbour")))
-    return pairs.select(*PLACE, *AXES, "level", "low", "high", found.alias("found"), best_unseen.alias("best_unseen"))
+    found = best(F.filter(measured, lambda pair: pair["distance_m"] <= radius_m))
+    if "nearest" in pairs.columns:
+        found = F.concat(found, "nearest")
+
+    # No point that was not measured is nearer than the cell's box, or has a label below those that were.
+    gaps = (F.greatest(F.col("low")[a] - F.col(a), F.col(a) - F.col("high")[a], F.lit(0.0)) for a in AXES)
+    to_box = least_distance_m(length(gaps))
+    has_unseen = (F.col("points") > F.size("first")) & (F.col("level") > _FINEST_LEVEL) & (to_box <= radius_m)
+    rest = F.when(
+        has_unseen, F.struct(entry(to_box, F.array_max("first.neighbour")).alias("best_unseen"), "low", "high")
+    )
+
+    places = pairs.groupBy(*PLACE, *AXES).agg(
+        best(F.array_distinct(F.flatten(F.collect_list(found)))).alias("nearest"),
+        F.collect_list(rest).alias("open_cells"),
+    )
+    return places.withColumn("open_cells", F.filter("open_cells", could_improve))
 
 
-def _parts(visits: DataFrame) -> DataFrame:
-    """The cells that cut each visited cell's points into about four slices along their longest extent."""
+def _parts(open_cells: DataFrame) -> DataFrame:
+    """The cells that cut each open cell's points into about four slices along their longest extent."""
     low, high = ({axis: F.col(corner)[axis] for axis in AXES} for corner in ("low", "high"))
     extent = F.greatest(*(high[axis] - low[axis] for axis in AXES))
     level = F.greatest(F.ceil(F.log2(extent)) - 2, F.lit(_FINEST_LEVEL)).cast("int")
-    return _covering(visits.withColumn("level", level), low, high)
+    return _covering(open_cells.withColumn("level", level), low, high).select(*PLACE, *AXES, *_CELL, "nearest")
