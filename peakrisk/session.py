@@ -33,9 +33,13 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": str(cores),
-        # Lets a file of a few megabytes be read by several cores.
+        # Let a file or shuffle of a few megabytes be read by several cores.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Jobs share many stages, whose generated code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
