@@ -26,7 +26,7 @@ from peakrisk.schemas import (
     ddl,
 )
 from peakrisk.session import prepare
-from peakrisk.sources.files import scan_files, spread
+from peakrisk.sources.files import file_stream, scan_files, spread
 from peakrisk.sources.load_json import load_records, parse_load_files
 from peakrisk.sources.snapshots import newest_files
 from peakrisk.sources.station_csv import parse_station_files, weather_lines
@@ -63,7 +63,7 @@ class Lake:
         schema = ddl(INPUT_TABLES[name])
         if streaming:
             # A stream accepts no single file as its path, but it does accept a pattern that matches one.
-            return self.spark.readStream.schema(schema).parquet(f"{self.root}/{{{name}.parquet}}")
+            return file_stream(self.spark).schema(schema).parquet(f"{self.root}/{{{name}.parquet}}")
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
 
     def load_files(self, streaming: bool = False) -> DataFrame:
@@ -108,16 +108,17 @@ class Lake:
         """The folder's own rule tables, or the built-in rules where it has none."""
         return StationRules(self.header_rules(), self.state_areas())
 
-    def load_readings(self) -> DataFrame:
+    def load_readings(self, streaming: bool = False) -> DataFrame:
         """Typed load records of every ingestion, before any cleaning."""
         if self.has("load_readings"):
-            return self.table("load_readings")
-        return materialize(load_records(parse_load_files(self.load_files())))
-
-    def weather_readings(self) -> DataFrame:
-        """Typed station lines, before any cleaning."""
-        if self.has("weather_readings"):
-            return self.table("weather_readings")
+            return self.table("load_readings", streaming)
+        records = load_records(parse_load_files(self.load_files(streaming)))
+        return records if streaming else materialize(records)
+
+    def weather_readings(self, streaming: bool = False) -> DataFrame:
+        """Typed station lines, before any cleaning. Snapshots replace each other, so only a table can be streamed."""
+        if streaming or self.has("weather_readings"):
+            return self.table("weather_readings", streaming)
         return self.station_lines(newest_files(self.station_files()))
 
     def station_lines(self, files: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ MIN_TRAINING_DAYS = 7
 RECENT_DAYS = 14
 # Above this mean temperature air conditioning is taken to add load.
 COOLING_BASE_C = 22.0
+# Limits on features, which a faulty sensor or a very short history can make extreme.
+MAX_DEGREES = 10.0
+MAX_DEVIATIONS = 4.0
 
 _FEATURE = "x_"
 
@@ -35,6 +38,11 @@ def _feature_names(examples: DataFrame) -> list[str]:
     return [name for name in examples.columns if name.startswith(_FEATURE)]
 
 
+def _bounded(features: dict[str, Column], limit: float) -> dict[str, Column]:
+    """An unknown feature counts as zero."""
+    return {name: clamp(F.zeroifnull(feature), -limit, limit) for name, feature in features.items()}
+
+
 def _kinds_of_day() -> dict[str, Column]:
     weekend, weekday = F.col("day_type") == "weekend", F.weekday("data_referencia")
     kinds = {
@@ -54,7 +62,7 @@ def _examples(days: DataFrame, cutoff: str, features: dict[str, Column], **other
         "is_test": ~is_training & is_known_area,
         "naive_mwmed": days_ago("carga_media_mwmed", 1),
         **others,
-        **{_FEATURE + name: F.zeroifnull(feature) for name, feature in features.items()},
+        **{_FEATURE + name: feature for name, feature in features.items()},
     }
     return materialize(days.select(*AREA_DAY, *named(columns)).where(F.col("naive_mwmed").isNotNull()))
 
@@ -74,7 +82,8 @@ def load_examples(joined_days: DataFrame, holidays: DataFrame, cutoff: str) -> D
         "earlier_heat_step": days_ago(heat, 1) - days_ago(heat, 2),
         "load_departure": F.try_divide(days_ago(load, 1) - F.avg(load).over(recent), scale),
     }
-    return _examples(with_day_type(joined_days, holidays), cutoff, features, actual_mwmed=load, scale=scale)
+    days = with_day_type(joined_days, holidays)
+    return _examples(days, cutoff, _bounded(features, MAX_DEGREES), actual_mwmed=load, scale=scale)
 
 
 def fit_load_model(examples: DataFrame) -> LinearModel:
@@ -82,9 +91,11 @@ def fit_load_model(examples: DataFrame) -> LinearModel:
     # A day with a few stray readings can seem to multiply its load; limiting the label keeps it from steering the fit.
     change = clamp((F.col("actual_mwmed") - F.col("naive_mwmed")) / F.col("scale"), -1.0, 1.0)
     training = examples.where(F.col("is_training") & (F.col("scale") > 0)).withColumn("label", change)
-    if not tally(training, varies=F.min("label") < F.max("label"))["varies"]:
+    seen = tally(training, days=F.count("*"), spread=F.zeroifnull(F.stddev_pop("label")))
+    if seen["spread"] < 1e-6:
         return LinearModel(0.0, {})
-    return LinearModel.fit(training, _feature_names(examples), "gaussian", penalty=1e-4)
+    # The penalty only matters while there are about as few days as features.
+    return LinearModel.fit(training, _feature_names(examples), "gaussian", penalty=0.3 * seen["spread"] / seen["days"])
 
 
 def predict_load(examples: DataFrame, model: LinearModel) -> DataFrame:
@@ -106,10 +117,9 @@ def risk_examples(scored_days: DataFrame, holidays: DataFrame, cutoff: str) -> D
         "rest_day": is_rest_day,
         "after_rest_day": days_ago(is_rest_day, 1),
     }
-    # A short history makes any value look extreme, so no feature may exceed a few deviations or degrees.
-    bounded = {name: clamp(F.zeroifnull(feature), -4.0, 4.0) for name, feature in features.items()}
     days = with_day_type(_with_outcomes(scored_days, cutoff), holidays)
-    return _examples(days, cutoff, bounded, is_critical=F.col("is_critical"), label=F.col("label"))
+    outcomes = {name: F.col(name) for name in ("is_critical", "label")}
+    return _examples(days, cutoff, _bounded(features, MAX_DEVIATIONS), **outcomes)
 
 
 def _with_outcomes(scored_days: DataFrame, cutoff: str) -> DataFrame:

@@ -27,7 +27,7 @@ SAME_POINT = 1e-20
 
 
 class Clusters(NamedTuple):
-    """A row belongs to the nearest of ``centres``. ``means`` and ``sizes`` describe the result, largest first."""
+    """A row belongs to the nearest of ``centres``. ``means`` and ``sizes`` describe the clusters that result."""
 
     centres: np.ndarray
     means: np.ndarray
@@ -39,32 +39,34 @@ def fit_clusters(rows: DataFrame, key: tuple[str, ...], column: str, count: int)
 
     ``rows`` must not be empty and is read once per pass.
     """
-    centres = previous = _best_start(rows, key, column, count)
-    sizes = None
+    points = rows.select(column)
+    centres = _best_start(rows, key, column, count)
+    totals = _assign(points, centres, previous=centres)
     for _ in range(MAX_PASSES):
-        totals = _assign(rows.select(column), centres, previous)
+        sizes = np.array([cluster.size for cluster in totals])
+        means = np.array([cluster.total for cluster in totals]) / sizes[:, None]
+        clusters = Clusters(centres[[cluster.cluster for cluster in totals]], means, sizes)
+
+        # A cluster that ran empty, or that the sample had no point for, starts again from the worst-fitting point.
         outlier = max(cluster.outlier for cluster in totals)
-        lacks_cluster = len(totals) < count and outlier.distance > SAME_POINT
-        if sizes is not None and not lacks_cluster and sum(c.moved for c in totals) <= UNSETTLED_SHARE * sizes.sum():
+        is_complete = len(totals) == count or outlier.distance <= SAME_POINT
+        centres = means if is_complete else np.vstack([means, outlier.point])
+        totals = _assign(points, centres, previous=clusters.centres)
+        if is_complete and sum(cluster.moved for cluster in totals) <= UNSETTLED_SHARE * sizes.sum():
             break
-        previous = centres[[cluster.cluster for cluster in totals]]
-        sizes = np.array([cluster.size for cluster in totals])
-        centres = means = np.array([cluster.total for cluster in totals]) / sizes[:, None]
-        if lacks_cluster:
-            centres, sizes = np.vstack([means, outlier.point]), None
-    order = np.argsort(-sizes, kind="stable")
-    return Clusters(previous[order], means[order], sizes[order])
+    return clusters
 
 
 def membership(clusters: Clusters, points: Column) -> Column:
-    """A struct of the point's ``cluster_no``, from 1, and its ``distance`` to that cluster's mean."""
+    """A struct of the point's ``cluster_no``, from 1 for the largest, and its ``distance`` to that cluster's mean."""
+    numbers = np.argsort(-clusters.sizes, kind="stable").argsort().astype(np.int32) + 1
 
     @F.arrow_udf("cluster_no int, distance double")
     def locate(batch: pa.Array) -> pa.Array:
         matrix = as_matrix(batch)
         nearest = _squared_distances(matrix, clusters.centres).argmin(axis=1)
         distance = np.linalg.norm(matrix - clusters.means[nearest], axis=1)
-        return pa.StructArray.from_arrays([pa.array(nearest + 1, pa.int32()), distance], ["cluster_no", "distance"])
+        return pa.StructArray.from_arrays([numbers[nearest], distance], ["cluster_no", "distance"])
 
     return locate(points)
 

@@ -31,7 +31,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int) -> DataFrame:
         found = F.lit(None).cast("struct<cluster_no int, distance double>")
     else:
         fitted = fit_clusters(days, AREA_DAY, "shape", clusters)
-        report("load shapes", cluster_sizes=fitted.sizes.tolist())
+        report("load shapes", cluster_sizes=sorted(fitted.sizes.tolist(), reverse=True))
         found = membership(fitted, F.col("shape"))
     return days.withColumns({"cluster_no": found["cluster_no"], "shape_distance": found["distance"]})
 

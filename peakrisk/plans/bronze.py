@@ -63,7 +63,8 @@ def ingest_load(windows: DataFrame, service: LoadService, root: Location, strict
     # People type the area, and a slash in it must not open a folder of its own.
     stored_folder = _ingestion_folder(F.replace("area", F.lit("/"), F.lit("%2F")))
     targets = windows.select(*WINDOW_KEY, F.concat(stored_folder, F.lit(f"/{LOAD_FILE_NAME}")).alias("file_path"))
-    files = targets.distinct().join(replies.where(landed), list(WINDOW_KEY))
+    # A popular window lands once for every request, so the writing is shared out by file and not by window.
+    files = targets.distinct().join(replies.where(landed), list(WINDOW_KEY)).repartition("file_path")
     contents = files.select("file_path", F.col("body").cast("binary").alias("content"), "record_count")
     totals = tally(
         land_files(contents, root / LOAD_FOLDER),

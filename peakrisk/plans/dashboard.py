@@ -3,6 +3,8 @@
 A selection (a slice) names one area, some months of any year and some risk levels. It is therefore a union of at
 most 36 cells, a cell being one area, month and level. Days are summarised per cell once, and selections join those
 summaries, so a popular area costs its number of selections plus its number of days, not their product.
+
+The slice jobs answer all rows of the table ``report_slices``, or just the ``selection`` that they are given.
 """
 
 from collections.abc import Mapping
@@ -74,9 +76,9 @@ def per_slice(rows: DataFrame, slices: DataFrame) -> DataFrame:
     return selected_cells(slices).join(rows, list(CELL))
 
 
-def _pooled(value: Column | str) -> Column:
+def _pooled(mean: Column) -> Column:
     """Aggregate: the mean over days, from a mean per cell."""
-    return F.sum(F.col("qtd_dias") * (F.col(value) if isinstance(value, str) else value)) / F.sum("qtd_dias")
+    return F.sum(F.col("qtd_dias") * mean) / F.sum("qtd_dias")
 
 
 def _cell_figures() -> list[Column]:
@@ -112,9 +114,9 @@ def headline_figures(scored_days: DataFrame, slices: DataFrame) -> DataFrame:
     correlation = correlation_of(
         _pooled(F.col("covariance") + load_offset * heat_offset),
         _pooled(F.col("load_variance") + load_offset**2),
-        _pooled("load"),
+        _pooled(F.col("load")),
         _pooled(F.col("heat_variance") + heat_offset**2),
-        _pooled("heat"),
+        _pooled(F.col("heat")),
     )
     figures = (
         per_slice(cells, slices)
@@ -148,8 +150,8 @@ def monthly_summary(scored_days: DataFrame, slices: DataFrame) -> DataFrame:
     return months.agg(
         F.sum("qtd_dias").alias("qtd_dias"),
         *_pooled_risk(),
-        _pooled("load").alias("carga_media_mensal_mwmed"),
-        _pooled("heat").alias("temperatura_media_mensal_c"),
+        _pooled(F.col("load")).alias("carga_media_mensal_mwmed"),
+        _pooled(F.col("heat")).alias("temperatura_media_mensal_c"),
     ).withColumn("ano_mes", F.concat_ws("-", *MONTH))
 
 
@@ -164,9 +166,20 @@ def _level_order() -> Column:
     return ordinal(F.col("nivel_risco"), RISK_LEVELS).alias("nivel_ordem")
 
 
-def _days_and_slices(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def single_slice(spark: SparkSession, selection: str) -> DataFrame:
+    """One slice written as ``AREA:MONTHS:LEVELS``, such as ``SECO:01,02:ALTO``. A list left out selects everything."""
+    area, months, levels = (selection + "::").split(":")[:3]
+    return spark.range(1, 2).select(
+        F.col("id").alias("slice_id"),
+        F.lit(area).alias("area_carga"),
+        F.lit(months.split(",") if months else list(MONTHS)).alias("meses"),
+        F.lit(levels.split(",") if levels else list(RISK_LEVELS)).alias("niveis"),
+    )
+
+
+def _days_and_slices(spark: SparkSession, source: str, selection: str | None) -> tuple[DataFrame, DataFrame]:
     lake = Lake(spark, source)
-    return lake.scored_days(), lake.table("report_slices")
+    return lake.scored_days(), single_slice(spark, selection) if selection else lake.table("report_slices")
 
 
 @job
@@ -191,32 +204,32 @@ def filter_domains(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def slice_series(spark: SparkSession, source: str) -> DataFrame:
+def slice_series(spark: SparkSession, source: str, *, selection: str | None = None) -> DataFrame:
     """Give each dashboard selection its days as a time series of load, temperature and risk."""
-    days = per_slice(*_days_and_slices(spark, source))
+    days = per_slice(*_days_and_slices(spark, source, selection))
     series = days.select("slice_id", *AREA_DAY, "carga_media_mwmed", "temperatura_media_c", "risk_score", "nivel_risco")
     return series.orderBy("slice_id", "data_referencia")
 
 
 @job
-def slice_kpis(spark: SparkSession, source: str) -> DataFrame:
+def slice_kpis(spark: SparkSession, source: str, *, selection: str | None = None) -> DataFrame:
     """Give each dashboard selection its five headline figures; one without days has zero counts."""
-    return headline_figures(*_days_and_slices(spark, source))
+    return headline_figures(*_days_and_slices(spark, source, selection))
 
 
 @job
-def slice_level_distribution(spark: SparkSession, source: str) -> DataFrame:
+def slice_level_distribution(spark: SparkSession, source: str, *, selection: str | None = None) -> DataFrame:
     """Count each dashboard selection's days per risk level, in level order."""
-    return level_distribution(*_days_and_slices(spark, source)).orderBy("slice_id", "nivel_ordem")
+    return level_distribution(*_days_and_slices(spark, source, selection)).orderBy("slice_id", "nivel_ordem")
 
 
 @job
-def slice_monthly_summary(spark: SparkSession, source: str) -> DataFrame:
+def slice_monthly_summary(spark: SparkSession, source: str, *, selection: str | None = None) -> DataFrame:
     """Summarise each dashboard selection month by month."""
-    return monthly_summary(*_days_and_slices(spark, source)).orderBy("slice_id", *MONTH)
+    return monthly_summary(*_days_and_slices(spark, source, selection)).orderBy("slice_id", *MONTH)
 
 
 @job
-def slice_top_days(spark: SparkSession, source: str, *, top: int = 20) -> DataFrame:
+def slice_top_days(spark: SparkSession, source: str, *, selection: str | None = None, top: int = 20) -> DataFrame:
     """List the most critical days of each dashboard selection."""
-    return top_days(*_days_and_slices(spark, source), top)
+    return top_days(*_days_and_slices(spark, source, selection), top)

@@ -1,7 +1,8 @@
 """Finding raw files below a folder and reading each as one row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from peakrisk.errors import MissingInputError
 from peakrisk.storage import Location
@@ -9,6 +10,11 @@ from peakrisk.storage import Location
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one dated a week before the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def scan_files(root: Location, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
     """``file_path`` (relative to ``root``), ``content`` and ``modified_at`` of matching files at any depth.
 
@@ -18,7 +24,7 @@ def scan_files(root: Location, folder: str, pattern: str = "*", streaming: bool
     location = root / folder
     if not location.exists():
         raise MissingInputError(f"There is no folder {location}.")
-    reader = root.spark.readStream if streaming else root.spark.read
+    reader = file_stream(root.spark) if streaming else root.spark.read
     found = reader.load(
         location.uri, "binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
     )

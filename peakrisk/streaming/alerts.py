@@ -85,6 +85,6 @@ def stream_peak_alerts(
     def store(changed: DataFrame, _batch_id: int) -> None:
         alerts.upsert(materialize(changed.withColumns(month_keys("data_referencia"))))
 
-    readings = lake.table("load_readings", streaming=True).where(~is_history)
+    readings = lake.load_readings(streaming=True).where(~is_history)
     run_stream(running_alerts(readings, thresholds.read()), store, root, "peak_alerts", every)
     return alerts.read().drop(*MONTH)

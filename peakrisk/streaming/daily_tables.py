@@ -115,9 +115,9 @@ class DailyTable:
         return self._log.matching(materialize(rows.select(self._series, "utc_day").distinct()))
 
 
-def _maintain(feed: Feed, lake: Lake, root: Location, job_name: str, every: str | None) -> DataFrame:
+def _maintain(feed: Feed, readings: DataFrame, root: Location, job_name: str, every: str | None) -> DataFrame:
     daily = DailyTable(feed, root, job_name)
-    run_stream(lake.table(feed.name, streaming=True), daily.absorb, root, job_name, every)
+    run_stream(readings, daily.absorb, root, job_name, every)
     return daily.table.read()
 
 
@@ -126,7 +126,8 @@ def stream_daily_demand(
     spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily demand current as load records and their revisions stream in."""
-    return _maintain(LOAD_FEED, Lake(spark, source), output_folder(spark, output), "daily_demand", every)
+    readings = Lake(spark, source).load_readings(streaming=True)
+    return _maintain(LOAD_FEED, readings, output_folder(spark, output), "daily_demand", every)
 
 
 @job
@@ -134,7 +135,8 @@ def stream_daily_weather(
     spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily weather current as station lines stream in, late and repeated."""
-    return _maintain(WEATHER_FEED, Lake(spark, source), output_folder(spark, output), "daily_weather", every)
+    readings = Lake(spark, source).weather_readings(streaming=True)
+    return _maintain(WEATHER_FEED, readings, output_folder(spark, output), "daily_weather", every)
 
 
 @job
@@ -156,8 +158,7 @@ def stream_critical_days(
         histories = (side.table.read().join(areas, "area_carga", "left_semi") for side in sides)
         scores.replace(areas, score_days(join_days(*histories)))
 
-    load, weather = (
-        lake.table(side.feed.name, streaming=True).withColumn("feed", F.lit(side.feed.name)) for side in sides
-    )
+    load = lake.load_readings(streaming=True).withColumn("feed", F.lit(LOAD_FEED.name))
+    weather = lake.weather_readings(streaming=True).withColumn("feed", F.lit(WEATHER_FEED.name))
     run_stream(load.unionByName(weather, allowMissingColumns=True), rescore, root, "critical_days", every)
     return scores.read()

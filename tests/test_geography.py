@@ -30,7 +30,7 @@ def places() -> np.ndarray:
         np.column_stack([chance.uniform(89.7, 90, 40), chance.uniform(-180, 180, 40)]),
         np.column_stack([np.full(9, -90), np.linspace(-180, 180, 9)]),
         cloud(40, 5, 180, 40_000),
-        # A chain round a third of the globe, with one link just too long.
+        # A chain along a third of the globe, with one link just too long.
         np.column_stack(
             [np.full(700, 0.0), 20 + np.cumsum(np.where(np.arange(700) == 500, 20_000.6, 20_000.4)) * METRE]
         ),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from peakrisk.errors import MissingInputError
 from peakrisk.lake import Lake
 from peakrisk.operators.scoring import risk_level, risk_score
-from peakrisk.plans.dashboard import query_gold
+from peakrisk.plans.dashboard import query_gold, slice_kpis
 from peakrisk.plans.gold import build_gold, critical_days, demand_weather_daily, gold_refresh, raw_to_risk
 from peakrisk.plans.risk_trends import point_in_time_risk
 from peakrisk.rules import RISK_SIGNALS
@@ -120,6 +120,12 @@ def test_sql_runs_over_gold_with_parameters(spark, source):
     assert not any("readings" in path for path in answer.inputFiles())
 
 
+@pytest.mark.parametrize(("selection", "days"), [("S", 40), ("S:02", 9), ("S::ALTO", 3), ("S:01,12:ALTO", 0), ("N", 0)])
+def test_a_single_selection_needs_no_table_of_slices(spark, source, selection, days):
+    figures = slice_kpis(spark, source(**daily_readings({"S": rising(40)})), selection=selection)
+    assert rows_of(figures, "qtd_dias") == [(days,)]
+
+
 RECORDS = [load_record(load=14000.5), load_record("2025-02-01T02:30:00.000Z", "12000.5", dat_referencia="2025-01-31")]
 
 

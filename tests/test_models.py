@@ -149,7 +149,7 @@ def test_there_are_no_more_clusters_than_shapes(spark, source):
 def test_a_point_that_the_sample_missed_still_gets_its_cluster(spark):
     points = spark.range(500_000).selectExpr("id", "array(double(CASE WHEN id = 7 THEN 9 ELSE id % 2 END)) AS point")
     clusters = fit_clusters(points, ("id",), "point", 4)
-    assert (clusters.sizes.tolist(), clusters.means.tolist()) == ([250_000, 249_999, 1], [[0], [1], [9]])
+    assert sorted(zip(clusters.means[:, 0], clusters.sizes)) == [(0, 250_000), (1, 249_999), (9, 1)]
 
 
 def test_planted_anomalies_lead_their_area_and_scores_repeat(spark, tmp_path):

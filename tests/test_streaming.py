@@ -1,5 +1,7 @@
 """Each stream must end with its batch result whatever the batches were, and whenever it was stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,9 +10,10 @@ from peakrisk.crosscheck import statements
 from peakrisk.sources.tables import Table
 from peakrisk.streaming.alerts import stream_peak_alerts
 from peakrisk.streaming.daily_tables import stream_critical_days, stream_daily_demand, stream_daily_weather
+from peakrisk.streaming.load_files import stream_load_silver
 from peakrisk.streaming.uptime import stream_station_uptime
 from tests.awkward import awkward_tables
-from tests.builders import at, load_reading, rows_of, weather_reading
+from tests.builders import at, load_file, load_reading, load_record, rows_of, weather_reading
 from tests.comparison import assert_same_table, duckdb_over
 
 FEEDS = {
@@ -74,6 +77,19 @@ def test_a_revision_can_lower_a_peak_and_empty_a_day(spark, source, output):
     assert rows_of(days, "mes", "qtd_medicoes", "carga_maxima_mwmed") == [("02", 2, 8.0)]
 
 
+def test_landed_files_are_streamed_however_old_they_look(spark, tmp_path, output):
+    for hour, modified in (("15", None), ("16", (0, 0))):
+        file = load_file([load_record(f"2025-01-31T{hour}:00:00Z")], f"2025-02-01T{hour}-00-00Z")
+        path = tmp_path / "lake" / file["file_path"]
+        path.parent.mkdir(parents=True)
+        path.write_text(file["body"])
+        os.utime(path, modified)
+        days = stream_daily_demand(spark, str(tmp_path / "lake"), output=str(output))
+        silver = stream_load_silver(spark, str(tmp_path / "lake"), output=str(output))
+    assert rows_of(days, "qtd_medicoes") == [(2,)]
+    assert silver.count() == 2 and (file["file_path"],) in rows_of(silver, "source_file")
+
+
 def test_a_line_sent_again_can_leave_its_area(spark, source, output):
     folder = source(
         weather_readings=[weather_reading("2025-01-01T10:00", 20.0), weather_reading("2025-02-01T10:00", 21.0)]
