@@ -67,18 +67,17 @@ class Lake:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
 
     def load_files(self, streaming: bool = False) -> DataFrame:
-        """``file_path`` and ``body`` of the landed load replies."""
-        if not self.has("load_files"):
-            files = scan_files(self.root, LOAD_FOLDER, streaming=streaming)
-            return files.select("file_path", F.col("content").cast("string").alias("body"))
-        packed = self.table("load_files", streaming)
-        return packed if streaming else spread(packed)
+        """``file_path``, ``body`` and ``size_bytes`` of the landed load replies."""
+        if self.has("load_files"):
+            return self._packed_files("load_files", "body", streaming)
+        files = scan_files(self.root, LOAD_FOLDER, streaming=streaming)
+        return files.select("file_path", F.col("content").cast("string").alias("body"), "size_bytes")
 
     def station_files(self) -> DataFrame:
-        """``file_path`` and ``content`` of the files unpacked from weather archives."""
+        """``file_path``, ``content`` and ``size_bytes`` of the files unpacked from weather archives."""
         if self.has("station_files"):
-            return spread(self.table("station_files"))
-        return scan_files(self.root, WEATHER_FOLDER).select("file_path", "content")
+            return self._packed_files("station_files", "content")
+        return scan_files(self.root, WEATHER_FOLDER).drop("modified_at")
 
     def weather_archives(self) -> DataFrame:
         """Archives with the Bronze path they belong at.
@@ -87,7 +86,7 @@ class Lake:
         again lands nothing new.
         """
         if self.has("weather_archives"):
-            return spread(self.table("weather_archives"))
+            return self._packed_files("weather_archives", "content")
         name = file_name(F.col("file_path"))
         year, stamp = F.regexp_extract(name, "[0-9]{4}", 0), format_stamp(F.col("modified_at"))
         path = F.format_string(f"{WEATHER_FOLDER}/ano=%s/ingestion_timestamp=%s/%s", year, stamp, name)
@@ -151,6 +150,10 @@ class Lake:
         table = Table(self.root, spec)
         return table.read() if table.is_published() else derive()
 
+    def _packed_files(self, name: str, content: str, streaming: bool = False) -> DataFrame:
+        files = self.table(name, streaming).withColumn("size_bytes", F.octet_length(content).cast("bigint"))
+        return files if streaming else spread(files)
+
     def _rule_rows(self, name: str) -> list[Row]:
         rows = self.table(name).take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:

@@ -49,16 +49,16 @@ def bronze_inventory(spark: SparkSession, source: str) -> DataFrame:
     """
     lake = Lake(spark, source)
 
-    def listing(files: DataFrame, feed: str, content: str) -> DataFrame:
+    def listing(files: DataFrame, feed: str) -> DataFrame:
         ingested = ingestion_time(F.col("file_path")).alias("ingested")
-        return files.select(F.lit(feed).alias("feed"), ingested, F.octet_length(content).alias("size"))
+        return files.select(F.lit(feed).alias("feed"), ingested, "size_bytes")
 
-    files = listing(lake.load_files(), "load", "body").union(listing(lake.station_files(), "weather", "content"))
+    files = listing(lake.load_files(), "load").union(listing(lake.station_files(), "weather"))
     return files.groupBy("feed", F.to_date("ingested").alias("ingestion_day")).agg(
         F.count_distinct("ingested").alias("ingestion_count"),
         F.count("*").alias("file_count"),
-        F.count_if(F.col("size") == 0).alias("empty_files"),
-        F.sum("size").alias("size_bytes"),
+        F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
+        F.sum("size_bytes").alias("size_bytes"),
     )
 
 

@@ -79,7 +79,7 @@ def latest_snapshot_files(spark: SparkSession, source: str, *, year: str | None
         path,
         snapshot_year(path).alias("ano"),
         snapshot_stamp(path).alias("ingestion_stamp"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        "size_bytes",
     )
 
 

@@ -16,10 +16,10 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def scan_files(root: Location, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
-    """``file_path`` (relative to ``root``), ``content`` and ``modified_at`` of matching files at any depth.
+    """``file_path`` (from ``root``), ``content``, ``size_bytes`` and ``modified_at`` of matching files at any depth.
 
-    The path comes from the file listing, so a filter on it keeps files from being opened at all. Spark leaves out
-    files of zero bytes and those whose name starts with a dot or an underscore.
+    All but the content comes from the file listing, so a filter on it keeps files from being opened at all. Spark
+    leaves out files of zero bytes and those whose name starts with a dot or an underscore.
     """
     location = root / folder
     if not location.exists():
@@ -33,6 +33,7 @@ def scan_files(root: Location, folder: str, pattern: str = "*", streaming: bool
     return found.select(
         F.substr(full_path, F.lit(len(root.uri.rstrip("/")) + 2)).alias("file_path"),
         "content",
+        F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
 

@@ -1,11 +1,11 @@
 """Reading station files: Latin-1, eight lines about the station, a header, then one line per hour.
 
 Every file has its own preamble and its own choice and order of columns, which rules out Spark's CSV reader. Instead
-a file is one row. Its station and layout are worked out once, and only then are its lines exploded and typed. None
-of this shuffles.
+a file is one row. Its station and layout are worked out once, and only then are its lines exploded and typed. Nothing
+is shuffled but the lines of exceptionally large files.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ PREAMBLE_LINES = 8
 HEADER_LINE = PREAMBLE_LINES + 1
 SEPARATOR = ";"
 
+# About five years of hourly lines. Only a station that logs far more often exceeds it.
+LARGE_FILE_BYTES = 4_000_000
+
 TIME_COLUMNS = ("data_medicao", "hora_utc")
 STATION_COLUMNS = (*PREAMBLE_KEYS, "area_carga")
 
@@ -64,8 +67,11 @@ def read_lines(files: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
 
 def read_cells(files: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """The lines of :func:`read_lines` with each known column as the text in the file; null where there is no cell."""
-    layouts = _with_layout(_split_lines(files), rules)
-    return _explode_lines(layouts, _has_time_columns(), ["source_file"]).where(is_line())
+
+    def to_lines(part: DataFrame) -> DataFrame:
+        return _explode_lines(_with_layout(_split_lines(part), rules), _has_time_columns(), ["source_file"])
+
+    return _cells(_balanced(files, to_lines).where(is_line()))
 
 
 def parse_station_files(files: DataFrame, rules: StationRules) -> DataFrame:
@@ -73,15 +79,19 @@ def parse_station_files(files: DataFrame, rules: StationRules) -> DataFrame:
 
     A file that is skipped or has no lines leaves one row with a null ``line_no``, so that it can be accounted for.
     """
-    described = _with_layout(_with_station(_split_lines(files), rules.state_areas), rules.headers)
     status = (
         F.when(F.col("line_count") < HEADER_LINE, "too_short")
         .when(F.col("area_carga").isNull(), "bad_state")
         .when(~_has_time_columns(), "no_time_columns")
         .otherwise("readable")
     )
-    keep = ["source_file", "file_status", *STATION_COLUMNS]
-    return _typed(_explode_lines(described.withColumn("file_status", status), F.col("file_status") == "readable", keep))
+
+    def to_lines(part: DataFrame) -> DataFrame:
+        described = _with_layout(_with_station(_split_lines(part), rules.state_areas), rules.headers)
+        keep = ["source_file", "file_status", *STATION_COLUMNS]
+        return _explode_lines(described.withColumn("file_status", status), F.col("file_status") == "readable", keep)
+
+    return _typed(_cells(_balanced(files, to_lines)))
 
 
 def is_line() -> Column:
@@ -95,10 +105,8 @@ def weather_lines(parsed: DataFrame) -> DataFrame:
 
 def _split_lines(files: DataFrame) -> DataFrame:
     """The carriage return of a CRLF stays on its line; it goes when the last cell is trimmed."""
-    lines = F.split(F.decode("content", "ISO-8859-1"), "\n")
-    split = files.where(is_csv(F.col("file_path"))).select(
-        F.col("file_path").alias("source_file"), lines.alias("lines")
-    )
+    path, lines = F.col("file_path"), F.split(F.decode("content", "ISO-8859-1"), "\n")
+    split = files.where(is_csv(path)).select(path.alias("source_file"), lines.alias("lines"))
     return split.withColumn("line_count", F.size("lines") - (F.element_at("lines", -1) == "").cast("int"))
 
 
@@ -171,9 +179,21 @@ def _explode_lines(files: DataFrame, wanted: Column, keep: Sequence[str]) -> Dat
         return F.struct((index + HEADER_LINE + 1).alias("line_no"), line.alias("text"))
 
     filled_lines = F.filter(F.transform("body", numbered), lambda line: ~is_blank(line["text"]))
-    lines = files.select(*keep, "layout", F.inline_outer(F.when(wanted, filled_lines)))
-    cells = (F.get("cells", F.col("layout")[name]).alias(name) for name in TIME_COLUMNS + WEATHER_MEASURES)
-    return lines.withColumn("cells", F.split("text", SEPARATOR)).select(*keep, "line_no", *cells)
+    return files.select(*keep, "layout", F.inline_outer(F.when(wanted, filled_lines)))
+
+
+def _balanced(files: DataFrame, to_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The lines of all files, with those of large ones shared out so that no task has to type one of them alone."""
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    if files.where(is_large).isEmpty():
+        return to_lines(files)
+    shared_out = to_lines(files.where(is_large)).repartition("source_file", F.floor(F.col("line_no") / 1_000))
+    return to_lines(files.where(~is_large)).union(shared_out)
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    cells = {name: F.get("cells", F.col("layout")[name]) for name in TIME_COLUMNS + WEATHER_MEASURES}
+    return lines.withColumn("cells", F.split("text", SEPARATOR)).withColumns(cells).drop("layout", "text", "cells")
 
 
 def _typed(cells: DataFrame) -> DataFrame:

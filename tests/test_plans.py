@@ -73,4 +73,4 @@ def test_files_of_older_snapshots_are_never_opened(spark, tmp_path):
         path.write_bytes(b"content")
     files = newest_files(Lake(spark, str(tmp_path)).station_files())
     old.unlink()
-    assert rows_of(files) == [(new.relative_to(tmp_path).as_posix(), b"content")]
+    assert rows_of(files) == [(new.relative_to(tmp_path).as_posix(), b"content", 7)]

@@ -11,7 +11,9 @@ from peakrisk.plans.silver_weather import (
     weather_silver,
 )
 from peakrisk.rules import StationRules
-from tests.builders import HEADER, at, rows_of, station_file, station_text
+from peakrisk.sources import station_csv
+from tests.builders import HEADER, at, plan_of, rows_of, station_file, station_text
+from tests.comparison import assert_same_table
 
 LINES = (
     "2025/01/31;0000 UTC;,5;20,5;80;",
@@ -60,6 +62,14 @@ def test_column_order_and_line_ends_make_no_difference(spark, source):
     assert (lines.count(), lines.drop("source_file").distinct().count()) == (8, 4)
 
 
+def test_sharing_out_large_files_changes_no_line(spark, awkward_source, monkeypatch):
+    in_place = station_csv_scan(spark, awkward_source), weather_file_audit(spark, awkward_source)
+    monkeypatch.setattr(station_csv, "LARGE_FILE_BYTES", 300)
+    assert "Union" in plan_of(station_csv_scan(spark, awkward_source))
+    assert_same_table(station_csv_scan(spark, awkward_source), in_place[0])
+    assert_same_table(weather_file_audit(spark, awkward_source), in_place[1])
+
+
 def test_the_leftmost_column_with_values_is_the_one_read(spark, source):
     header = "Data;Hora UTC;Temperatura máxima;TEMPERATURA  MAXIMA;temperatura maxima;Orvalho"
     folder = source(station_files=[station_file(station_text("2025/01/31;0000; -9999 ;erro;3;4", header=header))])
