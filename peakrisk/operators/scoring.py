@@ -1,16 +1,15 @@
 """The 0-100 peak-demand risk score: thresholds, flags, points and levels."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, mul
+from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakrisk.functions.stats import percentile_of_sorted
 from peakrisk.operators.daily import calendar_days
-from peakrisk.rules import BONUS_FLAGS, BONUS_POINTS, FLAG_TOLERANCE, RISK_LEVELS, RISK_SIGNALS
-from peakrisk.schemas import GOLD_SCORED
+from peakrisk.rules import FLAG_TOLERANCE, PUBLISHED_RULES, RISK_LEVELS, RiskRules
+from peakrisk.schemas import AREA_DAY, MONTH, scored_figures
 
 
 def percentile_of_days(measure: str, percent: int) -> Column:
@@ -19,18 +18,18 @@ def percentile_of_days(measure: str, percent: int) -> Column:
     return F.expr(f"percentile_disc({percent / 100 - 1e-12}D) WITHIN GROUP (ORDER BY {measure})")
 
 
-def with_thresholds(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_thresholds(days: DataFrame, rules: RiskRules = PUBLISHED_RULES, within: Sequence[str] = ()) -> DataFrame:
     """Adds each signal's percentile over all days of the area that agree in ``within``, later ones included."""
     area = Window.partitionBy("area_carga", *within)
-    return days.withColumns({s.threshold: percentile_of_days(s.measure, s.percent).over(area) for s in RISK_SIGNALS})
+    return days.withColumns({s.threshold: percentile_of_days(s.measure, s.percent).over(area) for s in rules.signals})
 
 
-def with_trailing_thresholds(days: DataFrame, history_days: int) -> DataFrame:
+def with_trailing_thresholds(days: DataFrame, history_days: int, rules: RiskRules = PUBLISHED_RULES) -> DataFrame:
     """Adds each signal's percentile over the ``history_days`` before each day, and how many of them exist."""
     history = calendar_days(-history_days, -1)
-    past = {s.threshold: F.sort_array(F.collect_list(s.measure).over(history)) for s in RISK_SIGNALS}
+    past = {s.threshold: F.sort_array(F.collect_list(s.measure).over(history)) for s in rules.signals}
     return days.withColumns({"history_days": F.count("*").over(history).cast("int"), **past}).withColumns(
-        {s.threshold: percentile_of_sorted(F.col(s.threshold), s.percent) for s in RISK_SIGNALS}
+        {s.threshold: percentile_of_sorted(F.col(s.threshold), s.percent) for s in rules.signals}
     )
 
 
@@ -39,25 +38,27 @@ def threshold_flag(value: Column, threshold: Column) -> Column:
     return F.when(value >= threshold - FLAG_TOLERANCE, 1).otherwise(0)
 
 
-def risk_score() -> Column:
-    bonus = reduce(mul, map(F.col, BONUS_FLAGS)) * BONUS_POINTS
-    return reduce(add, (F.col(signal.flag) * signal.points for signal in RISK_SIGNALS), bonus)
+def risk_score(rules: RiskRules = PUBLISHED_RULES) -> Column:
+    """The points of the flags that are set, plus the bonus if all of its flags are."""
+    bonus = prod(map(F.col, rules.bonus_flags)) * rules.bonus_points
+    return sum(F.col(signal.flag) * signal.points for signal in rules.signals) + bonus
 
 
-def risk_level(score: Column) -> Column:
-    return F.coalesce(*(F.when(score >= lowest, level) for level, lowest in reversed(RISK_LEVELS.items())))
+def risk_level(score: Column, rules: RiskRules = PUBLISHED_RULES) -> Column:
+    return F.coalesce(*(F.when(score >= lowest, level) for level, lowest in reversed(rules.levels.items())))
 
 
-def with_risk(days: DataFrame) -> DataFrame:
+def with_risk(days: DataFrame, rules: RiskRules = PUBLISHED_RULES) -> DataFrame:
     """Adds flags, ``risk_score`` and ``nivel_risco`` to days that carry their thresholds."""
-    flags = {s.flag: threshold_flag(F.col(s.measure), F.col(s.threshold)) for s in RISK_SIGNALS}
-    scored = days.withColumns(flags).withColumn("risk_score", risk_score())
-    return scored.withColumn("nivel_risco", risk_level(F.col("risk_score")))
+    flags = {s.flag: threshold_flag(F.col(s.measure), F.col(s.threshold)) for s in rules.signals}
+    scored = days.withColumns(flags).withColumn("risk_score", risk_score(rules))
+    return scored.withColumn("nivel_risco", risk_level(F.col("risk_score"), rules))
 
 
-def score_days(joined_days: DataFrame) -> DataFrame:
+def score_days(joined_days: DataFrame, rules: RiskRules = PUBLISHED_RULES) -> DataFrame:
     """Scores every day against its own area's whole history, in one pass and one shuffle of the daily rows."""
-    return with_risk(with_thresholds(joined_days)).select(*GOLD_SCORED.columns)
+    scored = with_risk(with_thresholds(joined_days, rules), rules)
+    return scored.select(*AREA_DAY, *scored_figures(rules.signals), *MONTH)
 
 
 def high_risk_days() -> Column:

@@ -31,6 +31,19 @@ BONUS_POINTS = 10
 # Risk levels in ascending order, each with the lowest score that earns it.
 RISK_LEVELS = {"BAIXO": 0, "MEDIO": 40, "ALTO": 70}
 
+
+@dataclass(frozen=True)
+class RiskRules:
+    """What a day is scored with. The defaults are the published score; others serve what-if studies."""
+
+    signals: Sequence[RiskSignal] = RISK_SIGNALS
+    bonus_flags: Sequence[str] = BONUS_FLAGS
+    bonus_points: int = BONUS_POINTS
+    levels: Mapping[str, int] = field(default_factory=RISK_LEVELS.copy)
+
+
+PUBLISHED_RULES = RiskRules()
+
 # Equal means can differ in their last bits with the order of summation; this keeps that from deciding a flag.
 FLAG_TOLERANCE = 1e-8
 

@@ -1,9 +1,9 @@
 """Columns, keys and layouts of every table that the jobs read or publish."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from peakrisk.rules import RISK_SIGNALS
+from peakrisk.rules import RISK_SIGNALS, RiskSignal
 
 Columns = Mapping[str, str]
 
@@ -209,18 +209,21 @@ GOLD_JOINED = _gold(
     },
 )
 
-GOLD_SCORED = _gold(
-    "dias_criticos_demanda_clima",
-    {
+
+def scored_figures(signals: Sequence[RiskSignal]) -> Columns:
+    """The columns of a scored day between its key and its month: measures, thresholds, flags, score and level."""
+    return {
         "qtd_medicoes_demanda": "bigint",
         "qtd_observacoes_clima": "bigint",
         "qtd_estacoes": "bigint",
         **doubles(*DAILY_LOAD_FIGURES, *DAILY_TEMPERATURES, *DAILY_CONDITIONS),
-        **{signal.threshold: "double" for signal in RISK_SIGNALS},
-        **{signal.flag: "int" for signal in RISK_SIGNALS},
+        **{signal.threshold: "double" for signal in signals},
+        **{signal.flag: "int" for signal in signals},
         "risk_score": "int",
         "nivel_risco": "string",
-    },
-)
+    }
+
+
+GOLD_SCORED = _gold("dias_criticos_demanda_clima", scored_figures(RISK_SIGNALS))
 
 GOLD_TABLES = (GOLD_DEMAND, GOLD_WEATHER, GOLD_JOINED, GOLD_SCORED)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from peakrisk.errors import MissingInputError
 from peakrisk.lake import Lake
-from peakrisk.operators.scoring import risk_level, risk_score
+from peakrisk.operators.scoring import risk_level, risk_score, score_days
 from peakrisk.plans.dashboard import query_gold, slice_kpis
 from peakrisk.plans.gold import build_gold, critical_days, demand_weather_daily, gold_refresh, raw_to_risk
 from peakrisk.plans.risk_trends import point_in_time_risk
-from peakrisk.rules import RISK_SIGNALS
+from peakrisk.rules import RISK_SIGNALS, RiskRules, RiskSignal
 from peakrisk.schemas import GOLD_TABLES
 from tests.builders import (
     daily_readings,
@@ -60,6 +60,14 @@ def test_thresholds_are_nearest_ranks_of_the_area_alone(spark, source):
     assert rows_of(scored.where("area_carga = '1'"), "risk_score") == [(100,)]
 
 
+def test_days_can_be_scored_by_other_rules(spark, source):
+    warm = RiskSignal("temperatura_media_c", 7, "p7_temperatura_media_c", "flag_ameno", 5)
+    rules = RiskRules(signals=[warm], bonus_flags=[warm.flag], bonus_points=1, levels={"FRIO": 0, "AMENO": 6})
+    scored = score_days(Lake(spark, source(**daily_readings({"S": rising(100)}))).joined_days(), rules)
+    counts = scored.groupBy(warm.threshold, "risk_score", "nivel_risco").count()
+    assert sorted(rows_of(counts)) == [(7.0, 0, "FRIO", 6), (7.0, 6, "AMENO", 94)]
+
+
 def test_a_point_in_time_score_knows_only_the_365_days_before(spark, source):
     days = {date(2024, 1, 1): (9.0, 9.0), date(2024, 12, 31): (1.0, 1.0), date(2025, 1, 1): (2.0, 2.0)}
     scores = point_in_time_risk(spark, source(**daily_readings({"S": days}))).orderBy("data_referencia")
