@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from io import BytesIO
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,7 +34,7 @@ class LandingZone:
         if root_uri.startswith("file:"):
             self._fs, self._root = fs.LocalFileSystem(), root_uri.removeprefix("file:")
         else:
-            self._fs, self._root = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+            self._fs, self._root = fs.FileSystem.from_uri(quote(root_uri.replace("s3a://", "s3://", 1), ":/@"))
 
     def put(self, path: str, content: BinaryIO) -> bool:
         """Store ``content`` under ``path``; false if it was there already."""

@@ -99,14 +99,19 @@ class Table:
         (change / "state").write_text("applied")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        spec = self.spec
+        # Empty text and null share a folder. Sorted apart, they would make a task open the same file twice.
+        blanks = {name: F.nullif(name, F.lit("")) for name in spec.partition_by if spec.columns[name] == "string"}
         # Rebalancing gathers each partition's rows for few files, but splits a large partition over many tasks.
-        balanced = rows.select(*self.spec.columns).hint("rebalance", *self.spec.partition_by)
+        balanced = rows.select(*spec.columns).withColumns(blanks).hint("rebalance", *spec.partition_by)
+        # The writer sorts by partition anyway. In key order files are smaller, and readers combine rows sooner.
+        ordered = balanced.sortWithinPartitions(*dict.fromkeys(spec.partition_by + spec.key))
         options = {
             "compression": "snappy",
             "partitionOverwriteMode": overwrite_mode,
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
-        balanced.write.options(**options).parquet(self.location.uri, "overwrite", list(self.spec.partition_by))
+        ordered.write.options(**options).parquet(self.location.uri, "overwrite", list(spec.partition_by))
 
     def _partition_id(self) -> Column:
         """A row's partition values as one text. Null and empty text are the same, as they are in folder names."""

@@ -78,19 +78,19 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
 def save(rows: DataFrame, folder: Location) -> DataFrame:
     """Write ``rows`` as the Parquet content of ``folder`` and return what is now stored there."""
     rows.write.parquet(folder.uri, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 _scratch_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_in_scope", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder and return its contents.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder and return its contents, in ``reader`` if one is given.
 
     The table survives lost executors, is read column by column and has a known size, which Spark checks before it
     broadcasts it. It is removed when the enclosing :func:`scratch_scope` or else the application ends.
     """
-    folder = OwnFolder(shared_folder(rows.sparkSession), "scratch")
+    folder = OwnFolder(shared_folder(reader or rows.sparkSession), "scratch")
     stored = save(rows, folder)
     if (scope := _scratch_in_scope.get()) is None:
         folder.remove_on_exit()

@@ -83,7 +83,8 @@ def stream_peak_alerts(
         thresholds.overwrite(areas.agg(percentile_of_days("carga_maxima_mwmed", percent).alias("threshold_mwmed")))
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        alerts.upsert(materialize(changed.withColumns(month_keys("data_referencia"))))
+        # The session of a stateful stream has no adaptive execution, which the writer needs to size its files.
+        alerts.upsert(materialize(changed.withColumns(month_keys("data_referencia")), reader=spark))
 
     readings = lake.load_readings(streaming=True).where(~is_history)
     run_stream(running_alerts(readings, thresholds.read()), store, root, "peak_alerts", every)

@@ -92,8 +92,8 @@ class DailyTable:
     def __init__(self, feed: Feed, root: Location, job_name: str):
         self.feed = feed
         self.table = Table(root, feed.target)
-        self._series, instant = feed.key
-        self._log = BatchLog(root, job_name, feed.name, {**INPUT_TABLES[feed.name], **AREA_DAY_COLUMNS}, instant)
+        self._series, _ = feed.key
+        self._log = BatchLog(root, job_name, feed.name, {**INPUT_TABLES[feed.name], **AREA_DAY_COLUMNS}, feed.key)
 
     def absorb(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Applies a batch and returns the areas and days that it touched."""

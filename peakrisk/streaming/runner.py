@@ -37,10 +37,12 @@ class BatchLog:
     a batch only adds its own files, and an update reads back only the months that it concerns.
     """
 
-    def __init__(self, root: Location, job_name: str, name: str, columns: Columns, instant: str):
+    def __init__(self, root: Location, job_name: str, name: str, columns: Columns, key: tuple[str, str]):
+        """``key`` names the series and the instant that a row is a version of."""
         stored = {**columns, "utc_day": "date", **MONTH_COLUMNS, "batch_id": "bigint"}
-        self._table = Table(root, TableSpec(f"streams/{job_name}", name, stored, (), partition_by=(*MONTH, "batch_id")))
-        self._instant = instant
+        spec = TableSpec(f"streams/{job_name}", name, stored, ("utc_day", *key), partition_by=(*MONTH, "batch_id"))
+        self._table = Table(root, spec)
+        _, self._instant = key
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Logs a batch, in place of any earlier attempt at it, and returns it as stored."""

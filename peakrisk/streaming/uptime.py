@@ -38,7 +38,7 @@ class UptimeFeed:
     def __init__(self, root: Location):
         self.table = Table(root, SESSIONS)
         columns = {name: WEATHER_READINGS[name] for name in WEATHER_KEY}
-        self._log = BatchLog(root, "station_uptime", "instants", columns, "data_hora_utc")
+        self._log = BatchLog(root, "station_uptime", "instants", columns, WEATHER_KEY)
 
     def absorb(self, readings: DataFrame, batch_id: int) -> None:
         """Merges the instants that no earlier batch had into the sessions of their stations."""

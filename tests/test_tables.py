@@ -1,3 +1,4 @@
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -32,6 +33,12 @@ def test_partition_values_survive_the_round_trip(table):
     assert content(table) == sorted(START)
 
 
+def test_empty_text_and_null_share_a_partition(root, rows):
+    spec = replace(SPEC, partition_by=("mes", "area"))
+    values = [(area, month, 1, 0) for area in "ABCDEFGHIJ" for month in ("", None)]
+    assert rows_of(Table(root, spec).overwrite(rows(*values)).read().groupBy("mes").count()) == [(None, 20)]
+
+
 def test_a_table_that_was_never_written_is_empty(root):
     table = Table(root, SPEC)
     assert not table.is_published()
@@ -79,7 +86,7 @@ def test_registering_again_shows_later_partitions_and_touches_no_file(spark, tab
 
 
 def test_a_managed_table_is_never_dropped_for_its_name(spark, root, rows):
-    spec = TableSpec("occupied", "items", SPEC.columns, SPEC.key, SPEC.partition_by)
+    spec = replace(SPEC, layer="occupied")
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable("occupied.items")
     with pytest.raises(ValueError, match="occupied.items"):
