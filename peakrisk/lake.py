@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from peakrisk.errors import DataQualityError, MissingInputError
 from peakrisk.functions.paths import file_name
@@ -49,9 +50,11 @@ class Lake:
     runs on raw deliveries and, far more cheaply, on a folder whose Gold tables have been built.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, files_per_batch: int | None = None):
+        """``files_per_batch`` limits the micro-batches of the streams that are read from here."""
         self.spark = prepare(spark)
         self.root = Location(spark, source)
+        self._files_per_batch = files_per_batch
 
     def has(self, name: str) -> bool:
         return (self.root / f"{name}.parquet").exists()
@@ -60,24 +63,22 @@ class Lake:
         """An input table under its declared schema. As a stream it delivers the table's files as they appear."""
         if not self.has(name):
             raise MissingInputError(f"There is no table {name}.parquet in {self.root}.")
-        schema = ddl(INPUT_TABLES[name])
-        if streaming:
-            # A stream accepts no single file as its path, but it does accept a pattern that matches one.
-            return file_stream(self.spark).schema(schema).parquet(f"{self.root}/{{{name}.parquet}}")
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
+        # A stream accepts no single file as its path, but it does accept a pattern that matches one.
+        path = f"{self.root}/{{{name}.parquet}}" if streaming else f"{self.root}/{name}.parquet"
+        return self._reader(streaming).schema(ddl(INPUT_TABLES[name])).parquet(path)
 
     def load_files(self, streaming: bool = False) -> DataFrame:
         """``file_path``, ``body`` and ``size_bytes`` of the landed load replies."""
         if self.has("load_files"):
             return self._packed_files("load_files", "body", streaming)
-        files = scan_files(self.root, LOAD_FOLDER, streaming=streaming)
+        files = scan_files(self._reader(streaming), self.root, LOAD_FOLDER)
         return files.select("file_path", F.col("content").cast("string").alias("body"), "size_bytes")
 
     def station_files(self) -> DataFrame:
         """``file_path``, ``content`` and ``size_bytes`` of the files unpacked from weather archives."""
         if self.has("station_files"):
             return self._packed_files("station_files", "content")
-        return scan_files(self.root, WEATHER_FOLDER).drop("modified_at")
+        return scan_files(self.spark.read, self.root, WEATHER_FOLDER).drop("modified_at")
 
     def weather_archives(self) -> DataFrame:
         """Archives with the Bronze path they belong at.
@@ -90,7 +91,8 @@ class Lake:
         name = file_name(F.col("file_path"))
         year, stamp = F.regexp_extract(name, "[0-9]{4}", 0), format_stamp(F.col("modified_at"))
         path = F.format_string(f"{WEATHER_FOLDER}/ano=%s/ingestion_timestamp=%s/%s", year, stamp, name)
-        return scan_files(self.root, DOWNLOAD_FOLDER, "*.{zip,ZIP}").select(path.alias("file_path"), "content")
+        downloads = scan_files(self.spark.read, self.root, DOWNLOAD_FOLDER, "*.{zip,ZIP}")
+        return downloads.select(path.alias("file_path"), "content")
 
     def header_rules(self) -> tuple[HeaderRule, ...]:
         if not self.has("header_rules"):
@@ -150,6 +152,9 @@ class Lake:
         table = Table(self.root, spec)
         return table.read() if table.is_published() else derive()
 
+    def _reader(self, streaming: bool) -> DataFrameReader | DataStreamReader:
+        return file_stream(self.spark, self._files_per_batch) if streaming else self.spark.read
+
     def _packed_files(self, name: str, content: str, streaming: bool = False) -> DataFrame:
         files = self.table(name, streaming).withColumn("size_bytes", F.octet_length(content).cast("bigint"))
         return files if streaming else spread(files)

@@ -1,5 +1,6 @@
 -- uses: load_current
-WITH readings AS (SELECT *, strftime(referencia_utc, '%Y') AS ano, strftime(referencia_utc, '%m') AS mes FROM load_current),
+WITH readings AS (SELECT *, strftime(referencia_utc, '%Y') AS ano, strftime(referencia_utc, '%m') AS mes
+    FROM load_current),
 peaks AS (
     SELECT ano, mes, referencia_utc AS peak_utc, round(sum(carga_global_mwmed), 3) AS grid_peak_mwmed
     FROM readings GROUP BY 1, 2, 3

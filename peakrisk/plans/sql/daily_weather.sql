@@ -1,5 +1,6 @@
 -- uses: weather_current
-SELECT area_carga, data_referencia, count(*) AS qtd_observacoes_horarias, count(DISTINCT codigo_estacao) AS qtd_estacoes,
+SELECT area_carga, data_referencia, count(*) AS qtd_observacoes_horarias,
+    count(DISTINCT codigo_estacao) AS qtd_estacoes,
     favg(temperatura_ar_c) AS temperatura_media_c, max(temperatura_ar_c) AS temperatura_max_observada_c,
     min(temperatura_ar_c) AS temperatura_min_observada_c,
     favg(COLUMNS('^temperatura_(max|min)_c$')) AS 'temperatura_\1_media_estacoes_c',

@@ -1,7 +1,8 @@
 -- uses: station_cells
 WITH headers AS (
     SELECT source_file, column_no,
-        regexp_replace(translate(strip_accents(upper(cell)), 'ª²³¹º', 'a231o'), '[\s\v\x{85}\x{a0}]+', ' ', 'g') AS folded_header
+        regexp_replace(translate(strip_accents(upper(cell)), 'ª²³¹º', 'a231o'), '[\s\v\x{85}\x{a0}]+', ' ', 'g')
+            AS folded_header
     FROM station_cells WHERE line_no = 9),
 filled AS (
     SELECT DISTINCT source_file, column_no, true AS is_filled

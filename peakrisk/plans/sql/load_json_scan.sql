@@ -1,7 +1,8 @@
 -- uses: load_elements
 WITH texts AS (
     SELECT source_file, record_no,
-        CASE WHEN json_type(element, '$.cod_areacarga') = 'VARCHAR' THEN element ->> '$.cod_areacarga' END AS area_carga,
+        CASE WHEN json_type(element, '$.cod_areacarga') = 'VARCHAR' THEN element ->> '$.cod_areacarga' END
+            AS area_carga,
         regexp_extract(element ->> '$.dat_referencia', '^\d{4}-\d\d-\d\d$') AS day_text,
         regexp_extract(element ->> '$.din_referenciautc',
             '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?$') AS instant_text,

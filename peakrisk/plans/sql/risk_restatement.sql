@@ -1,7 +1,8 @@
 -- uses: critical_days, early_load, daily_weather
 WITH days AS (
     SELECT area_carga, data_referencia, [avg(carga_global_mwmed), max(carga_global_mwmed),
-        max(carga_global_mwmed) - min(carga_global_mwmed), max(temperatura_media_c), max(temperatura_max_observada_c)] AS m
+        max(carga_global_mwmed) - min(carga_global_mwmed), max(temperatura_media_c),
+        max(temperatura_max_observada_c)] AS m
     FROM early_load JOIN daily_weather USING (area_carga, data_referencia) GROUP BY ALL),
 signals AS (
     SELECT area_carga, data_referencia, unnest([1, 2, 3, 4, 5]) AS signal, unnest(m) AS measure,

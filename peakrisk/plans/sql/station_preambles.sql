@@ -2,7 +2,8 @@
 WITH entries AS (
     SELECT source_file, line_no, v.cell AS text,
         trim(regexp_replace(strip_accents(upper(replace(k.cell, ':', ''))), '[\s\v\x{85}\x{a0}]+', ' ', 'g')) AS label,
-        try_cast(regexp_extract(replace(v.cell, ',', '.'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS number
+        try_cast(regexp_extract(replace(v.cell, ',', '.'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)
+            AS number
     FROM station_cells k JOIN station_cells v USING (source_file, line_no)
     WHERE line_no <= 8 AND k.column_no = 1 AND v.column_no = 2),
 stations AS (

@@ -1,6 +1,6 @@
 """Finding raw files below a folder and reading each as one row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -10,12 +10,15 @@ from peakrisk.storage import Location
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one dated a week before the newest it has seen."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def scan_files(root: Location, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
+def scan_files(
+    reader: DataFrameReader | DataStreamReader, root: Location, folder: str, pattern: str = "*"
+) -> DataFrame:
     """``file_path`` (from ``root``), ``content``, ``size_bytes`` and ``modified_at`` of matching files at any depth.
 
     All but the content comes from the file listing, so a filter on it keeps files from being opened at all. Spark
@@ -24,7 +27,6 @@ def scan_files(root: Location, folder: str, pattern: str = "*", streaming: bool
     location = root / folder
     if not location.exists():
         raise MissingInputError(f"There is no folder {location}.")
-    reader = file_stream(root.spark) if streaming else root.spark.read
     found = reader.load(
         location.uri, "binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
     )

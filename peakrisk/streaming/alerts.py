@@ -68,6 +68,7 @@ def stream_peak_alerts(
     *,
     output: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
     cutoff: str = DEFAULT_CUTOFF,
     percent: int = 95,
 ) -> DataFrame:
@@ -75,7 +76,7 @@ def stream_peak_alerts(
 
     The thresholds are fixed on the first run and kept for every later one in the same output folder.
     """
-    lake, root = Lake(spark, source), output_folder(spark, output)
+    lake, root = Lake(spark, source, files_per_batch), output_folder(spark, output)
     is_history = dated_before(cutoff)
     thresholds, alerts = Table(root, PEAK_THRESHOLDS), Table(root, PEAK_ALERTS)
     if not thresholds.is_published():

@@ -123,31 +123,46 @@ def _maintain(feed: Feed, readings: DataFrame, root: Location, job_name: str, ev
 
 @job
 def stream_daily_demand(
-    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily demand current as load records and their revisions stream in."""
-    readings = Lake(spark, source).load_readings(streaming=True)
+    readings = Lake(spark, source, files_per_batch).load_readings(streaming=True)
     return _maintain(LOAD_FEED, readings, output_folder(spark, output), "daily_demand", every)
 
 
 @job
 def stream_daily_weather(
-    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily weather current as station lines stream in, late and repeated."""
-    readings = Lake(spark, source).weather_readings(streaming=True)
+    readings = Lake(spark, source, files_per_batch).weather_readings(streaming=True)
     return _maintain(WEATHER_FEED, readings, output_folder(spark, output), "daily_weather", every)
 
 
 @job
 def stream_critical_days(
-    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep both daily tables and the risk scores current from the load and weather streams.
 
     The streams advance independently but share one query, so that the scores have a single writer.
     """
-    lake, root = Lake(spark, source), output_folder(spark, output)
+    lake, root = Lake(spark, source, files_per_batch), output_folder(spark, output)
     sides = [DailyTable(feed, root, "critical_days") for feed in (LOAD_FEED, WEATHER_FEED)]
     scores = Table(root, LIVE_SCORES)
 

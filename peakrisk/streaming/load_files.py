@@ -18,13 +18,19 @@ QUARANTINE_FOLDER = f"quarantine/{SILVER_LOAD.name}_stream"
 
 @job
 def stream_load_silver(
-    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Merge load files into Silver as they land, setting aside what is unusable instead of stopping.
 
     Ingestion time decides between versions, so a file that arrives late replaces nothing newer.
     """
-    files, root = Lake(spark, source).load_files(streaming=True), output_folder(spark, output)
+    files = Lake(spark, source, files_per_batch).load_files(streaming=True)
+    root = output_folder(spark, output)
     silver = Table(root, SILVER_LOAD)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

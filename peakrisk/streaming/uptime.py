@@ -89,10 +89,16 @@ def _growing_sessions(parts: DataFrame) -> DataFrame:
 
 @job
 def stream_station_uptime(
-    spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track each station's unbroken reporting periods, and with them its outages. A late line can join two periods."""
-    readings, root = Lake(spark, source).weather_readings(streaming=True), output_folder(spark, output)
+    readings = Lake(spark, source, files_per_batch).weather_readings(streaming=True)
+    root = output_folder(spark, output)
     feed = UptimeFeed(root)
     run_stream(readings.select(*WEATHER_KEY), feed.absorb, root, "station_uptime", every)
     return feed.table.read().drop("batch_id", *MONTH)

@@ -2,6 +2,7 @@ import json
 import math
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from peakrisk.errors import DataQualityError, MissingInputError
@@ -107,6 +108,13 @@ def test_landed_files_read_like_the_table_that_packs_them(spark, source, tmp_pat
     )
 
 
+def test_files_of_a_table_are_stacked_by_name_and_absent_columns_are_null(spark, source):
+    folder = source(load_readings=[load_reading("2025-01-01T10:00", 1.0, carga_mmgd_mwmed=0.5)])
+    other = pq.read_table(f"{folder}/load_readings.parquet").drop_columns(["area_carga", "carga_mmgd_mwmed"])
+    pq.write_table(other.append_column("area_carga", [["N"]]), f"{folder}/load_readings.parquet/other.parquet")
+    assert sorted(rows_of(load_current(spark, folder), "area_carga", "carga_mmgd_mwmed")) == [("N", None), ("S", 0.5)]
+
+
 def test_a_record_without_ingestion_time_beats_all_and_an_invalid_one_none(spark, source):
     readings = [
         load_reading("2025-01-01T10:00", 1.0, ingested=None, carga_mmgd_mwmed=math.inf),

@@ -58,6 +58,14 @@ def test_batches_stops_and_repeats_make_no_difference(spark, source, output, sto
     assert_matches_statement(result, name, folder)
 
 
+def test_a_backlog_can_be_taken_file_by_file(spark, source, output):
+    for hour in (10, 16, 13):
+        folder = source(weather_readings=[weather_reading(f"2025-01-01T{hour}:00", None)])
+    sessions = stream_station_uptime(spark, folder, output=str(output), files_per_batch=1)
+    assert rows_of(sessions, "instant_count") == [(3,)]
+    assert len(list(output.glob("streams/*/checkpoint/commits/[0-9]"))) == 3
+
+
 def test_alerts_keep_their_threshold_and_count_an_instant_once(spark, source, output, stop_after_first_write):
     folder = source(load_readings=[load_reading("2024-12-01T12:00", 100.0), load_reading("2025-01-02T12:00", 100.0)])
     stream_peak_alerts(spark, folder, output=str(output))
