@@ -16,7 +16,7 @@ WEATHER_MEASURES = (HEAT, "temperatura_max_observada_c", "temperatura_min_observ
 
 
 def _features() -> dict[str, Column]:
-    """Standard scores within the area, so that one forest can judge areas of any size and climate."""
+    """Standard scores within the area, so that one forest can serve areas of any size and climate."""
     area = Window.partitionBy("area_carga")
     # Load is lower every weekend, which is not unusual.
     like_days = Window.partitionBy("area_carga", F.weekday("data_referencia") >= 5)

@@ -1,6 +1,6 @@
 """From every delivery of a reading to the one that currently holds."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -40,7 +40,7 @@ def winning_load(readings: DataFrame) -> DataFrame:
 
 def current_load(readings: DataFrame) -> DataFrame:
     """The winning records, with NaN and infinite components turned into nulls."""
-    return winning_load(readings).withColumns({name: finite(F.col(name)) for name in OPTIONAL_LOAD_FIELDS.values()})
+    return _only_finite(winning_load(readings), OPTIONAL_LOAD_FIELDS.values())
 
 
 def is_valid_weather() -> Column:
@@ -59,9 +59,11 @@ def winning_weather(readings: DataFrame, within: Sequence[str] = ()) -> DataFram
 
 def current_weather(readings: DataFrame) -> DataFrame:
     """The winning lines, with NaN, infinite and sentinel values turned into nulls."""
-    place = {name: finite(F.col(name)) for name in STATION_PLACE}
-    measures = {name: finite(F.col(name), MISSING_NUMBER) for name in WEATHER_MEASURES}
-    return winning_weather(readings).withColumns(place | measures)
+    return _only_finite(_only_finite(winning_weather(readings), STATION_PLACE), WEATHER_MEASURES, MISSING_NUMBER)
+
+
+def _only_finite(rows: DataFrame, names: Iterable[str], missing: float | None = None) -> DataFrame:
+    return rows.withColumns({name: finite(F.col(name), missing) for name in names if name in rows.columns})
 
 
 def with_load_calendar(load: DataFrame) -> DataFrame:

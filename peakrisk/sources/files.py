@@ -27,6 +27,7 @@ def scan_files(
     location = root / folder
     if not location.exists():
         raise MissingInputError(f"There is no folder {location}.")
+    _require_unicode_names(location)
     found = reader.load(
         location.uri, "binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
     )
@@ -40,6 +41,13 @@ def scan_files(
     )
 
 
+def _require_unicode_names(location: Location) -> None:
+    """Station files are named after their towns, and Java in an ASCII locale silently skips accented local names."""
+    encoding = location.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    if location.uri.startswith("file:") and encoding in ("ANSI_X3.4-1968", "US-ASCII"):
+        raise RuntimeError("Spark cannot see local files with accented names in this locale. Set LC_ALL=C.UTF-8.")
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Shares a small scan of files out over all cores, since parsing costs far more than reading.
 

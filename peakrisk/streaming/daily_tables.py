@@ -25,6 +25,7 @@ from peakrisk.schemas import (
     GOLD_WEATHER,
     INPUT_TABLES,
     LOAD_KEY,
+    STATION_PLACE,
     WEATHER_KEY,
     TableSpec,
 )
@@ -52,11 +53,15 @@ LIVE_SCORES = replace(
 
 @dataclass(frozen=True)
 class Feed:
-    """How an input table becomes a daily table. ``key`` is a series and an instant; ``day`` names a row's day."""
+    """How an input table becomes a daily table.
+
+    ``key`` is a series and an instant, and ``day`` gives a row's day. The ``unused`` columns are not worth logging.
+    """
 
     name: str
     key: tuple[str, str]
     day: str
+    unused: tuple[str, ...]
     is_valid: Callable[[], Column]
     current: Callable[[DataFrame], DataFrame]
     by_day: Callable[[DataFrame], DataFrame]
@@ -70,6 +75,7 @@ LOAD_FEED = Feed(
     name="load_readings",
     key=LOAD_KEY,
     day="data_referencia",
+    unused=("carga_global_sem_mmgd_mwmed", "carga_global_consistida_mwmed", "consistencia_mwmed"),
     is_valid=is_valid_load,
     current=current_load,
     by_day=demand_by_day,
@@ -79,6 +85,15 @@ WEATHER_FEED = Feed(
     name="weather_readings",
     key=WEATHER_KEY,
     day="data_hora_utc",
+    unused=(
+        "regiao",
+        "estacao_nome",
+        *STATION_PLACE,
+        "umidade_max_pct",
+        "umidade_min_pct",
+        "vento_direcao_graus",
+        "pressao_atm_estacao_mb",
+    ),
     is_valid=is_valid_weather,
     current=current_weather,
     by_day=weather_by_day,
@@ -93,7 +108,8 @@ class DailyTable:
         self.feed = feed
         self.table = Table(root, feed.target)
         self._series, _ = feed.key
-        self._log = BatchLog(root, job_name, feed.name, {**INPUT_TABLES[feed.name], **AREA_DAY_COLUMNS}, feed.key)
+        columns = {name: kind for name, kind in INPUT_TABLES[feed.name].items() if name not in feed.unused}
+        self._log = BatchLog(root, job_name, feed.name, columns | AREA_DAY_COLUMNS, feed.key)
 
     def absorb(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Applies a batch and returns the areas and days that it touched."""

@@ -13,6 +13,8 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Some tests have accented file names, which Java reads only in a Unicode locale.
+    os.environ["LC_ALL"] = "C.UTF-8"
     settings = {
         "spark.driver.memory": "4g",
         # Tests run many short queries, which the JVM's optimising compiler only slows down.
