@@ -1,7 +1,8 @@
 """Choosing among the rows that share a key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,19 @@ def keep_latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[Column
     return top_per_key(rows, key, [column.desc() for column in precedence], 1).drop("rank_no")
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drops exact copies within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so all copies of a row would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def superseding_rows(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], precedence: Sequence[Column], recall: Sequence[str]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from peakrisk.functions.temporal import month_keys
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
 from peakrisk.operators.daily import dated_before
+from peakrisk.operators.dedup import thin_out_copies
 from peakrisk.operators.readings import is_valid_load
 from peakrisk.operators.scoring import percentile_of_days
 from peakrisk.rules import DEFAULT_CUTOFF
@@ -50,7 +51,7 @@ def running_alerts(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     marks = F.stack(F.lit(2), "referencia_utc", F.lit(None), F.lit(None), "carga_global_mwmed").alias("instant", "load")
     alert = [*AREA_DAY, "threshold_mwmed"]
     return (
-        hits.select(*alert, marks)
+        thin_out_copies(hits.select(*alert, marks))
         .dropDuplicates()
         .groupBy(*alert)
         .agg(
