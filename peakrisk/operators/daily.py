@@ -65,10 +65,12 @@ def match_days(demand: DataFrame, weather: DataFrame, how: str = "inner") -> Dat
 
 def join_days(demand: DataFrame, weather: DataFrame) -> DataFrame:
     """The days that have both load and weather, with the load per degree (null at 0 °C)."""
+    # Temperatures that cancel out can leave a mean of 1e-17 instead of 0, depending on the order of summation.
+    degrees = F.when(F.abs("temperatura_media_c") > 1e-12, F.col("temperatura_media_c"))
     derived = {
         "qtd_medicoes_demanda": F.col("qtd_medicoes"),
         "qtd_observacoes_clima": F.col("qtd_observacoes_horarias"),
-        "carga_por_grau_mwmed": F.try_divide("carga_media_mwmed", "temperatura_media_c"),
+        "carga_por_grau_mwmed": F.col("carga_media_mwmed") / degrees,
     }
     return match_days(demand, weather).withColumns(derived).select(*GOLD_JOINED.columns)
 

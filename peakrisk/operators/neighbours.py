@@ -52,15 +52,15 @@ def _search(contenders: DataFrame, wanted: int, radius_m: int) -> DataFrame:
     cells = _describe_cells(gridded, per_visit)
     probes = _cells_within_reach(gridded, cells, wanted, radius_m)
 
-    settled = []
+    settled, found_before = [], F.array()
     while True:
-        places = materialize(_visit(probes.join(cells, list(_CELL)), wanted, radius_m))
+        places = materialize(_visit(probes.join(cells, list(_CELL)), found_before, wanted, radius_m))
         settled.append(places.where(F.size("open_cells") == 0).select(*PLACE, "nearest"))
         probes = _parts(places.select("*", F.inline("open_cells")))
         levels = tally(probes, levels=F.collect_set("level"))["levels"]
         if not levels:
             return reduce(DataFrame.union, settled)
-        cells = _describe_cells(_in_cells(contenders, levels), per_visit)
+        cells, found_before = _describe_cells(_in_cells(contenders, levels), per_visit), F.col("nearest")
 
 
 def _cell_index(coordinate: Column) -> Column:
@@ -101,7 +101,7 @@ def _cells_within_reach(gridded: DataFrame, cells: DataFrame, wanted: int, radiu
     return _covering(sized, {axis: F.col(axis) - reach for axis in AXES}, {axis: F.col(axis) + reach for axis in AXES})
 
 
-def _visit(pairs: DataFrame, wanted: int, radius_m: int) -> DataFrame:
+def _visit(pairs: DataFrame, found_before: Column, wanted: int, radius_m: int) -> DataFrame:
     """Per place: the ``nearest`` points after visiting its cells, and the ``open_cells`` that could hold better."""
 
     def entry(distance: Column, neighbour: Column) -> Column:
@@ -114,17 +114,14 @@ def _visit(pairs: DataFrame, wanted: int, radius_m: int) -> DataFrame:
         return (cell["best_unseen"] < F.get("nearest", wanted - 1)) | (F.size("nearest") < wanted)
 
     measured = F.transform("first", lambda point: entry(distance_m(F.struct(*PLACE), point), point["neighbour"]))
-    found = best(F.filter(measured, lambda pair: pair["distance_m"] <= radius_m))
-    if "nearest" in pairs.columns:
-        found = F.concat(found, "nearest")
+    found = F.concat(best(F.filter(measured, lambda pair: pair["distance_m"] <= radius_m)), found_before)
 
     # No point that was not measured is nearer than the cell's box, or has a label below those that were.
     gaps = (F.greatest(F.col("low")[a] - F.col(a), F.col(a) - F.col("high")[a], F.lit(0.0)) for a in AXES)
     to_box = least_distance_m(length(gaps))
     has_unseen = (F.col("points") > F.size("first")) & (F.col("level") > _FINEST_LEVEL) & (to_box <= radius_m)
-    rest = F.when(
-        has_unseen, F.struct(entry(to_box, F.array_max("first.neighbour")).alias("best_unseen"), "low", "high")
-    )
+    best_unseen = entry(to_box, F.array_max("first.neighbour"))
+    rest = F.when(has_unseen, F.struct(best_unseen.alias("best_unseen"), "low", "high"))
 
     places = pairs.groupBy(*PLACE, *AXES).agg(
         best(F.array_distinct(F.flatten(F.collect_list(found)))).alias("nearest"),

@@ -32,6 +32,9 @@ _MANIFEST = pa.schema(
 # What zipfile and its codecs raise for cut, corrupt, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
+# The longest file or folder name that common file systems accept.
+_MAX_NAME_BYTES = 255
+
 
 def unpack_archives(archives: DataFrame, root: Location) -> DataFrame:
     """Store each archive under its ``file_path`` and its files in ``extracted/`` beside it; return the manifest.
@@ -52,11 +55,11 @@ def unpack_archives(archives: DataFrame, root: Location) -> DataFrame:
 
 def _land_archive(zone: LandingZone, path: str, content: bytes) -> list[dict]:
     zone.put(path, BytesIO(content))
-    # Every file is checked before any is stored: a partly unpacked archive would pass for its year's newest snapshot.
+    # All entries are read before any is stored: a partly unpacked archive would pass for its year's newest snapshot.
     try:
         archive = zipfile.ZipFile(BytesIO(content))
         members = _members(archive)
-        fingerprints = {name: _fingerprint(archive, entry) for name, entry in members.items()}
+        fingerprints = {entry: _fingerprint(archive, entry) for entry in archive.infolist()}
     except _DAMAGE:
         return [{"member_path": "", "status": "unreadable"}]
 
@@ -66,7 +69,7 @@ def _land_archive(zone: LandingZone, path: str, content: bytes) -> list[dict]:
         target = f"{folder}{separator}extracted/{name}"
         with archive.open(entry) as member:
             zone.put(target, member)
-        manifest.append({"member_path": name, "status": "extracted", "extracted_path": target, **fingerprints[name]})
+        manifest.append({"member_path": name, "status": "extracted", "extracted_path": target, **fingerprints[entry]})
     return manifest or [{"member_path": "", "status": "empty"}]
 
 
@@ -76,6 +79,8 @@ def _members(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
     members.pop("", None)
     if any(str(parent) in members for name in members for parent in PurePosixPath(name).parents):
         raise ValueError("A name stands for both a file and a folder.")
+    if any(len(segment.encode()) > _MAX_NAME_BYTES for name in members for segment in name.split("/")):
+        raise ValueError("A name is too long to be stored.")
     return members
 
 

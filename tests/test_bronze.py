@@ -175,6 +175,7 @@ def test_a_damaged_archive_is_kept_but_none_of_it_is_unpacked(spark, source, out
         whole.replace(b"payload", b"paylaod"),
         whole[:-6] + struct.pack("<IH", 10**6, 0),
     ]
+    damaged += [zip_bytes(("a", b"1"), ("a/b", b"2")), zip_bytes(("n" * 256, b"1"))]
     contents = [*damaged, zip_bytes(), zip_bytes(("folder/", b""))]
     archives = [archive(content, f"ano=2025/ingestion_timestamp={number}") for number, content in enumerate(contents)]
     manifest = weather_bronze_ingest(spark, source(weather_archives=archives), output=str(output))

@@ -79,7 +79,7 @@ def test_days_need_both_sides_and_a_temperature(spark, source):
     folder = source(
         load_readings=[load_reading(f"2025-01-0{day}T12:00", 10.0) for day in (1, 2, 3)],
         weather_readings=[
-            weather_reading("2025-01-01T00:00", 0.0),
+            *(weather_reading(f"2025-01-01T0{hour}:00", heat) for hour, heat in enumerate([0.1, 0.2, -0.3])),
             weather_reading("2025-01-01T01:00", None, "B2", precipitacao_total_mm=4.0),
             weather_reading("2025-01-02T23:59", -5.0, precipitacao_total_mm=0.5),
             weather_reading("2025-01-03T12:00", -9999.0),

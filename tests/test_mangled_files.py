@@ -1,4 +1,4 @@
-"""Both parsers against plain Python, on made-up files that are corrupted at random for the test."""
+"""The readers against plain Python, on made-up files that are corrupted at random for the test."""
 
 import json
 import math
@@ -6,12 +6,14 @@ import random
 import re
 import unicodedata
 from datetime import UTC, date, datetime
+from hashlib import sha256
 
+from peakrisk.plans.bronze import weather_bronze_ingest
 from peakrisk.plans.silver_load import load_json_scan
 from peakrisk.plans.silver_weather import station_csv_scan, station_preambles
 from peakrisk.rules import HEADER_RULES, MISSING_TOKENS, PREAMBLE_KEYS
 from peakrisk.schemas import REQUIRED_LOAD_COLUMNS, STATION_PLACE, WEATHER_MEASURES
-from tests.builders import load_file, load_record, rows_of, station_file, station_text
+from tests.builders import files_below, load_file, load_record, rows_of, station_file, station_text, zip_bytes
 
 
 def mangled(text: str, noise: str, count: int) -> list[str]:
@@ -113,3 +115,17 @@ def test_mangled_load_files(spark, source):
     records = load_json_scan(spark, source(load_files=files))
     expected = {(file["file_path"], *record) for file in files for record in expected_records(file["body"])}
     assert set(rows_of(records, "source_file", "record_no", *REQUIRED_LOAD_COLUMNS)) == expected
+
+
+def test_a_mangled_archive_is_unpacked_faithfully_or_not_at_all(spark, source, output):
+    whole = zip_bytes(("a.csv", b"first " * 9), ("sub/é.csv", b"second")).decode("latin-1")
+    contents = mangled(whole, "\x00\x01\x08\x0c\x0e\x7f\xff", 1_500)
+    archives = [
+        {"file_path": f"{index}/a.zip", "content": text.encode("latin-1")} for index, text in enumerate(contents)
+    ]
+    manifest = weather_bronze_ingest(spark, source(weather_archives=archives), output=str(output))
+    assert manifest.select("file_path", "status").distinct().count() == len(archives)
+    stored = {
+        (path, sha256(data).hexdigest()) for path, (data, _) in files_below(output).items() if "extracted" in path
+    }
+    assert stored and stored == set(rows_of(manifest.where("status = 'extracted'"), "extracted_path", "sha256"))
