@@ -18,6 +18,7 @@ from peakrisk.functions.text import ordinal
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
 from peakrisk.operators.dedup import top_per_key
+from peakrisk.operators.joins import salted_join
 from peakrisk.operators.ranking import in_ranges, with_running_total
 from peakrisk.operators.scoring import high_risk_days, most_critical_first
 from peakrisk.plans.reports import TOP_DAY_COLUMNS
@@ -73,7 +74,7 @@ def selected_cells(slices: DataFrame) -> DataFrame:
 
 def per_slice(rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Repeats days, or summaries of cells, for every slice that selects them."""
-    return selected_cells(slices).join(rows, list(CELL))
+    return salted_join(selected_cells(slices), rows, CELL, "slice_id")
 
 
 def _pooled(mean: Column) -> Column:

@@ -116,7 +116,7 @@ class DailyTable:
         valid = readings.where(self.feed.is_valid()).withColumn("data_referencia", F.to_date(self.feed.day))
         arrived = self._log.append(valid, batch_id)
         if batch_id == 0 and not self.table.location.exists():
-            # The first batch is the whole backlog, and there is nothing yet that it could revise.
+            # The first batch, usually the whole backlog, has nothing yet that it could revise.
             return self.table.overwrite(self.feed.roll_up(arrived)).read().select(*AREA_DAY)
 
         # A revision may name another day or area than the row that it beats, so both rows' days are touched.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from peakrisk.functions.temporal import HOUR_MICROS
 from peakrisk.lake import Lake
+from peakrisk.operators.joins import salted_join
 from peakrisk.operators.percentiles import exact_percentiles
 from peakrisk.operators.ranking import in_ranges, with_running_total
 from peakrisk.operators.series import find_runs, with_previous
@@ -85,6 +86,15 @@ def test_revision_histories_are_the_same_when_a_busy_area_is_split(spark, source
     assert_same_table(split, revision_history(readings))
 
 
+def test_a_salted_join_shares_out_a_popular_key(spark):
+    requests = spark.range(3_000).selectExpr("id AS request_id", "if(id % 10 = 0, nullif(id, 0), 0) AS key")
+    rows = spark.range(400).selectExpr("id % 20 AS key", "id AS value")
+    joined = salted_join(requests, rows, ["key"], "request_id")
+    assert_same_table(joined, requests.join(rows, "key"))
+    sizes = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_rows_are_numbered_across_ranges(spark):
     ranges = in_ranges(spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("text")), "text")
     assert ranges.select("range_no").distinct().count() > 1
