@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+REQUESTS_PER_TASK = 100_000
+
 
 def salted_join(requests: DataFrame, rows: DataFrame, key: Sequence[str], request_id: str) -> DataFrame:
     """The inner join of ``requests`` with ``rows``, where very many requests may name the same key.
@@ -12,7 +14,7 @@ def salted_join(requests: DataFrame, rows: DataFrame, key: Sequence[str], reques
     Spark splits a skewed join by the size of its input, and misses a key that is small going in and large coming
     out. Here the requests of a key are dealt over all partitions, and its rows are copied to just those that got one.
     """
-    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(requests.count() // REQUESTS_PER_TASK, requests.sparkSession.sparkContext.defaultParallelism)
     salted_key = [*key, "_salt"]
     salt = F.pmod(F.xxhash64(request_id), F.lit(partitions))
     # Naming the number of partitions keeps Spark from merging them again for being small.
