@@ -16,7 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: object):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
         self.uri = self._path.toString()

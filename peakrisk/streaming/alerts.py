@@ -72,10 +72,12 @@ def stream_peak_alerts(
     files_per_batch: int | None = None,
     cutoff: str = DEFAULT_CUTOFF,
     percent: int = 95,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Raise one alert per area and day from the cutoff on when load reaches a percentile of earlier daily peaks.
 
-    The thresholds are fixed on the first run and kept for every later one in the same output folder.
+    The thresholds are fixed on the first run and kept for every later one in the same output folder. So is
+    state_partitions, by default one per core, since hits are far fewer than the rows that shuffles are sized for.
     """
     lake, root = Lake(spark, source, files_per_batch), output_folder(spark, output)
     is_history = dated_before(cutoff)
@@ -89,5 +91,6 @@ def stream_peak_alerts(
         alerts.upsert(materialize(changed.withColumns(month_keys("data_referencia")), reader=spark))
 
     readings = lake.load_readings(streaming=True).where(~is_history)
-    run_stream(running_alerts(readings, thresholds.read()), store, root, "peak_alerts", every)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    run_stream(running_alerts(readings, thresholds.read()), store, root, "peak_alerts", every, partitions)
     return alerts.read().drop(*MONTH)

@@ -1,8 +1,9 @@
 """Running a stream into stored tables, so that it can stop and resume at any point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.functions.temporal import month_keys
@@ -14,11 +15,18 @@ from peakrisk.storage import Location, scratch_scope
 BatchStep = Callable[[DataFrame, int], object]
 
 
-def run_stream(stream: DataFrame, step: BatchStep, root: Location, name: str, every: str | None = None) -> None:
+def run_stream(
+    stream: DataFrame,
+    step: BatchStep,
+    root: Location,
+    name: str,
+    every: str | None,
+    state_partitions: int | None = None,
+) -> None:
     """Feeds the stream to ``step``, going on from where the job ``name`` last stopped in ``root``.
 
     Returns when the files present at the start are done, unless ``every`` (such as ``"5 minutes"``) asks to keep
-    watching for new ones.
+    watching for new ones. ``state_partitions`` sizes a stateful stream's store when it is first started.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -27,7 +35,21 @@ def run_stream(stream: DataFrame, step: BatchStep, root: Location, name: str, ev
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    writer.option("checkpointLocation", (root / f"streams/{name}/checkpoint").uri).start().awaitTermination()
+    with _shuffle_partitions(root.spark, state_partitions) if state_partitions else nullcontext():
+        query = writer.option("checkpointLocation", (root / f"streams/{name}/checkpoint").uri).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so this one need only hold for that moment."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
 
 class BatchLog:
