@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, tilings: Sequence[Callable[[Column],
     for tile in tilings:
         inside = tile(F.col("a")) == tile(F.col("b"))
         tiles = edges.where(inside).withColumn("tile", tile(F.col("a"))).groupBy("tile")
-        merged = materialize(tiles.applyInArrow(_contract, "node bigint, component bigint"))
+        merged = materialize(tiles.applyInArrow(contract, "node bigint, component bigint"))
         edges = _relabel(_relabel(edges.where(~inside), "a", merged), "b", merged).distinct()
         if labels is None:
             labels = merged
@@ -38,8 +38,8 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
-def _contract(edges: pa.Table) -> pa.Table:
-    """The components of one tile: every root hooks onto its least neighbouring root until none has a lesser one."""
+def contract(edges: pa.Table) -> pa.Table:
+    """Components within one task: every root hooks onto its least neighbouring root until none has a lesser one."""
     nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
     a, b = np.split(ends, 2)
     root = np.arange(len(nodes))

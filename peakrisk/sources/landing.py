@@ -5,15 +5,13 @@ import uuid
 from collections.abc import Iterator
 from io import BytesIO
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakrisk.storage import Location
-from peakrisk.tasks import ship_with_tasks
+from peakrisk.tasks import open_file_system, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -31,10 +29,7 @@ class LandingZone:
     """
 
     def __init__(self, root_uri: str):
-        if root_uri.startswith("file:"):
-            self._fs, self._root = fs.LocalFileSystem(), root_uri.removeprefix("file:")
-        else:
-            self._fs, self._root = fs.FileSystem.from_uri(quote(root_uri.replace("s3a://", "s3://", 1), ":/@"))
+        self._fs, self._root = open_file_system(root_uri)
 
     def put(self, path: str, content: BinaryIO) -> bool:
         """Store ``content`` under ``path``; false if it was there already."""

@@ -55,7 +55,14 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def rename(self, target: Location) -> None:
+        """Publish the finished folder under a name that is not yet taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot rename {self} to {target}.")
+
     def remove_on_exit(self) -> None:
+        # Hadoop only takes note of a path that exists.
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
 
@@ -84,19 +91,23 @@ def save(rows: DataFrame, folder: Location) -> DataFrame:
 _scratch_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_in_scope", default=None)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder and return its contents, in ``reader`` if one is given.
-
-    The table survives lost executors, is read column by column and has a known size, which Spark checks before it
-    broadcasts it. It is removed when the enclosing :func:`scratch_scope` or else the application ends.
-    """
-    folder = OwnFolder(shared_folder(reader or rows.sparkSession), "scratch")
-    stored = save(rows, folder)
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the shared one, removed when the enclosing :func:`scratch_scope` or else the application ends."""
+    folder = OwnFolder(shared_folder(spark), "scratch")
     if (scope := _scratch_in_scope.get()) is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return stored
+    return folder
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a :func:`scratch_folder` and return its contents, in ``reader`` if one is given.
+
+    The table survives lost executors, is read column by column and has a known size, which Spark checks before it
+    broadcasts it.
+    """
+    return save(rows, scratch_folder(reader or rows.sparkSession))
 
 
 @contextmanager

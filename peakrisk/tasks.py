@@ -1,10 +1,12 @@
 """Support for the few modules whose Python functions run inside Spark tasks."""
 
 import sys
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import cloudpickle
 
 
@@ -13,6 +15,13 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path on it for a URI as Hadoop writes it, which is without percent-encoding."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), ":/@"))
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays, one to a row."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
