@@ -53,6 +53,11 @@ def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+def keep_bytes(data: np.ndarray, bounds: np.ndarray, is_kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same texts without the other bytes."""
+    return data[is_kept], bounds - np.searchsorted(np.flatnonzero(~is_kept), bounds)
+
+
 def as_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

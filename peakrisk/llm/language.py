@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.llm.batches import BATCH_BYTES, as_bytes, byte_batches, enclose, map_texts, whole_text
+from peakrisk.llm.batches import BATCH_BYTES, as_bytes, byte_batches, enclose, keep_bytes, map_texts, whole_text
 from peakrisk.llm.words import folding_table
 from peakrisk.storage import materialize
 
@@ -78,8 +78,7 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
     """
     data, bounds = as_bytes(enclose(pc.utf8_lower(texts), _PADDING * 7 + b" ", b" "))
     data = _FOLDED[data]
-    is_kept = (data != 32) | (np.roll(data, 1) != 32)
-    data, bounds = data[is_kept], bounds - np.searchsorted(np.flatnonzero(~is_kept), bounds)
+    data, bounds = keep_bytes(data, bounds, (data != 32) | (np.roll(data, 1) != 32))
     from_any_byte = np.ndarray(len(data) - 7, ">i8", data, strides=1)
     for start in range(0, len(from_any_byte), 2 * BATCH_BYTES):
         grams = from_any_byte[start : start + 2 * BATCH_BYTES] & _mask(order)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peakrisk.llm.batches import whole_text
 from peakrisk.llm.bpe import ByteBpe, decode, encode
 from peakrisk.llm.decontamination import find_overlaps
+from peakrisk.llm.extraction import extract_text, fit_extractor, training_pages
 from peakrisk.llm.jaccard import link_documents
 from peakrisk.llm.language import LanguageModel, fit_languages, identify_languages
 from peakrisk.llm.search import build_index, quantize, top_inner_products
@@ -72,6 +73,13 @@ def embedding_neighbours(spark: SparkSession, source: str, *, top: int = 5, ever
     return top_inner_products(build_index(vectors), vectors.where(F.col("vec_id") % every == 0), top)
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the article of every page, without menus, sidebars, notices, adverts, forms and comments."""
+    pages = read_table(spark, source, "pages")
+    extracted = extract_text(pages, fit_extractor(training_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def document_shards(spark: SparkSession, source: str, *, shards: int = 24, seed: int = 0) -> DataFrame:
     """Shuffle all documents into shards whose row counts are at most one apart.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from peakrisk.llm.batches import as_bytes, as_lists, as_strings, bounds_of
+from peakrisk.llm.batches import as_bytes, as_lists, as_strings, bounds_of, keep_bytes
 
 # A word is matched whole, marked by a space after it, and by its first letters, which inflected forms share.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -32,10 +32,10 @@ def plain_form(words: pa.Array) -> pa.Array:
     """Undoes the usual disguises: ``ID10T``, ``i.d.i.o.t`` and ``idiooot`` all give ``idiot``."""
     data, bounds = as_bytes(pc.utf8_lower(words))
     data = _LOOK_ALIKES[data]
+    data, bounds = keep_bytes(data, bounds, _IS_LETTER[data])
     is_new = np.append(data != np.roll(data, 1), True)
     is_new[bounds] = True
-    is_kept = _IS_LETTER[data] & is_new[:-1]
-    return as_strings(data[is_kept], bounds - np.searchsorted(np.flatnonzero(~is_kept), bounds)).cast(pa.string())
+    return as_strings(*keep_bytes(data, bounds, is_new[:-1])).cast(pa.string())
 
 
 class Tokens:

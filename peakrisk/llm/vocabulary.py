@@ -85,7 +85,8 @@ class Vocabulary:
     def _safe_separators(self) -> str:
         """Space and line feed, if no token reaches across them and cutting a trial text there changes nothing."""
         if self._is_sentencepiece:
-            tokens = self.library.decode([[token] for token in range(self.library.vocab_size())])
+            known = set(range(self.library.vocab_size())) - {self.library.unk_id()}
+            tokens = self.library.decode([[token] for token in known])
         elif any(token.rstrip for token in self.library.get_added_tokens_decoder().values()):
             return ""
         else:
