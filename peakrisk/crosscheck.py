@@ -5,14 +5,15 @@ They read the input tables by name. A first line ``-- uses: a, b`` names other s
 ``c as a`` in that list makes ``c`` stand in for ``a`` wherever the statement depends on it.
 """
 
+from collections.abc import Sequence
 from importlib.resources import files
 
 _PACKAGES = ("peakrisk.plans", "peakrisk.streaming", "peakrisk.models")
 _USES = "-- uses:"
 
 
-def _texts() -> dict[str, str]:
-    paths = (path for package in _PACKAGES for path in (files(package) / "sql").iterdir())
+def _texts(packages: Sequence[str]) -> dict[str, str]:
+    paths = (path for package in packages for path in (files(package) / "sql").iterdir())
     return {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in paths if path.name.endswith(".sql")}
 
 
@@ -29,9 +30,9 @@ def _add_parts(name: str, texts: dict[str, str], parts: dict[str, str]) -> dict[
     return parts
 
 
-def statements() -> dict[str, str]:
-    """Every statement by name, made self-contained."""
-    texts = _texts()
+def statements(packages: Sequence[str] = _PACKAGES) -> dict[str, str]:
+    """Every statement of these packages by name, made self-contained."""
+    texts = _texts(packages)
 
     def complete(name: str) -> str:
         parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _add_parts(name, texts, {}).items())
