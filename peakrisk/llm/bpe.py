@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from peakrisk.llm.batches import as_lists, bounds_of, map_texts, spare_name, text_digest, whole_text
 from peakrisk.llm.vocabulary import PieceCache, Vocabulary
+from peakrisk.schemas import ddl
 
 _BATCH_BYTES = 4 << 20
 _BATCH_TOKENS = 1 << 20
@@ -95,23 +96,38 @@ def _lengths(sequences: pa.Array) -> np.ndarray:
     return sequences.value_lengths().fill_null(0).to_numpy()
 
 
-def encode(docs: DataFrame, bpe: ByteBpe, *, text: str = "text", leaf_bytes: int = 32 << 10) -> DataFrame:
+def encode(
+    docs: DataFrame, bpe: ByteBpe, *, text: str = "text", leaf_bytes: int = 32 << 10, round_trip: bool = False
+) -> DataFrame:
     """Adds ``token_ids``, exactly those that the tokenizers library gives the whole text; none if it is null or empty.
 
     A text of up to ``leaf_bytes`` is a single leaf and is encoded where it is read. Only longer texts are shuffled, and
-    all copies of one are encoded once. Every row comes back, in no particular order.
+    all copies of one are encoded once. Every row comes back, in no particular order. ``round_trip`` also adds
+    ``decoded`` as :func:`decode` would, without the second Python worker that this would take in every task.
     """
-    docs = docs.drop("token_ids")
-    is_leaf = F.octet_length(whole_text(text)) <= leaf_bytes
-    short = docs.where(is_leaf).withColumn("token_ids", _encoded(bpe, text))
+    added = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
+
+    def finish(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([ids, bpe.decode(ids)] if round_trip else [ids], list(added))
+
+    def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for trees in batches:
+            for tree in trees:
+                yield finish(pa.array([bpe.concatenate([leaf.values.to_numpy() for leaf in tree])]))
 
-    long = docs.where(~is_leaf)
-    leaves = long.select(text_digest(text).alias("digest"), F.posexplode(_halves(whole_text(text), leaf_bytes)))
-    encoded = leaves.distinct().select("digest", F.struct("pos", _encoded(bpe, "col").alias("ids")).alias("leaf"))
-    trees = encoded.groupBy("digest").agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
+    def fields(result: Column) -> list[Column]:
+        return [result[name].alias(name) for name in added]
 
-    key = spare_name(docs, "digest")
-    joined = trees.select(F.col("digest").alias(key), _concatenated(bpe, F.col("leaves.ids")).alias("token_ids"))
+    docs = docs.drop(*added)
+    is_leaf = F.octet_length(whole_text(text)) <= leaf_bytes
+    whole = map_texts(lambda texts: finish(bpe.encode(texts)), text, ddl(added), _BATCH_BYTES)
+    short = docs.where(is_leaf).select("*", *fields(whole))
+
+    long, key = docs.where(~is_leaf), spare_name(docs, "digest")
+    leaves = long.select(text_digest(text).alias(key), F.posexplode(_halves(whole_text(text), leaf_bytes))).distinct()
+    leaf = F.struct("pos", map_texts(bpe.encode, "col", "array<int>", _BATCH_BYTES).alias("ids"))
+    trees = leaves.select(key, leaf.alias("leaf")).groupBy(key).agg(F.sort_array(F.collect_list("leaf")).alias("tree"))
+    joined = trees.select(key, *fields(F.arrow_udf(concatenate, ddl(added))("tree.ids")))
     return short.union(long.withColumn(key, text_digest(text)).join(joined, key, "left").drop(key))
 
 
@@ -134,16 +150,3 @@ def _halves(text: Column, leaf_bytes: int) -> Column:
     """The parts of equally many characters that remain when a text is halved until they average ``leaf_bytes``."""
     parts = F.pow(2, F.ceil(F.log2(F.octet_length(text) / leaf_bytes)))
     return F.regexp_extract_all(text, F.format_string("(?s).{1,%d}+", F.ceil(F.length(text) / parts)), 0)
-
-
-def _encoded(bpe: ByteBpe, text: str) -> Column:
-    return map_texts(bpe.encode, text, "array<int>", _BATCH_BYTES)
-
-
-def _concatenated(bpe: ByteBpe, leaves: Column) -> Column:
-    def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for trees in batches:
-            for tree in trees:
-                yield pa.array([bpe.concatenate([leaf.values.to_numpy() for leaf in tree])])
-
-    return F.arrow_udf(concatenate, "array<int>")(leaves)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.llm.batches import whole_text
-from peakrisk.llm.bpe import ByteBpe, decode, encode
+from peakrisk.llm.bpe import ByteBpe, encode
 from peakrisk.llm.decontamination import find_overlaps
 from peakrisk.llm.extraction import extract_text, fit_extractor, training_pages
 from peakrisk.llm.jaccard import link_documents
@@ -50,8 +50,7 @@ def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
 
 def token_round_trip(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the SHA-256 of its ids and decoded text."""
-    bpe = ByteBpe(Vocabulary(tokenizer))
-    return decode(encode(read_table(spark, source, "documents"), bpe), bpe).select(
+    return encode(read_table(spark, source, "documents"), ByteBpe(Vocabulary(tokenizer)), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _list_sha256(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

@@ -72,10 +72,10 @@ def test_texts_are_cut_between_words(tokenizer):
 @pytest.mark.parametrize("leaf_bytes", [97, 32 << 10])
 def test_encoding_equals_the_library_and_decodes_back(spark, bpe, library, leaf_bytes):
     texts = [*ODD_TEXTS, *STUBBORN_TEXTS, prose(1, 30_000), prose(2, 80), prose(2, 80)]
-    encoded = encode(with_clashes(documents(spark, texts)), bpe, leaf_bytes=leaf_bytes)
-    rows = sorted(decode(encoded, bpe).collect(), key=lambda row: row.doc_id)
+    encoded = encode(with_clashes(documents(spark, texts)), bpe, leaf_bytes=leaf_bytes, round_trip=True)
+    rows = sorted(decode(encoded.withColumn("at_once", F.col("decoded")), bpe).collect(), key=lambda row: row.doc_id)
     assert [row.token_ids for row in rows] == [library.encode(text or "").ids for text in texts]
-    assert [row.decoded for row in rows] == [text or "" for text in texts]
+    assert [row.decoded for row in rows] == [row.at_once for row in rows] == [text or "" for text in texts]
     assert [(row.text, row.digest) for row in rows] == [(text, "other") for text in texts]
 
 
