@@ -3,22 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_array(body: Column, element_type: str) -> Column:
     """The elements of ``body``, each null if it is not of that type; null unless the text is one valid JSON array.
 
+    Each element becomes a variant of its own, so Spark's limit on the size of a variant does not apply to the array.
     Spark's parser stops after the first value and ignores what follows. The body is therefore parsed as the first
     of a pair, sealed with its own hash: the seal comes back in second place only if nothing trailed the array.
     """
     seal = F.xxhash64(body)
 
     def unseal(pair: Column) -> Column:
-        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_intact, F.try_variant_get(pair, "$[0]", f"array<{element_type}>"))
+        is_intact = F.try_variant_get(F.get(F.get(pair, 1), 0), "$", "bigint") == seal
+        return F.when(is_intact, F.transform(pair[0], lambda element: F.try_variant_get(element, "$", element_type)))
 
     # Passing the parsed pair to a lambda lets it be used twice without being parsed twice.
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.transform(F.array(sealed), unseal)[0]
+    sealed = F.concat(F.lit("["), body, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    return F.transform(F.array(F.from_json(sealed, "array<array<variant>>", _STRICT_JSON)), unseal)[0]
 
 
 def json_array_size(body: Column) -> Column:

@@ -49,7 +49,7 @@ def test_two_readers_of_a_series_share_one_scan(spark, awkward_source, job):
 
 def test_a_file_is_decoded_once(spark, awkward_source):
     lake = Lake(spark, awkward_source)
-    assert plan_of(load_rejects(spark, awkward_source)).count("parseJson") == 1
+    assert plan_of(load_rejects(spark, awkward_source)).count("from_json") == 1
     for lines in (
         station_csv_scan(spark, awkward_source),
         parse_station_files(lake.station_files(), lake.station_rules()),

@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from peakrisk.errors import DataQualityError, MissingInputError
 from peakrisk.operators.readings import current_load
@@ -15,6 +16,7 @@ from peakrisk.plans.silver_load import (
     load_schema_check,
     load_silver,
 )
+from peakrisk.sources.load_json import parse_load_files
 from tests.builders import files_below, load_file, load_reading, load_record, rows_of, write_tables
 from tests.comparison import assert_same_table
 
@@ -125,3 +127,11 @@ def test_a_record_without_ingestion_time_beats_all_and_an_invalid_one_none(spark
     current = load_current(spark, source(load_readings=readings * 2))
     assert sorted(rows_of(current, "carga_global_mwmed", "carga_mmgd_mwmed")) == [(-3.0, None), (1.0, None)]
     assert_same_table(current_load(current), current)
+
+
+def test_an_array_beyond_the_size_of_one_variant_gives_all_its_records(spark):
+    record = F.lit(json.dumps(load_record(note="PADDING")))
+    padded = F.replace(record, F.lit("PADDING"), F.repeat(F.col("id").cast("string"), 10_000))
+    body = F.concat(F.lit("["), F.repeat(F.concat(padded, F.lit(",")), 14_999), padded, F.lit("]"))
+    parsed = parse_load_files(spark.range(1).select(F.lit("data.json").alias("file_path"), body.alias("body")))
+    assert rows_of(parsed.groupBy("file_status", "carga_global_mwmed").count()) == [("processed", 100.0, 15_000)]
