@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from peakrisk.functions.stats import standard_score
 from peakrisk.jobs import job
 from peakrisk.lake import Lake
-from peakrisk.models.isolation_forest import anomaly_score, grow_forest
+from peakrisk.models.isolation_forest import with_anomaly_score
 from peakrisk.schemas import AREA_DAY
-from peakrisk.storage import materialize
 
 LOAD, HEAT = "carga_media_mwmed", "temperatura_media_c"
 LOAD_MEASURES = (LOAD, "carga_maxima_mwmed", "amplitude_carga_mwmed")
@@ -16,7 +15,7 @@ WEATHER_MEASURES = (HEAT, "temperatura_max_observada_c", "temperatura_min_observ
 
 
 def _features() -> dict[str, Column]:
-    """Standard scores within the area, so that one forest can serve areas of any size and climate."""
+    """Standard scores within the area, so that the features of a day can be compared with each other."""
     area = Window.partitionBy("area_carga")
     # Load is lower every weekend, which is not unusual.
     like_days = Window.partitionBy("area_carga", F.weekday("data_referencia") >= 5)
@@ -32,13 +31,12 @@ def score_anomalies(joined_days: DataFrame, trees: int, seed: int, threshold: fl
     """Each day's anomaly score, its rank in its area, and the feature in which it departs furthest from the usual."""
     features = _features()
     by_area = joined_days.repartition("area_carga")
-    days = materialize(by_area.select(*AREA_DAY, LOAD, HEAT, F.array(*features.values()).alias("features")))
-    forest = grow_forest(days, AREA_DAY, trees, seed)
+    days = by_area.select(*AREA_DAY, LOAD, HEAT, F.array(*features.values()).alias("features"))
 
     sizes = F.transform("features", lambda value: F.abs(value))
     furthest = F.array_position(sizes, F.array_max(sizes)).cast("int")
     most_unusual_first = Window.partitionBy("area_carga").orderBy(F.desc("anomaly_score"), "data_referencia")
-    return days.withColumn("anomaly_score", anomaly_score(forest, F.col("features"))).select(
+    return with_anomaly_score(days, *AREA_DAY, trees, seed).select(
         *AREA_DAY,
         "anomaly_score",
         (F.col("anomaly_score") >= threshold).alias("is_anomaly"),

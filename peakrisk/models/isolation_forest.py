@@ -1,116 +1,55 @@
 """An isolation forest (Liu, Ting and Zhou, 2008): rows that few random cuts set apart from the rest are unusual.
 
-Spark draws each tree's sample and grows the trees in parallel. The forest has a fixed size of about a megabyte, and
-travels to the tasks that score all rows in Arrow batches.
-
-On large data nearly no row is in any sample, and the original method cannot tell a row far beyond a sample's range
-from one at its edge. Here a row's path also ends at each node with the chance that the cut would have fallen between
-it and the sample, had it been among them.
+Each group gets a forest of its own, grown on all of its rows in the task that also scores them. All trees of a forest
+grow together, a level at a time, so a group costs a few array operations per level.
 """
 
 import math
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.operators.dedup import top_per_key
 from peakrisk.tasks import as_matrix, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The method grows each tree on a small sample by design: large ones hide anomalies among their like.
-DEPTH = 8
-SAMPLE_SIZE = 2**DEPTH
-_INNER_NODES = SAMPLE_SIZE - 1
-
 
-class Tree(NamedTuple):
-    """A complete binary tree in which node n has the children 2n + 1 and 2n + 2.
+def with_anomaly_score(rows: DataFrame, group: str, order: str, trees: int, seed: int) -> DataFrame:
+    """Adds ``anomaly_score`` for the array column ``features``, within groups that are small, like an area's days.
 
-    A node that is not split has an infinite cut, which leads to the leftmost leaf below it. ``low`` and ``high`` are
-    the sample's range in a node's feature, and ``cuts_left`` is what a leaf would still need to isolate a point.
+    It runs from 0 to 1: about 0.5 or less for an ordinary row, and close to 1 for one that is isolated at once.
     """
 
-    feature: np.ndarray
-    cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    cuts_left: np.ndarray
-
-
-class Forest(NamedTuple):
-    trees: list[Tree]
-    sample_size: int
-
-
-def grow_forest(rows: DataFrame, key: tuple[str, ...], trees: int, seed: int) -> Forest:
-    """Grows a forest on the array column ``features``. Samples follow a hash of ``key``, not the order of rows."""
-    row_count = rows.count()
-    # Only rows with a low draw can be among a tree's lowest, so nearly all are dropped before anything is sorted.
-    draw = F.xxhash64(*key, "tree", F.lit(seed)) / 2.0**64 + 0.5
-    offers = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn("draw", draw)
-    likely = offers.where(F.col("draw") * row_count <= 2 * SAMPLE_SIZE)
-    samples = top_per_key(likely, ["tree"], ["draw"], SAMPLE_SIZE).select("tree", "features")
+    def score(members: pa.Table) -> pa.Table:
+        members = members.sort_by(order)
+        scores = anomaly_scores(as_matrix(members["features"]), trees, np.random.default_rng(seed))
+        return members.append_column("anomaly_score", pa.array(scores))
 
-    def grow(sample: pa.Table) -> pa.Table:
-        number = sample["tree"][0].as_py()
-        tree = _grow_tree(as_matrix(sample["features"]), np.random.default_rng([seed, number]))
-        return pa.Table.from_pylist([{"tree": number, **tree._asdict()}])
+    return rows.groupBy(group).applyInArrow(score, rows.withColumn("anomaly_score", F.lit(0.0)).schema)
 
-    schema = "tree bigint, feature array<bigint>, " + ", ".join(f"{name} array<double>" for name in Tree._fields[1:])
-    grown = sorted(samples.groupBy("tree").applyInArrow(grow, schema).collect())
-    return Forest([Tree(*map(np.array, arrays)) for _, *arrays in grown], min(row_count, SAMPLE_SIZE))
 
+def anomaly_scores(points: np.ndarray, trees: int, random: np.random.Generator) -> np.ndarray:
+    size = len(points)
+    if size < 2:
+        return np.full(size, 0.5)
 
-def anomaly_score(forest: Forest, features: Column) -> Column:
-    """From 0 to 1: about 0.5 or less for an ordinary row, and close to 1 for one that is isolated at once."""
-    if forest.sample_size < 2:
-        return F.lit(0.5)
+    # One entry for each point in each tree, kept in the order of the nodes that they have reached.
+    point, node, cuts = np.tile(np.arange(size), trees), np.repeat(np.arange(trees), size), np.zeros(size)
+    for _ in range(math.ceil(math.log2(size))):
+        _, first, node = np.unique(node, return_index=True, return_inverse=True)
+        low, high = np.minimum.reduceat(points[point], first), np.maximum.reduceat(points[point], first)
+        feature = (random.random(low.shape) * (high > low)).argmax(axis=1)
+        low, high = (edge[np.arange(len(first)), feature] for edge in (low, high))
+        cuts += np.bincount(point, (high > low)[node], size)
+        node = 2 * node + (points[point, feature[node]] > random.uniform(low, high)[node])
+        in_order = np.argsort(node, kind="stable")
+        point, node = point[in_order], node[in_order]
+    cuts += np.bincount(point, _expected_depth(np.bincount(node)[node]), size)
+    return 2 ** (-cuts / trees / _expected_depth(np.array(size)))
 
-    @F.arrow_udf("double")
-    def score(batch: pa.Array) -> pa.Array:
-        points = as_matrix(batch)
-        mean_length = sum(_path_lengths(tree, points) for tree in forest.trees) / len(forest.trees)
-        return pa.array(2 ** (-mean_length / _expected_depth(forest.sample_size)))
 
-    return score(features)
-
-
-def _expected_depth(size: int) -> float:
+def _expected_depth(size: np.ndarray) -> np.ndarray:
     """How many further random cuts it takes on average to isolate one of ``size`` points."""
-    return max(size - 1, 0) if size <= 2 else 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
-
-
-def _grow_tree(points: np.ndarray, random: np.random.Generator) -> Tree:
-    unsplit = (np.full(_INNER_NODES, value) for value in (0, np.inf, 0.0, 1.0))
-    tree = Tree(*unsplit, cuts_left=np.zeros(SAMPLE_SIZE))
-    pending = [(0, 0, points)]
-    while pending:
-        node, depth, members = pending.pop()
-        splittable = np.flatnonzero((members != members[:1]).any(axis=0))
-        if depth == DEPTH or not len(splittable):
-            tree.cuts_left[((node + 1) << (DEPTH - depth)) - SAMPLE_SIZE] = _expected_depth(len(members))
-            continue
-        tree.feature[node] = splittable[random.integers(len(splittable))]
-        values = members[:, tree.feature[node]]
-        tree.low[node], tree.high[node] = values.min(), values.max()
-        tree.cut[node] = random.uniform(tree.low[node], tree.high[node])
-        goes_right = values >= tree.cut[node]
-        pending += [(2 * node + 1, depth + 1, members[~goes_right]), (2 * node + 2, depth + 1, members[goes_right])]
-    return tree
-
-
-def _path_lengths(tree: Tree, points: np.ndarray) -> np.ndarray:
-    """The expected number of cuts that isolate each point."""
-    each_point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-    length, still_among_others = np.zeros(len(points)), np.ones(len(points))
-    for _ in range(DEPTH):
-        value, low, high = points[each_point, tree.feature[node]], tree.low[node], tree.high[node]
-        is_split = np.isfinite(tree.cut[node])
-        length += still_among_others * is_split
-        still_among_others *= np.where(is_split, (high - low) / (np.maximum(high, value) - np.minimum(low, value)), 1)
-        node = 2 * node + 1 + (value >= tree.cut[node])
-    return length + still_among_others * tree.cuts_left[node - _INNER_NODES]
+    return np.where(size <= 2, size - 1, 2 * (np.log(np.maximum(size - 1, 1)) + np.euler_gamma) - 2 * (size - 1) / size)

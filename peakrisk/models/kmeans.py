@@ -1,8 +1,8 @@
-"""k-means that tries many starts on a small sample and refines only the best one on all rows.
+"""k-means that is seeded from all rows, by k-means|| (Bahmani et al., 2012), and refined on all rows.
 
-A single start often ends in a poor optimum, and MLlib can neither be given initial centres nor repeat its result
-when the rows are laid out differently. Here all rows are passed over only a few times, and each task sends back no
-more than a sum per cluster.
+A single start often ends in a poor optimum, and MLlib can neither try several nor repeat its result when the rows are
+laid out differently. Here a few passes summarise the rows as some hundred weighted points, among which every distant
+group has its own. Many starts are tried on those, and in each pass a task sends back no more than a sum per cluster.
 """
 
 from collections.abc import Iterator
@@ -17,9 +17,9 @@ from peakrisk.tasks import as_matrix, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SAMPLE_SIZE = 2_048
+SEEDING_PASSES = 4
+SEEDS_PER_CLUSTER = 16
 STARTS = 32
-MAX_PASSES = 100
 # Refinement ends when at most this share of the rows is nearer to another cluster's mean than to its own.
 UNSETTLED_SHARE = 0.002
 # Points within this squared distance differ only by rounding error.
@@ -40,21 +40,21 @@ def fit_clusters(rows: DataFrame, key: tuple[str, ...], column: str, count: int)
     ``rows`` must not be empty and is read once per pass.
     """
     points = rows.select(column)
-    centres = _best_start(rows, key, column, count)
+    seeds = _draw_seeds(rows, key, column, SEEDS_PER_CLUSTER * count)
+    centres = _best_start(*_means_and_sizes(_assign(points, seeds, previous=seeds[:1])), count)
     totals = _assign(points, centres, previous=centres)
-    for _ in range(MAX_PASSES):
-        sizes = np.array([cluster.size for cluster in totals])
-        means = np.array([cluster.total for cluster in totals]) / sizes[:, None]
+    # Every pass lowers the sum of squared distances, so this ends.
+    while True:
+        means, sizes = _means_and_sizes(totals)
         clusters = Clusters(centres[[cluster.cluster for cluster in totals]], means, sizes)
 
-        # A cluster that ran empty, or that the sample had no point for, starts again from the worst-fitting point.
+        # A cluster that ran empty starts again from the worst-fitting point.
         outlier = max(cluster.outlier for cluster in totals)
         is_complete = len(totals) == count or outlier.distance <= SAME_POINT
         centres = means if is_complete else np.vstack([means, outlier.point])
         totals = _assign(points, centres, previous=clusters.centres)
         if is_complete and sum(cluster.moved for cluster in totals) <= UNSETTLED_SHARE * sizes.sum():
-            break
-    return clusters
+            return clusters
 
 
 def membership(clusters: Clusters, points: Column) -> Column:
@@ -75,27 +75,48 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
 
-def _best_start(rows: DataFrame, key: tuple[str, ...], column: str, count: int) -> np.ndarray:
-    """Runs the starts in parallel, each seeded by k-means++, on the rows with the lowest hashes."""
+def _means_and_sizes(totals: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.array([cluster.size for cluster in totals])
+    return np.array([cluster.total for cluster in totals]) / sizes[:, None], sizes
 
-    def run_start(sample: pa.Table) -> pa.Table:
-        random = np.random.default_rng(sample["start"][0].as_py())
-        points = as_matrix(sample.sort_by("draw")[column])
-        centres = points[[random.integers(len(points))]]
+
+def _draw_seeds(rows: DataFrame, key: tuple[str, ...], column: str, per_pass: int) -> np.ndarray:
+    """Each pass draws among all rows, with chances by their squared distance from the seeds so far."""
+    seeds = None
+    for number in range(SEEDING_PASSES):
+        gap = F.lit(1.0) if seeds is None else _gap_to(seeds, F.col(column))
+        # In a race of exponential waiting times, the first to finish are a sample weighted by their rates.
+        wait = -F.log((F.pmod(F.xxhash64(*key, F.lit(number)), F.lit(2**53)) + 1) / 2**53)
+        timed = rows.select(column, F.try_divide(wait, gap).alias("wait"))
+        drawn = as_matrix(timed.orderBy(F.asc_nulls_last("wait"), column).limit(per_pass).toArrow()[column])
+        seeds = np.unique(drawn if seeds is None else np.vstack([seeds, drawn]), axis=0)
+    return seeds
+
+
+def _gap_to(seeds: np.ndarray, points: Column) -> Column:
+    @F.arrow_udf("double")
+    def gap(batch: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(as_matrix(batch), seeds).min(axis=1))
+
+    return gap(points)
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The centres of the best of several runs of k-means++ on the weighted summary."""
+
+    def run(start: int) -> tuple[float, np.ndarray]:
+        random = np.random.default_rng(start)
+        centres = random.choice(points, 1, p=weights / weights.sum())
         while len(centres) < count and (gaps := _squared_distances(points, centres).min(axis=1)).max() > SAME_POINT:
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        for _ in range(MAX_PASSES):
-            distances, before = _squared_distances(points, centres), centres
-            nearest = distances.argmin(axis=1)
-            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-            if np.array_equal(centres, before):
-                break
-        return pa.table({"cost": [distances.min(axis=1).sum()], "centres": [centres.tolist()]})
-
-    sample = rows.select(column, F.xxhash64(*key).alias("draw")).orderBy("draw").limit(SAMPLE_SIZE)
-    starts = sample.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))).groupBy("start")
-    results = starts.applyInArrow(run_start, "cost double, centres array<array<double>>")
-    return np.array(results.orderBy("cost", "centres").first().centres)
+            centres = np.vstack([centres, random.choice(points, p=weights * gaps / (weights @ gaps))])
+        cost = np.inf
+        while (lower := weights @ (distances := _squared_distances(points, centres)).min(axis=1)) < cost:
+            cost, nearest = lower, distances.argmin(axis=1)
+            groups = (nearest == cluster for cluster in np.unique(nearest))
+            centres = np.array([np.average(points[inside], 0, weights[inside]) for inside in groups])
+        return cost, centres
+
+    return min(map(run, range(STARTS)), key=lambda result: result[0])[1]
 
 
 def _assign(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:

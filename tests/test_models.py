@@ -3,13 +3,16 @@ import random
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from peakrisk.models.anomalies import anomalous_days
 from peakrisk.models.forecasts import critical_day_forecast, load_forecast
+from peakrisk.models.isolation_forest import anomaly_scores
 from peakrisk.models.kmeans import fit_clusters
 from peakrisk.models.sensitivity import cooling_balance_point, temperature_sensitivity
 from peakrisk.models.shapes import load_shape_clusters
+from peakrisk.storage import materialize
 from tests.builders import at, daily_readings, days_from, load_reading, rows_of, write_tables
 
 HOLIDAY = date(2024, 11, 20)
@@ -146,12 +149,28 @@ def test_there_are_no_more_clusters_than_shapes(spark, source):
     assert rows_of(clusters, "cluster_no", "shape_distance") == [(number, pytest.approx(0)) for number in (1, 1, 1, 2)]
 
 
-def test_a_point_that_the_sample_missed_still_gets_its_cluster(spark):
+def test_a_single_distinct_point_gets_its_cluster(spark):
     points = spark.range(500_000).selectExpr("id", "array(double(CASE WHEN id = 7 THEN 9 ELSE id % 2 END)) AS point")
     clusters = fit_clusters(points, ("id",), "point", 4)
     assert sorted(zip(clusters.means[:, 0], clusters.sizes)) == [(0, 250_000), (1, 249_999), (9, 1)]
 
 
+def test_a_small_far_group_among_many_noisy_points_is_found_and_the_split_is_settled(spark):
+    groups = np.where(np.arange(200_010) < 10, 3, np.arange(200_010) % 3)
+    points = np.array([[0, 0], [9, 0], [0, 9], [300, 300]])[groups] + np.random.default_rng(0).normal(size=(200_010, 2))
+    rows = spark.createDataFrame(pa.table({"id": np.arange(len(points)), "point": points.tolist()}))
+    clusters = fit_clusters(materialize(rows), ("id",), "point", 4)
+    assert sorted(clusters.sizes) == pytest.approx(sorted(np.bincount(groups)), rel=1e-3)
+    own, nearest = (np.linalg.norm(points[:, None] - each, axis=2).argmin(axis=1) for each in clusters[:2])
+    assert np.mean(own == nearest) >= 0.99
+
+
+def test_a_forest_isolates_among_all_points():
+    scores = anomaly_scores(np.array([[0.0]] * 999 + [[1.0]]), 3, np.random.default_rng(0))
+    usual_depth = 2 * (math.log(999) + np.euler_gamma) - 2 * 999 / 1000
+    assert scores[-1] == pytest.approx(2 ** (-1 / usual_depth)) and scores[:-1].max() < 0.5
+
+
 def test_planted_anomalies_lead_their_area_and_scores_repeat(spark, tmp_path):
     days = climate() | {"single": {date(2024, 6, 1): (1.0, 1.0)}}
     days["big"][date(2024, 6, 5)] = (22_000.0, 24.0)
