@@ -11,3 +11,7 @@ class MissingInputError(DataError):
 
 class DataQualityError(DataError):
     """The input was read but did not pass a quality gate."""
+
+
+class QueryError(DataError):
+    """A user's SQL cannot be answered from the tables."""

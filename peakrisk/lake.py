@@ -1,6 +1,7 @@
 """One view of a source folder, whichever layers it happens to hold."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from peakrisk.errors import DataQualityError, MissingInputError
 from peakrisk.functions.paths import file_name
 from peakrisk.functions.temporal import format_stamp
+from peakrisk.jobs import log
 from peakrisk.operators.daily import demand_by_day, join_days, weather_by_day
 from peakrisk.operators.readings import current_load, current_weather
 from peakrisk.operators.scoring import score_days
@@ -19,42 +21,49 @@ from peakrisk.schemas import (
     GOLD_SCORED,
     GOLD_WEATHER,
     INPUT_TABLES,
+    LOAD_FOLDER,
     LOAD_READINGS,
     SILVER_LOAD,
     SILVER_WEATHER,
+    WEATHER_FOLDER,
     WEATHER_READINGS,
     TableSpec,
     ddl,
 )
 from peakrisk.session import prepare
-from peakrisk.sources.files import file_stream, scan_files, spread
+from peakrisk.sources.files import file_stream, scan_files, spread, stream_files
+from peakrisk.sources.lineage import Lineage
 from peakrisk.sources.load_json import load_records, parse_load_files
 from peakrisk.sources.snapshots import newest_files
 from peakrisk.sources.station_csv import parse_station_files, weather_lines
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize
 
-LOAD_FOLDER = "bronze/carga"
-WEATHER_FOLDER = "bronze/clima"
 DOWNLOAD_FOLDER = "downloads"
 
 # Rule tables become part of the query plan. One that is larger than this is not a rule table.
 MAX_RULES = 1_000
 
+_READINGS = {SILVER_LOAD.name: "load_readings", SILVER_WEATHER.name: "weather_readings"}
+
 
 class Lake:
     """Gives jobs the dataset they need from a source folder.
 
-    A dataset is read where it is stored, as a published table or as an input table ``NAME.parquet``, and is otherwise
-    derived from the layer below: landed files, readings, current series, daily tables, scores. The same report thus
-    runs on raw deliveries and, far more cheaply, on a folder whose Gold tables have been built.
+    A dataset is read from its published table if none of its inputs has changed since, and is otherwise derived from
+    the layer below: landed files, readings, current series, daily tables, scores. The same report thus runs on raw
+    deliveries and, far more cheaply, on a folder whose Gold tables have been built.
     """
 
-    def __init__(self, spark: SparkSession, source: str, files_per_batch: int | None = None):
-        """``files_per_batch`` limits the micro-batches of the streams that are read from here."""
+    def __init__(self, spark: SparkSession, source: str, files_per_batch: int | None = None, rebuild: bool = False):
+        """``files_per_batch`` limits the micro-batches of the streams that are read from here.
+
+        To ``rebuild`` is to derive datasets from the readings tables, or else from Silver, whatever is published.
+        """
         self.spark = prepare(spark)
         self.root = Location(spark, source)
-        self._files_per_batch = files_per_batch
+        self.lineage = Lineage(self.root)
+        self._files_per_batch, self._rebuild = files_per_batch, rebuild
 
     def has(self, name: str) -> bool:
         return (self.root / f"{name}.parquet").exists()
@@ -71,14 +80,21 @@ class Lake:
         """``file_path``, ``body`` and ``size_bytes`` of the landed load replies."""
         if self.has("load_files"):
             return self._packed_files("load_files", "body", streaming)
-        files = scan_files(self._reader(streaming), self.root, LOAD_FOLDER)
+        return self.landed_load_files(streaming)
+
+    def landed_load_files(self, streaming: bool = False) -> DataFrame:
+        read = partial(stream_files, self._reader(streaming)) if streaming else scan_files
+        files = read(self.root, LOAD_FOLDER)
         return files.select("file_path", F.col("content").cast("string").alias("body"), "size_bytes")
 
     def station_files(self) -> DataFrame:
         """``file_path``, ``content`` and ``size_bytes`` of the files unpacked from weather archives."""
         if self.has("station_files"):
             return self._packed_files("station_files", "content")
-        return scan_files(self.spark.read, self.root, WEATHER_FOLDER).drop("modified_at")
+        return self.landed_station_files()
+
+    def landed_station_files(self) -> DataFrame:
+        return scan_files(self.root, WEATHER_FOLDER).drop("modified_at")
 
     def weather_archives(self) -> DataFrame:
         """Archives with the Bronze path they belong at.
@@ -91,7 +107,7 @@ class Lake:
         name = file_name(F.col("file_path"))
         year, stamp = F.regexp_extract(name, "[0-9]{4}", 0), format_stamp(F.col("modified_at"))
         path = F.format_string(f"{WEATHER_FOLDER}/ano=%s/ingestion_timestamp=%s/%s", year, stamp, name)
-        downloads = scan_files(self.spark.read, self.root, DOWNLOAD_FOLDER, "*.{zip,ZIP}")
+        downloads = scan_files(self.root, DOWNLOAD_FOLDER).where(F.lower(name).endswith(".zip"))
         return downloads.select(path.alias("file_path"), "content")
 
     def header_rules(self) -> tuple[HeaderRule, ...]:
@@ -148,9 +164,25 @@ class Lake:
         return self.stored_or(GOLD_SCORED, lambda: score_days(self.joined_days()))
 
     def stored_or(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The published table if this folder has it, and otherwise what ``derive`` gives."""
+        """The published table if it is current or cannot be derived here, and otherwise what ``derive`` gives."""
         table = Table(self.root, spec)
-        return table.read() if table.is_published() else derive()
+        is_bypassed = self._rebuild and (spec.name not in _READINGS or self.has(_READINGS[spec.name]))
+        if not is_bypassed and self.lineage.is_current(table):
+            return table.read()
+        try:
+            return derive()
+        except MissingInputError as error:
+            if not table.is_published():
+                raise
+            log.warning("%s is read as it stands. %s", table.location, error)
+            return table.read()
+
+    def current_table(self, spec: TableSpec, elsewhere: Location | None = None) -> Table | None:
+        """This folder's own table, or else one that was built from this folder ``elsewhere``, if it is current."""
+        if self.lineage.is_current(own := Table(self.root, spec)):
+            return own
+        built = elsewhere and Table(elsewhere, spec)
+        return built if built and self.lineage.is_current(built) and Lineage(elsewhere).is_current(built) else None
 
     def _reader(self, streaming: bool) -> DataFrameReader | DataStreamReader:
         return file_stream(self.spark, self._files_per_batch) if streaming else self.spark.read

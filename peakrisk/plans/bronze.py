@@ -10,10 +10,11 @@ from peakrisk.functions.documents import json_array_size
 from peakrisk.functions.paths import segment_value
 from peakrisk.functions.temporal import format_stamp
 from peakrisk.jobs import job, report, report_faults
-from peakrisk.lake import LOAD_FOLDER, Lake
+from peakrisk.lake import Lake
 from peakrisk.operators.calendar import WINDOW_KEY, faulty_requests, request_windows
 from peakrisk.operators.checks import count_labels, tally
-from peakrisk.schemas import REQUIRED_LOAD_COLUMNS, REQUIRED_LOAD_FIELDS
+from peakrisk.operators.joins import salted_join
+from peakrisk.schemas import LOAD_FOLDER, REQUIRED_LOAD_COLUMNS, REQUIRED_LOAD_FIELDS
 from peakrisk.sources.archives import unpack_archives
 from peakrisk.sources.landing import land_files
 from peakrisk.sources.load_json import LOAD_FILE_NAME, explode_records, is_record
@@ -63,8 +64,8 @@ def ingest_load(windows: DataFrame, service: LoadService, root: Location, strict
     # People type the area, and a slash in it must not open a folder of its own.
     stored_folder = _ingestion_folder(F.replace("area", F.lit("/"), F.lit("%2F")))
     targets = windows.select(*WINDOW_KEY, F.concat(stored_folder, F.lit(f"/{LOAD_FILE_NAME}")).alias("file_path"))
-    # A popular window lands once for every request, so the writing is shared out by file and not by window.
-    files = targets.distinct().join(replies.where(landed), list(WINDOW_KEY)).repartition("file_path")
+    # A popular window lands once for every request. Its body goes once to each task that writes some of those files.
+    files = salted_join(targets.distinct(), replies.where(landed), WINDOW_KEY, "file_path")
     contents = files.select("file_path", F.col("body").cast("binary").alias("content"), "record_count")
     totals = tally(
         land_files(contents, root / LOAD_FOLDER),
@@ -81,7 +82,16 @@ def ingest_load(windows: DataFrame, service: LoadService, root: Location, strict
     return outcomes.select("request_id", *WINDOW_KEY, "status", "record_count", folder.alias("folder"))
 
 
-def _service(lake: Lake, service_url: str | None) -> LoadService:
+def ingest_weather(archives: DataFrame, root: Location) -> DataFrame:
+    """Lands and unpacks the archives, reports what could not be taken as it came, and returns the manifest."""
+    manifest = unpack_archives(archives, root)
+    is_renamed = ~F.col("extracted_path").endswith(F.concat(F.lit("extracted/"), "member_path"))
+    statuses = count_labels("status", ("extracted", "unreadable", "empty"))
+    report("weather ingestion", **tally(manifest, **statuses, renamed=F.count_if(is_renamed)))
+    return manifest
+
+
+def load_service(lake: Lake, service_url: str | None) -> LoadService:
     return http_service(service_url) if service_url else recorded_service(lake.table("load_responses"))
 
 
@@ -133,7 +143,7 @@ def load_bronze_ingest(
     lake, root = Lake(spark, source), output_folder(spark, output)
     is_single = any((area, start, end))
     requests = _single_request(spark, area, start, end, requested_at) if is_single else lake.table("load_requests")
-    return ingest_load(plan_windows(requests, root), _service(lake, service_url), root, strict)
+    return ingest_load(plan_windows(requests, root), load_service(lake, service_url), root, strict)
 
 
 @job
@@ -143,7 +153,7 @@ def load_service_scan(
     """Read the requested load straight from the service as a table of records, without landing it."""
     lake = Lake(spark, source)
     windows = request_windows(lake.table("load_requests")).select(*WINDOW_KEY).distinct()
-    replies = _service(lake, service_url)(windows)
+    replies = load_service(lake, service_url)(windows)
     records = explode_records(
         replies, successful_body(), [*WINDOW_KEY, "answered", "http_status"], REQUIRED_LOAD_FIELDS
     )
@@ -161,6 +171,4 @@ def weather_bronze_ingest(
     archives = Lake(spark, source).weather_archives()
     if year:
         archives = archives.where(segment_value(F.col("file_path"), "ano") == str(year))
-    manifest = unpack_archives(archives, output_folder(spark, output))
-    report("weather ingestion", **tally(manifest, **count_labels("status", ("extracted", "unreadable", "empty"))))
-    return manifest
+    return ingest_weather(archives, output_folder(spark, output))

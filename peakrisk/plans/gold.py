@@ -1,20 +1,32 @@
 """Gold: the four daily tables, one by one, all together, or all the way from landed files."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.jobs import job, report, side_by_side
 from peakrisk.lake import Lake
-from peakrisk.operators.checks import count_labels, tally
 from peakrisk.operators.daily import demand_by_day, join_days, weather_by_day
 from peakrisk.operators.scoring import score_days
+from peakrisk.plans.bronze import ingest_load, ingest_weather, load_service, plan_windows
 from peakrisk.plans.silver_load import build_silver_load
 from peakrisk.plans.silver_weather import build_silver_weather
-from peakrisk.schemas import AREA_DAY, GOLD_DEMAND, GOLD_JOINED, GOLD_SCORED, GOLD_WEATHER, MONTH, TableSpec
+from peakrisk.rules import StationRules
+from peakrisk.schemas import (
+    AREA_MONTH,
+    GOLD_DEMAND,
+    GOLD_JOINED,
+    GOLD_SCORED,
+    GOLD_TABLES,
+    GOLD_WEATHER,
+    MONTH,
+    SILVER_TABLES,
+    TableSpec,
+)
 from peakrisk.sources.catalog import register
+from peakrisk.sources.lineage import bringing_up_to_date
 from peakrisk.sources.snapshots import newest_files
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, output_folder
@@ -43,64 +55,108 @@ def build_scores(demand: Table, climate: Table) -> list[Table]:
     return [joined, publish(score_days(joined.read()), GOLD_SCORED, demand.root)]
 
 
-def _stored_days(tables: Sequence[Table]) -> DataFrame:
-    days = (table.read().select(F.lit(table.spec.name).alias("table_name"), *MONTH, *AREA_DAY) for table in tables)
-    return reduce(DataFrame.unionByName, days)
+def build_lake(
+    load_files: DataFrame, station_files: DataFrame, rules: StationRules, root: Location, strict: bool
+) -> list[Table]:
+    """Rebuilds and names all six tables. Gold is left as it was unless both Silver tables were built."""
+    load, weather = side_by_side(
+        root.spark,
+        lambda: build_silver_load(load_files, root, strict),
+        lambda: build_silver_weather(newest_files(station_files), rules, root),
+    )
+    register(load)
+    register(weather)
+    gold = build_gold(load.read(), weather.read(), root)
+    report("gold", **{table.spec.name: table.rows_written for table in gold})
+    return [load, weather, *gold]
+
+
+def _stacked(tables: Sequence[Table]) -> DataFrame:
+    named = (table.read().withColumn("table_name", F.lit(table.spec.name)) for table in tables)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+def _day_span() -> list[Column]:
+    return [F.min("data_referencia").alias("first_day"), F.max("data_referencia").alias("last_day")]
+
+
+def _rebuild(
+    spark: SparkSession, source: str, output: str | None, spec: TableSpec, derive: Callable[[Lake], DataFrame]
+) -> DataFrame:
+    root = output_folder(spark, output)
+    with bringing_up_to_date(root, spec):
+        return publish(derive(Lake(spark, source, rebuild=True)), spec, root).read()
 
 
 @job
 def daily_demand(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish load per area and day as gold.demanda_diaria_area."""
-    return publish(demand_by_day(Lake(spark, source).load()), GOLD_DEMAND, output_folder(spark, output)).read()
+    return _rebuild(spark, source, output, GOLD_DEMAND, lambda lake: demand_by_day(lake.load()))
 
 
 @job
 def daily_weather(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish weather per area and day as gold.clima_diario_area."""
-    return publish(weather_by_day(Lake(spark, source).weather()), GOLD_WEATHER, output_folder(spark, output)).read()
+    return _rebuild(spark, source, output, GOLD_WEATHER, lambda lake: weather_by_day(lake.weather()))
 
 
 @job
 def demand_weather_daily(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish the days that have both load and weather as gold.demanda_clima_diaria."""
-    lake = Lake(spark, source)
-    joined = join_days(lake.daily_demand(), lake.daily_weather())
-    return publish(joined, GOLD_JOINED, output_folder(spark, output)).read()
+
+    def derive(lake: Lake) -> DataFrame:
+        return join_days(lake.daily_demand(), lake.daily_weather())
+
+    return _rebuild(spark, source, output, GOLD_JOINED, derive)
 
 
 @job
 def critical_days(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Score every day from 0 to 100 against its area's percentiles and publish gold.dias_criticos_demanda_clima."""
-    return publish(score_days(Lake(spark, source).joined_days()), GOLD_SCORED, output_folder(spark, output)).read()
+    return _rebuild(spark, source, output, GOLD_SCORED, lambda lake: score_days(lake.joined_days()))
 
 
 @job
 def gold_refresh(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Rebuild all four Gold tables in dependency order and describe each month that they now hold."""
-    lake = Lake(spark, source)
-    days = _stored_days(build_gold(lake.load(), lake.weather(), output_folder(spark, output)))
-    return days.groupBy("table_name", *MONTH).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("area_carga").alias("area_count"),
-        F.min("data_referencia").alias("first_day"),
-        F.max("data_referencia").alias("last_day"),
-    )
+    lake, root = Lake(spark, source, rebuild=True), output_folder(spark, output)
+    with bringing_up_to_date(root, *GOLD_TABLES):
+        tables = build_gold(lake.load(), lake.weather(), root)
+    months = _stacked(tables).groupBy("table_name", *MONTH)
+    return months.agg(F.count("*").alias("row_count"), F.count_distinct("area_carga").alias("area_count"), *_day_span())
 
 
 @job
 def raw_to_risk(spark: SparkSession, source: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Run everything from landed files through Silver and Gold, and return the scored days.
+    """Run everything from landed files through Silver and Gold, and return the scored days."""
+    lake, root = Lake(spark, source), output_folder(spark, output)
+    with bringing_up_to_date(root, *SILVER_TABLES, *GOLD_TABLES):
+        return build_lake(lake.load_files(), lake.station_files(), lake.station_rules(), root, strict)[-1].read()
+
+
+@job
+def ingest_to_gold(
+    spark: SparkSession, source: str, *, output: str | None = None, service_url: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Land both feeds in output, build Silver and Gold from all that has landed there, and describe the six tables.
 
-    Gold is left as it was unless both Silver tables were built.
+    Invalid requests, failed windows and unreadable archives are reported and stop nothing, unless the run is strict.
+    Nothing is landed twice, so the job can be repeated or restarted.
     """
     lake, root = Lake(spark, source), output_folder(spark, output)
-    load, weather = side_by_side(
+    windows = plan_windows(lake.table("load_requests"), root)
+    side_by_side(
         spark,
-        lambda: build_silver_load(lake.load_files(), root, strict),
-        lambda: build_silver_weather(newest_files(lake.station_files()), lake.station_rules(), root),
+        lambda: ingest_load(windows, load_service(lake, service_url), root, strict),
+        lambda: ingest_weather(lake.weather_archives(), root),
+    )
+    landed = Lake(spark, root.uri)
+    with bringing_up_to_date(root, *SILVER_TABLES, *GOLD_TABLES):
+        files = side_by_side(spark, landed.landed_load_files, landed.landed_station_files)
+        tables = build_lake(*files, lake.station_rules(), root, strict)
+    return _stacked(tables).groupBy("table_name", *AREA_MONTH).agg(
+        F.count("*").alias("row_count"),
+        *_day_span(),
+        F.avg(F.coalesce("carga_global_mwmed", "carga_media_mwmed")).alias("mean_load_mwmed"),
+        F.avg(F.coalesce("temperatura_ar_c", "temperatura_media_c")).alias("mean_temperature_c"),
     )
-    register(load)
-    register(weather)
-    gold = build_gold(load.read(), weather.read(), root)
-    report("gold", **tally(_stored_days(gold), **count_labels("table_name", (table.spec.name for table in gold))))
-    return gold[-1].read()

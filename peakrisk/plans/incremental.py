@@ -1,10 +1,11 @@
 """Bringing stored tables up to date with late and revised data, without rebuilding them.
 
-``merge_load`` and ``refresh_weather_snapshots`` are the operations for routine use. The jobs that take a cutoff
-replay history through the same code: they build the table as it stood then and merge what came afterwards.
+``merge_load_delivery`` and ``refresh_weather_snapshots`` are the operations for routine use. The other jobs replay
+history through the same code: they build the tables as they stood at some time and merge what came afterwards.
 """
 
-from dataclasses import replace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,31 +27,38 @@ from peakrisk.operators.readings import (
 )
 from peakrisk.operators.scoring import score_days
 from peakrisk.plans.gold import build_scores
+from peakrisk.plans.silver_weather import from_years, replace_years
 from peakrisk.rules import DEFAULT_CUTOFF
 from peakrisk.schemas import (
     AREA_DAY,
+    AREA_DAY_COLUMNS,
     GOLD_DEMAND,
+    GOLD_JOINED,
+    GOLD_SCORED,
     GOLD_WEATHER,
     LOAD_KEY,
+    MONTH,
+    MONTH_COLUMNS,
     REQUIRED_LOAD_COLUMNS,
     SILVER_LOAD,
     SILVER_WEATHER,
     WEATHER_KEY,
     WEATHER_MEASURES,
+    TableSpec,
 )
 from peakrisk.sources.catalog import register
+from peakrisk.sources.lineage import Lineage, bringing_up_to_date
 from peakrisk.sources.snapshots import recent_snapshots, snapshot_files
 from peakrisk.sources.tables import Table
-from peakrisk.storage import materialize, output_folder
-
-# Silver weather kept apart by archive year, so that each year can follow its own snapshots.
-SNAPSHOT_WEATHER = replace(
-    SILVER_WEATHER,
-    name="observacoes_horarias_por_ano",
-    columns={"snapshot_year": "string", **SILVER_WEATHER.columns},
-    key=("snapshot_year", *WEATHER_KEY),
-    partition_by=("snapshot_year", "area_carga"),
-    required=("area_carga",),
+from peakrisk.storage import Location, materialize, output_folder, scratch_scope
+
+# The number of the last delivery that changed each day's records.
+DAY_DELIVERIES = TableSpec(
+    layer="reports",
+    name="ultima_entrega_por_dia",
+    columns={**AREA_DAY_COLUMNS, "last_delivery": "int", **MONTH_COLUMNS},
+    key=AREA_DAY,
+    partition_by=MONTH,
 )
 
 
@@ -64,9 +72,9 @@ def load_changes(standing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def plan_load_merge(silver: Table, readings: DataFrame) -> DataFrame:
-    """What merging ``readings`` would change in Silver load. Only the partitions that they fall into are read."""
-    incoming = materialize(with_load_calendar(current_load(readings)))
-    return load_changes(silver.recover().partitions_of(incoming), incoming)
+    """What merging ``readings``, which are read twice, would change in the Silver partitions that they fall into."""
+    standing = silver.recover().partitions_of(with_load_calendar(readings))
+    return load_changes(standing, with_load_calendar(current_load(readings)))
 
 
 def refresh_daily_demand(gold: Table, standing: DataFrame, changes: DataFrame) -> DataFrame:
@@ -99,76 +107,120 @@ def refresh_daily_demand(gold: Table, standing: DataFrame, changes: DataFrame) -
     return outcome
 
 
-def snapshot_rows(lines: DataFrame) -> DataFrame:
-    """Silver rows from the lines of one snapshot per year. Years do not compete with each other."""
-    by_year = lines.withColumn("snapshot_year", snapshot_year(F.col("source_file")))
-    return with_weather_calendar(winning_weather(by_year, within=["snapshot_year"]))
+def merge_delivery(readings: DataFrame, root: Location, note: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Merges load into the Silver load and daily demand tables of ``root``, and returns the touched days.
 
+    Silver is changed last, after daily demand and after ``note`` has seen those days, so a run that stops on the way
+    finds the same changes when it is repeated.
+    """
+    silver, demand = Table(root, SILVER_LOAD), Table(root, GOLD_DEMAND)
+    changes = plan_load_merge(silver, readings)
+    if not demand.is_published() or SILVER_LOAD.name in Lineage(root).changes(demand):
+        demand.overwrite(demand_by_day(silver.read()))
+    outcome = refresh_daily_demand(demand, silver.partitions_of(changes, ["area_carga"]), changes)
+    if note:
+        note(outcome)
+    silver.upsert(changes)
+    Lineage(root).follow(demand, silver)
+    return outcome
 
-def merge_snapshots(table: Table, rows: DataFrame, years: list[str]) -> DataFrame:
-    """Makes ``rows`` the table's whole content for ``years``, and returns the observations that differ from before."""
-    rows = materialize(rows)
-    key = list(table.spec.key)
 
-    def measures(side: DataFrame, name: str) -> DataFrame:
-        return side.select(*key, F.struct(*WEATHER_MEASURES).alias(name))
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The observations that differ between two sets of lines. Each archive year is compared on its own."""
+    key = ["snapshot_year", *WEATHER_KEY]
 
-    old, new = F.col("old"), F.col("new")
-    both = measures(_stored_years(table, years), "old").join(measures(rows, "new"), key, "full")
-    changes = materialize(
-        both.where(~old.eqNullSafe(new)).select(
-            *key,
-            _change_kind(was=old, now=new).alias("change_kind"),
-            old["temperatura_ar_c"].alias("old_temperatura_ar_c"),
-            new["temperatura_ar_c"].alias("new_temperatura_ar_c"),
-        )
-    )
-    _replace_years(table, rows, years)
-    return changes
+    def measures(lines: DataFrame, name: str) -> DataFrame:
+        by_year = lines.withColumn("snapshot_year", snapshot_year(F.col("source_file")))
+        return winning_weather(by_year, within=["snapshot_year"]).select(*key, F.struct(*WEATHER_MEASURES).alias(name))
 
-
-def _stored_years(table: Table, years: list[str]) -> DataFrame:
-    return table.recover().read().where(F.col("snapshot_year").isin(years))
+    was, now = F.col("old"), F.col("new")
+    both = measures(old, "old").join(measures(new, "new"), key, "full")
+    return both.where(~was.eqNullSafe(now)).select(
+        *key,
+        _change_kind(was, now).alias("change_kind"),
+        was["temperatura_ar_c"].alias("old_temperatura_ar_c"),
+        now["temperatura_ar_c"].alias("new_temperatura_ar_c"),
+    )
 
 
-def _replace_years(table: Table, rows: DataFrame, years: list[str]) -> None:
-    partitions = table.spec.partition_by
-    table.replace(_stored_years(table, years).select(*partitions).union(rows.select(*partitions)).distinct(), rows)
+def _store_years(silver: Table, lines: DataFrame, years: list[str]) -> None:
+    replace_years(silver, with_weather_calendar(winning_weather(lines)), years)
 
 
 def _change_kind(was: Column, now: Column) -> Column:
     return F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").otherwise("updated")
 
 
+def _restate_scores(root: Location) -> None:
+    """Names the merged tables. Any new day moves its area's thresholds, so scores that can be built are rebuilt."""
+    silver, demand, climate = (Table(root, spec) for spec in (SILVER_LOAD, GOLD_DEMAND, GOLD_WEATHER))
+    register(silver)
+    register(demand)
+    lineage = Lineage(root)
+    if lineage.is_current(climate) and not lineage.is_current(Table(root, GOLD_SCORED)):
+        with bringing_up_to_date(root, GOLD_JOINED, GOLD_SCORED):
+            build_scores(demand, climate)
+
+
 @job
-def merge_load(spark: SparkSession, source: str, *, output: str) -> DataFrame:
+def merge_load_delivery(spark: SparkSession, source: str, *, output: str) -> DataFrame:
     """Merge the source's load into the Silver load and daily demand tables of output, and list the touched days.
 
-    Daily demand is changed first, so a run that stops in between finds the same changes in Silver when it is
-    repeated. If output has daily weather, the scores are then rebuilt, since any new day moves its area's thresholds.
+    If output has current daily weather, the scores follow.
     """
-    readings, root = Lake(spark, source).load_readings(), output_folder(spark, output)
-    silver, demand, climate = (Table(root, spec) for spec in (SILVER_LOAD, GOLD_DEMAND, GOLD_WEATHER))
-    changes = plan_load_merge(silver, readings)
-    if not demand.is_published():
-        demand.overwrite(demand_by_day(silver.read()))
-    outcome = refresh_daily_demand(demand, silver.read(), changes)
-    silver.upsert(changes)
-    register(silver)
-    register(demand)
-    if climate.is_published():
-        build_scores(demand, climate)
+    root = output_folder(spark, output)
+    with bringing_up_to_date(root, SILVER_LOAD, GOLD_DEMAND):
+        outcome = merge_delivery(Lake(spark, source).load_readings(), root)
+    _restate_scores(root)
     return outcome
 
 
+@job
+def merge_load(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    delivery: int | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    delayed_until: str = "2025-02-01",
+) -> DataFrame:
+    """Merge the source's load in three deliveries, or just one of them, and show which last changed each day.
+
+    The first is what was ingested before the cutoff. The third, which arrives out of order, is what was ingested from
+    then up to delayed_until. Each merge sees only its delivery and the stored tables.
+    """
+    root = output_folder(spark, output)
+    silver, demand, deliveries = (Table(root, spec) for spec in (SILVER_LOAD, GOLD_DEMAND, DAY_DELIVERIES))
+    arrives_in = F.when(ingested_before(cutoff), 1).when(ingested_before(delayed_until), 3).otherwise(2)
+
+    def note(number: int, days: DataFrame) -> None:
+        deliveries.upsert(days.withColumns({"last_delivery": F.lit(number), **month_keys("data_referencia")}))
+
+    with bringing_up_to_date(root, *(() if delivery else (SILVER_LOAD, GOLD_DEMAND))):
+        readings = Lake(spark, source).load_readings()
+        for number in [delivery] if delivery else [1, 2, 3]:
+            with scratch_scope():
+                merge_delivery(readings.where(arrives_in == number), root, partial(note, number))
+    _restate_scores(root)
+
+    held = silver.read().groupBy(*AREA_DAY).agg(F.count("*").alias("silver_rows"))
+    return demand.read().join(held, list(AREA_DAY), "left").join(deliveries.read().drop(*MONTH), list(AREA_DAY), "left")
+
+
 @job
 def refresh_weather_snapshots(spark: SparkSession, source: str, *, output: str, year: str | None = None) -> DataFrame:
-    """Bring the per-year weather table of output to the source's newest snapshots, and list what changed."""
-    lake = Lake(spark, source)
-    files = lake.station_files()
-    (newest,) = recent_snapshots(files, 1, year)
-    lines = lake.station_lines(snapshot_files(files, newest))
-    return merge_snapshots(Table(output_folder(spark, output), SNAPSHOT_WEATHER), snapshot_rows(lines), list(newest))
+    """Bring the Silver weather table of output to the source's newest snapshots, and list what changed."""
+    lake, root = Lake(spark, source), output_folder(spark, output)
+    silver = Table(root, SILVER_WEATHER)
+    with bringing_up_to_date(root, SILVER_WEATHER):
+        files = lake.station_files()
+        (newest,) = recent_snapshots(files, 1, year)
+        lines = lake.station_lines(snapshot_files(files, newest))
+        changes = materialize(snapshot_changes(silver.recover().read().where(from_years(list(newest))), lines))
+        _store_years(silver, lines, list(newest))
+    register(silver)
+    return changes
 
 
 @job
@@ -176,11 +228,12 @@ def load_upsert(
     spark: SparkSession, source: str, *, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Build Silver load as it stood at the cutoff, merge the later ingestions, and show what happened to each row."""
-    readings, early = Lake(spark, source).load_readings(), ingested_before(cutoff)
     silver = Table(output_folder(spark, output), SILVER_LOAD)
-    silver.overwrite(with_load_calendar(current_load(readings.where(early))))
-    changes = plan_load_merge(silver, readings.where(~early))
-    silver.upsert(changes)
+    with bringing_up_to_date(silver.root, SILVER_LOAD):
+        readings, early = Lake(spark, source).load_readings(), ingested_before(cutoff)
+        silver.overwrite(with_load_calendar(current_load(readings.where(early))))
+        changes = plan_load_merge(silver, readings.where(~early))
+        silver.upsert(changes)
 
     load, replaced_load = F.col("carga_global_mwmed"), F.col("previous.carga_global_mwmed")
     actions = changes.select(*LOAD_KEY, _change_kind(was=replaced_load, now=load).alias("action"), "previous")
@@ -209,16 +262,18 @@ def weather_snapshot_merge(
     spark: SparkSession, source: str, *, output: str | None = None, year: str | None = None
 ) -> DataFrame:
     """Store each year's second newest snapshot, bring the table to the newest, and list what changed."""
-    lake = Lake(spark, source)
-    files = lake.station_files()
-    newest, previous = recent_snapshots(files, 2, year, required=False)
-    lines = lake.station_lines(snapshot_files(files, newest, previous))
-    path = F.col("source_file")
-    is_newest = snapshot_stamp(path) == look_up(snapshot_year(path), newest)
-
-    table = Table(output_folder(spark, output), SNAPSHOT_WEATHER)
-    _replace_years(table, snapshot_rows(lines.where(~is_newest)), list(newest))
-    return merge_snapshots(table, snapshot_rows(lines.where(is_newest)), list(newest))
+    lake, root = Lake(spark, source), output_folder(spark, output)
+    with bringing_up_to_date(root, SILVER_WEATHER):
+        files = lake.station_files()
+        newest, previous = recent_snapshots(files, 2, year, required=False)
+        lines = lake.station_lines(snapshot_files(files, newest, previous))
+        path = F.col("source_file")
+        is_newest = snapshot_stamp(path) == look_up(snapshot_year(path), newest)
+        old, new = lines.where(~is_newest), lines.where(is_newest)
+        with scratch_scope():
+            for generation in (old, new):
+                _store_years(Table(root, SILVER_WEATHER), generation, list(newest))
+    return snapshot_changes(old, new)
 
 
 @job

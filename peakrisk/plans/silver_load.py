@@ -11,6 +11,7 @@ from peakrisk.lake import Lake
 from peakrisk.operators.checks import named, tally
 from peakrisk.operators.readings import current_load, is_valid_load, winning_load, with_load_calendar
 from peakrisk.schemas import LOAD_FIELDS, OPTIONAL_LOAD_FIELDS, REQUIRED_LOAD_COLUMNS, REQUIRED_LOAD_FIELDS, SILVER_LOAD
+from peakrisk.sources.lineage import bringing_up_to_date
 from peakrisk.sources.load_json import (
     LOAD_FILE_NAME,
     is_record,
@@ -90,7 +91,7 @@ def build_silver_load(files: DataFrame, root: Location, strict: bool = False) ->
     save(set_aside(parsed), root / QUARANTINE_FOLDER)
     table = Table(root, SILVER_LOAD).overwrite(with_load_calendar(current_load(load_records(parsed))))
     rows_valid = figures["rows_read"] - figures["rows_rejected"]
-    report("silver load", **figures, rows_before_dedup=rows_valid, rows_after_dedup=table.read().count())
+    report("silver load", **figures, rows_before_dedup=rows_valid, rows_after_dedup=table.rows_written)
     return table
 
 
@@ -192,5 +193,6 @@ def load_current(spark: SparkSession, source: str) -> DataFrame:
 @job
 def load_silver(spark: SparkSession, source: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Rebuild the Silver load table from all landed files; strict stops before writing if anything is rejected."""
-    table = build_silver_load(Lake(spark, source).load_files(), output_folder(spark, output), strict)
-    return table.read().drop("record_no")
+    root = output_folder(spark, output)
+    with bringing_up_to_date(root, SILVER_LOAD):
+        return build_silver_load(Lake(spark, source).load_files(), root, strict).read().drop("record_no")

@@ -1,5 +1,6 @@
 """Working with Silver as stored tables: naming them in the catalog and reading single partitions."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,32 +9,34 @@ from pyspark.sql import functions as F
 from peakrisk.jobs import job, side_by_side
 from peakrisk.lake import Lake
 from peakrisk.operators.readings import current_load, current_weather, with_load_calendar, with_weather_calendar
-from peakrisk.schemas import MONTH, SILVER_LOAD, SILVER_WEATHER, WEATHER_KEY
-from peakrisk.sources.catalog import register
+from peakrisk.schemas import MONTH, SILVER_LOAD, SILVER_WEATHER, WEATHER_KEY, TableSpec
+from peakrisk.sources.catalog import named, qualified_name
+from peakrisk.sources.lineage import bringing_up_to_date
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder
 
 
 def stored_load(lake: Lake, root: Location) -> Table:
-    """The source's own Silver load table. If it has none, one is written below ``root`` from its readings."""
-    published = Table(lake.root, SILVER_LOAD)
-    if published.is_published():
-        return published
-    return Table(root, SILVER_LOAD).overwrite(with_load_calendar(current_load(lake.load_readings())))
+    """A current Silver load table of the source, which is written below ``root`` if there is none."""
+    return _stored(lake, root, SILVER_LOAD, lambda: with_load_calendar(current_load(lake.load_readings())))
 
 
 def stored_weather(lake: Lake, root: Location) -> Table:
-    """The source's own Silver weather table. If it has none, one is written below ``root`` from its readings."""
-    published = Table(lake.root, SILVER_WEATHER)
-    if published.is_published():
-        return published
-    return Table(root, SILVER_WEATHER).overwrite(with_weather_calendar(current_weather(lake.weather_readings())))
+    """A current Silver weather table of the source, which is written below ``root`` if there is none."""
+    return _stored(lake, root, SILVER_WEATHER, lambda: with_weather_calendar(current_weather(lake.weather_readings())))
+
+
+def _stored(lake: Lake, root: Location, spec: TableSpec, derive: Callable[[], DataFrame]) -> Table:
+    if table := lake.current_table(spec, root):
+        return table
+    with bringing_up_to_date(root, spec, source=lake.lineage):
+        return Table(root, spec).overwrite(derive())
 
 
 def registered_partitions(table: Table) -> DataFrame:
-    """Registers the table, and counts the rows of each partition as seen through its name."""
+    """Counts the rows of each partition as seen through the table's name."""
     keys = table.spec.partition_by
-    partitions = table.spark.table(register(table)).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    partitions = table.spark.table(qualified_name(table)).groupBy(*keys).agg(F.count("*").alias("row_count"))
     path = F.concat_ws("/", *(F.concat_ws("", F.lit(f"{key}="), key) for key in keys))
     return partitions.select(F.lit(table.spec.name).alias("table_name"), path.alias("partition_path"), "row_count")
 
@@ -50,7 +53,8 @@ def silver_catalog_register(spark: SparkSession, source: str, *, output: str | N
     lake, root = Lake(spark, source), output_folder(spark, output)
     load, weather = side_by_side(spark, lambda: stored_load(lake, root), lambda: stored_weather(lake, root))
     # Counted now, because a later job may give these names to other folders.
-    return materialize(registered_partitions(load).unionByName(registered_partitions(weather)))
+    with named([load, weather]):
+        return materialize(registered_partitions(load).unionByName(registered_partitions(weather)))
 
 
 @job
@@ -67,5 +71,5 @@ def pruned_table_scan(
 
     Pass an empty area, year or month to read all of them.
     """
-    silver = stored_weather(Lake(spark, source), output_folder(spark, output)).read()
+    silver = stored_weather(Lake(spark, source), output_folder(spark, output)).scan()
     return matching(silver, area_carga=area, ano=year, mes=month).select(*WEATHER_KEY, "uf", "temperatura_ar_c", *MONTH)

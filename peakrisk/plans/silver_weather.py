@@ -1,5 +1,7 @@
 """Silver weather: from station files to one typed observation per station and instant, and the checks on the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from peakrisk.lake import Lake
 from peakrisk.operators.checks import named, tally
 from peakrisk.operators.readings import current_weather, is_valid_weather, winning_weather, with_weather_calendar
 from peakrisk.rules import StationRules
-from peakrisk.schemas import SILVER_WEATHER, WEATHER_KEY
+from peakrisk.schemas import MONTH, SILVER_WEATHER, WEATHER_KEY
+from peakrisk.sources.lineage import bringing_up_to_date
 from peakrisk.sources.snapshots import newest_files
 from peakrisk.sources.station_csv import is_line, parse_station_files, read_headers, read_lines, read_preambles
 from peakrisk.sources.tables import Table
@@ -41,8 +44,31 @@ def _file_outcomes(parsed: DataFrame) -> DataFrame:
     return files.select("file_path", status.alias("status"), "rows_read", "rows_rejected")
 
 
-def build_silver_weather(files: DataFrame, rules: StationRules, root: Location) -> Table:
-    """Replaces the Silver table by the lines of the given files, and stores what became of each file."""
+def from_years(years: Sequence[str]) -> Column:
+    """True for the rows that came from the archives of these years."""
+    return snapshot_year(F.col("source_file")).isin(list(years))
+
+
+def replace_years(silver: Table, rows: DataFrame, years: Sequence[str]) -> None:
+    """Puts ``rows``, one per station and instant, in place of what Silver has from the archives of ``years``.
+
+    Rows from other years' archives stay, and compete with the new ones as they would in a rebuild. Only a rebuild can
+    bring back a line that once lost to another year's.
+    """
+    if not silver.location.exists():
+        silver.overwrite(rows)
+        return
+    rows, key = materialize(rows.select(*SILVER_WEATHER.columns)), list(WEATHER_KEY)
+    others = silver.recover().partitions_of(rows, MONTH).where(~from_years(years))
+    rivals = materialize(others.join(rows, key, "left_semi"))
+    if not rivals.isEmpty():
+        rows = materialize(winning_weather(rows.unionByName(rivals)))
+    replaced = silver.read().where(from_years(years)).unionByName(rivals).unionByName(rows)
+    silver.replace(materialize(replaced.select(*SILVER_WEATHER.partition_by, *key)), rows)
+
+
+def build_silver_weather(files: DataFrame, rules: StationRules, root: Location, year: str | None = None) -> Table:
+    """Replaces Silver, or one archive year of it, by the files' lines, and stores what became of each file."""
     parsed = materialize(parse_station_files(files, rules))
     file_report = root / FILE_REPORT_FOLDER
     figures = tally(
@@ -54,7 +80,11 @@ def build_silver_weather(files: DataFrame, rules: StationRules, root: Location)
     )
     if not figures["rows_before_dedup"]:
         raise MissingInputError(f"No station file has a valid line; see {file_report}.")
-    table = Table(root, SILVER_WEATHER).overwrite(with_weather_calendar(winning_weather(parsed)))
+    table, rows = Table(root, SILVER_WEATHER), with_weather_calendar(winning_weather(parsed))
+    if year:
+        replace_years(table, rows, [str(year)])
+    else:
+        table.overwrite(rows)
     report("silver weather", **figures, **tally(table.read(), **_profile()))
     return table
 
@@ -121,10 +151,11 @@ def weather_current(spark: SparkSession, source: str) -> DataFrame:
 def weather_silver(
     spark: SparkSession, source: str, *, output: str | None = None, year: str | None = None
 ) -> DataFrame:
-    """Rebuild the Silver weather table from each year's newest snapshot, or from that of one year alone."""
-    lake = Lake(spark, source)
-    files = newest_files(lake.station_files(), year)
-    return build_silver_weather(files, lake.station_rules(), output_folder(spark, output)).read().drop("line_no")
+    """Rebuild the Silver weather table from each year's newest snapshot, or replace just the rows of one year's."""
+    lake, root = Lake(spark, source), output_folder(spark, output)
+    with bringing_up_to_date(root, SILVER_WEATHER):
+        files = newest_files(lake.station_files(), year)
+        return build_silver_weather(files, lake.station_rules(), root, year).read().drop("line_no")
 
 
 @job

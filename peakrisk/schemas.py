@@ -18,7 +18,11 @@ def doubles(*names: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A published table. ``required`` names columns beyond the key that are never null."""
+    """A published table.
+
+    A folder name cannot tell empty text from null. ``required`` names the partition columns beyond the key that are
+    never null, and ``may_be_blank`` those that can be either, for which the files hold a flag.
+    """
 
     layer: str
     name: str
@@ -26,7 +30,11 @@ class TableSpec:
     key: tuple[str, ...]
     partition_by: tuple[str, ...]
     required: tuple[str, ...] = ()
+    may_be_blank: tuple[str, ...] = ()
+
 
+LOAD_FOLDER = "bronze/carga"
+WEATHER_FOLDER = "bronze/clima"
 
 LOAD_KEY = ("area_carga", "referencia_utc")
 WEATHER_KEY = ("codigo_estacao", "data_hora_utc")
@@ -166,6 +174,7 @@ SILVER_WEATHER = TableSpec(
     key=WEATHER_KEY,
     partition_by=("area_carga", "uf", *MONTH),
     required=("uf",),
+    may_be_blank=("area_carga",),
 )
 
 DAILY_LOAD_FIGURES = ("carga_media_mwmed", "carga_minima_mwmed", "carga_maxima_mwmed", "amplitude_carga_mwmed")
@@ -226,4 +235,5 @@ def scored_figures(signals: Sequence[RiskSignal]) -> Columns:
 
 GOLD_SCORED = _gold("dias_criticos_demanda_clima", scored_figures(RISK_SIGNALS))
 
+SILVER_TABLES = (SILVER_LOAD, SILVER_WEATHER)
 GOLD_TABLES = (GOLD_DEMAND, GOLD_WEATHER, GOLD_JOINED, GOLD_SCORED)

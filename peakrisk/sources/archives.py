@@ -32,14 +32,16 @@ _MANIFEST = pa.schema(
 # What zipfile and its codecs raise for cut, corrupt, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
-# The longest file or folder name that common file systems accept.
+# The longest file or folder name that common file systems accept, and a path that leaves room in an object's key.
 _MAX_NAME_BYTES = 255
+_MAX_PATH_BYTES = 768
 
 
 def unpack_archives(archives: DataFrame, root: Location) -> DataFrame:
     """Store each archive under its ``file_path`` and its files in ``extracted/`` beside it; return the manifest.
 
     Files stream from the archive to storage inside the task that holds it, so unpacked bytes are never shuffled.
+    A file whose name cannot be stored gets a stand-in, which its ``extracted_path`` shows.
     """
     root_uri = root.uri
 
@@ -64,9 +66,10 @@ def _land_archive(zone: LandingZone, path: str, content: bytes) -> list[dict]:
         return [{"member_path": "", "status": "unreadable"}]
 
     folder, separator, _ = path.rpartition("/")
+    subfolders = {str(parent) for name in members for parent in PurePosixPath(name).parents}
     manifest = []
     for name, entry in members.items():
-        target = f"{folder}{separator}extracted/{name}"
+        target = f"{folder}{separator}extracted/{_storable(name, subfolders)}"
         with archive.open(entry) as member:
             zone.put(target, member)
         manifest.append({"member_path": name, "status": "extracted", "extracted_path": target, **fingerprints[entry]})
@@ -77,13 +80,18 @@ def _members(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
     """The archive's files by their safe path. Of entries that share one, the last counts."""
     members = {safe_path(entry.filename): entry for entry in archive.infolist() if not entry.filename.endswith("/")}
     members.pop("", None)
-    if any(str(parent) in members for name in members for parent in PurePosixPath(name).parents):
-        raise ValueError("A name stands for both a file and a folder.")
-    if any(len(segment.encode()) > _MAX_NAME_BYTES for name in members for segment in name.split("/")):
-        raise ValueError("A name is too long to be stored.")
     return members
 
 
+def _storable(name: str, subfolders: set[str]) -> str:
+    """The name itself, unless it is too long or also a folder's: then its hash and its end, with the extension."""
+    encoded = name.encode()
+    fits = len(encoded) <= _MAX_PATH_BYTES and max(map(len, encoded.split(b"/"))) <= _MAX_NAME_BYTES
+    if fits and name not in subfolders:
+        return name
+    return f"{hashlib.sha256(encoded).hexdigest()[:32]}-{name.rpartition('/')[2][-50:]}"
+
+
 def _fingerprint(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
     with archive.open(entry) as member:
         digest = hashlib.file_digest(member, "sha256")

@@ -1,28 +1,80 @@
 """Giving stored folders a name in Spark's catalog."""
 
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from peakrisk.schemas import ddl
 from peakrisk.sources.tables import Table
+from peakrisk.storage import Location, OwnFolder
+
+# An entry's comment says which lake it belongs to, and whether somebody chose that folder.
+_CHOSEN, _THROWAWAY = "Part of the lake ", "Part of the throwaway output "
+
+# The jobs of one application share its catalog, and changing an entry takes several statements.
+_CATALOG_LOCK = threading.RLock()
+
 
+def qualified_name(table: Table) -> str:
+    return f"{table.spec.layer}.{table.spec.name}"
 
-def register(table: Table) -> str:
+
+def register(table: Table) -> str | None:
     """Expose the table's folder as ``layer.name`` with every partition that it holds now, and return that name.
 
     The entry is external: nothing is copied, and renewing or dropping it leaves the files alone. Register again to
-    make later partitions visible.
+    make later partitions visible. The output of a job that was given none never takes a name away from a chosen
+    folder; the result is then None.
     """
-    spark, spec = table.spark, table.spec
-    name = f"{spec.layer}.{spec.name}"
-    # Dropping a database deletes its folder, so that must not be the one holding the tables.
-    managed_folder = table.root / f"{spec.layer}/_managed"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.layer} LOCATION :folder", {"folder": managed_folder.uri})
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by something other than an external table, which will not be dropped.")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({ddl(spec.columns)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION :folder",
-        {"folder": table.location.uri},
-    )
-    spark.catalog.recoverPartitions(name)
+    with _CATALOG_LOCK:
+        return None if _outranking(table) else _point_at(table)
+
+
+@contextmanager
+def named(tables: Sequence[Table]) -> Iterator[None]:
+    """Inside the block the tables have their names, even those that :func:`register` would refuse them."""
+    with _CATALOG_LOCK:
+        owners = list(filter(None, map(_outranking, tables)))
+        try:
+            for table in tables:
+                _point_at(table)
+            yield
+        finally:
+            for owner in owners:
+                _point_at(owner)
+
+
+def _comment(table: Table) -> str | None:
+    """That of the entry which now has the table's name; None if the name is free."""
+    catalog, name = table.spark.catalog, qualified_name(table)
+    if not catalog.tableExists(name):
+        return None
+    entry = catalog.getTable(name)
+    if entry.tableType != "EXTERNAL":
+        raise ValueError(f"{name} is taken by something other than an external table, which will not be dropped.")
+    return entry.description or ""
+
+
+def _outranking(table: Table) -> Table | None:
+    """The table of a chosen folder that holds the name, if this one is a throwaway."""
+    if not (isinstance(table.root, OwnFolder) and (comment := _comment(table)) and comment.startswith(_CHOSEN)):
+        return None
+    holder = Table(Location(table.spark, comment.removeprefix(_CHOSEN)), table.spec)
+    return holder if holder.is_published() else None
+
+
+def _point_at(table: Table) -> str:
+    spark, spec, name = table.spark, table.spec, qualified_name(table)
+    comment = (_THROWAWAY if isinstance(table.root, OwnFolder) else _CHOSEN) + table.root.uri
+    if _comment(table) != comment:
+        # Dropping a database deletes its folder, so that must not be the one holding the tables.
+        managed_folder = table.root / f"{spec.layer}/_managed"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.layer} LOCATION :folder", {"folder": managed_folder.uri})
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl(spec.columns)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION :folder COMMENT :comment",
+            {"folder": table.location.uri, "comment": comment},
+        )
+    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     return name

@@ -1,14 +1,79 @@
 """Finding raw files below a folder and reading each as one row."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from peakrisk.errors import MissingInputError
-from peakrisk.storage import Location
+from peakrisk.sources.landing import PARTIAL_NAME
+from peakrisk.storage import Location, materialize
+from peakrisk.tasks import open_file_system, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A folder is an entry without a size.
+_LISTING = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+_TASK_BYTES = 64 << 20
+_BATCH_BYTES = 8 << 20
+_OPENING_COST_BYTES = 64 << 10
+
+
+def scan_files(root: Location, folder: str) -> DataFrame:
+    """``file_path`` (from ``root``), ``content``, ``size_bytes`` and ``modified_at`` of all files at any depth.
+
+    Spark's own readers leave out empty files and names that start with a dot or an underscore, so tasks list and open
+    the files here, skipping only those that are still being landed. All but the content comes from the listing, so a
+    filter on it keeps files from being opened at all.
+    """
+    _require(root / folder)
+    spark, root_uri = root.spark, root.uri
+    cores = spark.sparkContext.defaultParallelism
+
+    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+        return entries.mapInArrow(partial(_list_folders, root_uri, recursive), from_arrow_schema(_LISTING))
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files, base = open_file_system(root_uri)
+        for paths in batches:
+            contents, held = [], 0
+            for number, path in enumerate(paths.to_pylist(), 1):
+                with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                    contents.append(stream.read())
+                held += len(contents[-1])
+                if held >= _BATCH_BYTES or number == len(paths):
+                    yield pa.array(contents, pa.binary())
+                    contents, held = [], 0
+
+    top = spark.sql("SELECT :folder AS file_path, bigint(NULL) AS size_bytes", {"folder": folder})
+    listing = materialize(expand(expand(top, False).repartition(cores, "file_path"), True))
+    cost = listing.agg(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    dealt = listing.repartition(max(cores, cost // _TASK_BYTES), "file_path")
+    content = F.arrow_udf(read, "binary")("file_path")
+    return dealt.select("file_path", content.alias("content"), "size_bytes", "modified_at")
+
+
+def _list_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passes files on, and replaces each folder by its entries or, if ``recursive``, by all the files below it."""
+    files, base = open_file_system(root_uri)
+    for batch in batches:
+        for entry in batch.to_pylist():
+            found = [entry]
+            if entry["size_bytes"] is None:
+                found = [
+                    {"file_path": info.path[len(base) + 1 :], "size_bytes": info.size, "modified_at": info.mtime}
+                    for info in files.get_file_info(FileSelector(f"{base}/{entry['file_path']}", recursive=recursive))
+                    if (info.is_file or not recursive) and not PARTIAL_NAME.fullmatch(info.base_name)
+                ]
+            yield pa.RecordBatch.from_pylist(found, _LISTING)
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one dated a week before the newest it has seen."""
@@ -16,33 +81,25 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def scan_files(
-    reader: DataFrameReader | DataStreamReader, root: Location, folder: str, pattern: str = "*"
-) -> DataFrame:
-    """``file_path`` (from ``root``), ``content``, ``size_bytes`` and ``modified_at`` of matching files at any depth.
-
-    All but the content comes from the file listing, so a filter on it keeps files from being opened at all. Spark
-    leaves out files of zero bytes and those whose name starts with a dot or an underscore.
-    """
-    location = root / folder
-    if not location.exists():
-        raise MissingInputError(f"There is no folder {location}.")
+def stream_files(reader: DataStreamReader, root: Location, folder: str) -> DataFrame:
+    """``file_path``, ``content`` and ``size_bytes`` of files as they appear, if Spark's file source sees them."""
+    location = _require(root / folder)
     _require_unicode_names(location)
-    found = reader.load(
-        location.uri, "binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
-    )
+    found = reader.load(location.uri, "binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     # The listed path is percent-encoded, but a plus sign in it is no space.
     full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return found.select(
-        F.substr(full_path, F.lit(len(root.uri.rstrip("/")) + 2)).alias("file_path"),
-        "content",
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    file_path = F.substr(full_path, F.lit(len(root.uri.rstrip("/")) + 2))
+    return found.select(file_path.alias("file_path"), "content", F.col("length").alias("size_bytes"))
+
+
+def _require(location: Location) -> Location:
+    if not location.exists():
+        raise MissingInputError(f"There is no folder {location}.")
+    return location
 
 
 def _require_unicode_names(location: Location) -> None:
-    """Station files are named after their towns, and Java in an ASCII locale silently skips accented local names."""
+    """Java in an ASCII locale silently skips local files with accented names."""
     encoding = location.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
     if location.uri.startswith("file:") and encoding in ("ANSI_X3.4-1968", "US-ASCII"):
         raise RuntimeError("Spark cannot see local files with accented names in this locale. Set LC_ALL=C.UTF-8.")

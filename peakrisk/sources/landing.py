@@ -1,5 +1,6 @@
 """Landing raw files under exact names from inside Spark tasks, which Spark's own writers cannot do."""
 
+import re
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,9 @@ from peakrisk.tasks import open_file_system, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The name of a file while it is being written.
+PARTIAL_NAME = re.compile(r"\.[0-9a-f]{32}\.partial")
+
 
 def safe_path(path: str) -> str:
     """``path`` without empty, ``.`` and ``..`` segments, so that it cannot lead out of a folder."""

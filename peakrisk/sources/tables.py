@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from peakrisk.schemas import TableSpec, ddl
@@ -23,6 +23,7 @@ class Table:
         self.root = root
         self.spec = spec
         self.location = root / f"{spec.layer}/{spec.name}"
+        self.rows_written = 0
 
     def is_published(self) -> bool:
         """True once a write has run to its end."""
@@ -30,19 +31,36 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows under the declared schema, so that ``mes=01`` stays text; none if nothing is stored."""
+        return self._with_blanks(self.scan())
+
+    def scan(self) -> DataFrame:
+        """As :meth:`read`, but every blank of a ``may_be_blank`` column is null, so a filter on it prunes folders."""
         spec = self.spec
+        columns = {**spec.columns, **{_empty_flag(name): "boolean" for name in spec.may_be_blank}}
         if not self.location.exists():
-            columns = (F.lit(None).cast(kind).alias(name) for name, kind in spec.columns.items())
-            return self.spark.range(0).select(*columns)
-        stored = self.spark.read.schema(ddl(spec.columns)).parquet(self.location.uri)
-        # A folder name cannot tell empty text from null. In a column that is never null it can only be the former.
+            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+        stored = self.spark.read.schema(ddl(columns)).parquet(self.location.uri)
         never_null = [name for name in spec.partition_by if name in spec.key + spec.required]
-        restored = {name: F.coalesce(name, F.lit("")) for name in never_null if spec.columns[name] == "string"}
-        return stored.withColumns(restored).select(*spec.columns)
+        return stored.fillna("", never_null) if never_null else stored
+
+    def _with_blanks(self, scanned: DataFrame) -> DataFrame:
+        blanks = {name: F.coalesce(name, F.when(F.col(_empty_flag(name)), "")) for name in self.spec.may_be_blank}
+        return scanned.withColumns(blanks).select(*self.spec.columns)
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall into. No other file is opened."""
-        return self._read_partitions(self._partition_ids(rows))
+    def written_at(self) -> int | None:
+        """When the last write ended; None if none has."""
+        return (self.location / "_SUCCESS").modified_at() if self.is_published() else None
+
+    def partitions_of(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into, by all partition columns or just those in ``by``.
+
+        No other file is opened: Spark prunes partitions with a broadcast side of a join, provided that it is filtered.
+        That side has a row per folder, like the listing that Spark holds in order to read or write them.
+        """
+        by = by or self.spec.partition_by
+        wanted = rows.groupBy(*by).count().where("count > 0").select(_partition_id(by).alias("_wanted"))
+        pruned = self.scan().join(F.broadcast(wanted), _partition_id(by) == F.col("_wanted"), "left_semi")
+        return self._with_blanks(pruned)
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table, stale partitions included."""
@@ -68,14 +86,18 @@ class Table:
             self.overwrite(rows)
             return
         self.recover()
-        partitions = self._partition_ids(scope)
-        if not partitions:
+        if scope.isEmpty():
             return
-        kept = self._read_partitions(partitions).join(scope, scope.columns, "left_anti")
+        values = (_folder_value(name) if name in self.spec.partition_by else F.col(name) for name in scope.columns)
+        place = F.struct(*(value.alias(name) for value, name in zip(values, scope.columns)))
+        replaced = scope.select(place.alias("_replaced"))
+        kept = self.partitions_of(scope).join(replaced, place == F.col("_replaced"), "left_anti")
         change = OwnFolder(self.location / "_pending", "change")
         content = save(kept.unionByName(rows.select(*self.spec.columns)), change / "rows")
-        emptied = set(partitions) - set(self._partition_ids(content)) if may_empty else set()
-        (change / "emptied.json").write_text(json.dumps(sorted(emptied)))
+        if may_empty:
+            names = self.spec.partition_by
+            before, after = (side.select(*names).distinct().select(_partition_id(names)) for side in (scope, content))
+            before.subtract(after).write.text((change / "emptied").uri)
         (change / "state").write_text("pending")
         self._apply(change)
         change.remove()
@@ -91,10 +113,11 @@ class Table:
     def _apply(self, change: Location) -> None:
         content = self.spark.read.schema(ddl(self.spec.columns)).parquet((change / "rows").uri)
         self.overwrite_partitions(content)
-        # That leaves alone a partition for which there is no row any more, so these are overwritten one by one.
-        nothing = content.drop(*self.spec.partition_by).limit(0)
-        for partition_id in json.loads((change / "emptied.json").read_text()):
-            nothing.write.parquet(self._partition_folder(partition_id).uri, "overwrite")
+        # That leaves alone a partition that has no row any more, and Spark can only overwrite those one by one.
+        if (change / "emptied").exists():
+            nothing = content.drop(*self.spec.partition_by).limit(0)
+            for (partition_id,) in self.spark.read.text((change / "emptied").uri).toLocalIterator():
+                nothing.write.parquet(self._partition_folder(partition_id).uri, "overwrite")
         (self.location / "_SUCCESS").write_text("")
         (change / "state").write_text("applied")
 
@@ -102,6 +125,7 @@ class Table:
         spec = self.spec
         # Empty text and null share a folder. Sorted apart, they would make a task open the same file twice.
         blanks = {name: F.nullif(name, F.lit("")) for name in spec.partition_by if spec.columns[name] == "string"}
+        blanks |= {_empty_flag(name): F.col(name) == "" for name in spec.may_be_blank}
         # Rebalancing gathers each partition's rows for few files, but splits a large partition over many tasks.
         balanced = rows.select(*spec.columns).withColumns(blanks).hint("rebalance", *spec.partition_by)
         # The writer sorts by partition anyway. In key order files are smaller, and readers combine rows sooner.
@@ -111,22 +135,27 @@ class Table:
             "partitionOverwriteMode": overwrite_mode,
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
-        ordered.write.options(**options).parquet(self.location.uri, "overwrite", list(spec.partition_by))
-
-    def _partition_id(self) -> Column:
-        """A row's partition values as one text. Null and empty text are the same, as they are in folder names."""
-        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by)
-        return F.to_json(F.array(*values))
-
-    def _partition_ids(self, rows: DataFrame) -> list[str]:
-        """One entry per folder, like the listing that Spark itself holds in order to read or write them."""
-        partitions = rows.select(*self.spec.partition_by).distinct()
-        return [partition_id for (partition_id,) in partitions.select(self._partition_id()).collect()]
-
-    def _read_partitions(self, ids: Sequence[str]) -> DataFrame:
-        return self.read().where(self._partition_id().isin(list(ids)))
+        # Counted in the writing stage, whose tasks Spark adds up only once however often they are tried.
+        written = Observation()
+        writer = ordered.observe(written, F.count("*").alias("rows")).write.options(**options)
+        writer.parquet(self.location.uri, "overwrite", list(spec.partition_by))
+        self.rows_written = written.get["rows"]
 
     def _partition_folder(self, partition_id: str) -> Location:
         values = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in json.loads(partition_id))
         segments = (f"{name}={value or _BLANK_PARTITION}" for name, value in zip(self.spec.partition_by, values))
         return self.location / "/".join(segments)
+
+
+def _empty_flag(name: str) -> str:
+    return f"_{name}_is_empty"
+
+
+def _folder_value(name: str) -> Column:
+    """Null and empty text are the same, as they are in folder names."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def _partition_id(names: Sequence[str]) -> Column:
+    """A row's partition values as one text."""
+    return F.to_json(F.array(*map(_folder_value, names)))

@@ -36,6 +36,14 @@ class Location:
             return []
         return [Location(self.spark, status.getPath().toString()) for status in self._fs.listStatus(self._path)]
 
+    def modified_at(self) -> int:
+        """In milliseconds, by the file system's clock."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def files_and_bytes(self) -> tuple[int, int]:
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def write_text(self, text: str) -> None:
         """For markers and other small files."""
         with closing(self._fs.create(self._path)) as stream:
@@ -101,13 +109,13 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a :func:`scratch_folder` and return its contents, in ``reader`` if one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a :func:`scratch_folder` and return its contents.
 
     The table survives lost executors, is read column by column and has a known size, which Spark checks before it
     broadcasts it.
     """
-    return save(rows, scratch_folder(reader or rows.sparkSession))
+    return save(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager

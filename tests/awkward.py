@@ -42,7 +42,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "weather_readings": _spoiled(_weather_readings(chance), "line_no", chance),
         "load_files": _load_files(),
         "station_files": _station_files(),
-        "weather_archives": [{"file_path": "ano=2025/a.zip", "content": zip_bytes(("a.CSV", b"x"))}],
+        "weather_archives": [
+            {"file_path": "ano=2025/a.zip", "content": zip_bytes(("a.CSV", b"x"))},
+            {
+                "file_path": "bronze/clima/ano=2025/ingestion_timestamp=1/a.zip",
+                "content": zip_bytes((".a.csv", station_text("2025/01/31;0100;0;20")), ("empty.csv", b"")),
+            },
+        ],
         **_service_tables(),
         "report_slices": _slices(chance),
         "state_areas": [{"uf": state, "area_carga": area} for state, area in STATE_AREAS.items()],

@@ -7,10 +7,11 @@ from urllib.error import HTTPError
 import pytest
 
 from peakrisk.errors import DataQualityError
-from peakrisk.lake import LOAD_FOLDER
 from peakrisk.plans.bronze import load_bronze_ingest, load_service_scan, month_windows, weather_bronze_ingest
+from peakrisk.plans.gold import ingest_to_gold
+from peakrisk.schemas import LOAD_FOLDER
 from peakrisk.sources import load_service
-from tests.builders import at, files_below, load_record, rows_of, zip_bytes
+from tests.builders import at, files_below, load_record, rows_of, station_text, zip_bytes
 
 BODY = json.dumps([load_record(nota="medição"), load_record(load=None)], ensure_ascii=False)
 JANUARY = "area=S/dat_inicio=2025-01-30/dat_fim=2025-01-31/ingestion_timestamp=2025-04-02T06-40-00Z"
@@ -175,7 +176,6 @@ def test_a_damaged_archive_is_kept_but_none_of_it_is_unpacked(spark, source, out
         whole.replace(b"payload", b"paylaod"),
         whole[:-6] + struct.pack("<IH", 10**6, 0),
     ]
-    damaged += [zip_bytes(("a", b"1"), ("a/b", b"2")), zip_bytes(("n" * 256, b"1"))]
     contents = [*damaged, zip_bytes(), zip_bytes(("folder/", b""))]
     archives = [archive(content, f"ano=2025/ingestion_timestamp={number}") for number, content in enumerate(contents)]
     manifest = weather_bronze_ingest(spark, source(weather_archives=archives), output=str(output))
@@ -184,7 +184,16 @@ def test_a_damaged_archive_is_kept_but_none_of_it_is_unpacked(spark, source, out
         (row["file_path"], "", status, None, None, None) for row, status in zip(archives, statuses)
     ]
     assert set(files_below(output)) == {row["file_path"] for row in archives}
-    assert reported("weather ingestion") == {"extracted": 0, "unreadable": len(damaged), "empty": 2}
+    assert reported("weather ingestion") == {"extracted": 0, "unreadable": len(damaged), "empty": 2, "renamed": 0}
+
+
+def test_a_name_that_cannot_be_stored_gets_a_stand_in_and_costs_no_file(spark, source, output, reported):
+    members = {"good.csv": b"1", "a": b"2", "a/b": b"3", "é" * 200 + ".csv": b"4", "deep/" * 900 + "c.CSV": b"5"}
+    folder = source(weather_archives=[archive(zip_bytes(*members.items()))])
+    stored = dict(rows_of(weather_bronze_ingest(spark, folder, output=str(output)), "member_path", "extracted_path"))
+    assert {name: (output / path).read_bytes() for name, path in stored.items()} == members
+    assert all(path.startswith(f"{INGESTION}/extracted/") and path.endswith(name[-4:]) for name, path in stored.items())
+    assert stored["a/b"] == f"{INGESTION}/extracted/a/b" and reported("weather ingestion")["renamed"] == 3
 
 
 def test_a_restart_completes_a_half_unpacked_archive_of_the_chosen_year(spark, source, output):
@@ -198,3 +207,21 @@ def test_a_restart_completes_a_half_unpacked_archive_of_the_chosen_year(spark, s
     assert set(files_below(output)) == {
         f"{INGESTION}/{name}" for name in ("year.zip", "extracted/a.csv", "extracted/b.csv")
     }
+
+
+def test_the_whole_lake_is_built_from_its_sources_and_a_rerun_lands_nothing(spark, source, recorded, output):
+    lines = station_text("2025/01/31;1400;0;20", "2025/01/31;1500;0;23", "2025/01/31;1600;0;")
+    source(weather_archives=[archive(zip_bytes(("_a.csv", lines))), archive(b"<html>", INGESTION + "9")])
+    first = sorted(rows_of(ingest_to_gold(spark, recorded, output=str(output))))
+    assert {row[1:4] + row[5:7] for row in first} == {("S", "2025", "01", date(2025, 1, 31), date(2025, 1, 31))}
+    assert [(row[0], row[4], *row[7:]) for row in first] == [
+        ("carga_verificada", 1, 100.0, None),
+        ("clima_diario_area", 1, None, 21.5),
+        ("demanda_clima_diaria", 1, 100.0, 21.5),
+        ("demanda_diaria_area", 1, 100.0, None),
+        ("dias_criticos_demanda_clima", 1, 100.0, 21.5),
+        ("observacoes_horarias", 3, None, 21.5),
+    ]
+    landed = files_below(output / "bronze")
+    assert sorted(rows_of(ingest_to_gold(spark, recorded, output=str(output)))) == first
+    assert files_below(output / "bronze") == landed

@@ -1,9 +1,7 @@
 """What must hold for every job, on the sample tables, on awkward ones and on empty ones."""
 
 import re
-import threading
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,12 +10,11 @@ import pytest
 from peakrisk.cli import all_jobs
 from peakrisk.crosscheck import statements
 from peakrisk.errors import MissingInputError
-from peakrisk.plans import gold, silver_tables
 from tests.builders import plan_of
 from tests.comparison import assert_same_table, duckdb_over
 
-NEED_OPTIONS = {"gold_sql", "merge_load", "refresh_weather_snapshots"}
-NEED_FILES = {"load_json_scan", "load_silver", "weather_silver", "raw_to_risk"}
+NEED_OPTIONS = {"merge_load_delivery", "refresh_weather_snapshots"}
+NEED_FILES = {"load_json_scan", "load_silver", "weather_silver", "raw_to_risk", "ingest_to_gold"}
 JOBS = {name: job for name, job in all_jobs().items() if name not in NEED_OPTIONS}
 STATEMENTS = statements()
 
@@ -46,14 +43,12 @@ def tables(request) -> str:
 @pytest.fixture(scope="module")
 def outcomes(spark, request, tables):
     """Starts the selected jobs a few at a time, since one alone leaves most cores idle on so little data."""
-    source, catalog = request.getfixturevalue(tables), threading.Lock()
+    source = request.getfixturevalue(tables)
 
     def run(name: str) -> Outcome:
-        names_tables = JOBS[name].__module__ in (gold.__name__, silver_tables.__name__)
-        with catalog if names_tables else nullcontext():
-            result = JOBS[name](spark, source)
-            plan = plan_of(result)
-            return Outcome(result.toArrow(), plan)
+        result = JOBS[name](spark, source)
+        plan = plan_of(result)
+        return Outcome(result.toArrow(), plan)
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(5) as pool:

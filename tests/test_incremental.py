@@ -5,13 +5,15 @@ import pytest
 from peakrisk.lake import Lake
 from peakrisk.plans.gold import daily_weather
 from peakrisk.plans.incremental import (
-    SNAPSHOT_WEATHER,
     daily_demand_incremental,
+    load_upsert,
     merge_load,
+    merge_load_delivery,
     refresh_weather_snapshots,
     weather_snapshot_merge,
 )
 from peakrisk.plans.silver_tables import silver_catalog_register
+from peakrisk.plans.silver_weather import weather_silver
 from peakrisk.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.builders import files_below, load_reading, rows_of, station_file, station_text, weather_reading, write_tables
@@ -33,7 +35,8 @@ def assert_up_to_date(spark, output, source: str) -> None:
 def test_merging_in_any_order_equals_a_rebuild(spark, source, tmp_path, output):
     readings = awkward_tables()["load_readings"]
     for part in range(3):
-        merge_load(spark, write_tables(tmp_path / f"part{part}", load_readings=readings[part::3]), output=str(output))
+        delivery = write_tables(tmp_path / f"part{part}", load_readings=readings[part::3])
+        merge_load_delivery(spark, delivery, output=str(output))
     assert_up_to_date(spark, output, source(load_readings=readings))
 
 
@@ -42,15 +45,15 @@ def test_a_merge_restates_the_scores(spark, source, tmp_path, output):
     folder = source(load_readings=MOVED[:2], weather_readings=weather)
     silver_catalog_register(spark, folder, output=str(output))
     daily_weather(spark, folder, output=str(output))
-    merge_load(spark, write_tables(tmp_path / "late", load_readings=MOVED[2:]), output=str(output))
+    merge_load_delivery(spark, write_tables(tmp_path / "late", load_readings=MOVED[2:]), output=str(output))
     scored = spark.table("gold.dias_criticos_demanda_clima").orderBy("data_referencia")
     assert rows_of(scored, "carga_media_mwmed", "risk_score") == [(2.0, 45), (3.0, 100)]
 
 
 def test_the_same_or_an_older_batch_changes_no_file(spark, source, output):
-    merge_load(spark, source(load_readings=MOVED[1:]), output=str(output))
+    merge_load_delivery(spark, source(load_readings=MOVED[1:]), output=str(output))
     before = files_below(output)
-    assert merge_load(spark, source(load_readings=MOVED[:1]), output=str(output)).isEmpty()
+    assert merge_load_delivery(spark, source(load_readings=MOVED[:1]), output=str(output)).isEmpty()
     assert files_below(output) == before
 
 
@@ -58,12 +61,12 @@ def test_a_merge_that_stops_between_gold_and_silver_can_be_repeated(spark, sourc
     def stop(*_args):
         raise InterruptedError
 
-    merge_load(spark, source(load_readings=MOVED[:2]), output=str(output))
+    merge_load_delivery(spark, source(load_readings=MOVED[:2]), output=str(output))
     folder = source(load_readings=MOVED[2:])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "upsert", stop)
-        merge_load(spark, folder, output=str(output))
-    merge_load(spark, folder, output=str(output))
+        merge_load_delivery(spark, folder, output=str(output))
+    merge_load_delivery(spark, folder, output=str(output))
     assert_up_to_date(spark, output, folder)
 
 
@@ -76,22 +79,62 @@ def test_a_revision_that_moves_the_last_reading_deletes_its_day(spark, source, o
     assert_same_table(Lake(spark, str(output)).daily_demand(), Lake(spark, folder).daily_demand())
 
 
+def test_an_upsert_tells_kept_from_updated_and_inserted_rows_at_the_cutoff(spark, source):
+    ingestions = [
+        ("10:00", 1.0, "2024-12-31T23:59:59"),
+        ("10:00", 1.0, "2025-01-01"),
+        ("11:00", 2.0, "2024-12-31T23:59:59"),
+        ("11:00", None, "2025-01-02"),
+        ("12:00", 3.0, None),
+        ("12:00", 4.0, "2025-06-01"),
+    ]
+    readings = [load_reading(f"2024-12-01T{hour}", load, ingested=when) for hour, load, when in ingestions]
+    merged = load_upsert(spark, source(load_readings=readings)).orderBy("referencia_utc")
+    assert rows_of(merged, "carga_global_mwmed", "merge_action", "previous_load_mwmed") == [
+        (1.0, "updated", 1.0),
+        (2.0, "kept", 2.0),
+        (3.0, "inserted", None),
+    ]
+
+
+def test_a_day_remembers_the_last_delivery_that_changed_it(spark, source, output):
+    later = [("06-01", 2.0, "2025-02-01"), ("06-01", 9.0, "2025-01-31T23:59:59"), ("07-01", 5.0, "2024-12-31")]
+    revisions = [load_reading(f"2024-{day}T12:00", load, ingested=when) for day, load, when in later]
+    folder = source(load_readings=MOVED + revisions)
+    for delivery in (None, None, 1):
+        days = merge_load(spark, folder, output=str(output), delivery=delivery).orderBy("data_referencia")
+        assert rows_of(days, "mes", "carga_media_mwmed", "silver_rows", "last_delivery") == [
+            ("06", 2.0, 1, 2),
+            ("07", 5.0, 1, 1),
+            ("12", 3.0, 1, 3),
+        ]
+
+
 def snapshot(year: int, stamp: str, state: str, *temperatures: str | None) -> dict:
     lines = [f"{year}/01/01;0{hour}00;0;{text}" for hour, text in enumerate(temperatures) if text is not None]
     return station_file(station_text(*lines, state=state), f"{stamp}.csv", year, stamp)
 
 
-def test_a_year_follows_its_newest_snapshot_and_leaves_other_years_alone(spark, source, root, output):
+@pytest.mark.parametrize("bring_up_to_date", [refresh_weather_snapshots, weather_snapshot_merge, weather_silver])
+def test_a_year_follows_its_newest_snapshot_and_leaves_other_years_alone(spark, source, output, bring_up_to_date):
     folder = source(station_files=[snapshot(2024, "1", "PR", "9"), snapshot(2025, "1", "PR", "1", "2", "3", "")])
-    refresh_weather_snapshots(spark, folder, output=str(output))
-    other_year = output / "silver" / SNAPSHOT_WEATHER.name / "snapshot_year=2024"
+    weather_silver(spark, folder, output=str(output))
+    other_year = output / "silver/observacoes_horarias/area_carga=S/uf=PR/ano=2024"
     before = files_below(other_year)
 
     source(station_files=[snapshot(2024, "2", "PR", "8"), snapshot(2025, "2", "SP", "1", "5", None, "", "6")])
-    expected = {("updated", 2.0, 5.0), ("deleted", 3.0, None), ("inserted", None, 6.0)}
-    for bring_up_to_date in (refresh_weather_snapshots, weather_snapshot_merge):
-        changes = bring_up_to_date(spark, folder, output=str(output), year="2025")
-        assert set(rows_of(changes, "change_kind", "old_temperatura_ar_c", "new_temperatura_ar_c")) == expected
-        stored = Table(root, SNAPSHOT_WEATHER).read().groupBy("snapshot_year", "area_carga").count()
-        assert sorted(rows_of(stored)) == [("2024", "S", 1), ("2025", "SECO", 4)]
-        assert before and files_below(other_year) == before
+    result = bring_up_to_date(spark, folder, output=str(output), year="2025")
+    if bring_up_to_date is not weather_silver:
+        changes = set(rows_of(result, "change_kind", "old_temperatura_ar_c", "new_temperatura_ar_c"))
+        assert changes == {("updated", 2.0, 5.0), ("deleted", 3.0, None), ("inserted", None, 6.0)}
+    days = rows_of(daily_weather(spark, str(output)), "ano", "area_carga", "temperatura_media_c")
+    assert sorted(days) == [("2024", "S", 9.0), ("2025", "SECO", 4.0)]
+    assert before and files_below(other_year) == before
+
+
+@pytest.mark.parametrize("years", [("2024", "2025"), ("2025", "2024")])
+def test_a_line_in_two_years_archives_is_stored_once_whichever_comes_first(spark, source, output, years):
+    folder = source(station_files=[station_file(station_text(f"2024/12/31;2300;0;{y[2:]}"), year=y) for y in years])
+    for year in years:
+        stored = weather_silver(spark, folder, output=str(output), year=year)
+    assert rows_of(stored, "temperatura_ar_c") == [(25.0,)]

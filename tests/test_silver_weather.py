@@ -1,7 +1,7 @@
 import pytest
 
 from peakrisk.errors import DataQualityError, MissingInputError
-from peakrisk.lake import MAX_RULES, WEATHER_FOLDER, Lake
+from peakrisk.lake import MAX_RULES, Lake
 from peakrisk.plans.silver_weather import (
     header_mapping,
     latest_snapshot_files,
@@ -147,18 +147,20 @@ def test_silver_is_not_replaced_when_no_line_is_valid(spark, source, output):
     assert not (output / "silver").exists()
 
 
-def test_local_files_are_not_listed_in_a_locale_that_would_skip_some(spark, tmp_path):
-    (tmp_path / WEATHER_FOLDER).mkdir(parents=True)
-    system = spark._jvm.java.lang.System
-    actual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(RuntimeError, match="LC_ALL"):
-            Lake(spark, str(tmp_path)).station_files()
-    finally:
-        system.setProperty("sun.jnu.encoding", actual)
-
-
 def test_an_oversized_rule_table_is_refused(spark, source):
     folder = source(state_areas=[{"uf": str(number), "area_carga": "S"} for number in range(MAX_RULES + 1)])
     with pytest.raises(DataQualityError, match="state_areas"):
         Lake(spark, folder).station_rules()
+
+
+def test_empty_files_and_names_that_look_hidden_are_read_like_packed_ones(spark, source, tmp_path):
+    names = ["a.csv", "_b.csv", "_sul/c.csv", ".d.csv", ".x/%41 +*.csv"]
+    files = [station_file(station_text(LINES[0], code=name), name) for name in names] + [station_file(b"", "e.csv")]
+    for file in [*files, station_file(b"half a file", f".{'0' * 32}.partial")]:
+        path = tmp_path / "lake" / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"])
+    landed, packed = str(tmp_path / "lake"), source(station_files=files)
+    assert Lake(spark, landed).station_files().count() == 6 and weather_silver(spark, landed).count() == 5
+    for job in (latest_snapshot_files, weather_file_audit):
+        assert_same_table(job(spark, landed), job(spark, packed))

@@ -39,6 +39,13 @@ def test_empty_text_and_null_share_a_partition(root, rows):
     assert rows_of(Table(root, spec).overwrite(rows(*values)).read().groupBy("mes").count()) == [(None, 20)]
 
 
+def test_a_column_that_may_be_blank_keeps_empty_text_and_null_apart(root, rows):
+    spec = replace(SPEC, may_be_blank=("mes",))
+    table = Table(root, spec).overwrite(rows(("S", "", 1, 0), ("S", None, 2, 0), ("S", "", 3, 0)))
+    table.upsert(rows(("S", None, 3, 1)))
+    assert rows_of(table.read().orderBy("id"), "mes", "value") == [("", 0), (None, 0), (None, 1)]
+
+
 def test_a_table_that_was_never_written_is_empty(root):
     table = Table(root, SPEC)
     assert not table.is_published()
@@ -56,6 +63,13 @@ def test_an_upsert_rewrites_only_its_partitions(table, rows, output):
     assert not list(output.glob("trial/items/_pending/*"))
 
 
+def test_an_upsert_opens_no_file_of_another_partition(table, rows, output):
+    # Damaged on purpose, so that opening it would fail.
+    next(output.glob("trial/items/area=s/mes=01/*.parquet")).write_bytes(b"not Parquet")
+    table.upsert(rows(("S", "01", 2, 21), ("", "02", 1, 41)))
+    assert sorted(rows_of(table.partitions_of(rows(START[0], START[3])), "value")) == [(10,), (21,), (41,)]
+
+
 def test_partitions_can_be_emptied(table, rows):
     table.replace(rows(*START[1:]).drop("value"), rows())
     assert content(table) == START[:1]
