@@ -48,13 +48,16 @@ def is_valid_weather() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in ("uf", *WEATHER_KEY)))
 
 
+def weather_precedence() -> list[Column]:
+    return [F.col("source_file"), F.col("line_no")]
+
+
 def winning_weather(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The valid line of each station and instant from the last file that has it, taken whole.
 
     Rows that differ in the ``within`` columns do not compete with each other.
     """
-    precedence = [F.col("source_file"), F.col("line_no")]
-    return keep_latest(readings.where(is_valid_weather()), (*WEATHER_KEY, *within), precedence)
+    return keep_latest(readings.where(is_valid_weather()), (*WEATHER_KEY, *within), weather_precedence())
 
 
 def current_weather(readings: DataFrame) -> DataFrame:

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakrisk.functions.temporal import month_keys
-from peakrisk.jobs import job
+from peakrisk.jobs import job, side_by_side
 from peakrisk.lake import Lake
 from peakrisk.operators.daily import dated_before
-from peakrisk.operators.dedup import thin_out_copies
 from peakrisk.operators.readings import is_valid_load
 from peakrisk.operators.scoring import percentile_of_days
 from peakrisk.rules import DEFAULT_CUTOFF
 from peakrisk.schemas import AREA_DAY, AREA_DAY_COLUMNS, MONTH, MONTH_COLUMNS, TableSpec
 from peakrisk.sources.tables import Table
 from peakrisk.storage import materialize, output_folder
-from peakrisk.streaming.runner import run_stream
+from peakrisk.streaming.runner import memory_table, recall, run_stream
 
 PEAK_THRESHOLDS = TableSpec(
     layer="streams/peak_alerts",
@@ -39,26 +38,27 @@ PEAK_ALERTS = TableSpec(
     partition_by=MONTH,
 )
 
+_HIT = {**AREA_DAY_COLUMNS, "referencia_utc": "timestamp", "threshold_mwmed": "double", "carga_global_mwmed": "double"}
+_HIT_KEY = (*AREA_DAY, "referencia_utc")
 
-def running_alerts(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """One row per area and day on which a valid reading reached the threshold, even if it was revised later.
 
-    Only hits enter the state store. A stream cannot count distinct values, so each hit becomes one mark for its
-    instant and one for its load; with repeated marks dropped, a plain count of the former is the distinct count.
-    """
-    hits = readings.where(is_valid_load()).join(thresholds, "area_carga")
-    hits = hits.where(F.col("carga_global_mwmed") >= F.col("threshold_mwmed"))
-    marks = F.stack(F.lit(2), "referencia_utc", F.lit(None), F.lit(None), "carga_global_mwmed").alias("instant", "load")
-    alert = [*AREA_DAY, "threshold_mwmed"]
-    return (
-        thin_out_copies(hits.select(*alert, marks))
-        .dropDuplicates()
-        .groupBy(*alert)
-        .agg(
-            F.min("instant").alias("first_hit_utc"),
-            F.count("instant").alias("hit_instants"),
-            F.max("load").alias("highest_mwmed"),
-        )
+def find_hits(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The valid readings that reach their area's threshold, even if they were revised later."""
+    valid = readings.where(is_valid_load()).join(thresholds, "area_carga")
+    hits = valid.where(F.col("carga_global_mwmed") >= F.col("threshold_mwmed"))
+    return hits.select(*_HIT).withColumns(month_keys("data_referencia"))
+
+
+def _highest_per_instant(hits: DataFrame) -> DataFrame:
+    instants = hits.groupBy(*_HIT_KEY, "threshold_mwmed", *MONTH)
+    return instants.agg(F.max("carga_global_mwmed").alias("carga_global_mwmed"))
+
+
+def _alerts(instants: DataFrame) -> DataFrame:
+    return instants.groupBy(*AREA_DAY, "threshold_mwmed", *MONTH).agg(
+        F.min("referencia_utc").alias("first_hit_utc"),
+        F.count("*").alias("hit_instants"),
+        F.max("carga_global_mwmed").alias("highest_mwmed"),
     )
 
 
@@ -72,12 +72,10 @@ def stream_peak_alerts(
     files_per_batch: int | None = None,
     cutoff: str = DEFAULT_CUTOFF,
     percent: int = 95,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Raise one alert per area and day from the cutoff on when load reaches a percentile of earlier daily peaks.
 
-    The thresholds are fixed on the first run and kept for every later one in the same output folder. So is
-    state_partitions, by default one per core, since hits are far fewer than the rows that shuffles are sized for.
+    The thresholds are fixed on the first run and kept for every later one in the same output folder.
     """
     lake, root = Lake(spark, source, files_per_batch), output_folder(spark, output)
     is_history = dated_before(cutoff)
@@ -86,11 +84,14 @@ def stream_peak_alerts(
         areas = lake.daily_demand().where(is_history).groupBy("area_carga")
         thresholds.overwrite(areas.agg(percentile_of_days("carga_maxima_mwmed", percent).alias("threshold_mwmed")))
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        # The session of a stateful stream has no adaptive execution, which the writer needs to size its files.
-        alerts.upsert(materialize(changed.withColumns(month_keys("data_referencia")), reader=spark))
+    hits = memory_table(root, "peak_alerts/hits", _HIT, _HIT_KEY, ("data_referencia",))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(_highest_per_instant(batch))
+        known = recall(hits, batch_id).partitions_of(new).join(new, list(AREA_DAY), "left_semi")
+        instants = materialize(_highest_per_instant(known.unionByName(new)))
+        side_by_side(spark, lambda: hits.upsert(instants), lambda: alerts.upsert(_alerts(instants)))
 
     readings = lake.load_readings(streaming=True).where(~is_history)
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    run_stream(running_alerts(readings, thresholds.read()), store, root, "peak_alerts", every, partitions)
+    run_stream(find_hits(readings, thresholds.read()), store, [alerts], "peak_alerts", every)
     return alerts.read().drop(*MONTH)

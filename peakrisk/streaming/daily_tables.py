@@ -1,11 +1,11 @@
 """Keeping the daily tables and the risk scores current as readings stream in.
 
-A revision can lower a maximum or empty a day, which running aggregates cannot undo. Each batch is therefore logged,
-and the days that it touches are recomputed from the log with the batch operators.
+A revision can lower a maximum or empty a day, which running aggregates cannot undo. The winning version of each reading
+is therefore kept, and the days that a batch changes are recomputed from those with the batch operators.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from peakrisk.functions.temporal import month_keys
 from peakrisk.jobs import job, side_by_side
 from peakrisk.lake import Lake
-from peakrisk.operators.daily import demand_by_day, join_days, weather_by_day, within_days
-from peakrisk.operators.readings import current_load, current_weather, is_valid_load, is_valid_weather
+from peakrisk.operators.daily import demand_by_day, join_days, weather_by_day
+from peakrisk.operators.dedup import superseding_rows
+from peakrisk.operators.readings import current_load, current_weather, load_precedence, weather_precedence
 from peakrisk.operators.scoring import score_days
 from peakrisk.schemas import (
     AREA_DAY,
-    AREA_DAY_COLUMNS,
+    AREA_MONTH,
     GOLD_DEMAND,
-    GOLD_SCORED,
+    GOLD_TABLES,
     GOLD_WEATHER,
     INPUT_TABLES,
     LOAD_KEY,
@@ -29,54 +30,35 @@ from peakrisk.schemas import (
     WEATHER_KEY,
     TableSpec,
 )
+from peakrisk.sources.lineage import bringing_up_to_date
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder
-from peakrisk.streaming.runner import BatchLog, run_stream
-
-_LIVE_FIGURES = (
-    "risk_score",
-    "nivel_risco",
-    "carga_media_mwmed",
-    "carga_maxima_mwmed",
-    "temperatura_media_c",
-    "temperatura_max_observada_c",
-)
-
-# A new day restates all scores of its area and of no other, so this table is partitioned by area.
-LIVE_SCORES = replace(
-    GOLD_SCORED,
-    name="dias_criticos_correntes",
-    columns={name: GOLD_SCORED.columns[name] for name in AREA_DAY + _LIVE_FIGURES},
-    partition_by=("area_carga",),
-)
+from peakrisk.streaming.runner import memory_table, recall, run_stream
 
 
 @dataclass(frozen=True)
 class Feed:
     """How an input table becomes a daily table.
 
-    ``key`` is a series and an instant, and ``day`` gives a row's day. The ``unused`` columns are not worth logging.
+    ``key`` is a series and an instant, and ``day`` gives a row's day. The ``unused`` columns are not worth keeping.
     """
 
     name: str
     key: tuple[str, str]
     day: str
     unused: tuple[str, ...]
-    is_valid: Callable[[], Column]
+    precedence: Callable[[], list[Column]]
     current: Callable[[DataFrame], DataFrame]
     by_day: Callable[[DataFrame], DataFrame]
     target: TableSpec
 
-    def roll_up(self, readings: DataFrame) -> DataFrame:
-        return self.by_day(self.current(readings))
-
 
 LOAD_FEED = Feed(
     name="load_readings",
     key=LOAD_KEY,
     day="data_referencia",
     unused=("carga_global_sem_mmgd_mwmed", "carga_global_consistida_mwmed", "consistencia_mwmed"),
-    is_valid=is_valid_load,
+    precedence=load_precedence,
     current=current_load,
     by_day=demand_by_day,
     target=GOLD_DEMAND,
@@ -94,7 +76,7 @@ WEATHER_FEED = Feed(
         "vento_direcao_graus",
         "pressao_atm_estacao_mb",
     ),
-    is_valid=is_valid_weather,
+    precedence=weather_precedence,
     current=current_weather,
     by_day=weather_by_day,
     target=GOLD_WEATHER,
@@ -107,33 +89,58 @@ class DailyTable:
     def __init__(self, feed: Feed, root: Location, job_name: str):
         self.feed = feed
         self.table = Table(root, feed.target)
-        self._series, _ = feed.key
+        days = {"data_referencia": "date", "utc_day": "date"}
         columns = {name: kind for name, kind in INPUT_TABLES[feed.name].items() if name not in feed.unused}
-        self._log = BatchLog(root, job_name, feed.name, columns | AREA_DAY_COLUMNS, feed.key)
-
-    def absorb(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Applies a batch and returns the areas and days that it touched."""
-        valid = readings.where(self.feed.is_valid()).withColumn("data_referencia", F.to_date(self.feed.day))
-        arrived = self._log.append(valid, batch_id)
-        if batch_id == 0 and not self.table.location.exists():
+        self._winners = memory_table(root, f"{job_name}/winning_{feed.name}", columns | days, feed.key, tuple(days))
+        self._changes: tuple[DataFrame, DataFrame] | None = None
+
+    def update(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        """Applies a batch to the daily table, and returns the areas and days, with their months, that it touched."""
+        feed, winners = self.feed, recall(self._winners, batch_id)
+        days = {"data_referencia": F.to_date(feed.day), "utc_day": F.to_date(feed.key[1]), **month_keys(feed.day)}
+        incoming = feed.current(readings).withColumns(days).select(*winners.spec.columns)
+        if batch_id == 0:
             # The first batch, usually the whole backlog, has nothing yet that it could revise.
-            return self.table.overwrite(self.feed.roll_up(arrived)).read().select(*AREA_DAY)
-
+            changes = winners.overwrite(incoming).read()
+            touched = _days_of(changes)
+            self.table.replace(touched, feed.by_day(changes))
+            return touched
+
+        incoming = materialize(incoming)
+        rivals = winners.partitions_of(incoming, ["utc_day"])
+        changes = materialize(superseding_rows(rivals, incoming, feed.key, feed.precedence(), AREA_DAY))
         # A revision may name another day or area than the row that it beats, so both rows' days are touched.
-        touched = materialize(self._with_rivals(arrived).select(*AREA_DAY).dropna().distinct())
-        days = self.feed.roll_up(self._with_rivals(within_days(self._log.read(), touched)))
-        scope = touched.withColumns(month_keys("data_referencia"))
-        self.table.replace(scope, days.join(touched, list(AREA_DAY), "left_semi"))
+        beaten = changes.where("previous IS NOT NULL").withColumns({name: F.col("previous")[name] for name in AREA_DAY})
+        both = changes.unionByName(beaten).withColumns(month_keys("data_referencia"))
+        touched = materialize(_days_of(both))
+        unchanged = _on_days(winners, touched, ["data_referencia"]).join(changes, list(feed.key), "left_anti")
+        self.table.replace(touched, feed.by_day(unchanged.unionByName(changes.drop("previous"))))
+        self._changes = both.select(*winners.spec.partition_by, *feed.key), changes
         return touched
 
-    def _with_rivals(self, rows: DataFrame) -> DataFrame:
-        """All logged rows of the same series and UTC days, which include every other version of these rows."""
-        return self._log.matching(materialize(rows.select(self._series, "utc_day").distinct()))
+    def commit(self) -> None:
+        """Remembers the batch's winners. This comes last, so that a repeated batch finds the same changes."""
+        if self._changes:
+            self._winners.replace(*self._changes)
+
+
+def _days_of(readings: DataFrame) -> DataFrame:
+    return readings.select(*AREA_DAY).dropna().distinct().withColumns(month_keys("data_referencia"))
+
+
+def _on_days(table: Table, days: DataFrame, by: list[str] | None = None) -> DataFrame:
+    return table.partitions_of(days, by).join(days, list(AREA_DAY), "left_semi")
 
 
 def _maintain(feed: Feed, readings: DataFrame, root: Location, job_name: str, every: str | None) -> DataFrame:
     daily = DailyTable(feed, root, job_name)
-    run_stream(readings, daily.absorb, root, job_name, every)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        daily.update(batch, batch_id)
+        daily.commit()
+
+    with bringing_up_to_date(root, feed.target):
+        run_stream(readings, absorb, [daily.table], job_name, every)
     return daily.table.read()
 
 
@@ -174,22 +181,33 @@ def stream_critical_days(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep both daily tables and the risk scores current from the load and weather streams.
+    """Keep all four Gold tables, and so the risk scores, current from the load and weather streams.
 
     The streams advance independently but share one query, so that the scores have a single writer.
     """
     lake, root = Lake(spark, source, files_per_batch), output_folder(spark, output)
     sides = [DailyTable(feed, root, "critical_days") for feed in (LOAD_FEED, WEATHER_FEED)]
-    scores = Table(root, LIVE_SCORES)
+    demand, climate, joined, scores = tables = [Table(root, spec) for spec in GOLD_TABLES]
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        steps = (partial(side.absorb, batch.where(F.col("feed") == side.feed.name), batch_id) for side in sides)
-        load_days, weather_days = side_by_side(spark, *steps)
-        areas = materialize(load_days.union(weather_days).select("area_carga").distinct())
-        histories = (side.table.read().join(areas, "area_carga", "left_semi") for side in sides)
-        scores.replace(areas, score_days(join_days(*histories)))
+        steps = (partial(side.update, batch.where(F.col("feed") == side.feed.name), batch_id) for side in sides)
+        days = materialize(DataFrame.union(*side_by_side(spark, *steps)).distinct())
+        joined.replace(days, join_days(_on_days(demand, days), _on_days(climate, days)))
+        # A new day moves its area's thresholds, and so restates all scores of that area and of no other.
+        history = materialize(joined.read().join(days, "area_carga", "left_semi"))
+        scores.replace(history.select(*AREA_MONTH).union(days.select(*AREA_MONTH)).distinct(), score_days(history))
+        side_by_side(spark, *(side.commit for side in sides))
 
     load = lake.load_readings(streaming=True).withColumn("feed", F.lit(LOAD_FEED.name))
     weather = lake.weather_readings(streaming=True).withColumn("feed", F.lit(WEATHER_FEED.name))
-    run_stream(load.unionByName(weather, allowMissingColumns=True), rescore, root, "critical_days", every)
-    return scores.read()
+    with bringing_up_to_date(root, *GOLD_TABLES):
+        run_stream(load.unionByName(weather, allowMissingColumns=True), rescore, tables, "critical_days", every)
+    return scores.read().select(
+        *AREA_DAY,
+        "risk_score",
+        "nivel_risco",
+        "carga_media_mwmed",
+        "carga_maxima_mwmed",
+        "temperatura_media_c",
+        "temperatura_max_observada_c",
+    )

@@ -8,6 +8,7 @@ from peakrisk.plans.incremental import plan_load_merge
 from peakrisk.plans.silver_load import set_aside
 from peakrisk.schemas import SILVER_LOAD
 from peakrisk.sources.files import spread
+from peakrisk.sources.lineage import bringing_up_to_date
 from peakrisk.sources.load_json import load_records, parse_load_files
 from peakrisk.sources.tables import Table
 from peakrisk.storage import materialize, output_folder, save
@@ -38,5 +39,6 @@ def stream_load_silver(
         save(set_aside(parsed), root / f"{QUARANTINE_FOLDER}/batch_id={batch_id}")
         silver.upsert(plan_load_merge(silver, load_records(parsed)))
 
-    run_stream(files, merge, root, "load_silver", every)
+    with bringing_up_to_date(root, SILVER_LOAD):
+        run_stream(files, merge, [silver], "load_silver", every)
     return silver.read().drop("record_no")

@@ -1,13 +1,12 @@
 """Running a stream into stored tables, so that it can stop and resume at any point."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from peakrisk.functions.temporal import month_keys
+from peakrisk.errors import MissingInputError
 from peakrisk.schemas import MONTH, MONTH_COLUMNS, Columns, TableSpec
+from peakrisk.sources.catalog import register
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, scratch_scope
 
@@ -15,69 +14,37 @@ from peakrisk.storage import Location, scratch_scope
 BatchStep = Callable[[DataFrame, int], object]
 
 
-def run_stream(
-    stream: DataFrame,
-    step: BatchStep,
-    root: Location,
-    name: str,
-    every: str | None,
-    state_partitions: int | None = None,
-) -> None:
-    """Feeds the stream to ``step``, going on from where the job ``name`` last stopped in ``root``.
+def run_stream(stream: DataFrame, step: BatchStep, tables: Sequence[Table], name: str, every: str | None) -> None:
+    """Feeds the stream to ``step``, which maintains ``tables``, going on from where the job ``name`` last stopped.
 
-    Returns when the files present at the start are done, unless ``every`` (such as ``"5 minutes"``) asks to keep
-    watching for new ones. ``state_partitions`` sizes a stateful stream's store when it is first started.
+    After each batch the catalog shows the tables with all their partitions. Returns when the files present at the
+    start are done, unless ``every`` (such as ``"5 minutes"``) asks to keep watching for new ones.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             step(batch, batch_id)
+        for table in tables:
+            register(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _shuffle_partitions(root.spark, state_partitions) if state_partitions else nullcontext():
-        query = writer.option("checkpointLocation", (root / f"streams/{name}/checkpoint").uri).start()
-    query.awaitTermination()
+    checkpoint = tables[0].root / f"streams/{name}/checkpoint"
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer.start(checkpointLocation=checkpoint.uri).awaitTermination()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so this one need only hold for that moment."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def memory_table(root: Location, name: str, columns: Columns, key: tuple[str, ...], days: tuple[str, ...]) -> Table:
+    """What a stream must remember, as the table ``streams/NAME`` with one row per key.
 
-
-class BatchLog:
-    """Everything that a stream has received, by UTC month and batch, with the ``utc_day`` of each row.
-
-    A late row may revise any earlier one, so history cannot be dropped, and it is too large for a state store. Here
-    a batch only adds its own files, and an update reads back only the months that it concerns.
+    A late row may concern any earlier one, so nothing can be forgotten, and that is too much for a state store. The
+    table is partitioned by the date columns ``days``, below the month of the first. A batch thus reads and rewrites
+    only the days that it touches, and leaves no files of its own behind.
     """
+    return Table(root, TableSpec("streams", name, {**columns, **MONTH_COLUMNS}, key, partition_by=MONTH + days))
 
-    def __init__(self, root: Location, job_name: str, name: str, columns: Columns, key: tuple[str, str]):
-        """``key`` names the series and the instant that a row is a version of."""
-        stored = {**columns, "utc_day": "date", **MONTH_COLUMNS, "batch_id": "bigint"}
-        spec = TableSpec(f"streams/{job_name}", name, stored, ("utc_day", *key), partition_by=(*MONTH, "batch_id"))
-        self._table = Table(root, spec)
-        _, self._instant = key
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Logs a batch, in place of any earlier attempt at it, and returns it as stored."""
-        keys = {"utc_day": F.to_date(self._instant), **month_keys(self._instant), "batch_id": F.lit(batch_id)}
-        self._table.overwrite_partitions(rows.withColumns(keys))
-        return self.read().where(F.col("batch_id") == batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-    def matching(self, series_days: DataFrame) -> DataFrame:
-        """The logged rows that agree with a row of ``series_days``, which has ``utc_day`` and is read twice."""
-        days = series_days.agg(F.collect_set("utc_day")).first()[0]
-        months = {f"{day.year:04d}-{day.month:02d}" for day in days}
-        nearby = self.read().where(F.concat_ws("-", *MONTH).isin(months) & F.col("utc_day").isin(days))
-        return nearby.join(series_days, series_days.columns, "left_semi")
+def recall(memory: Table, batch_id: int) -> Table:
+    """The table as the batches before this one left it."""
+    if batch_id > 0 and not memory.location.exists():
+        raise MissingInputError(f"The stream cannot go on without {memory.location}. Start it in a new output.")
+    return memory.recover()

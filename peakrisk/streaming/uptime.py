@@ -10,12 +10,12 @@ from peakrisk.operators.series import number_runs
 from peakrisk.schemas import MONTH, MONTH_COLUMNS, WEATHER_KEY, WEATHER_READINGS, TableSpec
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder
-from peakrisk.streaming.runner import BatchLog, run_stream
+from peakrisk.streaming.runner import memory_table, recall, run_stream
 
 # A silence longer than this ends a session.
 MAX_SILENCE_HOURS = 3
 
-# Partitioned by the month in which a session starts. batch_id is the last batch that added instants to it.
+# Partitioned by the month in which a session ends. batch_id is the last batch that added instants to it.
 SESSIONS = TableSpec(
     layer="gold",
     name="periodos_de_operacao",
@@ -37,17 +37,26 @@ class UptimeFeed:
 
     def __init__(self, root: Location):
         self.table = Table(root, SESSIONS)
-        columns = {name: WEATHER_READINGS[name] for name in WEATHER_KEY}
-        self._log = BatchLog(root, "station_uptime", "instants", columns, WEATHER_KEY)
+        columns = {name: WEATHER_READINGS[name] for name in WEATHER_KEY} | {"utc_day": "date"}
+        self._heard = memory_table(root, "station_uptime/heard", columns, WEATHER_KEY, ("utc_day",))
 
     def absorb(self, readings: DataFrame, batch_id: int) -> None:
-        """Merges the instants that no earlier batch had into the sessions of their stations."""
-        arrived = self._log.append(readings.select(*WEATHER_KEY).dropna().distinct(), batch_id)
-        if batch_id > 0:
-            same_days = self._log.matching(materialize(arrived.select("codigo_estacao", "utc_day").distinct()))
-            arrived = arrived.join(same_days.where(F.col("batch_id") < batch_id), list(WEATHER_KEY), "left_anti")
-        spans = materialize(_spans(arrived))
-        stored = self.table.recover().read().join(spans, "codigo_estacao", "left_semi")
+        """Merges the instants that no earlier batch had into the sessions, and only then remembers them."""
+        days = {"utc_day": F.to_date("data_hora_utc"), **month_keys("data_hora_utc")}
+        arrived, heard = readings.dropna().distinct().withColumns(days), recall(self._heard, batch_id)
+        if batch_id == 0:
+            self._extend_sessions(heard.overwrite(arrived).read(), batch_id)
+            return
+        new = materialize(arrived.join(heard.partitions_of(arrived), list(WEATHER_KEY), "left_anti"))
+        self._extend_sessions(new, batch_id)
+        heard.upsert(new)
+
+    def _extend_sessions(self, instants: DataFrame, batch_id: int) -> None:
+        spans = materialize(_spans(instants))
+        # Sessions that ended in earlier months cannot reach any new instant, and are not read.
+        earliest = spans.agg(F.date_format(F.date_sub(F.min("start_utc"), 1), "yyyyMM")).first()[0]
+        recent = self.table.recover().read().where(F.concat(*MONTH) >= earliest)
+        stored = recent.join(spans, "codigo_estacao", "left_semi")
         parts = materialize(_growing_sessions(stored.unionByName(spans, allowMissingColumns=True)))
 
         # A session that already carries this batch's number was stored by an attempt that stopped afterwards.
@@ -59,9 +68,9 @@ class UptimeFeed:
                 F.max("end_utc").alias("end_utc"),
                 F.coalesce(counted_before, F.sum("instant_count")).alias("instant_count"),
             )
-            .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), **month_keys("start_utc")})
+            .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), **month_keys("end_utc")})
         )
-        self.table.replace(parts.select(*SESSIONS.key).withColumns(month_keys("start_utc")), sessions)
+        self.table.replace(parts.withColumns(month_keys("end_utc")).select(*SESSIONS.key, *MONTH), sessions)
 
 
 def _spans(instants: DataFrame) -> DataFrame:
@@ -98,7 +107,6 @@ def stream_station_uptime(
 ) -> DataFrame:
     """Track each station's unbroken reporting periods, and with them its outages. A late line can join two periods."""
     readings = Lake(spark, source, files_per_batch).weather_readings(streaming=True)
-    root = output_folder(spark, output)
-    feed = UptimeFeed(root)
-    run_stream(readings.select(*WEATHER_KEY), feed.absorb, root, "station_uptime", every)
+    feed = UptimeFeed(output_folder(spark, output))
+    run_stream(readings.select(*WEATHER_KEY), feed.absorb, [feed.table], "station_uptime", every)
     return feed.table.read().drop("batch_id", *MONTH)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from peakrisk.cli import all_jobs
 from peakrisk.crosscheck import statements
+from peakrisk.schemas import LOAD_FOLDER
 from peakrisk.sources.tables import Table
 from peakrisk.streaming.alerts import stream_peak_alerts
 from peakrisk.streaming.daily_tables import stream_critical_days, stream_daily_demand, stream_daily_weather
@@ -98,6 +99,28 @@ def test_landed_files_are_streamed_however_old_they_look(spark, tmp_path, output
     assert silver.count() == 2 and (file["file_path"],) in rows_of(silver, "source_file")
 
 
+def test_local_files_are_not_streamed_in_a_locale_that_would_skip_some(spark, tmp_path):
+    (tmp_path / LOAD_FOLDER).mkdir(parents=True)
+    system = spark._jvm.java.lang.System
+    actual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="LC_ALL"):
+            stream_load_silver(spark, str(tmp_path))
+    finally:
+        system.setProperty("sun.jnu.encoding", actual)
+
+
+def test_a_batch_opens_only_its_own_days_and_leaves_no_files_of_its_own(spark, source, output):
+    folder = source(load_readings=[load_reading(f"2025-01-0{day}T12:00", 1.0) for day in (1, 2, 3)])
+    stream_daily_demand(spark, folder, output=str(output))
+    # Damaged on purpose, so that opening it would fail.
+    next(output.glob("streams/**/utc_day=2025-01-02/*.parquet")).write_bytes(b"not Parquet")
+    source(load_readings=[load_reading(f"2025-01-0{day}T13:00", 3.0) for day in (1, 3)])
+    days = stream_daily_demand(spark, folder, output=str(output)).orderBy("data_referencia")
+    assert rows_of(days, "carga_media_mwmed") == [(2.0,), (1.0,), (2.0,)]
+    assert len(list(output.glob("streams/**/*.parquet"))) == 3
+
+
 def test_a_line_sent_again_can_leave_its_area(spark, source, output):
     folder = source(
         weather_readings=[weather_reading("2025-01-01T10:00", 20.0), weather_reading("2025-02-01T10:00", 21.0)]
