@@ -8,10 +8,12 @@ from peakrisk.functions.paths import ingestion_time
 from peakrisk.functions.text import strip
 from peakrisk.jobs import job, side_by_side
 from peakrisk.lake import Lake
+from peakrisk.operators.daily import area_temperatures
+from peakrisk.operators.readings import with_weather_calendar
 from peakrisk.plans.silver_load import audit_load_files
 from peakrisk.plans.silver_weather import audit_station_files
 from peakrisk.rules import MISSING_NUMBER, MISSING_TOKENS
-from peakrisk.schemas import WEATHER_MEASURES
+from peakrisk.schemas import AREA_DAY, WEATHER_MEASURES
 from peakrisk.sources.snapshots import newest_files
 from peakrisk.sources.station_csv import read_cells, read_headers
 
@@ -92,3 +94,19 @@ def station_cell_quality(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(text.isNull()).alias("cells_absent"),
         F.min(F.when(is_unreadable, text)).alias("unreadable_example"),
     )
+
+
+@job
+def risk_lineage(spark: SparkSession, source: str) -> DataFrame:
+    """Trace each scored day to the delivered files that its figures rest on, and mark those that hold its maxima."""
+    lake = Lake(spark, source)
+
+    def per_file(readings: DataFrame, feed: str, measure: str) -> DataFrame:
+        files = readings.groupBy(*AREA_DAY, F.lit(feed).alias("feed"), "source_file")
+        return files.agg(F.count("*").alias("rows_used"), F.max(measure).alias("highest"))
+
+    weather = with_weather_calendar(area_temperatures(lake.weather()))
+    files = per_file(lake.load(), "load", "carga_global_mwmed").union(per_file(weather, "weather", "temperatura_ar_c"))
+    maximum = F.expr("if(feed = 'load', carga_maxima_mwmed, temperatura_max_observada_c)")
+    traced = files.join(lake.scored_days(), list(AREA_DAY)).withColumn("holds_maximum", F.col("highest") == maximum)
+    return traced.select(*AREA_DAY, "feed", "source_file", "rows_used", "holds_maximum", "risk_score", "nivel_risco")

@@ -1,4 +1,4 @@
-"""The tables behind the dashboard: SQL over Gold, filter choices, and the figures of many selections at once.
+"""The tables behind the dashboard: its days, filter choices, and the figures of many selections at once.
 
 A selection (a slice) names one area, some months of any year and some risk levels. It is therefore a union of at
 most 36 cells, a cell being one area, month and level. Days are summarised per cell once, and selections join those
@@ -7,15 +7,16 @@ summaries, so a popular area costs its number of selections plus its number of d
 The slice jobs answer all rows of the table ``report_slices``, or just the ``selection`` that they are given.
 """
 
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Callable
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakrisk.functions.stats import correlation_of
 from peakrisk.functions.text import ordinal
-from peakrisk.jobs import job
+from peakrisk.jobs import job, side_by_side
 from peakrisk.lake import Lake
 from peakrisk.operators.dedup import top_per_key
 from peakrisk.operators.joins import salted_join
@@ -23,29 +24,25 @@ from peakrisk.operators.ranking import in_ranges, with_running_total
 from peakrisk.operators.scoring import high_risk_days, most_critical_first
 from peakrisk.plans.reports import TOP_DAY_COLUMNS
 from peakrisk.rules import RISK_LEVELS, RISK_SIGNALS
-from peakrisk.schemas import AREA_DAY, AREA_MONTH, GOLD_DEMAND, GOLD_JOINED, GOLD_SCORED, GOLD_WEATHER, MONTH
-from peakrisk.storage import materialize
+from peakrisk.schemas import AREA_DAY, AREA_MONTH, MONTH
+from peakrisk.storage import materialize, output_folder, save, scratch_scope
 
 CELL = ("area_carga", "mes", "nivel_risco")
 MONTHS = tuple(f"{month:02d}" for month in range(1, 13))
 
 
-def query_gold(lake: Lake, text: str, args: Mapping[str, Any] | None = None, reuse: bool = False) -> DataFrame:
-    """Answers SQL in which the Gold tables go by their plain names. ``args`` fills ``:name`` parameters.
+class Slices(NamedTuple):
+    """The selections and, for a single one, the condition on its cells, which needs no join and reaches the scan."""
 
-    With ``reuse`` the answer is computed once and stored, so that several reports can be built on it.
-    """
-    tables = {
-        GOLD_DEMAND.name: lake.daily_demand,
-        GOLD_WEATHER.name: lake.daily_weather,
-        GOLD_JOINED.name: lake.joined_days,
-        GOLD_SCORED.name: lake.scored_days,
-    }
-    for name, rows in tables.items():
-        if name in text.lower():
-            rows().createOrReplaceTempView(name)
-    answer = lake.spark.sql(text, dict(args or {}))
-    return materialize(answer) if reuse else answer
+    table: DataFrame
+    only_cells: Column | None = None
+
+
+def served_days(lake: Lake) -> DataFrame:
+    """The scored days without thresholds and flags, but with the rank of each level."""
+    hidden = [name for signal in RISK_SIGNALS for name in (signal.threshold, signal.flag)]
+    days = lake.scored_days().drop(*hidden)
+    return days.select(*days.drop(*MONTH).columns, _level_order(), *MONTH)
 
 
 def filter_choices(scored_days: DataFrame) -> DataFrame:
@@ -72,9 +69,16 @@ def selected_cells(slices: DataFrame) -> DataFrame:
     return levels.select("slice_id", *CELL)
 
 
-def per_slice(rows: DataFrame, slices: DataFrame) -> DataFrame:
+def per_slice(rows: DataFrame, slices: Slices) -> DataFrame:
     """Repeats days, or summaries of cells, for every slice that selects them."""
-    return salted_join(selected_cells(slices), rows, CELL, "slice_id")
+    if slices.only_cells is not None:
+        return rows.where(slices.only_cells).withColumn("slice_id", F.lit(1).cast("bigint"))
+    return salted_join(selected_cells(slices.table), rows, CELL, "slice_id")
+
+
+def time_series(scored_days: DataFrame, slices: Slices) -> DataFrame:
+    figures = "carga_media_mwmed", "temperatura_media_c", "risk_score", "nivel_risco"
+    return per_slice(scored_days, slices).select("slice_id", *AREA_DAY, *figures).orderBy("slice_id", "data_referencia")
 
 
 def _pooled(mean: Column) -> Column:
@@ -96,7 +100,7 @@ def _pooled_risk() -> list[Column]:
     return [(F.sum("score_total") / F.sum("qtd_dias")).alias("risco_medio"), F.max("maior_risco").alias("maior_risco")]
 
 
-def headline_figures(scored_days: DataFrame, slices: DataFrame) -> DataFrame:
+def headline_figures(scored_days: DataFrame, slices: Slices) -> DataFrame:
     """Per slice: days, high-risk days, mean and highest score, and the correlation of load with temperature."""
     cells = scored_days.groupBy(*CELL).agg(
         *_cell_figures(),
@@ -130,33 +134,34 @@ def headline_figures(scored_days: DataFrame, slices: DataFrame) -> DataFrame:
             correlation.alias("correlacao_carga_temperatura"),
         )
     )
-    return slices.select("slice_id").join(figures, "slice_id", "left").fillna(0, ["qtd_dias", "dias_risco_alto"])
+    return slices.table.select("slice_id").join(figures, "slice_id", "left").fillna(0, ["qtd_dias", "dias_risco_alto"])
 
 
-def level_distribution(scored_days: DataFrame, slices: DataFrame) -> DataFrame:
+def level_distribution(scored_days: DataFrame, slices: Slices) -> DataFrame:
     """Three rows per slice: its days at each level, zero counts included."""
     cells = scored_days.groupBy(*CELL).agg(F.count("*").alias("days"))
     counts = per_slice(cells, slices).groupBy("slice_id").agg(
         *(F.sum(F.when(F.col("nivel_risco") == level, F.col("days"))).alias(level) for level in RISK_LEVELS)
     )
-    wide = slices.select("slice_id").join(counts, "slice_id", "left").fillna(0, list(RISK_LEVELS))
+    wide = slices.table.select("slice_id").join(counts, "slice_id", "left").fillna(0, list(RISK_LEVELS))
     levels = wide.unpivot("slice_id", list(RISK_LEVELS), "nivel_risco", "qtd_dias")
-    return levels.select("slice_id", "nivel_risco", _level_order(), "qtd_dias")
+    return levels.select("slice_id", "nivel_risco", _level_order(), "qtd_dias").orderBy("slice_id", "nivel_ordem")
 
 
-def monthly_summary(scored_days: DataFrame, slices: DataFrame) -> DataFrame:
+def monthly_summary(scored_days: DataFrame, slices: Slices) -> DataFrame:
     """Per slice, year and month: days, risk, mean load and mean temperature."""
     cells = scored_days.groupBy(*CELL, "ano").agg(*_cell_figures())
     months = per_slice(cells, slices).groupBy("slice_id", *AREA_MONTH)
-    return months.agg(
+    summary = months.agg(
         F.sum("qtd_dias").alias("qtd_dias"),
         *_pooled_risk(),
         _pooled(F.col("load")).alias("carga_media_mensal_mwmed"),
         _pooled(F.col("heat")).alias("temperatura_media_mensal_c"),
-    ).withColumn("ano_mes", F.concat_ws("-", *MONTH))
+    )
+    return summary.withColumn("ano_mes", F.concat_ws("-", *MONTH)).orderBy("slice_id", *MONTH)
 
 
-def top_days(scored_days: DataFrame, slices: DataFrame, top: int) -> DataFrame:
+def top_days(scored_days: DataFrame, slices: Slices, top: int) -> DataFrame:
     """Each slice's most critical days. They are among the leaders of its cells, so only those are joined."""
     leaders = top_per_key(scored_days, CELL, most_critical_first(), top).drop("rank_no")
     ranked = top_per_key(per_slice(leaders, slices), ["slice_id"], most_critical_first(), top)
@@ -167,35 +172,74 @@ def _level_order() -> Column:
     return ordinal(F.col("nivel_risco"), RISK_LEVELS).alias("nivel_ordem")
 
 
-def single_slice(spark: SparkSession, selection: str) -> DataFrame:
+def single_slice(spark: SparkSession, selection: str) -> Slices:
     """One slice written as ``AREA:MONTHS:LEVELS``, such as ``SECO:01,02:ALTO``. A list left out selects everything."""
     area, months, levels = (selection + "::").split(":")[:3]
-    return spark.range(1, 2).select(
-        F.col("id").alias("slice_id"),
-        F.lit(area).alias("area_carga"),
-        F.lit(months.split(",") if months else list(MONTHS)).alias("meses"),
-        F.lit(levels.split(",") if levels else list(RISK_LEVELS)).alias("niveis"),
-    )
+    months, levels = months.split(",") if months else list(MONTHS), levels.split(",") if levels else list(RISK_LEVELS)
+    table = spark.range(1, 2).select(F.col("id").alias("slice_id"), F.lit(area).alias("area_carga"))
+    return Slices(table, (F.col("area_carga") == area) & F.col("mes").isin(months) & F.col("nivel_risco").isin(levels))
 
 
-def _days_and_slices(spark: SparkSession, source: str, selection: str | None) -> tuple[DataFrame, DataFrame]:
+def _days_and_slices(spark: SparkSession, source: str, selection: str | None) -> tuple[DataFrame, Slices]:
     lake = Lake(spark, source)
-    return lake.scored_days(), single_slice(spark, selection) if selection else lake.table("report_slices")
+    return served_days(lake), single_slice(spark, selection) if selection else Slices(lake.table("report_slices"))
+
+
+def _overview(slices: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """Per slice, a few figures from each of the delivered reports."""
+    day, level_days = F.col("data_referencia"), {f"dias_risco_{level.lower()}": level for level in RISK_LEVELS}
+    figures = {
+        "slice_level_distribution": [
+            F.sum(F.when(F.col("nivel_risco") == level, F.col("qtd_dias"))).alias(name)
+            for name, level in level_days.items()
+        ],
+        "slice_series": [F.min(day).alias("first_day"), F.max(day).alias("last_day")],
+        "slice_monthly_summary": [F.count("*").alias("month_count")],
+        "slice_top_days": [F.min_by(day, "rank_no").alias("top_day")],
+    }
+    months = reports["filter_domains"].where("dimension = 'month'").groupBy(F.col("scope").alias("area_carga")).count()
+    choices = slices.join(months, "area_carga", "left").select("slice_id", F.col("count").alias("month_choices"))
+    parts = [reports[name].groupBy("slice_id").agg(*aggregates) for name, aggregates in figures.items()]
+    headline = reports["slice_kpis"].drop("dias_risco_alto")
+    overview = reduce(lambda rows, part: rows.join(part, "slice_id", "left"), [*parts, choices], headline)
+    return overview.fillna(0, ["month_count", "month_choices"])
 
 
 @job
-def gold_sql(spark: SparkSession, source: str, *, text: str) -> DataFrame:
-    """Answer one SQL statement over the four Gold tables."""
-    return query_gold(Lake(spark, source), text)
+def dashboard_refresh(
+    spark: SparkSession, source: str, *, output: str | None = None, selection: str | None = None, top: int = 20
+) -> DataFrame:
+    """Deliver all six dashboard reports from one load of the scored days, and give an overview per selection.
+
+    Each report replaces the folder dashboard/NAME of output, where NAME is that of its own job.
+    """
+    root = output_folder(spark, output) / "dashboard"
+    builders = {
+        "filter_domains": lambda days, _: filter_choices(days),
+        "slice_series": time_series,
+        "slice_kpis": headline_figures,
+        "slice_level_distribution": level_distribution,
+        "slice_monthly_summary": monthly_summary,
+        "slice_top_days": partial(top_days, top=top),
+    }
+    with scratch_scope():
+        days, slices = _days_and_slices(spark, source, selection)
+        shared = materialize(days)
+
+        def deliver(name: str, build: Callable[[DataFrame, Slices], DataFrame]) -> DataFrame:
+            return save(build(shared, slices), root / name)
+
+        delivered = side_by_side(spark, *(partial(deliver, *report) for report in builders.items()))
+    return _overview(slices.table, dict(zip(builders, delivered)))
 
 
 @job
 def dashboard_dataset(spark: SparkSession, source: str) -> DataFrame:
-    """Serve the scored days in date order, without thresholds and flags but with the rank of each level."""
-    hidden = ", ".join(name for signal in RISK_SIGNALS for name in (signal.threshold, signal.flag))
-    days = query_gold(Lake(spark, source), f"SELECT * EXCEPT ({hidden}) FROM {GOLD_SCORED.name}")
-    figures = [name for name in days.columns if name not in MONTH]
-    return days.select(*figures, _level_order(), *MONTH).orderBy("data_referencia", "area_carga")
+    """Serve the scored days in date order, without thresholds and flags but with the rank of each level.
+
+    gold_sql answers any other SQL over them, and dashboard_refresh shares one such result among all reports.
+    """
+    return served_days(Lake(spark, source)).orderBy("data_referencia", "area_carga")
 
 
 @job
@@ -207,9 +251,7 @@ def filter_domains(spark: SparkSession, source: str) -> DataFrame:
 @job
 def slice_series(spark: SparkSession, source: str, *, selection: str | None = None) -> DataFrame:
     """Give each dashboard selection its days as a time series of load, temperature and risk."""
-    days = per_slice(*_days_and_slices(spark, source, selection))
-    series = days.select("slice_id", *AREA_DAY, "carga_media_mwmed", "temperatura_media_c", "risk_score", "nivel_risco")
-    return series.orderBy("slice_id", "data_referencia")
+    return time_series(*_days_and_slices(spark, source, selection))
 
 
 @job
@@ -221,13 +263,13 @@ def slice_kpis(spark: SparkSession, source: str, *, selection: str | None = None
 @job
 def slice_level_distribution(spark: SparkSession, source: str, *, selection: str | None = None) -> DataFrame:
     """Count each dashboard selection's days per risk level, in level order."""
-    return level_distribution(*_days_and_slices(spark, source, selection)).orderBy("slice_id", "nivel_ordem")
+    return level_distribution(*_days_and_slices(spark, source, selection))
 
 
 @job
 def slice_monthly_summary(spark: SparkSession, source: str, *, selection: str | None = None) -> DataFrame:
     """Summarise each dashboard selection month by month."""
-    return monthly_summary(*_days_and_slices(spark, source, selection)).orderBy("slice_id", *MONTH)
+    return monthly_summary(*_days_and_slices(spark, source, selection))
 
 
 @job

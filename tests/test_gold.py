@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from peakrisk.errors import MissingInputError
 from peakrisk.lake import Lake
 from peakrisk.operators.scoring import risk_level, risk_score, score_days
-from peakrisk.plans.dashboard import query_gold, slice_kpis
+from peakrisk.plans.dashboard import slice_kpis
 from peakrisk.plans.gold import build_gold, critical_days, demand_weather_daily, gold_refresh, raw_to_risk
 from peakrisk.plans.risk_trends import point_in_time_risk
 from peakrisk.rules import RISK_SIGNALS, RiskRules, RiskSignal
@@ -119,15 +119,6 @@ def test_published_tables_are_read_instead_of_derived(spark, source, output):
     assert_same_table(Lake(spark, str(output)).scored_days(), Lake(spark, folder).scored_days())
 
 
-def test_sql_runs_over_gold_with_parameters(spark, source):
-    lake = Lake(spark, source(**daily_readings({"S": rising(30), "N": rising(3)})))
-    text = """SELECT risk_score FROM dias_criticos_demanda_clima
-        JOIN clima_diario_area USING (area_carga, data_referencia) WHERE area_carga = :area"""
-    answer = query_gold(lake, text, {"area": "N"}, reuse=True)
-    assert sorted(rows_of(answer)) == [(10,), (10,), (100,)]
-    assert not any("readings" in path for path in answer.inputFiles())
-
-
 @pytest.mark.parametrize(("selection", "days"), [("S", 40), ("S:02", 9), ("S::ALTO", 3), ("S:01,12:ALTO", 0), ("N", 0)])
 def test_a_single_selection_needs_no_table_of_slices(spark, source, selection, days):
     figures = slice_kpis(spark, source(**daily_readings({"S": rising(40)})), selection=selection)
