@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from peakrisk import models, plans, streaming
 from peakrisk.errors import DataError
@@ -33,10 +33,10 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, type=kind, default=option.default, help=hint)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="peakrisk", description="Electricity demand and weather analytics.")
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="peakrisk", description="Run one job on a source folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -50,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Runs one job. The exit status is 1 if its input was missing or failed a gate."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
     job, source, save_as = options.pop("job"), options.pop("source"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
