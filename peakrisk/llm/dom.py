@@ -29,7 +29,7 @@ _NAMES = {
     "content_name": r"article\w*|content|main\w*|post|h?entry|story\w*|body|text|prose|copy|lead|intro|para\w*",
     "title_name": r"title|headline|heading",
     "header_name": r"head|header|hdr|masthead|top|topbar|logo|brand\w*|tagline",
-    "comment_name": r"comments?|commentlist|cmts?|repl(y|ies)|discuss\w*|respon(d|ses?)|feedback|reviews|reactions?|ugc",
+    "comment_name": r"comments?|commentlist|cmts?|repl(y|ies)|discuss\w*|respon(d|ses?)|feedback|reviews|reactions?",
     "furniture_name": (
         r"\w*nav|nav(bar|igation|box)|\w*menus?|menubar|(bread)?crumbs?|pag(er|ination)|toolbar|skip|links"
         r"|foot|footer|ftr|bottom|legal|copyright|colophon|imprint|disclaimer|contentinfo"
@@ -176,5 +176,6 @@ class _Builder(HTMLParser):
 
     def _add_node(self, marks: int, signature: int, chars: int = 0, link_chars: int = 0, stops: int = 0) -> int:
         parent, number = self._open[-1].block, len(self.nodes)
-        self.nodes.append([parent, self.nodes[parent][1] + 1, marks, signature, chars, link_chars, stops, 0, number + 1])
+        depth = self.nodes[parent][FIELDS.index("depth")] + 1
+        self.nodes.append([parent, depth, marks, signature, chars, link_chars, stops, 0, number + 1])
         return number

@@ -48,7 +48,7 @@ def main_texts(model: BoostedTrees, htmls: pa.Array) -> pa.Array:
 
 
 def fit_extractor(examples: DataFrame, *, max_nodes: int = 100_000) -> BoostedTrees:
-    """Learns from pages' ``html`` and main ``text``, one block to a line, on a sample of at most ``max_nodes`` nodes."""
+    """Learns from pages' ``html`` and main ``text``, one block to a line, sampling at most ``max_nodes`` nodes."""
     labelled = examples.select(whole_text("html").alias("html"), whole_text("text").alias("text"))
     nodes = labelled.mapInArrow(_labelled_nodes, "features array<float>, holds_main boolean")
     sample = nodes.orderBy(F.xxhash64("features", "holds_main")).limit(max_nodes).toArrow()

@@ -80,8 +80,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, unchanged, of each class of :func:`link_documents`: that with the least id, or any one of a tie.
 
-    Classes need no link inside what is already connected. So a crowded meeting is first compared with one of its blocks,
-    and then only the texts outside its largest class with all others. A huge group of near copies takes linear work.
+    Classes need no link inside what is already connected. So a crowded meeting is first compared with one block, and
+    then only the texts outside its largest class with all others. A huge group of near copies takes linear work.
     """
     join = _Join(docs, similarity, doc_id, text, block_shingles)
     roots = find_roots(join.verify(join.meetings, F.col("low") == 0))

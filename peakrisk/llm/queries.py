@@ -45,7 +45,8 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
     """Learned from four fifths of the labels; :func:`document_toxicity` marks the others as held out."""
-    return fit_toxicity(read_table(spark, source, "documents"), read_table(spark, source, "labels").where(_fold(5) != 0))
+    labels = read_table(spark, source, "labels").where(_fold(5) != 0)
+    return fit_toxicity(read_table(spark, source, "documents"), labels)
 
 
 def token_round_trip(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
@@ -119,7 +120,7 @@ def archived_pages(spark: SparkSession, source: str, *, output: str | None = Non
     read = read_archives(spark, folder).withColumns(measures)
     records = materialize(read.select("page_id", *measures, "record_type", "record_id", "refers_to"))
 
-    responses = records.where("record_type = 'response'").select("record_id", *measures, F.col("page_id").alias("holder"))
+    responses = records.where("record_type = 'response'").selectExpr("record_id", *measures, "page_id AS holder")
     resolved = records.select("page_id", "record_type", F.coalesce("refers_to", "record_id").alias("record_id"))
     refers_to = F.when(F.col("record_type") == "revisit", F.col("holder")).alias("refers_to")
     return resolved.join(responses, "record_id", "left").select("page_id", *measures, "record_type", refers_to)
@@ -144,3 +145,17 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
 def document_links(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its class of near duplicates and its number of links, by five-word shingles at 0.8."""
     return link_documents(read_table(spark, source, "documents"))
+
+
+QUERIES = (
+    page_texts,
+    document_languages,
+    document_toxicity,
+    document_links,
+    benchmark_overlap,
+    token_round_trip,
+    document_token_counts,
+    embedding_neighbours,
+    document_shards,
+    archived_pages,
+)

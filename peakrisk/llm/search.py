@@ -1,7 +1,7 @@
 """Exact top-k search by inner product over a forest of M-trees.
 
-Vectors are dealt into trees of bounded size, which are built once and stored as a table of pages. Queries are dealt into
-blocks, each task searches one tree for one block, and the trees' winners are merged. Neither side is broadcast or
+Vectors are dealt into trees of bounded size, which are built once and stored as a table of pages. Queries are dealt
+into blocks, each task searches one tree for one block, and the trees' winners are merged. Neither side is broadcast or
 collected, and copies of one vector spread over all trees.
 """
 

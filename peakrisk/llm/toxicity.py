@@ -60,8 +60,8 @@ def fit_toxicity(
     """Learns from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The sample is at most ``max_examples`` labelled documents, chosen by a hash of the id; the lexicon is chosen among
-    the ``max_terms`` terms that the most toxic examples hold. Null ids and labels are ignored. Repeated labels and equal
-    texts count once, by their majority, with a tie as toxic. Without any toxic example, every score is nearly 0.
+    the ``max_terms`` terms that the most toxic examples hold. Null ids and labels are ignored. Repeated labels and
+    equal texts count once, by their majority, with a tie as toxic. Without any toxic example, every score is nearly 0.
     """
     with scratch_scope():
         examples = materialize(_examples(docs, labels, max_examples))

@@ -44,7 +44,7 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("other") for name in CLASHING_NAMES} | {"a.b": F.create_map(*map(F.lit, "kv"))})
+    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("other")) | {"a.b": F.expr("map('key', 'value')")})
 
 
 def by_id(rows: DataFrame, column: str, key: str = "doc_id") -> list:

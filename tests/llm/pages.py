@@ -37,7 +37,8 @@ PAGES = {
     "meaningless classes": f"""<div class="x1"><ul>{_LINKS}</ul></div><div class="k9">{_COOKIES} <button>OK</button>
         </div><div class="q2"><div class="z7"><h1>{TITLE}</h1>{_PARAGRAPHS}</div><div class="m4"><h3>3 answers</h3>
         {_each('<div class="u8"><div class="v1"><a href="/u">reader</a> on Monday</div><p>{}</p></div>')}</div>
-        <div class="w5"><h4>More</h4><ul>{_LINKS}</ul><p>{_ABOUT}</p></div></div><div class="f0">&copy; Courier</div>""",
+        <div class="w5"><h4>More</h4><ul>{_LINKS}</ul><p>{_ABOUT}</p></div></div>
+        <div class="f0">&copy; Courier</div>""",
     "table layout": f"""<body><table><tr><td colspan=2><a href="/">Home</a> | <a href="/n">News</a> |
         <a href="/s">Sport</a><tr><td><ul>{_LINKS}</ul><td><h2>{TITLE}</h2>{FIRST}<br><br>{SECOND}<br><br>{THIRD}
         <tr><td colspan=2><font size=1>Copyright 1999 The Courier</font></table>""",

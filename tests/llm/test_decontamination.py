@@ -39,8 +39,8 @@ def test_overlaps_equal_brute_force_on_repetitive_texts(spark, method):
     items = [(number, chatter(random.choice([5, 6, 8, 9, 10, 11, 30, 60]))) for number in range(40)]
     items += [(None, chatter(6)), (3, chatter(20)), items[0], (50, None), (51, "?!"), (52, "İstanbul"), (53, "a " * 12)]
     texts = [*ODD_TEXTS, "a " * 40, *(chatter(random.randrange(400)) for _ in range(60))]
-    found = find_overlaps(with_clashes(documents(spark, texts)), with_clashes(spark.createDataFrame(items, ITEMS)), method)
-    rows = found.collect()
+    docs, benchmark = map(with_clashes, (documents(spark, texts), spark.createDataFrame(items, ITEMS)))
+    rows = find_overlaps(docs, benchmark, method).collect()
     assert len(rows) == len(texts) and any(row.n_hit for row in rows)
     for row in rows:
         hit = [word for start, stop in row.spans for word in range(start, stop)]

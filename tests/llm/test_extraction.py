@@ -34,7 +34,7 @@ def test_held_out_composed_pages(model):
         {(page, block) for page, text in enumerate(texts) for block in text.split("\n")}
         for texts in (main_texts(model, pa.array(htmls)).to_pylist(), articles)
     )
-    right, all_found, all_wanted = (sum(len(block) for _, block in blocks) for blocks in (found & wanted, found, wanted))
+    right, all_found, all_wanted = (sum(len(block) for _, block in each) for each in (found & wanted, found, wanted))
     assert right / all_found > 0.96 and right / all_wanted > 0.97
 
 

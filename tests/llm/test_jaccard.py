@@ -40,7 +40,8 @@ TEXTS = _texts()
 def links() -> dict[tuple[int, int], float]:
     sets = list(map(shingles, TEXTS))
     similarity = {(a, b): jaccard(sets[a], sets[b]) for a, b in combinations(range(len(TEXTS)), 2)}
-    return {(a, b): value for (a, b), value in similarity.items() if value >= 0.8 or (TEXTS[a] or "") == (TEXTS[b] or "")}
+    texts = [text or "" for text in TEXTS]
+    return {(a, b): value for (a, b), value in similarity.items() if value >= 0.8 or texts[a] == texts[b]}
 
 
 @pytest.fixture(scope="module")

@@ -123,12 +123,13 @@ def test_the_pipeline_drops_planted_documents_and_keeps_clean_ones(spark, sample
     # Sample texts read backwards are new documents; the insults are added for the test.
     first, second, third = [" ".join(reversed(words)) for words in english if 150 < len(words) < 400][:3]
     question = rows_of(sample_source, "benchmark")[0]["text"]
-    planted = [first, first, altered(first, 0, 1), f"{second} {question}", third + " idiot moron loser" * 3, None, "1 2"]
+    toxic = third + " idiot moron loser" * 3
+    planted = [first, first, altered(first, 0, 1), f"{second} {question}", toxic, None, "1 2"]
     added = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(planted, 10**6)]
     source = with_documents(tmp_path, sample_source, [*docs.values(), *added, added[0]])
 
     kept = corpus_pipeline.run(spark, source).collect()
-    assert [(row.doc_id, row.token_ids) for row in kept if row.doc_id not in docs] == [(10**6, library.encode(first).ids)]
+    assert {row.doc_id: row.token_ids for row in kept if row.doc_id not in docs} == {10**6: library.encode(first).ids}
     assert len(kept) == len({row.doc_id for row in kept}) > 0.75 * len(docs)
 
 

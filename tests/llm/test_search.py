@@ -14,7 +14,8 @@ INTEGERS = "vec_id bigint, vector array<bigint>"
 def brute_force(rows, queries, k):
     found = []
     for query_id, query in queries:
-        scored = sorted((-sum(map(math.prod, zip(query, vector))), other) for other, vector in rows if other != query_id)
+        others = [row for row in rows if row[0] != query_id]
+        scored = sorted((-sum(map(math.prod, zip(query, vector))), other) for other, vector in others)
         found += [(query_id, rank, other, -negated) for rank, (negated, other) in enumerate(scored[:k], 1)]
     return sorted(found)
 

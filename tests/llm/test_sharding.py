@@ -13,7 +13,8 @@ def test_shards_are_exact_and_slots_gapless(spark, rows, shards):
     placed = assign_shards(spark.range(rows), shards, block_rows=50).collect()
     sizes = [rows // shards + (shard < rows % shards) for shard in range(shards)]
     assert sorted(row.id for row in placed) == list(range(rows))
-    assert sorted(row[1:] for row in placed) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    places = [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
+    assert sorted(row[1:] for row in placed) == places
 
 
 def test_null_and_repeated_rows_are_spread_like_others(spark):

@@ -87,7 +87,8 @@ def test_repeated_rows_and_ids_are_all_encoded(spark, bpe, library):
 
 def test_broken_sequences_decode_as_in_the_library(spark, bpe, library):
     sequences = [library.encode("🙂字").ids[:-1], [50256, 99_999, 64], [], list(range(90, 260))]
-    rows = spark.createDataFrame(list(enumerate([*sequences, None, [None, -1, 64]])), "doc_id int, token_ids array<int>")
+    numbered = list(enumerate([*sequences, None, [None, -1, 64]]))
+    rows = spark.createDataFrame(numbered, "doc_id int, token_ids array<int>")
     expected = [library.decode(ids, skip_special_tokens=False) for ids in sequences]
     assert by_id(decode(rows, bpe), "decoded") == [*expected, "", "a"]
 

@@ -92,11 +92,15 @@ def test_a_failed_run_commits_nothing_and_a_finished_one_is_not_overwritten(spar
 
 @pytest.mark.parametrize(
     "damage, message",
-    [(lambda parts: [part.replace(b"hello", b"jello") for part in parts], "digest"), (lambda parts: parts[:1], "says 1")],
+    [
+        (lambda parts: [part.replace(b"hello", b"jello") for part in parts], "does not match"),
+        (lambda parts: parts[:1], "manifest says 1"),
+    ],
 )
 def test_a_damaged_file_is_an_error(spark, output, damage, message):
     write(spark, [(1, "u:a", "hello")], output)
     ((name, data),) = archives(output).items()
+    # The archive is corrupted on purpose for the test.
     (output / name).write_bytes(b"".join(map(gzip.compress, damage(members(data)))))
     with pytest.raises(PythonException, match=message):
         read_archives(spark, str(output)).collect()
