@@ -8,6 +8,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from peakrisk.llm.batches import BATCH_BYTES, as_bytes, byte_batches, enclose, keep_bytes, map_texts, whole_text
 from peakrisk.llm.words import folding_table
-from peakrisk.storage import materialize
+from peakrisk.storage import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -126,14 +127,11 @@ def fit_languages(
     counted = labelled.where("lang IS NOT NULL AND text != ''").mapInArrow(
         partial(_count_grams, order), "lang string, gram bigint, n bigint"
     )
-    deepest = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-
+    deepest = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     suffixes = F.array_distinct(F.array(*(F.col("gram").bitwiseAND(_mask(length)) for length in range(order + 1))))
     nodes = deepest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    sizes = deepest.groupBy("lang").agg(F.sum("n").alias("size"))
-    # A suffix is at least as frequent as its gram and a smaller number, so no node outlives its parent.
-    ranked = nodes.join(sizes, "lang").orderBy((F.col("n") / F.col("size")).desc(), "gram", "lang")
-    kept = ranked.limit(max_nodes).toArrow()
+    with scratch_scope():
+        kept = _most_frequent(materialize(nodes), max_nodes).toArrow()
 
     def tree(language: str) -> ContextTree:
         own = kept.filter(pc.field("lang") == language)
@@ -142,6 +140,19 @@ def fit_languages(
     return LanguageModel(order, {language: tree(language) for language in sorted(kept["lang"].unique().to_pylist())})
 
 
+def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """Cuts by a histogram of rarity, which has a few hundred steps, so that no task has to rank the nodes.
+
+    A suffix is never rarer than its gram, so no node outlives its parent.
+    """
+    sizes = materialize(nodes.where(F.col("gram") <= _mask(0)).groupBy("lang").agg(F.sum("n").alias("size")))
+    rated = nodes.join(sizes, "lang").withColumn("rarity", F.floor(8 * F.log2(F.col("size") / F.col("n"))))
+    steps = sorted(rated.groupBy("rarity").count().collect())
+    totals = accumulate(count for _, count in steps)
+    rarest = max((rarity for (rarity, _), total in zip(steps, totals) if total <= max_nodes), default=-1)
+    return rated.where(F.col("rarity") <= rarest).select("lang", "gram", "n")
+
+
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
