@@ -27,7 +27,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    """Stored, since Spark cannot split a hub's share of a join whose other side comes straight from an aggregate."""
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from peakrisk.llm.boosting import BoostedTrees, fit_trees
 from peakrisk.llm.dom import FIELDS, MARKS, Dom, parse
 from peakrisk.llm.dom_features import Nodes
 from peakrisk.llm.layouts import compose_page
+from peakrisk.llm.sampling import thin_out
 
 _BATCH_BYTES = 1 << 20
 _EXAMPLES = "html string, text string"
@@ -62,8 +63,7 @@ def training_pages(pages: DataFrame, *, html: str = "html", max_sampled: int = 2
     Of at most ``max_sampled`` of ``pages``, those that mark up their article plainly label themselves, and are used
     both as they are and without that markup. ``composed`` pages add the layouts that such pages lack.
     """
-    htmls = pages.select(whole_text(html).alias("html"))
-    drawn = htmls.where(F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < max_sampled)
+    drawn = thin_out(pages.select(whole_text(html).alias("html")), "html", max_sampled)
     sampled = drawn.distinct().orderBy(F.xxhash64("html")).limit(max_sampled).mapInArrow(_self_labelled, _EXAMPLES)
     return sampled.union(pages.sparkSession.range(composed).mapInArrow(_composed, _EXAMPLES))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from peakrisk.llm.batches import as_lists, byte_batches, map_texts, whole_text
 from peakrisk.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees, sigmoid
+from peakrisk.llm.sampling import thin_out
 from peakrisk.llm.toxicity_features import LIFTS, STEM_LENGTHS, Lexicon, describe, plain_words
 from peakrisk.storage import materialize, scratch_scope
 
@@ -84,7 +85,8 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The sample's ids are bounded, so they are broadcast and the corpus stays where it is."""
-    votes = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    votes = thin_out(known, "doc_id", max_examples).groupBy("doc_id")
     chosen = votes.agg(F.avg("toxic").alias("vote")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg((F.avg("vote") >= 0.5).alias("toxic"))

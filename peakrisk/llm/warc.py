@@ -108,7 +108,9 @@ def _revisits(keys: DataFrame, min_bytes: int) -> DataFrame:
     page = F.struct("page_id", "url")
     large = keys.where(F.col("bytes") >= min_bytes).drop("bytes")
     groups = large.groupBy("digest").agg(F.max(page).alias("original"), F.count("*").alias("pages"))
-    return large.join(groups.where("pages > 1").drop("pages"), "digest").where(page != F.col("original"))
+    # Stored, so that Spark can broadcast it if it is small, and otherwise split the rows of a very common payload.
+    originals = materialize(groups.where("pages > 1").drop("pages"))
+    return large.join(originals, "digest").where(page != F.col("original"))
 
 
 def _sort_key() -> Column:

@@ -130,7 +130,7 @@ def test_the_pipeline_drops_planted_documents_and_keeps_clean_ones(spark, sample
 
     kept = corpus_pipeline.run(spark, source).collect()
     assert {row.doc_id: row.token_ids for row in kept if row.doc_id not in docs} == {10**6: library.encode(first).ids}
-    assert len(kept) == len({row.doc_id for row in kept}) > 0.75 * len(docs)
+    assert len(kept) == len({row.doc_id for row in kept if row.is_lossless}) > 0.75 * len(docs)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
