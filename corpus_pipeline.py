@@ -38,9 +38,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number; a null or empty text has none."""
-    encoded = encode(docs, ByteBpe(Vocabulary()))
-    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+    """Each document's ``token_ids``, their number, and whether they decode to its text. A null text has no tokens."""
+    return encode(docs, ByteBpe(Vocabulary()), round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless"),
+    )
 
 
 STAGES = [
