@@ -6,6 +6,7 @@ judged once, as a whole, where its density, names and repetition show.
 
 import re
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from functools import partial
 
 import numpy as np
@@ -95,16 +96,19 @@ def _plain_article(page: Dom) -> str:
     return "\n".join(text for number, text in page.texts.items() if number in inside)
 
 
+def _is_main(page: Dom, text: str) -> np.ndarray:
+    """Aligns the page's blocks with the lines of its main text, since an advert may well repeat one of those."""
+    numbers, flags = list(page.texts), np.zeros(len(page.nodes), bool)
+    for start, _, length in SequenceMatcher(None, list(page.texts.values()), text.split("\n")).get_matching_blocks():
+        flags[numbers[start : start + length]] = True
+    return flags
+
+
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        main_blocks = (set(text.as_py().split("\n")) for text in batch["text"])
+        texts = iter(batch["text"].to_pylist())
         for htmls in byte_batches(batch["html"], _BATCH_BYTES):
             pages = [parse(html) for html in htmls.to_pylist()]
-            is_main = [
-                page.texts.get(number) in blocks
-                for page, blocks in zip(pages, main_blocks)
-                for number in range(len(page.nodes))
-            ]
-            features, labels = Nodes(pages).examples(np.array(is_main))
+            features, labels = Nodes(pages).examples(np.concatenate([_is_main(page, next(texts)) for page in pages]))
             lists = as_lists(features.ravel(), np.arange(len(labels) + 1) * features.shape[1])
             yield pa.record_batch({"features": lists, "holds_main": labels})
