@@ -13,7 +13,7 @@ from peakrisk.rules import DEFAULT_CUTOFF
 from peakrisk.schemas import AREA_DAY, AREA_DAY_COLUMNS, MONTH, MONTH_COLUMNS, TableSpec
 from peakrisk.sources.tables import Table
 from peakrisk.storage import materialize, output_folder
-from peakrisk.streaming.runner import memory_table, recall, run_stream
+from peakrisk.streaming.runner import memory_table, recall, run_stream, week_of
 
 PEAK_THRESHOLDS = TableSpec(
     layer="streams/peak_alerts",
@@ -46,16 +46,16 @@ def find_hits(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The valid readings that reach their area's threshold, even if they were revised later."""
     valid = readings.where(is_valid_load()).join(thresholds, "area_carga")
     hits = valid.where(F.col("carga_global_mwmed") >= F.col("threshold_mwmed"))
-    return hits.select(*_HIT).withColumns(month_keys("data_referencia"))
+    return hits.select(*_HIT, week_of("data_referencia").alias("week"))
 
 
 def _highest_per_instant(hits: DataFrame) -> DataFrame:
-    instants = hits.groupBy(*_HIT_KEY, "threshold_mwmed", *MONTH)
+    instants = hits.groupBy(*_HIT_KEY, "threshold_mwmed", "week")
     return instants.agg(F.max("carga_global_mwmed").alias("carga_global_mwmed"))
 
 
 def _alerts(instants: DataFrame) -> DataFrame:
-    return instants.groupBy(*AREA_DAY, "threshold_mwmed", *MONTH).agg(
+    return instants.withColumns(month_keys("data_referencia")).groupBy(*AREA_DAY, "threshold_mwmed", *MONTH).agg(
         F.min("referencia_utc").alias("first_hit_utc"),
         F.count("*").alias("hit_instants"),
         F.max("carga_global_mwmed").alias("highest_mwmed"),
@@ -84,7 +84,7 @@ def stream_peak_alerts(
         areas = lake.daily_demand().where(is_history).groupBy("area_carga")
         thresholds.overwrite(areas.agg(percentile_of_days("carga_maxima_mwmed", percent).alias("threshold_mwmed")))
 
-    hits = memory_table(root, "peak_alerts/hits", _HIT, _HIT_KEY, ("data_referencia",))
+    hits = memory_table(root, "peak_alerts/hits", _HIT, _HIT_KEY, "week")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new = materialize(_highest_per_instant(batch))

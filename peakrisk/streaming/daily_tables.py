@@ -20,6 +20,7 @@ from peakrisk.operators.readings import current_load, current_weather, load_prec
 from peakrisk.operators.scoring import score_days
 from peakrisk.schemas import (
     AREA_DAY,
+    AREA_DAY_COLUMNS,
     AREA_MONTH,
     GOLD_DEMAND,
     GOLD_TABLES,
@@ -33,7 +34,7 @@ from peakrisk.schemas import (
 from peakrisk.sources.lineage import bringing_up_to_date
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder
-from peakrisk.streaming.runner import memory_table, recall, run_stream
+from peakrisk.streaming.runner import memory_table, recall, run_stream, week_of
 
 
 @dataclass(frozen=True)
@@ -89,32 +90,33 @@ class DailyTable:
     def __init__(self, feed: Feed, root: Location, job_name: str):
         self.feed = feed
         self.table = Table(root, feed.target)
-        days = {"data_referencia": "date", "utc_day": "date"}
         columns = {name: kind for name, kind in INPUT_TABLES[feed.name].items() if name not in feed.unused}
-        self._winners = memory_table(root, f"{job_name}/winning_{feed.name}", columns | days, feed.key, tuple(days))
+        # Readings are looked up by their day to roll them up, and by their instant to revise them.
+        name = f"{job_name}/winning_{feed.name}"
+        self._winners = memory_table(root, name, columns | AREA_DAY_COLUMNS, feed.key, "week", "utc_week")
         self._changes: tuple[DataFrame, DataFrame] | None = None
 
     def update(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Applies a batch to the daily table, and returns the areas and days, with their months, that it touched."""
         feed, winners = self.feed, recall(self._winners, batch_id)
-        days = {"data_referencia": F.to_date(feed.day), "utc_day": F.to_date(feed.key[1]), **month_keys(feed.day)}
+        days = {"data_referencia": F.to_date(feed.day), "week": week_of(feed.day), "utc_week": week_of(feed.key[1])}
         incoming = feed.current(readings).withColumns(days).select(*winners.spec.columns)
         if batch_id == 0:
             # The first batch, usually the whole backlog, has nothing yet that it could revise.
             changes = winners.overwrite(incoming).read()
             touched = _days_of(changes)
-            self.table.replace(touched, feed.by_day(changes))
+            self.table.replace(touched.drop("week"), feed.by_day(changes))
             return touched
 
         incoming = materialize(incoming)
-        rivals = winners.partitions_of(incoming, ["utc_day"])
+        rivals = winners.partitions_of(incoming, ["utc_week"])
         changes = materialize(superseding_rows(rivals, incoming, feed.key, feed.precedence(), AREA_DAY))
         # A revision may name another day or area than the row that it beats, so both rows' days are touched.
         beaten = changes.where("previous IS NOT NULL").withColumns({name: F.col("previous")[name] for name in AREA_DAY})
-        both = changes.unionByName(beaten).withColumns(month_keys("data_referencia"))
+        both = changes.unionByName(beaten).withColumn("week", week_of("data_referencia"))
         touched = materialize(_days_of(both))
-        unchanged = _on_days(winners, touched, ["data_referencia"]).join(changes, list(feed.key), "left_anti")
-        self.table.replace(touched, feed.by_day(unchanged.unionByName(changes.drop("previous"))))
+        unchanged = _on_days(winners, touched, ["week"]).join(changes, list(feed.key), "left_anti")
+        self.table.replace(touched.drop("week"), feed.by_day(unchanged.unionByName(changes.drop("previous"))))
         self._changes = both.select(*winners.spec.partition_by, *feed.key), changes
         return touched
 
@@ -125,7 +127,7 @@ class DailyTable:
 
 
 def _days_of(readings: DataFrame) -> DataFrame:
-    return readings.select(*AREA_DAY).dropna().distinct().withColumns(month_keys("data_referencia"))
+    return readings.select(*AREA_DAY, "week").dropna().distinct().withColumns(month_keys("data_referencia"))
 
 
 def _on_days(table: Table, days: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -191,7 +193,7 @@ def stream_critical_days(
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         steps = (partial(side.update, batch.where(F.col("feed") == side.feed.name), batch_id) for side in sides)
-        days = materialize(DataFrame.union(*side_by_side(spark, *steps)).distinct())
+        days = materialize(DataFrame.union(*side_by_side(spark, *steps)).drop("week").distinct())
         joined.replace(days, join_days(_on_days(demand, days), _on_days(climate, days)))
         # A new day moves its area's thresholds, and so restates all scores of that area and of no other.
         history = materialize(joined.read().join(days, "area_carga", "left_semi"))

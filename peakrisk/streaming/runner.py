@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from peakrisk.errors import MissingInputError
-from peakrisk.schemas import MONTH, MONTH_COLUMNS, Columns, TableSpec
+from peakrisk.schemas import Columns, TableSpec
 from peakrisk.sources.catalog import register
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, scratch_scope
@@ -33,14 +34,18 @@ def run_stream(stream: DataFrame, step: BatchStep, tables: Sequence[Table], name
     writer.start(checkpointLocation=checkpoint.uri).awaitTermination()
 
 
-def memory_table(root: Location, name: str, columns: Columns, key: tuple[str, ...], days: tuple[str, ...]) -> Table:
+def week_of(day: str) -> Column:
+    return F.trunc(F.to_date(day), "week")
+
+
+def memory_table(root: Location, name: str, columns: Columns, key: tuple[str, ...], *weeks: str) -> Table:
     """What a stream must remember, as the table ``streams/NAME`` with one row per key.
 
     A late row may concern any earlier one, so nothing can be forgotten, and that is too much for a state store. The
-    table is partitioned by the date columns ``days``, below the month of the first. A batch thus reads and rewrites
-    only the days that it touches, and leaves no files of its own behind.
+    table is partitioned by the added columns ``weeks``: a batch reads and rewrites only the weeks that it touches and
+    leaves no files of its own behind, while years of history still make few folders to list.
     """
-    return Table(root, TableSpec("streams", name, {**columns, **MONTH_COLUMNS}, key, partition_by=MONTH + days))
+    return Table(root, TableSpec("streams", name, {**columns, **dict.fromkeys(weeks, "date")}, key, weeks))
 
 
 def recall(memory: Table, batch_id: int) -> Table:

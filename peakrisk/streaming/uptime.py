@@ -10,7 +10,7 @@ from peakrisk.operators.series import number_runs
 from peakrisk.schemas import MONTH, MONTH_COLUMNS, WEATHER_KEY, WEATHER_READINGS, TableSpec
 from peakrisk.sources.tables import Table
 from peakrisk.storage import Location, materialize, output_folder
-from peakrisk.streaming.runner import memory_table, recall, run_stream
+from peakrisk.streaming.runner import memory_table, recall, run_stream, week_of
 
 # A silence longer than this ends a session.
 MAX_SILENCE_HOURS = 3
@@ -37,13 +37,13 @@ class UptimeFeed:
 
     def __init__(self, root: Location):
         self.table = Table(root, SESSIONS)
-        columns = {name: WEATHER_READINGS[name] for name in WEATHER_KEY} | {"utc_day": "date"}
-        self._heard = memory_table(root, "station_uptime/heard", columns, WEATHER_KEY, ("utc_day",))
+        columns = {name: WEATHER_READINGS[name] for name in WEATHER_KEY}
+        self._heard = memory_table(root, "station_uptime/heard", columns, WEATHER_KEY, "week")
 
     def absorb(self, readings: DataFrame, batch_id: int) -> None:
         """Merges the instants that no earlier batch had into the sessions, and only then remembers them."""
-        days = {"utc_day": F.to_date("data_hora_utc"), **month_keys("data_hora_utc")}
-        arrived, heard = readings.dropna().distinct().withColumns(days), recall(self._heard, batch_id)
+        arrived = readings.dropna().distinct().withColumn("week", week_of("data_hora_utc"))
+        heard = recall(self._heard, batch_id)
         if batch_id == 0:
             self._extend_sessions(heard.overwrite(arrived).read(), batch_id)
             return

@@ -110,12 +110,12 @@ def test_local_files_are_not_streamed_in_a_locale_that_would_skip_some(spark, tm
         system.setProperty("sun.jnu.encoding", actual)
 
 
-def test_a_batch_opens_only_its_own_days_and_leaves_no_files_of_its_own(spark, source, output):
-    folder = source(load_readings=[load_reading(f"2025-01-0{day}T12:00", 1.0) for day in (1, 2, 3)])
+def test_a_batch_opens_only_its_own_weeks_and_leaves_no_files_of_its_own(spark, source, output):
+    folder = source(load_readings=[load_reading(f"2025-01-{day}T12:00", 1.0) for day in (12, 13, 20)])
     stream_daily_demand(spark, folder, output=str(output))
     # Damaged on purpose, so that opening it would fail.
-    next(output.glob("streams/**/utc_day=2025-01-02/*.parquet")).write_bytes(b"not Parquet")
-    source(load_readings=[load_reading(f"2025-01-0{day}T13:00", 3.0) for day in (1, 3)])
+    next(output.glob("streams/**/utc_week=2025-01-13/*.parquet")).write_bytes(b"not Parquet")
+    source(load_readings=[load_reading(f"2025-01-{day}T13:00", 3.0) for day in (12, 20)])
     days = stream_daily_demand(spark, folder, output=str(output)).orderBy("data_referencia")
     assert rows_of(days, "carga_media_mwmed") == [(2.0,), (1.0,), (2.0,)]
     assert len(list(output.glob("streams/**/*.parquet"))) == 3
