@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 2 << 20
@@ -78,17 +78,30 @@ def byte_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.A
         start = stop
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Makes Spark send Python a few megabytes at a time. Its default of 64 is held several times over, off the heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "7m")
+
+
+def _release_memory() -> None:
+    """A Python worker outlives its task, and its allocators would keep the most that each of them ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, max_bytes: int = BATCH_BYTES
 ) -> Column:
     """Applies ``function``, which gives one value per text, to a column in batches balanced by bytes.
 
-    Spark cuts its batches by rows. Cutting them again by bytes keeps a task's working arrays the same size for short
-    and for long documents. Only the text travels to Python; the other columns of a row stay in the JVM.
+    That keeps a task's working arrays the same size for short and for long documents. Only the text travels to Python;
+    the other columns of a row stay in the JVM.
     """
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            _release_memory()
             yield from map(function, byte_batches(texts, max_bytes))
 
+    limit_transfers(SparkSession.active())
     return F.arrow_udf(over_texts, returns)(whole_text(text))

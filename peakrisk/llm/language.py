@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.llm.batches import BATCH_BYTES, as_bytes, byte_batches, enclose, keep_bytes, map_texts, whole_text
+from peakrisk.llm.batches import (
+    BATCH_BYTES,
+    as_bytes,
+    byte_batches,
+    enclose,
+    keep_bytes,
+    limit_transfers,
+    map_texts,
+    whole_text,
+)
 from peakrisk.llm.words import folding_table
 from peakrisk.storage import materialize, scratch_scope
 
@@ -123,6 +132,7 @@ def fit_languages(
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be from 0 to 6.")
+    limit_transfers(docs.sparkSession)
     labelled = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
     counted = labelled.where("lang IS NOT NULL AND text != ''").mapInArrow(
         partial(_count_grams, order), "lang string, gram bigint, n bigint"
