@@ -21,10 +21,11 @@ from peakrisk.lake import Lake
 from peakrisk.operators.dedup import top_per_key
 from peakrisk.operators.joins import salted_join
 from peakrisk.operators.ranking import in_ranges, with_running_total
-from peakrisk.operators.scoring import high_risk_days, most_critical_first
+from peakrisk.operators.scoring import high_risk_days, most_critical_first, score_days
 from peakrisk.plans.reports import TOP_DAY_COLUMNS
+from peakrisk.plans.serving import gold_sql
 from peakrisk.rules import RISK_LEVELS, RISK_SIGNALS
-from peakrisk.schemas import AREA_DAY, AREA_MONTH, MONTH
+from peakrisk.schemas import AREA_DAY, AREA_MONTH, GOLD_SCORED, MONTH
 from peakrisk.storage import materialize, output_folder, save, scratch_scope
 
 CELL = ("area_carga", "mes", "nivel_risco")
@@ -38,10 +39,9 @@ class Slices(NamedTuple):
     only_cells: Column | None = None
 
 
-def served_days(lake: Lake) -> DataFrame:
-    """The scored days without thresholds and flags, but with the rank of each level."""
-    hidden = [name for signal in RISK_SIGNALS for name in (signal.threshold, signal.flag)]
-    days = lake.scored_days().drop(*hidden)
+def served_days(scored_days: DataFrame) -> DataFrame:
+    """The days without thresholds and flags, but with the rank of each level."""
+    days = scored_days.drop(*(name for signal in RISK_SIGNALS for name in (signal.threshold, signal.flag)))
     return days.select(*days.drop(*MONTH).columns, _level_order(), *MONTH)
 
 
@@ -182,7 +182,8 @@ def single_slice(spark: SparkSession, selection: str) -> Slices:
 
 def _days_and_slices(spark: SparkSession, source: str, selection: str | None) -> tuple[DataFrame, Slices]:
     lake = Lake(spark, source)
-    return served_days(lake), single_slice(spark, selection) if selection else Slices(lake.table("report_slices"))
+    slices = single_slice(spark, selection) if selection else Slices(lake.table("report_slices"))
+    return served_days(lake.scored_days()), slices
 
 
 def _overview(slices: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
@@ -234,12 +235,18 @@ def dashboard_refresh(
 
 
 @job
-def dashboard_dataset(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_dataset(spark: SparkSession, source: str, *, text: str | None = None) -> DataFrame:
     """Serve the scored days in date order, without thresholds and flags but with the rank of each level.
 
-    gold_sql answers any other SQL over them, and dashboard_refresh shares one such result among all reports.
+    text may give SQL over the named Gold tables that selects which scored days to serve. Days that are not published
+    are scored once and stored, so any number of reports can be built on the result.
     """
-    return served_days(Lake(spark, source)).orderBy("data_referencia", "area_carga")
+    lake = Lake(spark, source)
+    if text:
+        days = gold_sql(spark, source, text=text)
+    else:
+        days = lake.stored_or(GOLD_SCORED, lambda: materialize(score_days(lake.joined_days())))
+    return served_days(days).orderBy("data_referencia", "area_carga")
 
 
 @job

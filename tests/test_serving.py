@@ -113,6 +113,12 @@ def test_months_are_pruned_in_sql_and_in_a_single_selection(spark, built):
         assert re.search(r"PartitionFilters: .*mes#\d+ = 02", plan) and "Join" not in plan
 
 
+def test_served_days_are_stored_once_or_chosen_by_sql(spark, source, built):
+    assert not any("readings" in path for path in dashboard_dataset(spark, source(**FIRST)).inputFiles())
+    chosen = dashboard_dataset(spark, built, text="FROM gold.dias_criticos_demanda_clima WHERE risk_score > 50")
+    assert rows_of(chosen, "data_referencia", "nivel_ordem") == [(date(2025, 2, 4), 3)]
+
+
 def test_a_failed_query_gives_its_reason(spark, built):
     with pytest.raises(QueryError, match="no_such_column"):
         gold_sql(spark, built, text="SELECT no_such_column FROM clima_diario_area")
