@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from peakrisk.llm.batches import as_lists, bounds_of, map_texts, spare_name, text_digest, whole_text
 from peakrisk.llm.vocabulary import PieceCache, Vocabulary
+from peakrisk.llm.word_encoder import WordEncoder, spell
 from peakrisk.schemas import ddl
 
-_BATCH_BYTES = 4 << 20
+_CACHE_BYTES = 2 << 20
 _BATCH_TOKENS = 1 << 20
 
 # The byte-level split pattern decides on a boundary from at most four characters of four bytes on either side.
@@ -37,10 +38,10 @@ class ByteBpe:
         strips = any(token["lstrip"] or token["rstrip"] for token in added)
         if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or settings["normalizer"] or strips:
             raise ValueError("Tree concatenation needs a byte-level BPE that neither normalises nor pads its input.")
-        spellings = _spell(settings["model"]["vocab"]) | {token["id"]: token["content"].encode() for token in added}
+        spellings = spell(settings["model"]["vocab"]) | {token["id"]: token["content"].encode() for token in added}
 
         self._vocabulary = vocabulary
-        self._ids = PieceCache(vocabulary.ids, _BATCH_BYTES)
+        self._ids = PieceCache(WordEncoder(vocabulary), _CACHE_BYTES)
         # The extra, empty entry stands for every unknown id.
         self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)], pa.binary())
         # A token has at least one byte, so this many reach beyond the effects of a cut word or a cut special token.
@@ -85,13 +86,6 @@ class ByteBpe:
         return min(max(at, 0), len(ids))
 
 
-def _spell(tokens: dict[str, int]) -> dict[int, bytes]:
-    """The bytes of each token. A vocabulary writes visible Latin-1 bytes as they are and the others from U+0100 on."""
-    invisible = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    to_latin1 = dict(enumerate(invisible, 256))
-    return {number: token.translate(to_latin1).encode("latin-1", "replace") for token, number in tokens.items()}
-
-
 def _lengths(sequences: pa.Array) -> np.ndarray:
     return sequences.value_lengths().fill_null(0).to_numpy()
 
@@ -120,12 +114,12 @@ def encode(
 
     docs = docs.drop(*added)
     is_leaf = F.octet_length(whole_text(text)) <= leaf_bytes
-    whole = map_texts(lambda texts: finish(bpe.encode(texts)), text, ddl(added), _BATCH_BYTES)
+    whole = map_texts(lambda texts: finish(bpe.encode(texts)), text, ddl(added))
     short = docs.where(is_leaf).select("*", *fields(whole))
 
     long, key = docs.where(~is_leaf), spare_name(docs, "digest")
     leaves = long.select(text_digest(text).alias(key), F.posexplode(_halves(whole_text(text), leaf_bytes))).distinct()
-    leaf = F.struct("pos", map_texts(bpe.encode, "col", "array<int>", _BATCH_BYTES).alias("ids"))
+    leaf = F.struct("pos", map_texts(bpe.encode, "col", "array<int>").alias("ids"))
     trees = leaves.select(key, leaf.alias("leaf")).groupBy(key).agg(F.sort_array(F.collect_list("leaf")).alias("tree"))
     joined = trees.select(key, *fields(F.arrow_udf(concatenate, ddl(added))("tree.ids")))
     return short.union(long.withColumn(key, text_digest(text)).join(joined, key, "left").drop(key))

@@ -16,6 +16,7 @@ from peakrisk.llm.batches import byte_batches
 from peakrisk.llm.bpe import ByteBpe, decode, encode
 from peakrisk.llm.token_counts import count_tokens
 from peakrisk.llm.vocabulary import PieceCache, Vocabulary
+from peakrisk.llm.word_encoder import WordEncoder
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashes
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -65,6 +66,26 @@ def test_safe_cuts_change_no_token(tokenizer, texts):
         assert vocabulary.ids(pieces[start:stop]).values.to_pylist() == whole(text)
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(texts=st.lists(tricky_texts | st.text(), min_size=1, max_size=3))
+def test_a_leaf_is_encoded_as_by_the_library(bpe, library, texts):
+    assert bpe.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_both_engines_split_and_merge_alike(library):
+    characters = [f"a{c}b 1{c}2 !{c}'s  {c} {c}\n{c}" for c in map(chr, range(0x520))]
+    texts = characters + [library.decode([token, (token * 7919) % 50_000]) for token in range(50_000)]
+    assert WordEncoder(Vocabulary())(pa.array(texts)).to_pylist() == [each.ids for each in library.encode_batch(texts)]
+
+
+def test_a_vocabulary_whose_merges_are_out_of_order_is_left_to_its_library(library, tmp_path):
+    content = json.loads(library.to_str())
+    content["model"]["merges"].reverse()
+    (tmp_path / "reversed.json").write_text(json.dumps(content))
+    vocabulary, texts = Vocabulary(str(tmp_path / "reversed.json")), pa.array(prose(0, 50).split())
+    assert WordEncoder(vocabulary)(texts) == vocabulary.ids(texts) != Vocabulary().ids(texts)
+
+
 def test_texts_are_cut_between_words(tokenizer):
     assert len(tokenizer[0].split(pa.array(["one two three"]))[0]) == 3
 
