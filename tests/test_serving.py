@@ -115,7 +115,8 @@ def test_months_are_pruned_in_sql_and_in_a_single_selection(spark, built):
 
 def test_served_days_are_stored_once_or_chosen_by_sql(spark, source, built):
     assert not any("readings" in path for path in dashboard_dataset(spark, source(**FIRST)).inputFiles())
-    chosen = dashboard_dataset(spark, built, text="FROM gold.dias_criticos_demanda_clima WHERE risk_score > 50")
+    text = "SELECT * FROM gold.dias_criticos_demanda_clima WHERE risk_score > 50"
+    chosen = dashboard_dataset(spark, built, text=text)
     assert rows_of(chosen, "data_referencia", "nivel_ordem") == [(date(2025, 2, 4), 3)]
 
 
