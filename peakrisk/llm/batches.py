@@ -21,6 +21,11 @@ def text_digest(column: Column | str) -> Column:
     return F.unhex(F.md5(whole_text(column)))
 
 
+def document_key(doc_id: str, text: str) -> Column:
+    """What to join a text's result back on. The text decides the result; the id spreads its copies over tasks."""
+    return F.struct(F.col(doc_id).alias("id"), text_digest(text).alias("digest"))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

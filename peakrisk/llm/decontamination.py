@@ -2,8 +2,11 @@
 
 Of the k-grams in each window of ``span`` words, the one with the least hash is a fingerprint (Schleimer, Wilkerson and
 Aiken, 2003). Equal windows choose the same k-gram, so every shared passage of that length has a fingerprint on both
-sides. Fingerprints are joined, and each hit is extended to the left and right over the words themselves, which makes
-the result exact whatever the hashes do.
+sides. Fingerprints are joined, and each hit is extended to the left and right into the windows around it. Those are
+compared word for word, which makes the result exact whatever the hashes do.
+
+A hit meets the distinct windows of the benchmark, never its items. So finding a passage that many items and many
+documents share, such as an instruction, costs the sum of their numbers and not the product.
 """
 
 from collections.abc import Sequence
@@ -14,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.llm.batches import as_lists, bounds_of, map_texts, ranges, spare_name, text_digest
+from peakrisk.llm.batches import as_lists, bounds_of, document_key, map_texts, ranges, spare_name, text_digest
 from peakrisk.llm.words import Words
 from peakrisk.storage import materialize
 
-_FINGERPRINTS = "array<struct<span int, hash bigint, position bigint, before array<string>, onward array<string>>>"
+_FINGERPRINTS = "array<struct<span int, hash bigint, start bigint, context array<string>>>"
 _SCAN = f"n_words bigint, fingerprints {_FINGERPRINTS}"
 
 
@@ -50,12 +53,23 @@ def find_overlaps(
     Words are those of :class:`Words`, so a null or empty text has none and matches nothing. An item without an id hits
     words but is not listed. Rows are judged by their own text, even if ids are null or repeated.
     """
-    scanned, hits = _search(docs, benchmark, method, doc_id, text)
+    scanned, matches, windows = _search(docs, benchmark, method, doc_id, text)
+    runs = F.collect_set(F.struct("start", "span"))
+    covered = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["start"] + run["span"] - 1)))
+    hits = materialize(
+        matches.groupBy("row", "key", "n_words").agg(
+            F.sort_array(F.array_distinct(covered)).alias("hit_words"),
+            F.sort_array(F.collect_set("holders")).alias("holders"),
+        )
+    )
+    clean = scanned.select("row", "key", "n_words").join(hits, "row", "left_anti")
+    rows = _with_item_ids(hits, windows).unionByName(clean, allowMissingColumns=True)
+
     words = F.coalesce("hit_words", F.array())
     starts = F.filter(words, lambda word, at: ~F.get(words, at - 1).eqNullSafe(word - 1))
     ends = F.filter(words, lambda word, at: ~F.get(words, at + 1).eqNullSafe(word + 1))
     spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end + 1).alias("stop")))
-    return scanned.join(hits, "row", "left").select(
+    return rows.select(
         F.col("key.id").alias(doc_id),
         "n_words",
         F.size(words).cast("bigint").alias("n_hit"),
@@ -73,24 +87,24 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_overlaps` finds nothing."""
-    scanned, hits = _search(docs, benchmark, method, doc_id, text)
+    _, matches, _ = _search(docs, benchmark, method, doc_id, text)
     key = spare_name(docs, "key")
-    rejected = materialize(scanned.join(hits, "row", "left_semi").select(F.col("key").alias(key)).distinct())
-    return docs.join(rejected, _key(doc_id, text) == F.col(key), "left_anti")
-
-
-def _key(doc_id: str, text: str) -> Column:
-    """The text decides a row's fate; the id spreads many copies of one text over tasks."""
-    return F.struct(F.col(doc_id).alias("id"), text_digest(text).alias("digest"))
+    rejected = materialize(matches.select(F.col("key").alias(key)).distinct())
+    return docs.join(rejected, document_key(doc_id, text) == F.col(key), "left_anti")
 
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, method: Winnowing, doc_id: str, text: str
-) -> tuple[DataFrame, DataFrame]:
-    """Every ``row`` with its ``key`` and ``n_words``; and the ``hit_words`` and ``item_ids`` of those that have any."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every ``row`` with its ``key`` and ``n_words``; the same for each matching window; and the benchmark's windows.
+
+    All that is joined to the documents is stored, so that Spark broadcasts it if it is small and otherwise splits the
+    rows of a common passage.
+    """
     items = materialize(_item_fingerprints(benchmark, method))
-    spans = sorted(span for span, in items.select("span").distinct().collect()) or [method.span]
-    known = BloomFilter.of(items.select("hash"), method.filter_bytes)
+    fingerprints, windows = materialize(items.select("span", "hash").distinct()), materialize(_item_windows(items))
+    spans = sorted(span for span, in fingerprints.select("span").distinct().collect()) or [method.span]
+    known = BloomFilter.of(fingerprints.select("hash"), method.filter_bytes)
 
     def scan(texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -99,12 +113,15 @@ def _search(
             positions, hashes = winnow(words, span, method.gram)
             wanted = known.may_hold(hashes)
             chosen.append((span, positions[wanted], hashes[wanted]))
-        return pa.StructArray.from_arrays([words.counts, _with_context(words, chosen)], ["n_words", "fingerprints"])
+        fields = [words.counts, _with_context(words, chosen, method.gram)]
+        return pa.StructArray.from_arrays(fields, ["n_words", "fingerprints"])
 
     # Rows keep these numbers because the table is stored before anything reads them.
-    found = docs.select(_key(doc_id, text).alias("key"), map_texts(scan, text, _SCAN).alias("scan"))
+    found = docs.select(document_key(doc_id, text).alias("key"), map_texts(scan, text, _SCAN).alias("scan"))
     scanned = materialize(found.select(F.monotonically_increasing_id().alias("row"), "key", "scan.*"))
-    return scanned, _extend(scanned.select("row", F.inline("fingerprints")).join(items, ["span", "hash"]))
+    chosen = scanned.select("row", "key", "n_words", F.inline("fingerprints"))
+    hits = chosen.join(fingerprints, ["span", "hash"])
+    return scanned, _extend(hits).join(windows.drop("item_ids"), "window"), windows
 
 
 def _item_fingerprints(benchmark: DataFrame, method: Winnowing) -> DataFrame:
@@ -118,10 +135,29 @@ def _item_fingerprints(benchmark: DataFrame, method: Winnowing) -> DataFrame:
             positions, hashes = winnow(words, span, method.gram)
             wanted = own_span[positions] == span
             chosen.append((span, positions[wanted], hashes[wanted]))
-        return _with_context(words, chosen)
+        return _with_context(words, chosen, method.gram)
+
+    return benchmark.select("item_id", F.inline(map_texts(scan, "text", _FINGERPRINTS)))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Each distinct ``window`` with the ``item_ids`` that hold it, and ``holders``, which stands for that list."""
+    windows = _extend(items).groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return windows.withColumn("holders", _list_digest("item_ids"))
 
-    found = benchmark.select("item_id", F.inline(map_texts(scan, "text", _FINGERPRINTS)))
-    return found.drop("position").withColumnsRenamed({"before": "item_before", "onward": "item_onward"}).distinct()
+
+def _with_item_ids(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Unites the lists that a row's ``holders`` stand for, once for all the rows that have the same ones."""
+    hits = hits.withColumn("mix", _list_digest("holders"))
+    lists = materialize(windows.select("holders", "item_ids").dropDuplicates(["holders"]))
+    mixes = hits.select("mix", "holders").dropDuplicates(["mix"]).withColumn("holders", F.explode("holders"))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    united = mixes.join(lists, "holders").groupBy("mix").agg(item_ids.alias("item_ids"))
+    return hits.join(materialize(united), "mix", "left")
+
+
+def _list_digest(column: str) -> Column:
+    return text_digest(F.to_json(column))
 
 
 def winnow(words: Words, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,38 +177,26 @@ def winnow(words: Words, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     return positions, hashes[positions]
 
 
-def _with_context(words: Words, chosen: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> pa.Array:
-    """Each text's fingerprints, with enough words on both sides to cover any window that chose them."""
+def _with_context(words: Words, chosen: Sequence[tuple[int, np.ndarray, np.ndarray]], gram: int) -> pa.Array:
+    """Each text's fingerprints, with the words from ``start`` on that cover any window that could choose them."""
     spans = np.concatenate([np.full(len(positions), span, np.int32) for span, positions, _ in chosen])
     positions, hashes = (np.concatenate([part[column] for part in chosen]) for column in (1, 2))
     order = np.argsort(positions, kind="stable")
     spans, positions, hashes = spans[order], positions[order], hashes[order]
     bounds = np.searchsorted(positions, words.bounds)
     in_text = positions - np.repeat(words.bounds[:-1], np.diff(bounds))
-
-    def spelled(starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return as_lists(words.spelling(ranges(starts, lengths)), bounds_of(lengths))
-
-    back, ahead = np.minimum(in_text, spans - 1), np.minimum(words.room[positions], spans)
-    fields = [spans, hashes, in_text, spelled(positions - back, back), spelled(positions, ahead)]
-    return as_lists(pa.StructArray.from_arrays(fields, ["span", "hash", "position", "before", "onward"]), bounds)
-
-
-def _extend(pairs: DataFrame) -> DataFrame:
-    """Grows each pair of equal fingerprints while their words agree, and gathers what reaches a full window."""
-
-    def agreeing(ours: Column, theirs: Column) -> Column:
-        return F.array_position(F.array_append(F.zip_with(ours, theirs, F.equal_null), False), False) - 1
-
-    start = F.col("position") - agreeing(F.reverse("before"), F.reverse("item_before"))
-    stop = F.col("position") + agreeing(F.col("onward"), F.col("item_onward"))
-    matches = pairs.where(stop - start >= F.col("span"))
-    runs = F.collect_set(F.struct(start.alias("start"), stop.alias("stop")))
-    covered = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["stop"] - 1)))
-    return matches.groupBy("row").agg(
-        F.sort_array(F.array_distinct(covered)).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    back = np.minimum(in_text, np.maximum(spans - gram, 0))
+    lengths = back + np.minimum(words.room[positions], spans)
+    context = as_lists(words.spelling(ranges(positions - back, lengths)), bounds_of(lengths))
+    fields = [spans, hashes, in_text - back, context]
+    return as_lists(pa.StructArray.from_arrays(fields, ["span", "hash", "start", "context"]), bounds)
+
+
+def _extend(fingerprints: DataFrame) -> DataFrame:
+    """A row for each whole ``window`` around a fingerprint, with its ``start``."""
+    shifted = fingerprints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("context") - F.col("span"))))
+    window = F.array_join(F.slice("context", F.col("shift") + 1, F.col("span")), " ")
+    return shifted.withColumns({"window": window, "start": F.col("start") + F.col("shift")})
 
 
 @dataclass(frozen=True)

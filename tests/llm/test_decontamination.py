@@ -3,6 +3,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from peakrisk.llm.decontamination import Winnowing, drop_contaminated, find_overlaps, winnow
 from peakrisk.llm.words import Words
@@ -63,6 +64,16 @@ def test_rows_are_dropped_by_their_own_text_whatever_their_ids(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == clean
 
 
+def test_an_instruction_that_thousands_of_items_and_documents_share(spark):
+    def numbered(rows: int, name: str):
+        return spark.range(rows).select(F.col("id").alias(name), F.format_string(f"{QUESTION} q%d", "id").alias("text"))
+
+    # Pair by pair, these would be 60 million matches for each fingerprint.
+    docs, benchmark = numbered(20_000, "doc_id"), numbered(3_000, "item_id")
+    found = find_overlaps(docs, benchmark).groupBy("n_hit", F.size("item_ids")).count()
+    assert sorted(found.collect()) == [(12, 3_000, 17_000), (13, 3_000, 3_000)]
+
+
 def test_empty_tables(spark):
     no_items, items = (spark.createDataFrame(rows, ITEMS) for rows in ([], [(0, QUESTION)]))
     assert find_overlaps(documents(spark, [QUESTION]), no_items).collect() == [(0, 12, 0, [], [])]
