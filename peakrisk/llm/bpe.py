@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakrisk.llm.batches import as_lists, bounds_of, map_texts, spare_name, text_digest, whole_text
+from peakrisk.llm.batches import as_lists, bounds_of, document_key, map_texts, spare_name, whole_text
 from peakrisk.llm.vocabulary import PieceCache, Vocabulary
 from peakrisk.llm.word_encoder import WordEncoder, spell
 from peakrisk.schemas import ddl
@@ -91,13 +91,20 @@ def _lengths(sequences: pa.Array) -> np.ndarray:
 
 
 def encode(
-    docs: DataFrame, bpe: ByteBpe, *, text: str = "text", leaf_bytes: int = 32 << 10, round_trip: bool = False
+    docs: DataFrame,
+    bpe: ByteBpe,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    leaf_bytes: int = 32 << 10,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Adds ``token_ids``, exactly those that the tokenizers library gives the whole text; none if it is null or empty.
 
-    A text of up to ``leaf_bytes`` is a single leaf and is encoded where it is read. Only longer texts are shuffled, and
-    all copies of one are encoded once. Every row comes back, in no particular order. ``round_trip`` also adds
-    ``decoded`` as :func:`decode` would, without the second Python worker that this would take in every task.
+    A text of up to ``leaf_bytes`` is a single leaf and is encoded where it is read. Only longer texts are shuffled, by
+    id and text, so that the copies of one do not meet in a task; ids may be null or repeated. Every row comes back, in
+    no particular order. ``round_trip`` also adds ``decoded`` as :func:`decode` would, without the second Python worker
+    that this would take in every task.
     """
     added = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 
@@ -117,12 +124,13 @@ def encode(
     whole = map_texts(lambda texts: finish(bpe.encode(texts)), text, ddl(added))
     short = docs.where(is_leaf).select("*", *fields(whole))
 
-    long, key = docs.where(~is_leaf), spare_name(docs, "digest")
-    leaves = long.select(text_digest(text).alias(key), F.posexplode(_halves(whole_text(text), leaf_bytes))).distinct()
+    key = spare_name(docs, "key")
+    long = docs.where(~is_leaf).withColumn(key, document_key(doc_id, text))
+    leaves = long.select(key, F.posexplode(_halves(whole_text(text), leaf_bytes))).distinct()
     leaf = F.struct("pos", map_texts(bpe.encode, "col", "array<int>").alias("ids"))
     trees = leaves.select(key, leaf.alias("leaf")).groupBy(key).agg(F.sort_array(F.collect_list("leaf")).alias("tree"))
     joined = trees.select(key, *fields(F.arrow_udf(concatenate, ddl(added))("tree.ids")))
-    return short.union(long.withColumn(key, text_digest(text)).join(joined, key, "left").drop(key))
+    return short.union(long.join(joined, key, "left").drop(key))
 
 
 def decode(docs: DataFrame, bpe: ByteBpe, *, ids: str = "token_ids") -> DataFrame:

@@ -100,6 +100,16 @@ def test_encoding_equals_the_library_and_decodes_back(spark, bpe, library, leaf_
     assert [(row.text, row.digest) for row in rows] == [(text, "other") for text in texts]
 
 
+def test_the_copies_of_a_long_text_are_spread_over_tasks(spark, bpe):
+    # Small as this table is, it is to be joined as a large one would be.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    encoded = encode(documents(session, [prose(1, 50)] * 200), bpe, leaf_bytes=97)
+    shares = encoded.groupBy(F.spark_partition_id()).agg(F.count("token_ids")).collect()
+    assert sum(rows for _, rows in shares) == 200 and max(rows for _, rows in shares) < 50
+
+
 def test_repeated_rows_and_ids_are_all_encoded(spark, bpe, library):
     rows = [(1, "one long text"), (1, "one long text"), (1, "another long text"), (None, "no id at all")]
     encoded = encode(spark.createDataFrame(rows, DOCUMENTS), bpe, leaf_bytes=5).collect()
