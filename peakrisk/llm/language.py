@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peakrisk.jobs import log
 from peakrisk.llm.batches import (
     BATCH_BYTES,
     as_bytes,
@@ -30,6 +31,7 @@ from peakrisk.llm.words import folding_table
 from peakrisk.storage import materialize, scratch_scope
 
 UNDETERMINED = "und"
+_LETTER = r"\pL"
 
 # No UTF-8 text holds this byte. It folds to 0, which stands for "before the text" and is never coded.
 _PADDING = b"\xff"
@@ -113,7 +115,7 @@ class LanguageModel:
 
     def identify(self, texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(self.trees)), np.zeros(len(texts))
-        rows = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
+        rows = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
         if self.trees and len(rows):
             lengths = self.code_lengths(texts.take(rows))
             best[rows] = lengths.argmin(axis=1)
@@ -190,7 +192,13 @@ def keep_identified(
     min_score: float = 0.65,
     languages: list[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages``; by default in any learned one."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages``; by default in any learned one.
+
+    A model that learned nothing has no ground to reject a language. By default it then keeps every text with a letter.
+    """
+    if languages is None and not model.trees:
+        log.warning("No language was learned, so only the texts without a letter are dropped.")
+        return docs.where(whole_text(text).rlike(_LETTER))
     wanted = pa.array(list(model.trees) if languages is None else languages, pa.string())
 
     def is_accepted(texts: pa.Array) -> pa.Array:

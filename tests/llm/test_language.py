@@ -93,6 +93,13 @@ def test_filtering_keeps_rows_as_they_are(spark, model):
     assert by_id(keep_identified(docs, model, languages=["bb"]), "doc_id") == [3]
 
 
+def test_a_corpus_without_labels_loses_only_the_texts_without_a_letter(spark):
+    untrained = fit_languages(labelled(spark, [("text without a label", None)]))
+    docs = documents(spark, ["word", None, "", "12 ?!", "字"])
+    assert by_id(keep_identified(docs, untrained), "text") == ["word", "字"]
+    assert keep_identified(docs, untrained, languages=["aa"]).collect() == []
+
+
 def test_empty_tables(spark, model):
     untrained = fit_languages(labelled(spark, []))
     assert identify_languages(documents(spark, ["word"]), untrained).first()[2:] == ("und", 0)
