@@ -1,9 +1,9 @@
 """One-row summaries from which jobs report their figures and decide on their gates."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,17 @@ def tally(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
     return rows.agg(*named(aggregates)).first().asDict(recursive=True)
 
 
+def tally_while(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """What ``store`` gives back for writing the rows, and their :func:`tally` without a pass of its own.
+
+    The writing tasks count, and Spark adds each up once however often it is tried. Distinct counts are not possible.
+    """
+    seen = Observation()
+    return store(rows.observe(seen, *named(aggregates))), seen.get
+
+
 def count_labels(column: str, labels: Iterable[str]) -> dict[str, Column]:
     """Aggregates that count the rows with each of the labels."""
     return {label: F.count_if(F.col(column) == label) for label in labels}

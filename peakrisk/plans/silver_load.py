@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peakrisk.errors import DataQualityError, MissingInputError
 from peakrisk.jobs import job, log, report, report_faults
 from peakrisk.lake import Lake
-from peakrisk.operators.checks import named, tally
+from peakrisk.operators.checks import named, tally, tally_while
 from peakrisk.operators.readings import current_load, is_valid_load, winning_load, with_load_calendar
 from peakrisk.schemas import LOAD_FIELDS, OPTIONAL_LOAD_FIELDS, REQUIRED_LOAD_COLUMNS, REQUIRED_LOAD_FIELDS, SILVER_LOAD
 from peakrisk.sources.lineage import bringing_up_to_date
@@ -77,8 +77,7 @@ def check_rejects(figures: dict[str, Any]) -> None:
 
 def build_silver_load(files: DataFrame, root: Location, strict: bool = False) -> Table:
     """Validates the files, sets aside what is unusable and replaces the Silver table. Files are parsed only once."""
-    parsed = materialize(parse_load_files(files))
-    figures = tally(parsed, **_file_counts(), **_row_counts())
+    parsed, figures = tally_while(materialize, parse_load_files(files), **_file_counts(), **_row_counts())
     _require_files(figures)
     if not figures["rows_read"]:
         raise MissingInputError("The landed load files hold no record.")
@@ -153,8 +152,8 @@ def profile_fields(files: DataFrame) -> DataFrame:
 @job
 def load_json_scan(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Read every landed JSON array into typed records that carry their file, position and ingestion time."""
-    parsed = materialize(parse_load_files(Lake(spark, source).load_files()))
-    _require_files(tally(parsed, **_file_counts()))
+    parsed, figures = tally_while(materialize, parse_load_files(Lake(spark, source).load_files()), **_file_counts())
+    _require_files(figures)
     unreadable = parsed.where(F.col("file_status") == "not_list").select("source_file")
     report_faults("files_without_json_array", unreadable, output_folder(spark, output))
     return parsed.where(is_record()).drop("file_status")

@@ -32,16 +32,20 @@ def _profile() -> dict[str, Column]:
 
 
 def _file_outcomes(parsed: DataFrame) -> DataFrame:
-    """Per file: why it was skipped, or how many of its lines were read and rejected."""
-    files = parsed.groupBy(F.col("source_file").alias("file_path"), "file_status").agg(
-        F.count("line_no").alias("rows_read"), F.count_if(is_line() & ~is_valid_weather()).alias("rows_rejected")
+    """Per file: why it was skipped, or its station, the time that it spans and its read and rejected lines."""
+    instant = F.when(is_valid_weather(), F.col("data_hora_utc"))
+    files = parsed.groupBy(F.col("source_file").alias("file_path"), "file_status", "codigo_estacao").agg(
+        F.count("line_no").alias("rows_read"),
+        F.count_if(is_line() & ~is_valid_weather()).alias("rows_rejected"),
+        F.min(instant).alias("first_utc"),
+        F.max(instant).alias("last_utc"),
     )
     status = (
         F.when(F.col("file_status") != "readable", F.col("file_status"))
         .when(F.col("rows_rejected") == F.col("rows_read"), "no_valid_rows")
         .otherwise("processed")
     )
-    return files.select("file_path", status.alias("status"), "rows_read", "rows_rejected")
+    return files.withColumn("file_status", status).withColumnRenamed("file_status", "status")
 
 
 def from_years(years: Sequence[str]) -> Column:
@@ -77,15 +81,20 @@ def build_silver_weather(files: DataFrame, rules: StationRules, root: Location,
         files_skipped=F.count_if(F.col("status") != "processed"),
         lines_dropped=F.sum("rows_rejected"),
         rows_before_dedup=F.sum(F.col("rows_read") - F.col("rows_rejected")),
+        # Deduplication removes no station and no instant, so the files tell these without a scan of the table.
+        station_count=F.count_distinct(F.when(F.col("status") == "processed", F.col("codigo_estacao"))),
+        first_utc=F.min("first_utc"),
+        last_utc=F.max("last_utc"),
     )
     if not figures["rows_before_dedup"]:
         raise MissingInputError(f"No station file has a valid line; see {file_report}.")
     table, rows = Table(root, SILVER_WEATHER), with_weather_calendar(winning_weather(parsed))
     if year:
         replace_years(table, rows, [str(year)])
+        figures |= tally(table.read(), **_profile())
     else:
-        table.overwrite(rows)
-    report("silver weather", **figures, **tally(table.read(), **_profile()))
+        figures["row_count"] = table.overwrite(rows).rows_written
+    report("silver weather", **figures)
     return table
 
 

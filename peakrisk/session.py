@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, which makes a wide stage such as parsing station lines far slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Naming a table's partitions in the catalog would otherwise list all their files, for counts that no plan uses.
+    "spark.sql.hive.gatherFastStats": "false",
 }
 
 

@@ -54,6 +54,13 @@ def test_a_station_file_becomes_typed_observations(spark, source, output, report
     assert (figures["lines_dropped"], figures["row_count"], figures["station_count"]) == (1, 3, 1)
 
 
+def test_the_figures_taken_from_the_files_are_those_of_the_table(spark, awkward_source, reported):
+    stations, instants = zip(*weather_silver(spark, awkward_source).select("codigo_estacao", "data_hora_utc").collect())
+    figures = reported("silver weather")
+    assert (figures["row_count"], figures["station_count"]) == (len(stations), len(set(stations)))
+    assert (figures["first_utc"], figures["last_utc"]) == (min(instants), max(instants))
+
+
 def test_column_order_and_line_ends_make_no_difference(spark, source):
     reordered = station_text(*map(backwards, LINES), header=backwards(HEADER.lower()), newline="\r\n")
     lines = station_csv_scan(
