@@ -24,27 +24,44 @@ _BLOCK_TAGS = {
     "box_tag": "div center details",
 }
 
-# Words in class names, ids and roles, as patterns for a whole word.
+# The element that each ARIA landmark role stands for.
+_ROLE_TAGS = {
+    "article": "article",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "dialog": "dialog",
+    "form": "form",
+    "main": "main",
+    "navigation": "nav",
+    "search": "search",
+}
+
+# Words in class names, ids, roles and custom tags, as patterns for a whole word. The first that matches counts.
 _NAMES = {
-    "content_name": r"article\w*|content|main\w*|post|h?entry|story\w*|body|text|prose|copy|lead|intro|para\w*",
-    "title_name": r"title|headline|heading",
-    "header_name": r"head|header|hdr|masthead|top|topbar|logo|brand\w*|tagline",
-    "comment_name": r"comments?|commentlist|cmts?|repl(y|ies)|discuss\w*|respon(d|ses?)|feedback|reviews|reactions?",
+    "comment_name": r"comments?|cmts?|repl(y|ies)|discuss\w*|disqus|respon(d|ses?)|feedback|reviews|reactions?",
     "furniture_name": (
         r"\w*nav|nav(bar|igation|box)|\w*menus?|menubar|(bread)?crumbs?|pag(er|ination)|toolbar|skip|links"
         r"|foot|footer|ftr|bottom|legal|copyright|colophon|imprint|disclaimer|contentinfo"
         r"|side|sidebar|aside|rail|widgets?|complementary|related|recommend\w*|popular|trending|teasers?"
-        r"|ads?|adv|advert\w*|ad(box|slot|unit)|banner|promo\w*|sponsor\w*|cta|shar(e|ing)|social|tags"
+        r"|ads?|adv|advert\w*|ads(by\w+|ense)|banner|promo\w*|sponsor\w*|cta|shar(e|ing)|social|tags"
         r"|cookies?|consent|gdpr|notices?|alert|alertdialog|announcement|popup|modal|overlay|dialog|paywall"
         r"|newsletter|subscri\w*|signup|login|search|form"
     ),
+    "title_name": r"title|headline|heading",
+    "header_name": r"head|header|hdr|masthead|top|logo|brand\w*|tagline",
+    "content_name": r"article\w*|content|main\w*|post|h?entry|story\w*|body|text|prose|copy|lead|intro|para\w*",
 }
+# What is often run together with such a word, as in "sitefooter" or "adcontainer".
+_NAME_PREFIX = "site|page|main|article|post|global|left|right|top|bottom|user|reader"
+_NAME_SUFFIX = "area|banner|bar|block|box|container|list|notice|panel|section|slot|thread|unit|wrap|wrapper"
 
 MARKS = {name: 1 << bit for bit, name in enumerate(["text", "any_name", *_BLOCK_TAGS, *_NAMES])}
 FIELDS = ("parent", "depth", "marks", "signature", "chars", "link_chars", "stops", "controls", "end")
 
 _TAG_MARKS = {tag: MARKS[group] for group, tags in _BLOCK_TAGS.items() for tag in tags.split()}
-_NAME = re.compile("|".join(f"(?P<{group}>{pattern})" for group, pattern in _NAMES.items()))
+_ANY_NAME = "|".join(f"(?P<{group}>{pattern})" for group, pattern in _NAMES.items())
+_NAME = re.compile(f"(?:{_NAME_PREFIX})?(?:{_ANY_NAME})(?:{_NAME_SUFFIX})?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits.
@@ -90,8 +107,13 @@ def parse(html: str) -> Dom:
     return Dom(builder.nodes, builder.texts)
 
 
-def _name_marks(attributes: dict[str, str | None]) -> int:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop", "aria-label"))))
+def _is_custom(tag: str) -> bool:
+    return "-" in tag
+
+
+def _name_marks(tag: str, attributes: dict[str, str | None]) -> int:
+    given = map(attributes.get, ("class", "id", "role", "itemprop", "aria-label"))
+    names = " ".join(filter(None, [_is_custom(tag) and tag, *given]))
     marks = MARKS["any_name"] if names else 0
     for word in _NAME_WORD.findall(names):
         if known := _NAME.fullmatch(word.lower()):
@@ -100,7 +122,10 @@ def _name_marks(attributes: dict[str, str | None]) -> int:
 
 
 class _Builder(HTMLParser):
-    """Inline elements are no nodes. They matter only if they hide their text or make it a link or a control."""
+    """Inline elements are no nodes. They matter only if they hide their text or make it a link or a control.
+
+    A custom element is inline within a paragraph, a heading or running text, and elsewhere a box named by its tag.
+    """
 
     def __init__(self):
         super().__init__()
@@ -122,7 +147,7 @@ class _Builder(HTMLParser):
         if tag in _WITHOUT_END:
             return self.handle_endtag(tag)
         attributes = dict(attrs)
-        names = _name_marks(attributes) if attributes else 0
+        names = _name_marks(tag, attributes) if attributes or _is_custom(tag) else 0
         hides = tag in _INVISIBLE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         if tag in _TAG_MARKS:
             self._end_implied(tag)
@@ -130,13 +155,15 @@ class _Builder(HTMLParser):
             self._end_through(tag)
 
         _, block, block_tag, is_link, is_hidden = self._open[-1]
-        if tag in _TAG_MARKS and not (is_hidden or hides):
+        is_block = tag in _TAG_MARKS or (_is_custom(tag) and not self._is_in_running_text())
+        if is_block and not (is_hidden or hides):
             self._end_text()
-            signature = self._signatures.setdefault((tag, attributes.get("class")), len(self._signatures) + 1)
-            block = self._add_node(_TAG_MARKS[tag] | names, signature)
-        links = tag not in _TAG_MARKS and ("href" in attributes or tag in _CONTROLS or names & MARKS["furniture_name"])
-        if tag in _TAG_MARKS or hides or links or self._open_tags[tag]:
-            block_tag = tag if tag in _TAG_MARKS or tag in _INVISIBLE else block_tag
+            kind = _ROLE_TAGS.get(attributes.get("role"), tag)
+            signature = self._signatures.setdefault((kind, attributes.get("class")), len(self._signatures) + 1)
+            block = self._add_node(_TAG_MARKS.get(kind, MARKS["box_tag"]) | names, signature)
+        links = not is_block and ("href" in attributes or tag in _CONTROLS or names & MARKS["furniture_name"])
+        if is_block or hides or links or self._open_tags[tag]:
+            block_tag = tag if is_block or tag in _INVISIBLE else block_tag
             self._open.append(_Open(tag, block, block_tag, bool(is_link or links), bool(is_hidden or hides)))
             self._open_tags[tag] += 1
 
@@ -154,6 +181,9 @@ class _Builder(HTMLParser):
         super().close()
         self._end_through("")
 
+    def _is_in_running_text(self) -> bool:
+        return self._open[-1].block_tag in ("p", *_HEADINGS) or any(map(str.strip, reversed(self._parts)))
+
     def _end_implied(self, tag: str) -> None:
         while (current := self._open[-1].block_tag) == "p" or current in _ENDED_BY.get(tag, ()):
             self._end_through(current)

@@ -151,11 +151,12 @@ class _Page:
     def _footer(self) -> str:
         return self._part("footer", self._some((0.4, self._links)) + self._blurb())
 
-    def _main(self, median: float, spread: float = 0.6, link_share: float = 0.0) -> str:
-        """A block of the article, a part of which may be a link."""
+    def _main(self, median: float, spread: float = 0.6, link_share: float = 0.0, wholly: float = 0.0) -> str:
+        """A block of the article, a part or all of which may be a link."""
         text = self._words(median, spread)
         self.main_text.append(text)
-        cut = round(len(text) * self._random.uniform(0, 0.65)) if self._chance(link_share) else 0
+        linked = 1 if self._chance(wholly) else self._random.uniform(0, 0.65)
+        cut = round(len(text) * linked) if self._chance(link_share) else 0
         return f'<a href="/">{text[:cut]}</a>{text[cut:]}' if cut else text
 
     def _insert(self) -> str:
@@ -194,8 +195,10 @@ class _Page:
             markup = [self._part("body", self._random.choice(("{}", "<p>{}</p>")))]
         length, link_share = self._count(35), self._random.choice((0, 0, 0.2, 0.7))
         extras = (self._random.choice((0, 0.2, 0.5)), self._insert), (self._random.choice((0, 0.2)), self._interruption)
+        # A box that is nothing but a link could not be told from an advert.
+        wholly = 0.15 if markup == ["<p>{}</p>"] else 0
         blocks = [
-            self._some(*extras) + self._random.choice(markup).format(self._main(length, 1.1, link_share))
+            self._some(*extras) + self._random.choice(markup).format(self._main(length, 1.1, link_share, wholly))
             for _ in range(self._count(2 if self._is_sparse else 5, 0.9))
         ]
         if self._chance(0.2):
@@ -205,7 +208,7 @@ class _Page:
         return blocks
 
     def _title(self) -> str:
-        title = self._element("h1 h1 h1 h1 h1 h2", self._main(8))
+        title = self._element("h1 h1 h1 h1 h1 h2", self._main(8, link_share=0.12, wholly=1))
         lead = 0.3, lambda: self._element("p", self._main(18))
         return self._part("title", title + self._some(lead)) if self._chance(0.2) else title
 

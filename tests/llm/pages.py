@@ -51,4 +51,16 @@ PAGES = {
     "teasers beside it": f"""<nav><ul>{_LINKS}</ul></nav><div><article><h1>{TITLE}</h1><section><p>{FIRST}</p></section>
         <section><p>{SECOND}</p><p>{THIRD}</p></section><div><a href="/f">Share</a> <a href="/p">Print</a></div>
         </article><div>{_each('<article><h3><a href="/o">Another story</a></h3><p>{}</p></article>')}</div></div>""",
+    "linked headline": f"""<header><h1><a href="/">The Courier</a></h1></header><nav><ul>{_LINKS}</ul></nav><article>
+        <h1><a href="/bridge">{TITLE}</a></h1><p>{FIRST}</p><p>{SECOND}</p><p><a href="/closures">{THIRD}</a></p>
+        </article><footer>{_ABOUT}</footer>""",
+    "names run together": f"""<div id="mainmenu"><ul>{_LINKS}</ul></div><div id="maincontent"><h1>{TITLE}</h1>
+        {_PARAGRAPHS}<div class="adcontainer"><p>{_PITCH}</p></div><div id="usercomments">{_each("<p>{}</p>")}</div>
+        </div><div id="rightsidebar"><p>{_ABOUT}</p></div><div id="cookiebanner"><p>{_COOKIES}</p></div>""",
+    "custom elements": f"""<site-header><ul>{_LINKS}</ul></site-header><article><h1>{TITLE}</h1>
+        <p>{FIRST.replace("Monday", "<local-time>Monday</local-time>")}</p><ad-slot>{_PITCH}</ad-slot><p>{SECOND}</p>
+        <p>{THIRD}</p><user-comments>{_each("<p>{}</p>")}</user-comments></article><site-footer>{_ABOUT}""",
+    "landmark roles": f"""<div role="banner">The Courier</div><div role="navigation"><ul>{_LINKS}</ul></div>
+        <div role="main"><h1>{TITLE}</h1>{_PARAGRAPHS}</div><div role="complementary">{_each("<p>{}</p>")}</div>
+        <div role="contentinfo"><p>{_ABOUT}</p></div>""",
 }
