@@ -75,4 +75,5 @@ def station_networks(spark: SparkSession, source: str, *, link_m: int = 20_000)
     networks = members.groupBy("network").agg(
         F.min("codigo_estacao").alias("network_code"), F.count("*").alias("network_size")
     )
-    return members.join(networks, "network").select("codigo_estacao", "network_code", "network_size")
+    # Spark can split the members of one giant network over tasks only if the other side is no fresh aggregate.
+    return members.join(materialize(networks), "network").select("codigo_estacao", "network_code", "network_size")
