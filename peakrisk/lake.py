@@ -30,7 +30,7 @@ from peakrisk.schemas import (
     TableSpec,
     ddl,
 )
-from peakrisk.session import prepare
+from peakrisk.session import prepare, widen_shuffles
 from peakrisk.sources.files import file_stream, scan_files, spread, stream_files
 from peakrisk.sources.lineage import Lineage
 from peakrisk.sources.load_json import load_records, parse_load_files
@@ -72,6 +72,8 @@ class Lake:
         """An input table under its declared schema. As a stream it delivers the table's files as they appear."""
         if not self.has(name):
             raise MissingInputError(f"There is no table {name}.parquet in {self.root}.")
+        _, stored_bytes = (self.root / f"{name}.parquet").files_and_bytes()
+        widen_shuffles(self.spark, stored_bytes)
         # A stream accepts no single file as its path, but it does accept a pattern that matches one.
         path = f"{self.root}/{{{name}.parquet}}" if streaming else f"{self.root}/{name}.parquet"
         return self._reader(streaming).schema(ddl(INPUT_TABLES[name])).parquet(path)

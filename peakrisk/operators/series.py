@@ -21,6 +21,29 @@ def number_runs(continues: Column, order: WindowSpec) -> Column:
     return F.sum(opens).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def collapse_runs(rows: DataFrame, instant: str, continues: Column, order: WindowSpec) -> DataFrame:
+    """The first row of each run along ``order``, with ``run_no``, ``run_end``, ``row_count`` and ``next_start``.
+
+    A row opens a run unless ``continues`` is true. A run ends where the next one opens, so one sort is all the memory
+    that this takes; grouping would hold an entry for every run, which is nearly one for every row.
+    """
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "_continues": continues,
+        "_position": F.row_number().over(order),
+        "_before": F.lag(instant).over(order),
+        "_rows": F.count("*").over(whole),
+        "_last": F.max(instant).over(whole),
+    }
+    figures = {
+        "run_no": F.row_number().over(order),
+        "run_end": F.coalesce(F.lead("_before").over(order), "_last"),
+        "row_count": F.coalesce(F.lead("_position").over(order), F.col("_rows") + 1) - F.col("_position"),
+        "next_start": F.lead(instant).over(order),
+    }
+    return rows.withColumns(marks).where("_continues IS NOT TRUE").withColumns(figures).drop(*marks)
+
+
 def streak_id(day: str, within: Sequence[str]) -> Column:
     """A value shared by consecutive calendar days. For daily rows only, whose groups the calendar bounds."""
     return F.unix_date(day) - F.row_number().over(Window.partitionBy(*within).orderBy(day))
@@ -67,18 +90,12 @@ def find_runs(
             tests.append(micros_between(last_seen, start) <= max_gap_micros)
         return reduce(and_, tests)
 
-    day = Window.partitionBy(*key, "_day")
-    by_instant, by_piece = day.orderBy(instant), day.orderBy("_piece")
-    pieces = (
-        rows.withColumn("_day", F.to_date(instant))
-        .withColumn("_piece", number_runs(continues(by_instant, instant, instant), by_instant))
-        .groupBy(*key, "_day", "_piece", *same)
-        .agg(F.min(instant).alias("run_start"), F.max(instant).alias("run_end"), F.count("*").alias("row_count"))
-        .withColumn("next_start", F.lead("run_start").over(by_piece))
-    )
+    day = Window.partitionBy(*key, "_day").orderBy("run_start")
+    points = rows.select(*key, *same, F.col(instant).alias("run_start"), F.to_date(instant).alias("_day"))
+    pieces = collapse_runs(points, "run_start", continues(day, "run_start", "run_start"), day)
 
     # Pieces in the middle of a day are complete and stay with their day. The rest meet to be joined across days.
-    complete = (F.col("_piece") > 1) & F.col("next_start").isNotNull()
+    complete = (F.col("run_no") > 1) & F.col("next_start").isNotNull()
     lane = Window.partitionBy(*key, "_lane").orderBy("run_start")
     carries_over = (F.lag("_day").over(lane) < F.col("_day")) & continues(lane, "run_start", "run_end")
     following = F.coalesce("next_start", F.lead("run_start").over(lane))

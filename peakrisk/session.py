@@ -17,16 +17,45 @@ REQUIRED_SETTINGS = {
     "spark.sql.hive.gatherFastStats": "false",
 }
 
+# Upper limits on what one task is given; a session's own smaller values stay. A reading takes some twenty times more
+# room in a sort than in Parquet, so one of Spark's usual 128 MB splits would fill gigabytes.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    # Lowered in proportion, so that a task still takes as many small files.
+    "spark.sql.files.openCostInBytes": 256 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
+
+STORED_BYTES_PER_SHUFFLE_PARTITION = 2 << 20
+MAX_SHUFFLE_PARTITIONS = 20_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was built elsewhere."""
+    """Apply the required settings and the limits on a task's input to a session that was built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    for name, most in TASK_BYTES.items():
+        if as_bytes(spark.conf.get(name)) > most:
+            spark.conf.set(name, most)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark combines the small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Give shuffles enough partitions for a table of this size. Spark never splits one that a window has to sort."""
+    wanted = min(stored_bytes // STORED_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if wanted > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, wanted)
+
+
 def cluster_session(app_name: str = "peakrisk") -> SparkSession:
-    """The session of a submitted application; master, memory and partition counts are the cluster's to set."""
+    """The session of a submitted application; master and memory are the cluster's to set."""
     return prepare(SparkSession.builder.appName(app_name).getOrCreate())
 
 
