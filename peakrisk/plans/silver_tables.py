@@ -18,19 +18,27 @@ from peakrisk.storage import Location, materialize, output_folder
 
 def stored_load(lake: Lake, root: Location) -> Table:
     """A current Silver load table of the source, which is written below ``root`` if there is none."""
-    return _stored(lake, root, SILVER_LOAD, lambda: with_load_calendar(current_load(lake.load_readings())))
+    return _stored(lake, root, SILVER_LOAD, lake.load_readings, current_load, with_load_calendar)
 
 
 def stored_weather(lake: Lake, root: Location) -> Table:
     """A current Silver weather table of the source, which is written below ``root`` if there is none."""
-    return _stored(lake, root, SILVER_WEATHER, lambda: with_weather_calendar(current_weather(lake.weather_readings())))
+    return _stored(lake, root, SILVER_WEATHER, lake.weather_readings, current_weather, with_weather_calendar)
 
 
-def _stored(lake: Lake, root: Location, spec: TableSpec, derive: Callable[[], DataFrame]) -> Table:
+def _stored(
+    lake: Lake,
+    root: Location,
+    spec: TableSpec,
+    read: Callable[[], DataFrame],
+    current: Callable[[DataFrame], DataFrame],
+    with_calendar: Callable[[DataFrame], DataFrame],
+) -> Table:
     if table := lake.current_table(spec, root):
         return table
     with bringing_up_to_date(root, spec, source=lake.lineage):
-        return Table(root, spec).overwrite(derive())
+        readings = read()
+        return Table(root, spec).overwrite(with_calendar(current(readings)), like=with_calendar(readings))
 
 
 def registered_partitions(table: Table) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from peakrisk.schemas import ddl
-from peakrisk.sources.tables import Table
+from peakrisk.sources.tables import VERIFY_PAGES, Table
 from peakrisk.storage import Location, OwnFolder
 
 # An entry's comment says which lake it belongs to, and whether somebody chose that folder.
@@ -72,7 +72,7 @@ def _point_at(table: Table) -> str:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.layer} LOCATION :folder", {"folder": managed_folder.uri})
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
-            f"CREATE TABLE {name} ({ddl(spec.columns)}) USING parquet "
+            f"CREATE TABLE {name} ({ddl(spec.columns)}) USING parquet OPTIONS ('{VERIFY_PAGES}' 'true') "
             f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION :folder COMMENT :comment",
             {"folder": table.location.uri, "comment": comment},
         )

@@ -14,6 +14,20 @@ from peakrisk.storage import Location, OwnFolder, save
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Partitions below one parent folder are written by the same task, unless they hold more rows than this together.
+SMALL_FOLDER_ROWS = 100_000
+
+# On a local or mounted disk Hadoop would put a checksum file beside every file, and start a process to set the
+# permissions of each. Parquet's own page checksums take their place, and readers verify those.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.write-checksum.enabled": "true",
+}
+VERIFY_PAGES = "parquet.page.verify-checksum.enabled"
+
 
 class Table:
     """The table ``spec`` in ``root/layer/name``. It allows one writer at a time."""
@@ -39,7 +53,7 @@ class Table:
         columns = {**spec.columns, **{_empty_flag(name): "boolean" for name in spec.may_be_blank}}
         if not self.location.exists():
             return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
-        stored = self.spark.read.schema(ddl(columns)).parquet(self.location.uri)
+        stored = self.spark.read.schema(ddl(columns)).option(VERIFY_PAGES, True).parquet(self.location.uri)
         never_null = [name for name in spec.partition_by if name in spec.key + spec.required]
         return stored.fillna("", never_null) if never_null else stored
 
@@ -62,9 +76,13 @@ class Table:
         pruned = self.scan().join(F.broadcast(wanted), _partition_id(by) == F.col("_wanted"), "left_semi")
         return self._with_blanks(pruned)
 
-    def overwrite(self, rows: DataFrame) -> "Table":
-        """Replace the whole table, stale partitions included."""
-        self._write(rows, "static")
+    def overwrite(self, rows: DataFrame, like: DataFrame | None = None) -> "Table":
+        """Replace the whole table, stale partitions included.
+
+        ``like`` is cheap to read and has about as many rows in each partition. It only decides which task writes what,
+        and makes a table of many small partitions much cheaper to write.
+        """
+        self._write(rows, "static", like)
         return self
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -121,20 +139,15 @@ class Table:
         (self.location / "_SUCCESS").write_text("")
         (change / "state").write_text("applied")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, like: DataFrame | None = None) -> None:
         spec = self.spec
         # Empty text and null share a folder. Sorted apart, they would make a task open the same file twice.
         blanks = {name: F.nullif(name, F.lit("")) for name in spec.partition_by if spec.columns[name] == "string"}
         blanks |= {_empty_flag(name): F.col(name) == "" for name in spec.may_be_blank}
-        # Rebalancing gathers each partition's rows for few files, but splits a large partition over many tasks.
-        balanced = rows.select(*spec.columns).withColumns(blanks).hint("rebalance", *spec.partition_by)
+        balanced = _gathered(rows.select(*spec.columns).withColumns(blanks), spec.partition_by, like)
         # The writer sorts by partition anyway. In key order files are smaller, and readers combine rows sooner.
         ordered = balanced.sortWithinPartitions(*dict.fromkeys(spec.partition_by + spec.key))
-        options = {
-            "compression": "snappy",
-            "partitionOverwriteMode": overwrite_mode,
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
+        options = _WRITE_OPTIONS | {"partitionOverwriteMode": overwrite_mode}
         # Counted in the writing stage, whose tasks Spark adds up only once however often they are tried.
         written = Observation()
         writer = ordered.observe(written, F.count("*").alias("rows")).write.options(**options)
@@ -147,6 +160,22 @@ class Table:
         return self.location / "/".join(segments)
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str], like: DataFrame | None) -> DataFrame:
+    """Gathers each partition's rows for few files, but splits a large partition over many tasks.
+
+    Every task makes the whole path to each of its files, and the commit merges those trees folder by folder. Keeping
+    the small partitions of a parent together lets that be made once and moved whole.
+    """
+    *parents, leaf = partition_by
+    if like is None or len(parents) < 2:
+        return rows.hint("rebalance", *partition_by)
+    parent = F.xxhash64(*map(_folder_value, parents))
+    large = like.groupBy(parent.alias("_large")).count().where(F.col("count") > SMALL_FOLDER_ROWS).select("_large")
+    marked = rows.join(F.broadcast(large), parent == F.col("_large"), "left")
+    dealt = marked.select(*rows.columns, F.when(F.col("_large").isNotNull(), F.col(leaf)).alias("_apart"))
+    return dealt.hint("rebalance", *parents, "_apart").drop("_apart")
+
+
 def _empty_flag(name: str) -> str:
     return f"_{name}_is_empty"
 
