@@ -44,7 +44,7 @@ def current_tables(lake: Lake, root: Location) -> list[Table]:
     gold = [lake.current_table(spec, root) for spec in GOLD_TABLES]
     if not all(gold):
         with bringing_up_to_date(root, *GOLD_TABLES, source=lake.lineage):
-            gold = build_gold(load.read(), weather.read(), root)
+            gold = build_gold(*side_by_side(lake.spark, load.read, weather.read), root)
     return [load, weather, *gold]
 
 

@@ -29,6 +29,7 @@ TASK_BYTES = {
 STORED_BYTES_PER_SHUFFLE_PARTITION = 2 << 20
 MAX_SHUFFLE_PARTITIONS = 20_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -39,6 +40,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, most in TASK_BYTES.items():
         if as_bytes(spark.conf.get(name)) > most:
             spark.conf.set(name, most)
+    cores = spark.sparkContext.defaultParallelism
+    # Spark would list each partition folder in a task of its own, which takes far longer to start than to run.
+    spark.conf.set(_LISTING_TASKS, min(int(spark.conf.get(_LISTING_TASKS)), max(32, 2 * cores)))
     return spark
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from peakrisk.plans.serving import gold_sql
 from peakrisk.plans.silver_tables import silver_catalog_register
 from peakrisk.schemas import SILVER_LOAD
 from peakrisk.sources import tables
@@ -59,3 +60,17 @@ def test_a_partition_is_one_file_whose_damage_is_noticed(spark, source, root, ou
     for stored in (Table(root, SILVER_LOAD).read(), spark.table("silver.carga_verificada")):
         with pytest.raises(Exception, match="checksum"):
             stored.collect()
+
+
+def test_sql_starts_no_task_for_each_partition(spark, source, output):
+    readings, context = monthly_readings("ABCD"), spark.sparkContext
+    silver_catalog_register(spark, source(**readings), output=str(output))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        (count,) = gold_sql(spark, str(output), text="SELECT count(*) FROM silver.carga_verificada").first()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert count == len(readings["load_readings"])
+    assert max(info.numTasks for info in map(status.getStageInfo, stages) if info) < count
