@@ -114,13 +114,14 @@ def merge_delivery(readings: DataFrame, root: Location, note: Callable[[DataFram
     finds the same changes when it is repeated.
     """
     silver, demand = Table(root, SILVER_LOAD), Table(root, GOLD_DEMAND)
-    changes = plan_load_merge(silver, readings)
-    if not demand.is_published() or SILVER_LOAD.name in Lineage(root).changes(demand):
-        demand.overwrite(demand_by_day(silver.read()))
-    outcome = refresh_daily_demand(demand, silver.partitions_of(changes, ["area_carga"]), changes)
-    if note:
-        note(outcome)
-    silver.upsert(changes)
+    with silver.listed_once():
+        changes = plan_load_merge(silver, readings)
+        if not demand.is_published() or SILVER_LOAD.name in Lineage(root).changes(demand):
+            demand.overwrite(demand_by_day(silver.read()))
+        outcome = refresh_daily_demand(demand, silver.partitions_of(changes, ["area_carga"]), changes)
+        if note:
+            note(outcome)
+        silver.upsert(changes)
     Lineage(root).follow(demand, silver)
     return outcome
 

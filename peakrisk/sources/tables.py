@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ class Table:
         self.spec = spec
         self.location = root / f"{spec.layer}/{spec.name}"
         self.rows_written = 0
+        self._listed: DataFrame | None = None
 
     def is_published(self) -> bool:
         """True once a write has run to its end."""
@@ -49,6 +51,8 @@ class Table:
 
     def scan(self) -> DataFrame:
         """As :meth:`read`, but every blank of a ``may_be_blank`` column is null, so a filter on it prunes folders."""
+        if self._listed is not None:
+            return self._listed
         spec = self.spec
         columns = {**spec.columns, **{_empty_flag(name): "boolean" for name in spec.may_be_blank}}
         if not self.location.exists():
@@ -57,6 +61,15 @@ class Table:
         never_null = [name for name in spec.partition_by if name in spec.key + spec.required]
         return stored.fillna("", never_null) if never_null else stored
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Inside the block all reads up to the next write share one listing of the table's folders."""
+        self._listed = self.recover().scan()
+        try:
+            yield
+        finally:
+            self._listed = None
+
     def _with_blanks(self, scanned: DataFrame) -> DataFrame:
         blanks = {name: F.coalesce(name, F.when(F.col(_empty_flag(name)), "")) for name in self.spec.may_be_blank}
         return scanned.withColumns(blanks).select(*self.spec.columns)
@@ -86,8 +99,8 @@ class Table:
         return self
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into. ``rows`` must not be computed from them."""
-        self._write(rows, "dynamic")
+        """Replace the partitions that ``rows`` fall into. ``rows`` are read twice and must not be computed from them."""
+        self._write(rows, "dynamic", rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, each in place of the stored row with its key and partition. They are read more than once."""
@@ -101,7 +114,7 @@ class Table:
         from which :meth:`recover` finishes the swap if this run stops half-way.
         """
         if not self.location.exists():
-            self.overwrite(rows)
+            self.overwrite(rows, like=scope)
             return
         self.recover()
         if scope.isEmpty():
@@ -140,7 +153,7 @@ class Table:
         (change / "state").write_text("applied")
 
     def _write(self, rows: DataFrame, overwrite_mode: str, like: DataFrame | None = None) -> None:
-        spec = self.spec
+        spec, self._listed = self.spec, None
         # Empty text and null share a folder. Sorted apart, they would make a task open the same file twice.
         blanks = {name: F.nullif(name, F.lit("")) for name in spec.partition_by if spec.columns[name] == "string"}
         blanks |= {_empty_flag(name): F.col(name) == "" for name in spec.may_be_blank}

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
+from peakrisk.plans.incremental import merge_load
 from peakrisk.plans.serving import gold_sql
 from peakrisk.plans.silver_tables import silver_catalog_register
 from peakrisk.schemas import SILVER_LOAD
@@ -74,3 +76,21 @@ def test_sql_starts_no_task_for_each_partition(spark, source, output):
     stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
     assert count == len(readings["load_readings"])
     assert max(info.numTasks for info in map(status.getStageInfo, stages) if info) < count
+
+
+def test_a_merge_lists_silver_once_and_writes_a_small_year_in_one_task(wide, source, output, monkeypatch):
+    revisions = [load_reading(noon, 2.0, "B", "2025-03-01") for noon in NOONS]
+    folder = source(load_readings=monthly_readings("AB")["load_readings"] + revisions)
+    merge_load(wide, folder, output=str(output), delivery=1)
+    parquet, listed = DataFrameReader.parquet, []
+
+    def watch(reader, path):
+        listed.append(Path(path).name)
+        return parquet(reader, path)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watch)
+    days = merge_load(wide, folder, output=str(output), delivery=2).collect()
+    assert sorted((day.area_carga, day.carga_media_mwmed) for day in days) == [("A", 1.0)] * 12 + [("B", 2.0)] * 12
+    # Once for the merge and once for the result.
+    assert listed.count(SILVER_LOAD.name) == 2
+    assert writers_by_area(output / "silver/carga_verificada") == {"A": 1, "B": 1}
