@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakrisk.operators.ranking import with_running_total
-from peakrisk.operators.series import find_runs, number_runs
+from peakrisk.operators.series import collapse_runs, find_runs
 from peakrisk.storage import materialize
 
 
@@ -29,12 +29,14 @@ def versions(rows: DataFrame, key: Sequence[str], instant: str, same: Sequence[s
 
 def versions_of_short_series(rows: DataFrame, key: Sequence[str], instant: str, same: Sequence[str]) -> DataFrame:
     """The same in a single shuffle, for series that are known to fit in one task each."""
-    series, values = Window.partitionBy(*key), F.struct(*same)
-    in_time = series.orderBy(instant)
-    runs = (
-        rows.withColumn("version_no", number_runs(values == F.lag(values).over(in_time), in_time).cast("int"))
-        .groupBy(*key, "version_no", *same)
-        .agg(F.min(instant).alias("valid_from"), F.count("*").alias("row_count"))
+    in_time, values = Window.partitionBy(*key).orderBy(instant), F.struct(*same)
+    # Zero and negative zero are one value, which adding zero writes the same way whichever came first.
+    zeros = {name: F.col(name) + F.lit(0).cast(kind) for name, kind in rows.dtypes if kind in ("float", "double")}
+    return collapse_runs(rows.withColumns(zeros), instant, values == F.lag(values).over(in_time), in_time).select(
+        *key,
+        F.col("run_no").alias("version_no"),
+        *same,
+        F.col(instant).alias("valid_from"),
+        F.col("next_start").alias("valid_to"),
+        "row_count",
     )
-    valid_to = F.lead("valid_from").over(series.orderBy("version_no")).alias("valid_to")
-    return runs.select(*key, "version_no", *same, "valid_from", valid_to, "row_count")

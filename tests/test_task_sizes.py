@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakrisk import session
 from peakrisk.operators import dedup
-from peakrisk.plans import station_quality
+from peakrisk.plans import load_quality, station_quality
 from tests.builders import daily_readings, plan_of, write_tables
 from tests.test_gold import rising
 from tests.test_plans import nodes
@@ -14,6 +14,7 @@ FILES, ROWS_PER_FILE = 24, 3
 
 DEDUPLICATING_JOBS = [
     station_quality.stuck_sensor_runs,
+    load_quality.load_revision_history,
 ]
 
 
@@ -55,3 +56,8 @@ def test_a_session_keeps_its_own_smaller_tasks_and_wider_shuffles(spark):
 def test_the_runs_within_a_day_take_one_sort_and_no_grouping(spark, many_files):
     stages = " ".join(nodes(plan_of(station_quality.stuck_sensor_runs(spark, many_files)))).split("Exchange")
     assert stages[2].count("Sort") == 1 and "Aggregate" not in stages[2]
+
+
+def test_versions_take_one_sort_and_no_grouping(spark, many_files):
+    stages = " ".join(nodes(plan_of(load_quality.load_revision_history(spark, many_files)))).split("Exchange")
+    assert stages[-1].count("Sort") == 1 and "Aggregate" not in stages[-1]
