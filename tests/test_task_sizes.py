@@ -15,6 +15,7 @@ FILES, ROWS_PER_FILE = 24, 3
 DEDUPLICATING_JOBS = [
     station_quality.stuck_sensor_runs,
     load_quality.load_revision_history,
+    station_quality.station_completeness,
 ]
 
 
