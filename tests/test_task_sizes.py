@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from peakrisk import session
 from peakrisk.operators import dedup
 from peakrisk.plans import load_quality, station_quality
+from peakrisk.streaming import daily_tables
 from tests.builders import daily_readings, plan_of, write_tables
 from tests.test_gold import rising
 from tests.test_plans import nodes
@@ -16,6 +17,7 @@ DEDUPLICATING_JOBS = [
     station_quality.stuck_sensor_runs,
     load_quality.load_revision_history,
     station_quality.station_completeness,
+    daily_tables.stream_critical_days,
 ]
 
 
