@@ -18,6 +18,7 @@ DEDUPLICATING_JOBS = [
     load_quality.load_revision_history,
     station_quality.station_completeness,
     daily_tables.stream_critical_days,
+    daily_tables.stream_daily_weather,
 ]
 
 
