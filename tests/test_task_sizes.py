@@ -20,6 +20,7 @@ DEDUPLICATING_JOBS = [
     daily_tables.stream_critical_days,
     daily_tables.stream_daily_weather,
     silver_load.load_current,
+    load_quality.load_balance_check,
 ]
 
 
