@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakrisk import session
 from peakrisk.operators import dedup
-from peakrisk.plans import load_quality, silver_load, station_quality
+from peakrisk.plans import gold, load_quality, silver_load, station_quality
 from peakrisk.streaming import daily_tables
 from tests.builders import daily_readings, plan_of, write_tables
 from tests.test_gold import rising
@@ -21,6 +21,7 @@ DEDUPLICATING_JOBS = [
     daily_tables.stream_daily_weather,
     silver_load.load_current,
     load_quality.load_balance_check,
+    gold.daily_weather,
 ]
 
 
