@@ -22,6 +22,7 @@ DEDUPLICATING_JOBS = [
     silver_load.load_current,
     load_quality.load_balance_check,
     gold.daily_weather,
+    gold.gold_refresh,
 ]
 
 
