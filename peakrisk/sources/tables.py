@@ -179,9 +179,9 @@ def _gathered(rows: DataFrame, partition_by: Sequence[str], like: DataFrame | No
     Every task makes the whole path to each of its files, and the commit merges those trees folder by folder. Keeping
     the small partitions of a parent together lets that be made once and moved whole.
     """
-    *parents, leaf = partition_by
-    if like is None or len(parents) < 2:
+    if like is None or len(partition_by) < 3:
         return rows.hint("rebalance", *partition_by)
+    *parents, leaf = partition_by
     parent = F.xxhash64(*map(_folder_value, parents))
     large = like.groupBy(parent.alias("_large")).count().where(F.col("count") > SMALL_FOLDER_ROWS).select("_large")
     marked = rows.join(F.broadcast(large), parent == F.col("_large"), "left")
