@@ -87,12 +87,18 @@ def station_cell_quality(spark: SparkSession, source: str) -> DataFrame:
     )
     text, number = F.col("text"), F.col("number")
     is_unreadable = number.isNull() & ~text.isin(*MISSING_TOKENS)
-    return read.groupBy("measure").agg(
-        F.count_if(number != MISSING_NUMBER).alias("cells_read"),
-        F.count_if(text.isin(*MISSING_TOKENS) | (number == MISSING_NUMBER)).alias("cells_declared_missing"),
-        F.count_if(is_unreadable).alias("cells_unreadable"),
-        F.count_if(text.isNull()).alias("cells_absent"),
-        F.min(F.when(is_unreadable, text)).alias("unreadable_example"),
+    kinds = {
+        "cells_read": number != MISSING_NUMBER,
+        "cells_declared_missing": text.isin(*MISSING_TOKENS) | (number == MISSING_NUMBER),
+        "cells_unreadable": is_unreadable,
+        "cells_absent": text.isNull(),
+    }
+    # Spark sorts all rows to find a group's least text. Counting first leaves it only the distinct unreadable ones.
+    counted = read.groupBy("measure", F.when(is_unreadable, text).alias("unreadable")).agg(
+        *(F.count_if(condition).alias(name) for name, condition in kinds.items())
+    )
+    return counted.groupBy("measure").agg(
+        *(F.sum(name).alias(name) for name in kinds), F.min("unreadable").alias("unreadable_example")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakrisk import session
 from peakrisk.operators import dedup
-from peakrisk.plans import gold, load_quality, silver_load, station_quality
+from peakrisk.plans import audit, gold, load_quality, silver_load, station_quality
 from peakrisk.streaming import daily_tables
 from tests.builders import daily_readings, plan_of, write_tables
 from tests.test_gold import rising
@@ -69,3 +69,8 @@ def test_the_runs_within_a_day_take_one_sort_and_no_grouping(spark, many_files):
 def test_versions_take_one_sort_and_no_grouping(spark, many_files):
     stages = " ".join(nodes(plan_of(load_quality.load_revision_history(spark, many_files)))).split("Exchange")
     assert stages[-1].count("Sort") == 1 and "Aggregate" not in stages[-1]
+
+
+def test_cells_are_counted_before_anything_is_sorted(spark, awkward_source):
+    steps = nodes(plan_of(audit.station_cell_quality(spark, awkward_source)))
+    assert "HashAggregate" in steps[: steps.index("Sort")]
