@@ -11,7 +11,7 @@ from peakrisk.errors import DataQualityError, MissingInputError
 from peakrisk.functions.paths import file_name
 from peakrisk.functions.temporal import format_stamp
 from peakrisk.jobs import log
-from peakrisk.operators.daily import demand_by_day, join_days, weather_by_day
+from peakrisk.operators.daily import demand_by_day, gather_station_days, join_days, weather_by_day
 from peakrisk.operators.readings import current_load, current_weather
 from peakrisk.operators.scoring import score_days
 from peakrisk.rules import HEADER_RULES, STATE_AREAS, HeaderRule, StationRules
@@ -148,10 +148,14 @@ class Lake:
         """One valid load record per area and instant."""
         return self.stored_or(SILVER_LOAD, lambda: current_load(self.load_readings())).select(*LOAD_READINGS)
 
-    def weather(self) -> DataFrame:
-        """One cleaned observation per station and instant."""
-        silver = self.stored_or(SILVER_WEATHER, lambda: current_weather(self.weather_readings()))
-        return silver.select(*WEATHER_READINGS)
+    def weather(self, by_day: bool = False) -> DataFrame:
+        """One cleaned observation per station and instant. ``by_day`` keeps a station's day together, like Silver."""
+
+        def derive() -> DataFrame:
+            weather = current_weather(self.weather_readings())
+            return gather_station_days(weather) if by_day else weather
+
+        return self.stored_or(SILVER_WEATHER, derive).select(*WEATHER_READINGS)
 
     def daily_demand(self) -> DataFrame:
         return self.stored_or(GOLD_DEMAND, lambda: demand_by_day(self.load()))

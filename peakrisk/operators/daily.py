@@ -26,6 +26,15 @@ def demand_by_day(load: DataFrame) -> DataFrame:
     return days.withColumns(month_keys("data_referencia"))
 
 
+def gather_station_days(weather: DataFrame) -> DataFrame:
+    """Brings the observations of each station and UTC day into one task.
+
+    Deduplication scatters a day's instants over all tasks, so grouping right after it takes an entry for nearly every
+    row. Gathered, a day takes one entry however many rows it has.
+    """
+    return weather.repartition("codigo_estacao", F.to_date("data_hora_utc"))
+
+
 def area_temperatures(weather: DataFrame) -> DataFrame:
     """The observations that say something about an area's temperature."""
     return weather.where(F.col("area_carga").isNotNull() & F.col("temperatura_ar_c").isNotNull())

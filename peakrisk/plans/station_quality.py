@@ -39,14 +39,19 @@ def station_versions(weather: DataFrame) -> DataFrame:
 
 def monthly_completeness(weather: DataFrame) -> DataFrame:
     """Per station and month of its life: hours expected, hours with a row and hours with a temperature."""
-    hours = weather.groupBy(*STATION, hour_number("data_hora_utc").alias("hour")).agg(
-        F.bool_or(F.col("temperatura_ar_c").isNotNull()).alias("has_temperature")
+    # The hours of a day are the bits of one number, so an hour with several rows counts once.
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("data_hora_utc"))
+    days = weather.groupBy(*STATION, F.to_date("data_hora_utc").alias("day")).agg(
+        F.bit_or(hour_bit).alias("with_row"),
+        F.bit_or(F.when(F.col("temperatura_ar_c").isNotNull(), hour_bit).otherwise(0)).alias("with_temperature"),
+        F.min("data_hora_utc").alias("first_instant"),
+        F.max("data_hora_utc").alias("last_instant"),
     )
-    reported = hours.groupBy(*STATION, F.trunc(hour_start(F.col("hour")), "month").alias("reported_month")).agg(
-        F.count("*").alias("hours_reported"),
-        F.count_if("has_temperature").alias("hours_with_temperature"),
-        F.min("hour").alias("first_hour"),
-        F.max("hour").alias("last_hour"),
+    reported = days.groupBy(*STATION, F.trunc("day", "month").alias("reported_month")).agg(
+        F.sum(F.bit_count("with_row")).alias("hours_reported"),
+        F.sum(F.bit_count("with_temperature")).alias("hours_with_temperature"),
+        hour_number(F.min("first_instant")).alias("first_hour"),
+        hour_number(F.max("last_instant")).alias("last_hour"),
     )
 
     # Each month with rows also brings the silent months that follow it.
@@ -126,7 +131,7 @@ def station_history(spark: SparkSession, source: str) -> DataFrame:
 @job
 def station_completeness(spark: SparkSession, source: str) -> DataFrame:
     """Measure how many of its expected hours each station delivered in each month, silent months included."""
-    return monthly_completeness(Lake(spark, source).weather())
+    return monthly_completeness(Lake(spark, source).weather(by_day=True))
 
 
 @job

@@ -27,8 +27,10 @@ TASK_BYTES = {
 }
 
 STORED_BYTES_PER_SHUFFLE_PARTITION = 2 << 20
+SHUFFLE_PARTITIONS_PER_TASK = 3
 MAX_SHUFFLE_PARTITIONS = 20_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LEAST_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -52,10 +54,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
-    """Give shuffles enough partitions for a table of this size. Spark never splits one that a window has to sort."""
+    """Give shuffles enough partitions for a table of this size. Spark never splits one that a window has to sort.
+
+    They get enough tasks as well: Spark combines partitions by their compressed size, which alone would let one task
+    take millions of narrow rows. A smaller advisory size would do that too, but cut stored tables into more files.
+    """
     wanted = min(stored_bytes // STORED_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
     if wanted > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, wanted)
+    tasks = wanted // SHUFFLE_PARTITIONS_PER_TASK
+    if tasks > int(spark.conf.get(_LEAST_TASKS, None) or spark.sparkContext.defaultParallelism):
+        spark.conf.set(_LEAST_TASKS, tasks)
 
 
 def cluster_session(app_name: str = "peakrisk") -> SparkSession:

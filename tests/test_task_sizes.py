@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakrisk import session
+from peakrisk.lake import Lake
 from peakrisk.operators import dedup
 from peakrisk.plans import audit, gold, load_quality, silver_load, station_quality
 from peakrisk.streaming import daily_tables
-from tests.builders import daily_readings, plan_of, write_tables
+from tests.builders import daily_readings, plan_of, rows_of, weather_reading, write_tables
 from tests.test_gold import rising
 from tests.test_plans import nodes
 
@@ -74,3 +75,32 @@ def test_versions_take_one_sort_and_no_grouping(spark, many_files):
 def test_cells_are_counted_before_anything_is_sorted(spark, awkward_source):
     steps = nodes(plan_of(audit.station_cell_quality(spark, awkward_source)))
     assert "HashAggregate" in steps[: steps.index("Sort")]
+
+
+def stage_after_deduplication(rows) -> str:
+    return " ".join(nodes(plan_of(rows))).split("Exchange")[1]
+
+
+def test_rows_that_compress_well_are_not_combined_into_one_task_per_core(spark, many_files, monkeypatch):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_SHUFFLE_PARTITION", 1 << 10)
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    tasks = rows_of(Lake(own, many_files).weather().select(F.spark_partition_id()))
+    assert len(tasks) == FILES * ROWS_PER_FILE
+    assert len(set(tasks)) > 3 * spark.sparkContext.defaultParallelism
+
+
+def test_a_station_day_is_gathered_before_its_hours_are_counted(spark, source):
+    temperatures = {
+        "1969-12-31 00:00": None,
+        "1969-12-31 23:10": None,
+        "1969-12-31 23:50": 1.0,
+        "1970-01-01 00:00": 2.0,
+        "1970-01-01 00:30": 3.0,
+        "1970-01-02 00:59": 4.0,
+    }
+    folder = source(weather_readings=[weather_reading(*reading) for reading in temperatures.items()])
+    result = station_quality.station_completeness(spark, folder)
+    assert "Aggregate" not in stage_after_deduplication(result)
+    counts = rows_of(result.orderBy("ano"), "hours_expected", "hours_reported", "hours_with_temperature")
+    assert counts == [(24, 2, 1), (25, 2, 2)]
