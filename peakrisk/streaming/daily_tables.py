@@ -194,9 +194,12 @@ def stream_critical_days(
     def rescore(batch: DataFrame, batch_id: int) -> None:
         steps = (partial(side.update, batch.where(F.col("feed") == side.feed.name), batch_id) for side in sides)
         days = materialize(DataFrame.union(*side_by_side(spark, *steps)).drop("week").distinct())
-        joined.replace(days, join_days(_on_days(demand, days), _on_days(climate, days)))
+        # Millions of days fit in a few megabytes of Parquet, which Spark would take as small enough to broadcast.
+        touched_demand = demand.partitions_of(days).join(days.hint("merge"), list(AREA_DAY), "left_semi")
+        joined.replace(days, join_days(touched_demand, climate.partitions_of(days)))
         # A new day moves its area's thresholds, and so restates all scores of that area and of no other.
-        history = materialize(joined.read().join(days, "area_carga", "left_semi"))
+        areas = days.select("area_carga").distinct()
+        history = materialize(joined.read().join(areas, "area_carga", "left_semi"))
         scores.replace(history.select(*AREA_MONTH).union(days.select(*AREA_MONTH)).distinct(), score_days(history))
         side_by_side(spark, *(side.commit for side in sides))
 

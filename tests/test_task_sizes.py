@@ -1,5 +1,7 @@
 """More readings make more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +106,18 @@ def test_a_station_day_is_gathered_before_its_hours_are_counted(spark, source):
     assert "Aggregate" not in stage_after_deduplication(result)
     counts = rows_of(result.orderBy("ano"), "hours_expected", "hours_reported", "hours_with_temperature")
     assert counts == [(24, 2, 1), (25, 2, 2)]
+
+
+def test_rescoring_does_not_send_every_touched_day_to_every_task(spark, many_files, monkeypatch):
+    join_days, materialize, plans = daily_tables.join_days, daily_tables.materialize, []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(daily_tables, "join_days", lambda *sides: noted(join_days(*sides)))
+    monkeypatch.setattr(daily_tables, "materialize", lambda rows: materialize(noted(rows)))
+    assert daily_tables.stream_critical_days(spark, many_files).count() == FILES * ROWS_PER_FILE
+    _, joined, history = plans
+    assert not re.search(r"BroadcastHashJoin\nLeft keys.*data_referencia.*\n.*\nJoin type: LeftSemi", joined)
+    assert "HashAggregate" in nodes(history)
