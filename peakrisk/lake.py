@@ -72,12 +72,19 @@ class Lake:
         """An input table under its declared schema. As a stream it delivers the table's files as they appear."""
         if not self.has(name):
             raise MissingInputError(f"There is no table {name}.parquet in {self.root}.")
-        _, stored_bytes = (self.root / f"{name}.parquet").files_and_bytes()
-        widen_shuffles(self.spark, stored_bytes)
+        self.fit_shuffles(name)
         # A stream accepts no single file as its path, but it does accept a pattern that matches one.
         path = f"{self.root}/{{{name}.parquet}}" if streaming else f"{self.root}/{name}.parquet"
         return self._reader(streaming).schema(ddl(INPUT_TABLES[name])).parquet(path)
 
+    def fit_shuffles(self, name: str, *others: SparkSession) -> None:
+        """Sizes the shuffles of this session and the ``others`` for what an input table holds now, if it exists.
+
+        A stream's batches run in a copy of the session made at its start, while the table goes on growing.
+        """
+        if self.has(name):
+            _widen_for(self.root / f"{name}.parquet", self.spark, *others)
+
     def load_files(self, streaming: bool = False) -> DataFrame:
         """``file_path``, ``body`` and ``size_bytes`` of the landed load replies."""
         if self.has("load_files"):
@@ -202,3 +209,9 @@ class Lake:
         if len(rows) > MAX_RULES:
             raise DataQualityError(f"The rule table {name} has more than {MAX_RULES} rows.")
         return rows
+
+
+def _widen_for(table: Location, *sessions: SparkSession) -> None:
+    _, stored_bytes = table.files_and_bytes()
+    for spark in sessions:
+        widen_shuffles(spark, stored_bytes)

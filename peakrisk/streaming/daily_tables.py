@@ -134,10 +134,11 @@ def _on_days(table: Table, days: DataFrame, by: list[str] | None = None) -> Data
     return table.partitions_of(days, by).join(days, list(AREA_DAY), "left_semi")
 
 
-def _maintain(feed: Feed, readings: DataFrame, root: Location, job_name: str, every: str | None) -> DataFrame:
+def _maintain(lake: Lake, feed: Feed, readings: DataFrame, root: Location, job_name: str, every: str | None) -> DataFrame:
     daily = DailyTable(feed, root, job_name)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
+        lake.fit_shuffles(feed.name, batch.sparkSession)
         daily.update(batch, batch_id)
         daily.commit()
 
@@ -156,8 +157,9 @@ def stream_daily_demand(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily demand current as load records and their revisions stream in."""
-    readings = Lake(spark, source, files_per_batch).load_readings(streaming=True)
-    return _maintain(LOAD_FEED, readings, output_folder(spark, output), "daily_demand", every)
+    lake = Lake(spark, source, files_per_batch)
+    readings = lake.load_readings(streaming=True)
+    return _maintain(lake, LOAD_FEED, readings, output_folder(spark, output), "daily_demand", every)
 
 
 @job
@@ -170,8 +172,9 @@ def stream_daily_weather(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily weather current as station lines stream in, late and repeated."""
-    readings = Lake(spark, source, files_per_batch).weather_readings(streaming=True)
-    return _maintain(WEATHER_FEED, readings, output_folder(spark, output), "daily_weather", every)
+    lake = Lake(spark, source, files_per_batch)
+    readings = lake.weather_readings(streaming=True)
+    return _maintain(lake, WEATHER_FEED, readings, output_folder(spark, output), "daily_weather", every)
 
 
 @job
@@ -192,6 +195,8 @@ def stream_critical_days(
     demand, climate, joined, scores = tables = [Table(root, spec) for spec in GOLD_TABLES]
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
+        for side in sides:
+            lake.fit_shuffles(side.feed.name, batch.sparkSession)
         steps = (partial(side.update, batch.where(F.col("feed") == side.feed.name), batch_id) for side in sides)
         days = materialize(DataFrame.union(*side_by_side(spark, *steps)).drop("week").distinct())
         # Millions of days fit in a few megabytes of Parquet, which Spark would take as small enough to broadcast.

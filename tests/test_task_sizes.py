@@ -121,3 +121,35 @@ def test_rescoring_does_not_send_every_touched_day_to_every_task(spark, many_fil
     _, joined, history = plans
     assert not re.search(r"BroadcastHashJoin\nLeft keys.*data_referencia.*\n.*\nJoin type: LeftSemi", joined)
     assert "HashAggregate" in nodes(history)
+
+
+@pytest.fixture
+def narrow_session(spark, monkeypatch):
+    """A session with one shuffle partition, which a few kilobytes of input are enough to widen."""
+    monkeypatch.setattr(session, "STORED_BYTES_PER_SHUFFLE_PARTITION", 1 << 10)
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", 1)
+    return narrow
+
+
+@pytest.mark.parametrize(
+    "job", [daily_tables.stream_daily_weather, daily_tables.stream_daily_demand, daily_tables.stream_critical_days]
+)
+def test_a_stream_widens_its_shuffles_for_files_that_arrive_later(narrow_session, source, monkeypatch, job):
+    run_stream, top_per_key, widths = daily_tables.run_stream, dedup.top_per_key, []
+
+    def deliver_and_run(*arguments):
+        widths.append(session.shuffle_partitions(narrow_session))
+        for area in "BCDE":
+            source(**daily_readings({area: rising(1)}))
+        run_stream(*arguments)
+
+    def watch(rows, *others):
+        widths.append(session.shuffle_partitions(rows.sparkSession))
+        return top_per_key(rows, *others)
+
+    monkeypatch.setattr(daily_tables, "run_stream", deliver_and_run)
+    monkeypatch.setattr(dedup, "top_per_key", watch)
+    assert job(narrow_session, source(**daily_readings({"A": rising(1)}))).count() == 5
+    at_start, *in_batches = widths
+    assert min(in_batches) > 2 * at_start
