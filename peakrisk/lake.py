@@ -37,7 +37,7 @@ from peakrisk.sources.load_json import load_records, parse_load_files
 from peakrisk.sources.snapshots import newest_files
 from peakrisk.sources.station_csv import parse_station_files, weather_lines
 from peakrisk.sources.tables import Table
-from peakrisk.storage import Location, materialize
+from peakrisk.storage import Location, save, scratch_folder
 
 DOWNLOAD_FOLDER = "downloads"
 
@@ -139,7 +139,7 @@ class Lake:
         if self.has("load_readings"):
             return self.table("load_readings", streaming)
         records = load_records(parse_load_files(self.load_files(streaming)))
-        return records if streaming else materialize(records)
+        return records if streaming else self._parsed_once(records)
 
     def weather_readings(self, streaming: bool = False) -> DataFrame:
         """Typed station lines, before any cleaning. Snapshots replace each other, so only a table can be streamed."""
@@ -149,7 +149,7 @@ class Lake:
 
     def station_lines(self, files: DataFrame) -> DataFrame:
         """The typed lines of the given station files, parsed once with this folder's rules."""
-        return materialize(weather_lines(parse_station_files(files, self.station_rules())))
+        return self._parsed_once(weather_lines(parse_station_files(files, self.station_rules())))
 
     def load(self) -> DataFrame:
         """One valid load record per area and instant."""
@@ -204,6 +204,13 @@ class Lake:
         files = self.table(name, streaming).withColumn("size_bytes", F.octet_length(content).cast("bigint"))
         return files if streaming else spread(files)
 
+    def _parsed_once(self, readings: DataFrame) -> DataFrame:
+        """Keeps parsed readings in a scratch table, whose size sets that of the shuffles as an input table's does."""
+        folder = scratch_folder(self.spark)
+        stored = save(readings, folder)
+        _widen_for(folder, self.spark)
+        return stored
+
     def _rule_rows(self, name: str) -> list[Row]:
         rows = self.table(name).take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:

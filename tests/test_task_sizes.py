@@ -10,7 +10,7 @@ from peakrisk.lake import Lake
 from peakrisk.operators import dedup
 from peakrisk.plans import audit, gold, load_quality, silver_load, station_quality
 from peakrisk.streaming import daily_tables
-from tests.builders import daily_readings, plan_of, rows_of, weather_reading, write_tables
+from tests.builders import daily_readings, load_file, load_record, plan_of, rows_of, weather_reading, write_tables
 from tests.test_gold import rising
 from tests.test_plans import nodes
 
@@ -153,3 +153,12 @@ def test_a_stream_widens_its_shuffles_for_files_that_arrive_later(narrow_session
     assert job(narrow_session, source(**daily_readings({"A": rising(1)}))).count() == 5
     at_start, *in_batches = widths
     assert min(in_batches) > 2 * at_start
+
+
+def test_load_parsed_from_landed_files_widens_the_shuffles(narrow_session, tmp_path):
+    reply = load_file([load_record(load=1.0), load_record(load=2.0)])
+    path = tmp_path / reply["file_path"]
+    path.parent.mkdir(parents=True)
+    path.write_text(reply["body"])
+    assert rows_of(silver_load.load_current(narrow_session, str(tmp_path)), "carga_global_mwmed") == [(2.0,)]
+    assert session.shuffle_partitions(narrow_session) > 1
