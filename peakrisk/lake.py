@@ -181,14 +181,14 @@ class Lake:
         table = Table(self.root, spec)
         is_bypassed = self._rebuild and (spec.name not in _READINGS or self.has(_READINGS[spec.name]))
         if not is_bypassed and self.lineage.is_current(table):
-            return table.read()
+            return self._published(table)
         try:
             return derive()
         except MissingInputError as error:
             if not table.is_published():
                 raise
             log.warning("%s is read as it stands. %s", table.location, error)
-            return table.read()
+            return self._published(table)
 
     def current_table(self, spec: TableSpec, elsewhere: Location | None = None) -> Table | None:
         """This folder's own table, or else one that was built from this folder ``elsewhere``, if it is current."""
@@ -211,6 +211,10 @@ class Lake:
         _widen_for(folder, self.spark)
         return stored
 
+    def _published(self, table: Table) -> DataFrame:
+        _widen_for(table.location, self.spark)
+        return table.read()
+
     def _rule_rows(self, name: str) -> list[Row]:
         rows = self.table(name).take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:

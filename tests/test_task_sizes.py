@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peakrisk import session
 from peakrisk.lake import Lake
 from peakrisk.operators import dedup
-from peakrisk.plans import audit, gold, load_quality, silver_load, station_quality
+from peakrisk.plans import audit, gold, load_quality, silver_load, silver_tables, station_quality
 from peakrisk.streaming import daily_tables
 from tests.builders import daily_readings, load_file, load_record, plan_of, rows_of, weather_reading, write_tables
 from tests.test_gold import rising
@@ -162,3 +162,10 @@ def test_load_parsed_from_landed_files_widens_the_shuffles(narrow_session, tmp_p
     path.write_text(reply["body"])
     assert rows_of(silver_load.load_current(narrow_session, str(tmp_path)), "carga_global_mwmed") == [(2.0,)]
     assert session.shuffle_partitions(narrow_session) > 1
+
+
+def test_a_stored_silver_table_widens_the_shuffles(spark, narrow_session, source, output):
+    readings = source(**daily_readings({"A": rising(1)}))
+    silver_tables.silver_catalog_register(spark.newSession(), readings, output=str(output))
+    assert rows_of(load_quality.load_balance_check(narrow_session, str(output)), "rows_skipped") == [(1,)] * 3
+    assert session.shuffle_partitions(narrow_session) > 1
