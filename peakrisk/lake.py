@@ -168,7 +168,7 @@ class Lake:
         return self.stored_or(GOLD_DEMAND, lambda: demand_by_day(self.load()))
 
     def daily_weather(self) -> DataFrame:
-        return self.stored_or(GOLD_WEATHER, lambda: weather_by_day(self.weather()))
+        return self.stored_or(GOLD_WEATHER, lambda: weather_by_day(self.weather(by_day=True)))
 
     def joined_days(self) -> DataFrame:
         return self.stored_or(GOLD_JOINED, lambda: join_days(self.daily_demand(), self.daily_weather()))

@@ -97,7 +97,7 @@ def daily_demand(spark: SparkSession, source: str, *, output: str | None = None)
 @job
 def daily_weather(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish weather per area and day as gold.clima_diario_area."""
-    return _rebuild(spark, source, output, GOLD_WEATHER, lambda lake: weather_by_day(lake.weather()))
+    return _rebuild(spark, source, output, GOLD_WEATHER, lambda lake: weather_by_day(lake.weather(by_day=True)))
 
 
 @job

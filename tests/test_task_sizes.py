@@ -169,3 +169,22 @@ def test_a_stored_silver_table_widens_the_shuffles(spark, narrow_session, source
     silver_tables.silver_catalog_register(spark.newSession(), readings, output=str(output))
     assert rows_of(load_quality.load_balance_check(narrow_session, str(output)), "rows_skipped") == [(1,)] * 3
     assert session.shuffle_partitions(narrow_session) > 1
+
+
+@pytest.fixture
+def published(monkeypatch):
+    """The rows from which each Gold table was last built, by the table's name."""
+    publish, tables = gold.publish, {}
+
+    def watch(rows, spec, root):
+        tables[spec.name] = rows
+        return publish(rows, spec, root)
+
+    monkeypatch.setattr(gold, "publish", watch)
+    return tables
+
+
+def test_daily_weather_groups_nothing_while_its_days_are_scattered(spark, many_files, published):
+    assert gold.daily_weather(spark, many_files).count() == FILES * ROWS_PER_FILE
+    for days in (published["clima_diario_area"], Lake(spark, many_files).daily_weather()):
+        assert "Aggregate" not in stage_after_deduplication(days)
