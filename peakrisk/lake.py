@@ -11,7 +11,7 @@ from peakrisk.errors import DataQualityError, MissingInputError
 from peakrisk.functions.paths import file_name
 from peakrisk.functions.temporal import format_stamp
 from peakrisk.jobs import log
-from peakrisk.operators.daily import demand_by_day, gather_station_days, join_days, weather_by_day
+from peakrisk.operators.daily import demand_by_day, gather_area_days, gather_station_days, join_days, weather_by_day
 from peakrisk.operators.readings import current_load, current_weather
 from peakrisk.operators.scoring import score_days
 from peakrisk.rules import HEADER_RULES, STATE_AREAS, HeaderRule, StationRules
@@ -151,9 +151,14 @@ class Lake:
         """The typed lines of the given station files, parsed once with this folder's rules."""
         return self._parsed_once(weather_lines(parse_station_files(files, self.station_rules())))
 
-    def load(self) -> DataFrame:
-        """One valid load record per area and instant."""
-        return self.stored_or(SILVER_LOAD, lambda: current_load(self.load_readings())).select(*LOAD_READINGS)
+    def load(self, by_day: bool = False) -> DataFrame:
+        """One valid load record per area and instant. ``by_day`` keeps an area's day together, like Silver."""
+
+        def derive() -> DataFrame:
+            load = current_load(self.load_readings())
+            return gather_area_days(load) if by_day else load
+
+        return self.stored_or(SILVER_LOAD, derive).select(*LOAD_READINGS)
 
     def weather(self, by_day: bool = False) -> DataFrame:
         """One cleaned observation per station and instant. ``by_day`` keeps a station's day together, like Silver."""
@@ -165,7 +170,7 @@ class Lake:
         return self.stored_or(SILVER_WEATHER, derive).select(*WEATHER_READINGS)
 
     def daily_demand(self) -> DataFrame:
-        return self.stored_or(GOLD_DEMAND, lambda: demand_by_day(self.load()))
+        return self.stored_or(GOLD_DEMAND, lambda: demand_by_day(self.load(by_day=True)))
 
     def daily_weather(self) -> DataFrame:
         return self.stored_or(GOLD_WEATHER, lambda: weather_by_day(self.weather(by_day=True)))

@@ -8,6 +8,11 @@ from peakrisk.operators.checks import tally
 from peakrisk.schemas import AREA_DAY, GOLD_JOINED, MONTH
 
 
+def gather_area_days(load: DataFrame) -> DataFrame:
+    """Brings the records of each area and feed day into one task, as :func:`gather_station_days` does for weather."""
+    return load.repartition(*AREA_DAY)
+
+
 def demand_by_day(load: DataFrame) -> DataFrame:
     """Load per area and feed day. The feed names its own day, three hours behind UTC; incomplete days stay."""
     total = F.col("carga_global_mwmed")

@@ -91,7 +91,7 @@ def _rebuild(
 @job
 def daily_demand(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish load per area and day as gold.demanda_diaria_area."""
-    return _rebuild(spark, source, output, GOLD_DEMAND, lambda lake: demand_by_day(lake.load()))
+    return _rebuild(spark, source, output, GOLD_DEMAND, lambda lake: demand_by_day(lake.load(by_day=True)))
 
 
 @job
@@ -121,7 +121,7 @@ def gold_refresh(spark: SparkSession, source: str, *, output: str | None = None)
     """Rebuild all four Gold tables in dependency order and describe each month that they now hold."""
     lake, root = Lake(spark, source, rebuild=True), output_folder(spark, output)
     with bringing_up_to_date(root, *GOLD_TABLES):
-        tables = build_gold(lake.load(), lake.weather(), root)
+        tables = build_gold(lake.load(by_day=True), lake.weather(by_day=True), root)
     months = _stacked(tables).groupBy("table_name", *MONTH)
     return months.agg(F.count("*").alias("row_count"), F.count_distinct("area_carga").alias("area_count"), *_day_span())
 

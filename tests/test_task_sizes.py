@@ -188,3 +188,11 @@ def test_daily_weather_groups_nothing_while_its_days_are_scattered(spark, many_f
     assert gold.daily_weather(spark, many_files).count() == FILES * ROWS_PER_FILE
     for days in (published["clima_diario_area"], Lake(spark, many_files).daily_weather()):
         assert "Aggregate" not in stage_after_deduplication(days)
+
+
+def test_a_gold_refresh_groups_nothing_while_its_days_are_scattered(spark, many_files, published):
+    months = gold.gold_refresh(spark, many_files)
+    assert months.agg(F.sum("row_count")).first()[0] == 4 * FILES * ROWS_PER_FILE
+    demand, climate = published["demanda_diaria_area"], published["clima_diario_area"]
+    for days in (demand, climate, Lake(spark, many_files).daily_demand()):
+        assert "Aggregate" not in stage_after_deduplication(days)
